@@ -19,7 +19,11 @@ from civicmart.plans.facts import FACT_ATTRIBUTES, fact_changes
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.schemas import LOCATION
 from civicmart.session import checkpoint
-from civicmart.sources.warehouse import FULL, Table
+from civicmart.sources.warehouse import FULL, Table, Warehouse
+
+FACT_TABLE = "fct_requests_incremental"
+LOCATIONS_TABLE = "dim_location_incremental"
+PLACEMENTS_TABLE = "request_placements"
 
 _LABEL_PREFIX = "until-"
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -42,7 +46,10 @@ def merged_until(table: Table) -> datetime | None:
 
 
 def upsert_fact(
-    raw: DataFrame, fact: Table, until: datetime | None = None, overlap: timedelta = timedelta(0)
+    raw: DataFrame,
+    warehouse: Warehouse,
+    until: datetime | None = None,
+    overlap: timedelta = timedelta(0),
 ) -> None:
     """Merge the loads before ``until``, or all, into a fact that has one row per request.
 
@@ -50,6 +57,7 @@ def upsert_fact(
     qualify deleted. ``overlap`` reads that far behind the mark again, for rows that reach the raw
     table after their load time.
     """
+    fact = warehouse.table(FACT_TABLE)
     increment = _next_increment(raw, fact, until, overlap)
     if increment is None:
         return
@@ -62,17 +70,17 @@ def upsert_fact(
 
 def upsert_locations(
     raw: DataFrame,
-    dimension: Table,
-    placements: Table,
+    warehouse: Warehouse,
     until: datetime | None = None,
     overlap: timedelta = timedelta(0),
 ) -> None:
     """Merge the loads before ``until``, or all, into the location dimension.
 
     When a corrected request leaves its address, the address takes its values from the requests
-    that remain. So ``placements`` keeps each request's address and point, and only the addresses
+    that remain. So a second table keeps each request's address and point, and only the addresses
     that an increment touches are worked out again. It is published last and holds the mark.
     """
+    dimension, placements = warehouse.table(LOCATIONS_TABLE), warehouse.table(PLACEMENTS_TABLE)
     increment = _next_increment(raw, placements, until, overlap)
     if increment is None:
         return

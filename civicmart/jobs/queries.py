@@ -16,8 +16,9 @@ from civicmart.jobs import build, daily, incremental
 from civicmart.jobs.ci import try_candidate
 from civicmart.jobs.dashboard import refresh_dashboard
 from civicmart.operators.changes import compare_by_key
-from civicmart.plans import STAGING
-from civicmart.plans.dashboard import dashboard_view_from_raw
+from civicmart.plans import DIMENSIONS, MARTS, STAGING
+from civicmart.plans.dashboard import dashboard_view_from_raw, join_star
+from civicmart.plans.facts import fact_by_lookup
 from civicmart.plans.staging import loaded_between, stage_requests, standardize
 from civicmart.quality import key_tests
 from civicmart.schemas import LOCATION
@@ -42,6 +43,24 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_tests.read_report(warehouse, result.label)
 
 
+def key_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, and list the values and rows behind each failure of its key tests."""
+    return key_tests.failing_values(_built_marts(spark, data_dir))
+
+
+def fct_by_lookup(spark: SparkSession, data_dir: str, null_safe: bool = True) -> DataFrame:
+    """The fact from joins with the published dimensions, keeping requests with null attributes."""
+    warehouse = Warehouse.scratch(spark)
+    staged = build.publish_staging(stage_requests(read_raw(spark, data_dir)), warehouse)
+    build.publish_dimensions(staged, warehouse)
+    return fact_by_lookup(staged, {name: warehouse.read(name) for name in DIMENSIONS}, null_safe)
+
+
+def star_join_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reporting tool sees when it joins the published fact and dimensions by their keys."""
+    return join_star(_built_marts(spark, data_dir))
+
+
 def gated_build(
     spark: SparkSession, data_dir: str, first_build_at: datetime = EARLIER_BUILD
 ) -> DataFrame:
@@ -110,12 +129,12 @@ def fact_incremental_upsert(
     first_merge_at: datetime = datetime(2026, 3, 22, tzinfo=UTC),
 ) -> DataFrame:
     """Store the fact, merge the later loads in two increments, and show what became of each row."""
-    raw, fact = read_raw(spark, data_dir), Warehouse.scratch(spark).table("fct_requests")
-    incremental.upsert_fact(raw, fact, built_at)
-    start = fact.read()
-    incremental.upsert_fact(raw, fact, first_merge_at)
-    incremental.upsert_fact(raw, fact)
-    return compare_by_key(start, fact.read(), ["unique_key"])
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark)
+    incremental.upsert_fact(raw, warehouse, built_at)
+    start = warehouse.read(incremental.FACT_TABLE)
+    incremental.upsert_fact(raw, warehouse, first_merge_at)
+    incremental.upsert_fact(raw, warehouse)
+    return compare_by_key(start, warehouse.read(incremental.FACT_TABLE), ["unique_key"])
 
 
 def dim_location_upsert(
@@ -123,11 +142,11 @@ def dim_location_upsert(
 ) -> DataFrame:
     """Store the location dimension, merge the later loads, and list the members that changed."""
     raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark)
-    dimension, placements = warehouse.table("dim_location"), warehouse.table("request_placements")
-    incremental.upsert_locations(raw, dimension, placements, built_at)
-    start = dimension.read()
-    incremental.upsert_locations(raw, dimension, placements)
-    return compare_by_key(start, dimension.read(), LOCATION).where("change_kind != 'unchanged'")
+    incremental.upsert_locations(raw, warehouse, built_at)
+    start = warehouse.read(incremental.LOCATIONS_TABLE)
+    incremental.upsert_locations(raw, warehouse)
+    members = compare_by_key(start, warehouse.read(incremental.LOCATIONS_TABLE), LOCATION)
+    return members.where("change_kind != 'unchanged'")
 
 
 class _Stopped(Exception):
@@ -142,6 +161,12 @@ def _stop_at(stop: daily.Step | None) -> Callable[[daily.Step], None]:
     return on_step
 
 
+def _built_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    warehouse = Warehouse.scratch(spark)
+    build.build_star_schema(read_raw(spark, data_dir), warehouse)
+    return {name: warehouse.read(name) for name in MARTS}
+
+
 def _continue_from(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that starts from the folder's raw log and history without copying them."""
     warehouse = Warehouse.scratch(spark)

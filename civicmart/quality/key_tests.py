@@ -63,16 +63,23 @@ def read_report(warehouse: Warehouse, build: str) -> DataFrame:
 def failing_values(
     tables: Mapping[str, DataFrame], tests: Sequence[KeyTest] = KEY_TESTS
 ) -> DataFrame:
-    """What lies behind the failure counts: one row per failure, with the ``offender`` as JSON."""
-    return union_all(
-        test.violations(tables).select(
-            F.lit(test.model).alias("model"),
-            F.lit(test.column).alias("column_name"),
-            F.lit(test.kind).alias("test"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("offender"),
+    """What lies behind the failure counts: one row per failure, with the key of the row at fault.
+
+    For a repeated value, ``row_key`` is that value and ``row_count`` says how often it occurs.
+    """
+
+    def failures(test: KeyTest) -> DataFrame:
+        key, count = (test.column, "count") if test.kind == UNIQUE else (KEY_COLUMNS[test.model], 1)
+        return test.violations(tables).selectExpr(
+            f"'{test.model}' AS model",
+            f"'{test.column}' AS column_name",
+            f"'{test.kind}' AS test",
+            f"string({key}) AS row_key",
+            f"bigint({count}) AS row_count",
         )
-        for test in tests
-    )
+
+    failed = [outcome.test for outcome in run_tests(tables, tests) if not outcome.passed]
+    return union_all(map(failures, failed or tests[:1]))
 
 
 def _results_of(warehouse: Warehouse, build: str) -> DataFrame:
