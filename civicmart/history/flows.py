@@ -65,10 +65,10 @@ def reopened_requests(history: DataFrame) -> DataFrame:
         .transform(lambda rows: rows.withColumn("reopened_at", reopens))
         .with_previous("reopened_before", F.col("reopened_at"))
         .with_next("reopened_after", F.col("reopened_at"))
-        .where("coalesce(reopened_before, reopened_at, reopened_after) IS NOT NULL")
+        .rows.where("coalesce(reopened_before, reopened_at, reopened_after) IS NOT NULL")
     )
     path = F.sort_array(F.collect_list(F.struct("valid_from", "status")))["status"]
-    return versions.rows.groupBy("unique_key").agg(
+    return versions.groupBy("unique_key").agg(
         F.count("reopened_at").alias("reopenings"),
         F.min("reopened_at").alias("first_reopened_at"),
         F.max_by(closed, "valid_from").alias("closed_again"),

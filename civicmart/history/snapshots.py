@@ -42,7 +42,7 @@ def take_snapshot(
     already published is not taken again, and ``as_of`` may not go backwards.
     """
     label = _LABEL_PREFIX + instant_label(as_of)
-    labels = [part.label for part in history.parts()]
+    labels = history.labels()
     if label in labels:
         return
     follows_snapshot = bool(labels) and labels[-1].startswith(_LABEL_PREFIX)

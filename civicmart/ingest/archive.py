@@ -20,12 +20,15 @@ def export_pages(source: DataFrame, folder: str, page_size: int = PAGE_SIZE) ->
 def read_archive(
     spark: SparkSession, folder: str, record: StructType = SOURCE_RECORD
 ) -> DataFrame:
-    """The archived records with their place: ``page_offset``, ``page_position`` from 1 and
-    ``page_records``. A damaged page fails the read.
+    """The archived records with their ``page_offset``, ``page_position`` and ``page_records``.
+
+    Positions count from 1. A damaged page fails the read.
     """
-    files = spark.read.schema("value string, page_offset long").text(folder)
+    offset = F.regexp_extract("_metadata.file_path", r"/page_offset=(\d+)/[^/]+$", 1).cast("long")
+    files = spark.read.text(folder, recursiveFileLookup=True).withColumn("page_offset", offset)
     damaged = F.raise_error(F.format_string("The archived page at %d is damaged", "page_offset"))
-    pages = with_records(files, "value", record).withColumn("records", F.coalesce("records", damaged))
+    pages = with_records(files, "value", record)
+    pages = pages.withColumn("records", F.coalesce("records", damaged))
     placed = pages.select("page_offset", F.size("records").alias("size"), F.posexplode("records"))
     return placed.selectExpr(
         "col.*", "page_offset", "pos + 1L AS page_position", "bigint(size) AS page_records"

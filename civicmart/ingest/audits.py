@@ -10,7 +10,7 @@ from civicmart.operators.intervals import Timeline
 from civicmart.operators.skew import lookup
 from civicmart.schemas import SOURCE_FIELDS, SOURCE_RECORD
 from civicmart.session import checkpoint
-from civicmart.sources.pages import HTTP_OK, review_pages, with_records
+from civicmart.sources.pages import HTTP_OK, vet_pages, with_records
 
 _KEY_ONLY = StructType([SOURCE_RECORD["unique_key"]])
 
@@ -21,7 +21,7 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
     A pull is complete if it reached a short page and no page before that one is missing.
     """
     responses = checkpoint(
-        review_pages(pages, _KEY_ONLY).selectExpr(
+        vet_pages(pages, _KEY_ONLY).selectExpr(
             "pull_id",
             "page_offset",
             "page_limit",

@@ -69,7 +69,7 @@ def stamp_records(pages: DataFrame, loaded_at: datetime) -> DataFrame:
 
 def _progress(raw: Table, name: str) -> str | None:
     """Where the pull's last published piece ends."""
-    labels = (part.label.rpartition(".") for part in reversed(raw.parts()))
+    labels = (label.rpartition(".") for label in reversed(raw.labels()))
     return next((end for pull, _, end in labels if pull == name), None)
 
 

@@ -1,11 +1,15 @@
 """Loading landed pages into the raw table, each page once and as a whole."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.ingest import RAW_TABLE
+from civicmart.operators.frames import union_all
+from civicmart.operators.skew import lookup
 from civicmart.session import checkpoint
-from civicmart.sources.pages import read_page_files, review_pages
+from civicmart.sources.pages import read_page_files, vet_pages
 from civicmart.sources.portal import LoadError
 from civicmart.sources.warehouse import Warehouse
 
@@ -19,32 +23,42 @@ def load_pages(
     """Append the records of sound pages to the raw table, and quarantine the other pages.
 
     ``pages`` is a table of responses or a folder of page files. A record's load time is its
-    page's fetch time. A ledger of page ids keeps later calls from loading a page again, and a
-    call that is repeated under its ``label`` finishes whatever it had left undone.
+    page's fetch time. Pages that an earlier call has dealt with are passed over, also if that
+    call was interrupted.
 
     With ``strict``, a rejected page raises ``LoadError`` before anything is written.
     """
     if isinstance(pages, str):
         pages = read_page_files(warehouse.spark, pages)
-    ledger = warehouse.table(LEDGER_TABLE)
-    if ledger.has(label):
+    label = label or uuid.uuid4().hex
+    if warehouse.table(RAW_TABLE).has(label):
         return
+    if handled := _handled_pages(warehouse):
+        pages = lookup(pages, union_all(handled), ["page_id"], "left_anti")
 
-    reviewed = review_pages(pages)
-    if ledger.exists():
-        reviewed = reviewed.join(ledger.read(), "page_id", "left_anti")
     # Only rejected pages keep their text, so the one parse is stored without a second copy.
-    reviewed = checkpoint(reviewed.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
-    rejected = reviewed.where("reason IS NOT NULL").drop("records")
+    vetted = vet_pages(pages).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+    vetted = checkpoint(vetted)
+    accepted, rejected = vetted.where("reason IS NULL"), vetted.where("reason IS NOT NULL")
     if strict and (page := rejected.select("page_id", "reason").first()):
         raise LoadError(f"Page {page.page_id} was rejected: {page.reason}")
 
-    records = reviewed.where("reason IS NULL").select(
-        F.inline("records"), F.col("fetched_at").alias("_loaded_at")
-    )
     additions = {
-        RAW_TABLE: records,
-        QUARANTINE_TABLE: rejected,
-        LEDGER_TABLE: reviewed.select("page_id"),
+        QUARANTINE_TABLE: rejected.drop("records"),
+        LEDGER_TABLE: accepted.select("page_id", F.lit(label).alias("load")),
+        RAW_TABLE: accepted.select(F.inline("records"), F.col("fetched_at").alias("_loaded_at")),
     }
     warehouse.append_in_order(additions, label)
+
+
+def _handled_pages(warehouse: Warehouse) -> list[DataFrame]:
+    """The ids of the pages in quarantine, and of those whose records reached the raw table.
+
+    The ledger is published just before the records, so its entries only count once they follow.
+    """
+    quarantine, ledger, raw = map(warehouse.table, (QUARANTINE_TABLE, LEDGER_TABLE, RAW_TABLE))
+    handled = [quarantine.read()] if quarantine.exists() else []
+    if ledger.exists():
+        unfinished = set(ledger.labels()) - set(raw.labels())
+        handled.append(ledger.read().where(~F.col("load").isin(*unfinished)))
+    return [pages.select("page_id") for pages in handled]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from civicmart.ingest.audits import audit_pulls
 from civicmart.schemas import API_PAGES
 from civicmart.sources import http_client
-from civicmart.sources.pages import PAGE_SIZE, review_pages
+from civicmart.sources.pages import PAGE_SIZE, vet_pages
 from civicmart.sources.portal import CreationWindow, LoadError
 from civicmart.sources.warehouse import Table
 
@@ -67,4 +67,4 @@ class HttpPortal:
                 f"Pull {audit.pull_id} of {window} is incomplete: "
                 f"{audit.failed} responses failed and {audit.rejected} were rejected"
             )
-        return review_pages(responses).where("reason IS NULL")
+        return vet_pages(responses).where("reason IS NULL")

@@ -39,7 +39,7 @@ class _Increment:
 
 def merged_until(table: Table) -> datetime | None:
     """The load time before which all raw rows are in the table; None if that is not known."""
-    labels = [part.label for part in table.parts()]
+    labels = table.labels()
     if not labels or not labels[-1].startswith(_LABEL_PREFIX):
         return None
     return datetime.fromisoformat(labels[-1].removeprefix(_LABEL_PREFIX))

@@ -27,7 +27,7 @@ def service_zones(staged: DataFrame, zones: int = 12, seed: int = 311) -> DataFr
     centres = [tuple(point) for point in points.select(*POINT).take(zones + 1)]
     if len(centres) > zones:
         vectors = points.select(array_to_vector(F.array(*POINT)).alias("features"), "weight")
-        model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=10).fit(vectors)
+        model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=10, solver="row").fit(vectors)
         centres = _settle(points, [tuple(c.tolist()) for c in model.clusterCenters()], zones)
 
     centres.sort()

@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
+from civicmart.operators.ranking import best_per_group
 
 # The flag that marks a change as a deletion of its key.
 DELETED = "_deleted"
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Insert, replace and delete rows by key. ``changes`` has one row per key and ``DELETED``."""
+def apply_changes(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str | None = None
+) -> DataFrame:
+    """Insert, replace and delete rows by key; ``changes`` has their columns and ``DELETED``.
+
+    A key has one change, unless a ``sequence`` column says which of several is the last.
+    """
     untouched = join_on(rows, changes.select(*key), key, "left_anti", null_safe=True)
-    return untouched.unionByName(changes.where(f"NOT {DELETED}").select(*rows.columns))
+    last = best_per_group(changes, key, [sequence]) if sequence else changes
+    return untouched.unionByName(last.where(f"NOT {DELETED}").select(*rows.columns))
 
 
 def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

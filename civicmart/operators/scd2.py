@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import differs
-from civicmart.operators.frames import union_all
+from civicmart.operators.frames import join_on, union_all
 from civicmart.operators.sequences import Sequences
-from civicmart.operators.skew import hot_key_filter, salted_join
+from civicmart.operators.skew import find_hot_keys, salted_join
 
 # The flag on the versions that a snapshot opened or closed.
 CHANGED = "_changed"
@@ -31,23 +31,22 @@ def snapshot(
     """
     version = [*key, "valid_from"]
     state = F.struct(*tracked)
-    stored_open = history.where("valid_to IS NULL")
+    has_hot_keys = find_hot_keys(history, key) is not None
+    if not has_hot_keys:
+        history = history.repartition(*key)
     now = current.withColumn("_state", state)
-    open_versions = stored_open.dropDuplicates(version)
-    states = now.select(*key, "_state")
-    if hot_key_filter(stored_open, key) is None:
-        compared = open_versions.join(states, list(key), "left")
-    else:
-        compared = salted_join(open_versions, states, key, "left")
+    stored_open = history.where("valid_to IS NULL")
+    join = salted_join if has_hot_keys else join_on
+    compared = join(stored_open.dropDuplicates(version), now.select(*key, "_state"), key, "left")
 
     outdated = F.isnotnull("_state") & differs("_state", state)
-    reviewed = compared.withColumns({CHANGED: outdated, "valid_to": F.when(outdated, as_of)})
+    updated = compared.withColumns({CHANGED: outdated, "valid_to": F.when(outdated, as_of)})
     known = stored_open.select(*key, state.alias("_state")).distinct()
     opened = now.join(known, [*key, "_state"], "left_anti").withColumns(
         {"valid_from": F.lit(as_of), CHANGED: F.lit(True)}
     )
     closed = history.where("valid_to IS NOT NULL").dropDuplicates(version)
-    versions = union_all([closed.withColumn(CHANGED, F.lit(False)), reviewed, opened])
+    versions = union_all([closed.withColumn(CHANGED, F.lit(False)), updated, opened])
     return versions.select(*history.columns, CHANGED)
 
 

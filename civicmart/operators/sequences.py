@@ -1,9 +1,8 @@
 """Looking back and ahead along the ordered rows of each key, however many rows a key has.
 
-A window puts all rows of a key into one task. That is the best plan while keys are small, and it
-is used whenever a count of the keys shows that they are. The rows of hot keys are instead cut
-into consecutive slices of even size. Each slice is scanned on its own, and only the value at its
-edge is handed to its neighbour.
+A window puts all rows of a key into one task. That is the best plan for small keys, and they get
+it. The rows of hot keys are instead cut into consecutive slices of even size. Each slice is
+scanned on its own, and only the value at its edge is handed to its neighbour.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from pyspark.sql import functions as F
 
 from civicmart.operators.frames import join_on
 from civicmart.operators.ranking import best_per_group
-from civicmart.operators.skew import hot_key_filter
+from civicmart.operators.skew import find_hot_keys
 from civicmart.session import checkpoint
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
 # Takes rows and the columns that make up a position, and returns one row per position.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -35,9 +33,10 @@ def keep_greatest(columns: Sequence[str]) -> Reducer:
 class Sequences:
     """Rows that are shuffled once, so that any number of scans along ``order`` can follow."""
 
-    _rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
+    _small: DataFrame
+    _sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -52,61 +51,59 @@ class Sequences:
         Rows of a key must differ in ``order``. Where they may not, ``reduce`` makes one row of
         those at a position; for hot keys it does so before they are shuffled.
         """
-        is_hot = hot_key_filter(rows, keys)
-        if is_hot is None:
-            arranged = reduce(rows.repartition(*keys), [*keys, *order])
-        else:
-            cold = reduce(rows.where(~is_hot), [*keys, *order])
-            hot = reduce(rows.where(is_hot), [*keys, *order]).repartitionByRange(*keys, *order)
-            # Range bounds come from a sample, so the slices are stored before they are used twice.
-            hot = checkpoint(hot.withColumn(_SLICE, F.spark_partition_id()))
-            arranged = cold.withColumn(_SLICE, F.lit(_UNSLICED)).unionByName(hot)
-        return cls(arranged, tuple(keys), tuple(order))
+        position = [*keys, *order]
+        hot = find_hot_keys(rows, keys)
+        if hot is None:
+            return cls(keys, order, reduce(rows.repartition(*keys), position))
+
+        small = reduce(rows.where(~hot.holds).repartition(*keys), position)
+        ranges = reduce(rows.where(hot.holds), position).repartitionByRange(hot.slices, *position)
+        # Range bounds come from a sample, so the slices are stored before they are used twice.
+        return cls(keys, order, small, checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id())))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE)
-
-    def where(self, condition: Column | str) -> Sequences:
-        """Keep some rows; later scans skip the others."""
-        return replace(self, _rows=self._rows.where(condition))
+        if self._sliced is None:
+            return self._small
+        return self._small.unionByName(self._sliced.drop(_SLICE))
 
-    def transform(self, add_columns: Callable[[DataFrame], DataFrame]) -> Sequences:
-        """Add or replace columns other than the keys and the order."""
-        return replace(self, _rows=add_columns(self._rows))
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Sequences:
+        """Filter rows, or add and replace columns other than the keys and the order."""
+        sliced = None if self._sliced is None else change(self._sliced)
+        return replace(self, _small=change(self._small), _sliced=sliced)
 
     def with_previous(self, name: str, value: Column) -> Sequences:
         """Add the nearest non-null ``value`` among the key's earlier rows, else null.
 
         A struct is never null, so passing one gives the values of the row just before.
         """
-        return self._with_nearest(name, value, "lag", F.max_by)
+        return self.transform(lambda rows: rows.withColumn(name, value))._shift(name, "lag")
 
     def with_next(self, name: str, value: Column) -> Sequences:
         """Add the nearest non-null ``value`` among the key's later rows, else null."""
-        return self._with_nearest(name, value, "lead", F.min_by)
+        return self.transform(lambda rows: rows.withColumn(name, value))._shift(name, "lead")
 
-    def _with_nearest(
-        self, name: str, value: Column, shift: str, at_edge: Callable[..., Column]
-    ) -> Sequences:
+    def _shift(self, name: str, direction: str) -> Sequences:
         def nearest(partition: Sequence[str], order: Sequence[str]) -> Column:
             window = Window.partitionBy(*partition).orderBy(*order)
-            return F.expr(f"{shift}(`{name}`) IGNORE NULLS").over(window)
+            return F.expr(f"{direction}(`{name}`) IGNORE NULLS").over(window)
 
-        rows = self._rows.withColumn(name, value)
-        if _SLICE not in rows.columns:
-            return replace(self, _rows=rows.withColumn(name, nearest(self.keys, self.order)))
+        small = self._small.withColumn(name, nearest(self.keys, self.order))
+        if self._sliced is None:
+            return replace(self, _small=small)
 
-        partition = [*self.keys, _SLICE]
-        position = F.when(F.isnotnull(name), F.struct(*self.order))
+        piece = [*self.keys, _SLICE]
+        at_edge = F.max_by if direction == "lag" else F.min_by
         # Only one key can run across the edge of a slice, so this has at most a row per slice.
         handed_over = (
-            rows.where(F.col(_SLICE) != _UNSLICED)
-            .groupBy(*partition)
-            .agg(at_edge(name, position).alias(name))
-            .select(*partition, nearest(self.keys, [_SLICE]).alias("_handed_over"))
+            self._sliced.groupBy(*piece)
+            .agg(at_edge(name, F.when(F.isnotnull(name), F.struct(*self.order))).alias(name))
+            .select(*piece, nearest(self.keys, [_SLICE]).alias("_handed_over"))
             .where("_handed_over IS NOT NULL")
         )
-        rows = join_on(rows, F.broadcast(handed_over), partition, "left", null_safe=True)
-        rows = rows.withColumn(name, F.coalesce(nearest(partition, self.order), "_handed_over"))
-        return replace(self, _rows=rows.drop("_handed_over"))
+        sliced = (
+            join_on(self._sliced, F.broadcast(handed_over), piece, "left", null_safe=True)
+            .withColumn(name, F.coalesce(nearest(piece, self.order), "_handed_over"))
+            .drop("_handed_over")
+        )
+        return replace(self, _small=small, _sliced=sliced)

@@ -3,8 +3,10 @@
 Two session settings tune them. Both only choose between plans that give the same rows.
 """
 
+import math
 import statistics
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,17 @@ MAX_SALTED_KEYS = 1000
 MAX_SALTS = 1024
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """``holds`` selects the rows of the hot keys, and of the few others that share their buckets.
+
+    Cut into ``slices`` even parts, those rows no longer hold up any task.
+    """
+
+    holds: Column
+    slices: int
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
@@ -45,19 +58,25 @@ def bucket_sizes(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(rows.groupBy(hash_bucket(keys)).count().collect())
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for all rows of every hot key, or None if no key is hot.
-
-    A key is hot if it would make its task a quarter larger than the others. The condition also
-    holds for the few other keys that share a hot key's bucket.
-    """
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that would make their task a quarter larger than the others, if there are any."""
     spark = rows.sparkSession
     sizes = bucket_sizes(rows, keys)
     typical = statistics.median(sizes.get(bucket, 0) for bucket in range(HASH_BUCKETS))
     rows_per_task = sum(sizes.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = typical + max(hot_key_rows(spark), rows_per_task / 4)
-    hot = [bucket for bucket, size in sizes.items() if size > limit]
-    return hash_bucket(keys).isin(hot) if hot else None
+    limit = max(hot_key_rows(spark), rows_per_task / 4)
+    hot = {bucket: size for bucket, size in sizes.items() if size - typical > limit}
+    if not hot:
+        return None
+    return HotKeys(hash_bucket(keys).isin(*hot), math.ceil(sum(hot.values()) / limit))
+
+
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows by key once, so that all later steps per key need no shuffle of their own.
+
+    If a key is hot the rows stay where they are, and each step pre-aggregates and shuffles.
+    """
+    return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -17,8 +17,9 @@ def repeated_requests(raw: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of their fields, so the texts are never shuffled.
     """
-    variant = F.unhex(F.sha2(exact_identity(*SOURCE_FIELDS[1:]), 256)).alias("variant")
-    rows = raw.groupBy("unique_key", "_loaded_at", variant).count()
+    digest = F.unhex(F.sha2(exact_identity(*SOURCE_FIELDS[1:]), 256))
+    rows = raw.select("unique_key", "_loaded_at", digest.alias("variant"))
+    rows = gather_unless_hot(rows, ["unique_key"]).groupBy(*rows.columns).count()
     loads = (
         rows.groupBy("unique_key", "_loaded_at")
         .agg(F.sum("count").alias("raw_rows"), F.expr("count(*) > 1 AS is_tied"))

@@ -36,7 +36,7 @@ def with_records(
     return items.withColumn("records", F.when(is_sound, F.get("_items", 0))).drop("_items")
 
 
-def review_pages(pages: DataFrame, record: DataType = SOURCE_RECORD) -> DataFrame:
+def vet_pages(pages: DataFrame, record: DataType = SOURCE_RECORD) -> DataFrame:
     """One row per ``page_id``, with its ``records`` and the ``reason`` to reject it, if any.
 
     A page stands or falls as a whole, so one record without a key rejects all of its records.

@@ -23,7 +23,6 @@ from pyspark.sql.types import StructType
 
 from civicmart.operators.changes import DELETED, apply_changes
 from civicmart.operators.frames import local_frame, union_all
-from civicmart.operators.ranking import best_per_group
 from civicmart.session import checkpoint, concurrently, scratch_folder, use_utc
 from civicmart.sources.files import Folder
 from civicmart.sources.inputs import read_folder_stream
@@ -82,12 +81,15 @@ class Table:
         matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
         return [Part(int(m[1]), m[2], m[3], f"{self.folder.path}/{m[0]}") for m in matches]
 
+    def labels(self) -> list[str]:
+        return [part.label for part in self.parts()]
+
     def exists(self) -> bool:
         return bool(self.parts())
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label is published."""
-        return label is not None and any(part.label == label for part in self.parts())
+        return label is not None and label in self.labels()
 
     def superseded(self) -> list[Part]:
         """The parts that a later full write has replaced."""
@@ -174,9 +176,7 @@ class Table:
         changes = union_all(
             reader.parquet(part.path).withColumn("_part", F.lit(part.number)) for part in merges
         )
-        if len(merges) > 1:
-            changes = best_per_group(changes, description["key"], ["_part"])
-        return apply_changes(rows, changes, description["key"])
+        return apply_changes(rows, changes, description["key"], "_part" if merges[1:] else None)
 
 
 def _current(parts: Sequence[Part]) -> Sequence[Part]:
