@@ -23,7 +23,7 @@ from civicmart.plans import STAGING
 from civicmart.plans.dashboard import dashboard_view
 from civicmart.plans.staging import stage_requests, standardize
 from civicmart.schemas import API_PAGES, RAW_REQUESTS
-from civicmart.session import build_session
+from civicmart.session import build_session, checkpoint
 from civicmart.sources.http_client import PortalClient
 from civicmart.sources.pages import PAGE_SIZE
 from civicmart.sources.portal import Portal, TablePortal
@@ -105,7 +105,7 @@ def _snapshot(args: argparse.Namespace) -> None:
     """Merge the current statuses into the history."""
     warehouse = _warehouse(args)
     staged = stage_requests(warehouse.read(RAW_TABLE), HISTORY_ATTRIBUTES)
-    take_snapshot(staged, warehouse.table(HISTORY_TABLE), args.clock)
+    take_snapshot(checkpoint(staged), warehouse.table(HISTORY_TABLE), args.clock)
 
 
 def _daily(args: argparse.Namespace) -> bool:

@@ -36,7 +36,8 @@ def nearby_duplicates(
 
 def propose_zip_codes(staged: DataFrame, locations: DataFrame, metres: int = 200) -> DataFrame:
     """For each request with a point but no ZIP code, that of the nearest known location, if any."""
-    lacking = staged.where(F.isnull("incident_zip") & has_valid_point()).select("unique_key", *POINT)
+    lacks_zip = F.isnull("incident_zip") & has_valid_point()
+    lacking = staged.where(lacks_zip).select("unique_key", *POINT)
     has_zip = is_zip_code("incident_zip") & (F.col("incident_zip") != PLACEHOLDER_ZIP)
     known = locations.where(has_zip & has_valid_point())
     nearest = checkpoint(nearest_value(lacking, known, "incident_zip", metres))

@@ -35,6 +35,6 @@ def nearby_duplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_zip_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ZIP code from the nearest known location, for requests that the fact drops for lack of one."""
+    """The nearest known ZIP code for each request that the fact drops for lack of one."""
     staged = checkpoint(stage_requests(read_raw(spark, data_dir), (*LOCATION, *PLACEMENT)))
     return proximity.propose_zip_codes(staged, dim_location(staged))

@@ -39,14 +39,15 @@ def daily_status_counts(history: DataFrame, first_day: date, last_day: date) ->
     the bits of the request's later versions, and equal masks are counted before they are unfolded.
     """
 
-    def first_day_ending_at_or_after(instant: str) -> Column:
+    def day_no(instant: str) -> Column:
+        """The first day that ends at or after an instant, counted from ``first_day``."""
         just_before = F.timestamp_micros(F.unix_micros(instant) - 1)
         return F.datediff(F.to_date(just_before), F.lit(first_day))
 
     days = (last_day - first_day).days + 1
     spans = (
-        history.withColumn("start", F.greatest(first_day_ending_at_or_after("valid_from"), F.lit(0)))
-        .withColumn("stop", F.least(first_day_ending_at_or_after("valid_to"), F.lit(days)))
+        history.withColumn("start", F.greatest(day_no("valid_from"), F.lit(0)))
+        .withColumn("stop", F.least(day_no("valid_to"), F.lit(days)))
         .where("start < stop")
         # This bounds the rows of a request by the number of days, whatever was stored.
         .groupBy("unique_key", "start", "stop")

@@ -9,6 +9,7 @@ from civicmart.history import HISTORY_TABLE, flows, integrity, point_in_time, sn
 from civicmart.operators.scd2 import with_is_current
 from civicmart.plans.staging import stage_requests
 from civicmart.schemas import AGENCY, STATUS_HISTORY
+from civicmart.session import checkpoint
 from civicmart.sources.inputs import input_path, read_input, read_raw
 from civicmart.sources.warehouse import Warehouse
 
@@ -20,7 +21,7 @@ def status_snapshot(
     history = Warehouse.scratch(spark).table(HISTORY_TABLE)
     history.adopt(input_path(data_dir, HISTORY_TABLE), STATUS_HISTORY)
     staged = stage_requests(read_raw(spark, data_dir), snapshots.HISTORY_ATTRIBUTES)
-    snapshots.take_snapshot(staged, history, as_of)
+    snapshots.take_snapshot(checkpoint(staged), history, as_of)
     return with_is_current(history.read())
 
 

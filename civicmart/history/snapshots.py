@@ -39,7 +39,8 @@ def take_snapshot(
 
     The first snapshot creates the table, or rewrites a history that came from elsewhere without
     its repeated rows. Later ones write only the versions that they touch. A snapshot that is
-    already published is not taken again, and ``as_of`` may not go backwards.
+    already published is not taken again, and ``as_of`` may not go backwards. ``staged`` is read
+    twice and should be stored.
     """
     label = _LABEL_PREFIX + instant_label(as_of)
     labels = history.labels()
@@ -68,7 +69,8 @@ def replay_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
     Each raw row is first seen by the next snapshot, which keeps the latest row that it sees of a
     request. The cost therefore does not grow with the number of snapshots.
     """
-    snapshots = Timeline(runs.select("snapshot_at").dropna().distinct(), "snapshot_at", forward=True)
+    times = runs.select("snapshot_at").dropna().distinct()
+    snapshots = Timeline(times, "snapshot_at", forward=True)
     deciding = ["_loaded_at", *tie_break(raw_fields(HISTORY_ATTRIBUTES))]
     seen = snapshots.join(raw.select("unique_key", *deciding), "_loaded_at")
     observations = Sequences.of(seen, ["unique_key"], ["snapshot_at"], keep_greatest(deciding))
@@ -77,5 +79,5 @@ def replay_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
 
 def as_versions(marked: DataFrame, *extra: str) -> DataFrame:
     """Raw rows with ``valid_from`` and ``valid_to`` in the layout of the history."""
-    typed = type_requests(marked, HISTORY_ATTRIBUTES + ("valid_from", "valid_to", *extra))
+    typed = type_requests(marked, (*HISTORY_ATTRIBUTES, "valid_from", "valid_to", *extra))
     return typed.withColumn("status_key", status_key()).select(*STATUS_HISTORY.names, *extra)

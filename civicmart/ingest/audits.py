@@ -99,12 +99,13 @@ def audit_runs(raw: DataFrame, runs: DataFrame) -> DataFrame:
     def per_run(rows: DataFrame, *figures: str) -> DataFrame:
         return starts.join(rows, "_loaded_at").groupBy("run_id").agg(*map(F.expr, figures))
 
-    pages = raw.groupBy("_loaded_at").count()
-    first_loads = raw.groupBy("unique_key").agg(F.min("_loaded_at").alias("_loaded_at"))
+    loads = raw.select("unique_key", "_loaded_at")
+    pages = loads.groupBy("_loaded_at").count()
+    first_loads = loads.groupBy("unique_key").agg(F.min("_loaded_at").alias("_loaded_at"))
     figures = union_all(
         [
             per_run(pages, "sum(count) AS raw_rows", "count(*) AS pages"),
-            per_run(raw.select("unique_key", "_loaded_at"), "count(DISTINCT unique_key) AS requests"),
+            per_run(loads, "count(DISTINCT unique_key) AS requests"),
             per_run(first_loads, "count(*) AS new_requests"),
         ]
     )

@@ -26,7 +26,7 @@ def backfill_load(
     clock: datetime = RUN_CLOCK,
     target: Warehouse | None = None,
 ) -> DataFrame:
-    """Page through the source from a creation day on, append it to the raw table and return that."""
+    """Page through the source from a creation day on, and return the raw table that it fills."""
     portal = TablePortal(read_input(spark, data_dir, "portal_requests"))
     raw = (target or Warehouse.scratch(spark)).table(RAW_TABLE)
     backfill(portal, raw, since, clock, page_size)

@@ -58,8 +58,12 @@ def publish_dimensions(staged: DataFrame, warehouse: Warehouse, label: str | Non
 
 
 def publish_fact(staged: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
-    """Replace the fact. The dimensions must come from the same staging."""
-    warehouse.publish_table(FACT, fct_service_requests(staged, warehouse.read("dim_agency")), label)
+    """Replace the fact. The dimensions must come from the same staging.
+
+    Each file is sorted by day, which takes no shuffle and lets filters on days skip most of it.
+    """
+    fact = fct_service_requests(staged, warehouse.read("dim_agency"))
+    warehouse.publish_table(FACT, fact.sortWithinPartitions("date_key"), label)
 
 
 def build_star_schema(raw: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:

@@ -9,6 +9,19 @@ from civicmart.sources.warehouse import Warehouse
 VIEW_TABLE = "dashboard_view"
 PANELS_TABLE = "dashboard_panels"
 
+# Each panel's report, and SQL for the label and the figure of each of the report's rows.
+PANELS = {
+    "daily_volume": (kpis.daily_volume, "full_date", "requests"),
+    "top_complaint_types": (kpis.top_complaint_types, "complaint_type", "requests"),
+    "resolution_by_borough": (kpis.resolution_by_borough, "borough", "avg_resolution_hours"),
+    "open_vs_resolved": (kpis.open_vs_resolved, "if(is_resolved, 'resolved', 'open')", "requests"),
+    "scorecards": (
+        lambda requests: kpis.scorecards(requests).unpivot([], None, "card", "value"),
+        "card",
+        "value",
+    ),
+}
+
 
 def refresh_dashboard(view: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Publish the flat table, then the figures of the five panels from it; return the figures.
@@ -21,32 +34,9 @@ def refresh_dashboard(view: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def panel_figures(requests: DataFrame) -> DataFrame:
     """One row per ``panel`` and ``label``, with its ``figure``."""
-
-    def panel(name: str, rows: DataFrame, label: str, figure: str) -> DataFrame:
-        return rows.selectExpr(f"'{name}' panel", f"string({label}) label", f"double({figure}) figure")
-
-    scorecards = kpis.scorecards(requests).unpivot([], None, "card", "value")
     return union_all(
-        [
-            panel("daily_volume", kpis.daily_volume(requests), "full_date", "requests"),
-            panel(
-                "top_complaint_types",
-                kpis.top_complaint_types(requests),
-                "complaint_type",
-                "requests",
-            ),
-            panel(
-                "resolution_by_borough",
-                kpis.resolution_by_borough(requests),
-                "borough",
-                "avg_resolution_hours",
-            ),
-            panel(
-                "open_vs_resolved",
-                kpis.open_vs_resolved(requests),
-                "if(is_resolved, 'resolved', 'open')",
-                "requests",
-            ),
-            panel("scorecards", scorecards, "card", "value"),
-        ]
+        report(requests).selectExpr(
+            f"'{name}' AS panel", f"string({label}) AS label", f"double({figure}) AS figure"
+        )
+        for name, (report, label, figure) in PANELS.items()
     )

@@ -103,9 +103,9 @@ def daily_run_restart(
     portal = TablePortal(read_input(spark, data_dir, "portal_requests"))
     root = _continue_from(spark, data_dir).root
     for stop in (daily.Step.RAW_APPENDED, daily.Step.HISTORY_WRITTEN, None):
-        warehouse = Warehouse(spark, root)
+        warehouse, on_step = Warehouse(spark, root), _stop_at(stop)
         with suppress(_Stopped):
-            daily.run_daily(portal, warehouse, clock, snapshot_at=snapshot_at, on_step=_stop_at(stop))
+            daily.run_daily(portal, warehouse, clock, snapshot_at=snapshot_at, on_step=on_step)
     return daily.summarize_run(warehouse, clock, snapshot_at)
 
 
@@ -168,7 +168,7 @@ def _built_marts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _continue_from(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that starts from the folder's raw log and history without copying them."""
+    """A scratch warehouse that starts from the folder's raw log and history, read in place."""
     warehouse = Warehouse.scratch(spark)
     for name in (RAW_TABLE, HISTORY_TABLE):
         warehouse.table(name).adopt(input_path(data_dir, name), INPUT_SCHEMAS[name])

@@ -51,7 +51,7 @@ def _family() -> Column:
 
 
 def _clues(usage: DataFrame) -> DataFrame:
-    """Each family's clues, whose ``strength`` grows with the share of its requests that give them."""
+    """Each family's clues; ``strength`` grows with the share of its requests that give one."""
     texts = {
         "name": words("complaint_type"),
         "agency": F.array_compact(F.array(standard_spelling("agency"))),

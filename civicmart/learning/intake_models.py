@@ -21,10 +21,11 @@ from civicmart.functions.times import elapsed_hours
 from civicmart.operators.frames import union_all
 from civicmart.session import checkpoint
 
-HASHED_FEATURES = 2**16
+HASHED_FEATURES = 2**14
 # The ridge penalty, as the number of requests that it takes for a value to count half.
 PRIOR_REQUESTS = 3.0
-MAX_ITERATIONS = 30
+# Each iteration is a Spark job, and accuracy on later requests levels off after about ten.
+MAX_ITERATIONS = 12
 
 
 def train_resolution_model(requests: DataFrame, before: datetime, path: str) -> None:
@@ -72,8 +73,8 @@ def train_overdue_model(requests: DataFrame, before: datetime, path: str) -> Non
 def predict_overdue_risk(requests: DataFrame, path: str) -> DataFrame:
     """Score requests with a saved model: the probability ``risk`` of missing the due time."""
     features = requests.select("unique_key", "missed_due", *_due_features())
-    scored = PipelineModel.load(path).transform(features)
-    return scored.select("unique_key", "missed_due", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return PipelineModel.load(path).transform(features).select("unique_key", "missed_due", risk)
 
 
 def _intake_features() -> list[Column]:

@@ -22,7 +22,8 @@ def resolution_time_model(
     requests = checkpoint(dashboard_requests(read_raw(spark, data_dir)))
     path = (scratch_folder(spark) / "resolution_time_model").path
     intake_models.train_resolution_model(requests, cutoff, path)
-    return intake_models.predict_resolution_hours(requests.where(F.col("created_at") >= cutoff), path)
+    later = requests.where(F.col("created_at") >= cutoff)
+    return intake_models.predict_resolution_hours(later, path)
 
 
 def overdue_risk_model(
@@ -31,11 +32,12 @@ def overdue_risk_model(
     cutoff: datetime = datetime(2026, 3, 1, tzinfo=UTC),
     as_of: datetime = QUARTER_END,
 ) -> DataFrame:
-    """Train on the time before a cutoff, and score later requests' risk of missing their due time."""
+    """Train on the time before a cutoff, and score later requests' risk of running overdue."""
     requests = intake_models.with_due_outcome(read_input(spark, data_dir, "portal_requests"), as_of)
     path = (scratch_folder(spark) / "overdue_risk_model").path
     intake_models.train_overdue_model(requests, cutoff, path)
-    return intake_models.predict_overdue_risk(requests.where(F.col("created_at") >= cutoff), path)
+    later = requests.where(F.col("created_at") >= cutoff)
+    return intake_models.predict_overdue_risk(later, path)
 
 
 def volume_forecast(
@@ -53,7 +55,8 @@ def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for every complaint type that the mapping lacks."""
     staged = stage_requests(read_raw(spark, data_dir), (*AGENCY, *COMPLAINT))
-    return categories.suggest_categories(staged, read_input(spark, data_dir, "complaint_categories"))
+    mapping = read_input(spark, data_dir, "complaint_categories")
+    return categories.suggest_categories(staged, mapping)
 
 
 def resolution_note_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ Centre = tuple[float, float]
 SETTLED = 0.005
 
 
-def service_zones(staged: DataFrame, zones: int = 12, seed: int = 311) -> DataFrame:
+def service_zones(staged: DataFrame, zones: int = 12, seed: int = 1) -> DataFrame:
     """Each request with a valid point, its ``zone_id`` from 0 and the zone's centre.
 
     The zones minimise the squared distance in degrees from requests to their nearest centre.
@@ -27,16 +27,14 @@ def service_zones(staged: DataFrame, zones: int = 12, seed: int = 311) -> DataFr
     centres = [tuple(point) for point in points.select(*POINT).take(zones + 1)]
     if len(centres) > zones:
         vectors = points.select(array_to_vector(F.array(*POINT)).alias("features"), "weight")
-        model = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=10, solver="row").fit(vectors)
-        centres = _settle(points, [tuple(c.tolist()) for c in model.clusterCenters()], zones)
+        kmeans = KMeans(k=zones, weightCol="weight", seed=seed, maxIter=10, solver="row")
+        rough = [tuple(centre.tolist()) for centre in kmeans.fit(vectors).clusterCenters()]
+        centres = _settle(points, rough, zones)
 
     centres.sort()
-    zone = F.col("zone_id")
+    centre = F.lit(list(map(list, centres))).cast("array<array<double>>")[F.col("zone_id")]
     return requests.select("unique_key", _nearest(centres)["zone_id"].alias("zone_id")).withColumns(
-        {
-            f"centre_{name}": F.lit([centre[axis] for centre in centres]).cast("array<double>")[zone]
-            for axis, name in enumerate(POINT)
-        }
+        {"centre_latitude": centre[0], "centre_longitude": centre[1]}
     )
 
 

@@ -89,17 +89,23 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[KeyTest]) -> list
         .groupBy("test", "value")
         .agg(F.expr("count_if(NOT in_parent) AS rows"), F.expr("any(in_parent) AS has_parent"))
         .groupBy("test")
-        .agg(F.expr("count_if(rows > 1) AS repeats"), F.expr("sum(if(has_parent, 0, rows)) AS rows"))
+        .agg(
+            F.expr("count_if(rows > 1) AS repeated_values"),
+            F.expr("sum(if(has_parent, 0, rows)) AS rows_without_parent"),
+        )
     )
     failures = {
-        row.test: row.repeats if tests[row.test].kind == UNIQUE else row.rows
+        row.test: row.repeated_values if tests[row.test].kind == UNIQUE else row.rows_without_parent
         for row in tallies.collect()
     }
     return [Outcome(test, failures.get(number, 0)) for number, test in enumerate(tests)]
 
 
 def _sighting(number: int, test: KeyTest, in_parent: bool) -> str:
-    """SQL for what a row reports to a test. A null value means that it has nothing to report."""
+    """SQL for what a row reports to a test. A null value means that it has nothing to report.
+
+    To a not-null test only the null rows report, and no parent ever answers for them.
+    """
     column = f"`{test.column}`"
     value = f"if({column} IS NULL, '', NULL)" if test.kind == NOT_NULL else f"string({column})"
     return f"struct({number} AS test, {value} AS value, {in_parent} AS in_parent)"

@@ -14,8 +14,11 @@ _PLACE_BITS = 33
 
 
 def sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort into consecutive ranges; add each row's ``range_no`` and its ``position`` there."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    """Sort into consecutive ranges; add each row's ``range_no`` and its ``position`` there.
+
+    All other columns break ties, so a task that is run again numbers its rows the same way.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order, *rows.columns)
     return ranges.withColumns(
         {
             "range_no": F.spark_partition_id(),

@@ -59,7 +59,8 @@ class Sequences:
         small = reduce(rows.where(~hot.holds).repartition(*keys), position)
         ranges = reduce(rows.where(hot.holds), position).repartitionByRange(hot.slices, *position)
         # Range bounds come from a sample, so the slices are stored before they are used twice.
-        return cls(keys, order, small, checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id())))
+        sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, small, sliced)
 
     @property
     def rows(self) -> DataFrame:

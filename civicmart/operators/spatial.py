@@ -130,12 +130,12 @@ def nearest_value(points: DataFrame, candidates: DataFrame, value: str, radius:
     while grid.metres > FINEST_CELL_METRES and _is_crowded(sites, cells):
         grid, finer = MetricGrid(grid.metres / 4), f"_cell_{len(cells)}"
         sites = sites.withColumn(finer, grid.cell())
-        one_site_per_cell = checkpoint(sites.groupBy(*cells, finer).agg(F.min("_site").alias("_site")))
+        one_per_cell = checkpoint(sites.groupBy(*cells, finer).agg(F.min("_site").alias("_site")))
         distance = F.col("_distance")
-        # A candidate up to a metre behind the nearest one can round to the same distance.
+        # A candidate up to a metre behind the nearest one can still tie with it in whole metres.
         bound = F.least(F.min(distance).over(Window.partitionBy(*POINT)) + 1, F.lit(reach))
         searches = checkpoint(
-            lookup(searches, one_site_per_cell, cells)
+            lookup(searches, one_per_cell, cells)
             .withColumn("_distance", metres_between(point, "_site"))
             .withColumn("_promising", distance - grid.diagonal <= bound)
             .where("_promising")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civicmart.operators.skew import lookup
 from civicmart.plans import dimensions, facts
-from civicmart.plans.dimensions import CALENDAR, HASHED_DIMENSIONS, PLACEMENT, Calendar
+from civicmart.plans.dimensions import CALENDAR, HASHED_DIMENSIONS, Calendar
 from civicmart.plans.staging import stage_requests
 from civicmart.schemas import AGENCY, COMPLAINT, LOCATION
 from civicmart.session import checkpoint, concurrently
@@ -63,7 +63,7 @@ def dashboard_view(
 
 def dashboard_view_from_raw(raw: DataFrame) -> DataFrame:
     """The dashboard view where no star schema has been built yet."""
-    staged = checkpoint(stage_requests(raw, (*facts.FACT_ATTRIBUTES, "agency_name", *PLACEMENT)))
+    staged = checkpoint(stage_requests(raw, (*dimensions.ATTRIBUTES, "created_at", "closed_at")))
     needed = [dimensions.dim_agency(staged), dimensions.dim_location(staged)]
     return dashboard_view(staged, *concurrently(raw.sparkSession, checkpoint, needed))
 

@@ -35,6 +35,9 @@ HASHED_DIMENSIONS = (AGENCIES, COMPLAINTS, LOCATIONS)
 # An address takes these from the one request there in which they are greatest, in this order.
 PLACEMENT = ("latitude", "longitude", "city")
 
+# The staged attributes that the dimensions are made from.
+ATTRIBUTES = (*AGENCIES.member, *COMPLAINT, *LOCATION, *PLACEMENT)
+
 UNMAPPED_CATEGORY = "Other"
 
 

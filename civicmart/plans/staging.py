@@ -1,7 +1,8 @@
 """Staging: the latest loaded version of each request, with typed times and coordinates."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +27,20 @@ TEXT_ATTRIBUTES = (
     "status",
 )
 
-# Each typed column, with the raw field that it is read from and how.
+
+class Reading(NamedTuple):
+    """The raw field that a typed column comes from, and how its text is read."""
+
+    field: str
+    read: Callable[[str], Column]
+
+
 TYPED_ATTRIBUTES = {
-    "latitude": ("latitude", read_number),
-    "longitude": ("longitude", read_number),
-    "created_at": ("created_date", read_time),
-    "closed_at": ("closed_date", read_time),
-    "due_at": ("due_date", read_time),
+    "latitude": Reading("latitude", read_number),
+    "longitude": Reading("longitude", read_number),
+    "created_at": Reading("created_date", read_time),
+    "closed_at": Reading("closed_date", read_time),
+    "due_at": Reading("due_date", read_time),
 }
 
 ATTRIBUTES = (*TEXT_ATTRIBUTES, *TYPED_ATTRIBUTES)
@@ -76,13 +84,15 @@ def tie_break(fields: Iterable[str]) -> Sequence[str]:
 
 def raw_fields(attributes: Iterable[str]) -> list[str]:
     """The raw fields behind staged attributes."""
-    return [TYPED_ATTRIBUTES[name][0] if name in TYPED_ATTRIBUTES else name for name in attributes]
+    return [
+        TYPED_ATTRIBUTES[name].field if name in TYPED_ATTRIBUTES else name for name in attributes
+    ]
 
 
 def type_requests(
     rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES, strict: bool = False
 ) -> DataFrame:
-    """Turn raw rows into staged ones, without choosing between them."""
+    """Turn each raw row into a staged one. Any column that needs no typing passes unchanged."""
     typed = [name for name in attributes if name in TYPED_ATTRIBUTES]
     if typed:
         text = [name for name in attributes if name not in typed]

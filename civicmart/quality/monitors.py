@@ -52,7 +52,7 @@ def null_share_alerts(
         .rangeBetween(-baseline_days, -1)
     )
     nulls_before, rows_before = F.sum("null_rows").over(before), F.sum("raw_rows").over(before)
-    # Cross-multiplied as decimals, which neither round nor overflow.
+    # Cross-multiplied as decimals, which are exact and do not overflow.
     nulls, rows = (F.col(name).cast("decimal(19, 0)") for name in ("null_rows", "raw_rows"))
     alert = (nulls >= min_null_rows) & (nulls * rows_before > rows * nulls_before * factor)
     return daily.select(

@@ -30,7 +30,8 @@ def orphan_key_check(
 ) -> DataFrame:
     """The foreign keys of a fresh fact that have no parent in dimensions built earlier."""
     raw = read_raw(spark, data_dir)
-    stale = dimensions.all_dimensions(stage_requests(loaded_between(raw, end=dimensions_built_at)))
+    earlier = stage_requests(loaded_between(raw, end=dimensions_built_at), dimensions.ATTRIBUTES)
+    stale = dimensions.all_dimensions(checkpoint(earlier))
     return star_checks.orphan_keys(facts.fact_from_raw(raw), stale)
 
 
@@ -48,7 +49,7 @@ def staging_cast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed keys that several dimension members share, and how many requests they touch."""
     staged = stage_requests(read_raw(spark, data_dir), (*JOIN_FIELDS, "agency_name"))
-    return star_checks.key_conflicts(staged)
+    return star_checks.key_conflicts(checkpoint(staged))
 
 
 def fact_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

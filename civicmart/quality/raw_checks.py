@@ -1,12 +1,12 @@
 """Checks on the raw log, where superseded and repeated rows are still visible."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.keys import exact_identity
 from civicmart.functions.rows import sum_or_zero, top_value
 from civicmart.operators.frames import union_all
-from civicmart.operators.skew import lookup
+from civicmart.operators.skew import gather_unless_hot, lookup
 from civicmart.plans.staging import TYPED_ATTRIBUTES, raw_fields, tie_break, winning_rows
 from civicmart.schemas import JOIN_FIELDS, SOURCE_FIELDS
 from civicmart.session import checkpoint
@@ -44,37 +44,37 @@ def missing_values(raw: DataFrame) -> DataFrame:
     One aggregation finds both the winning row and the newest filled value of every field.
     """
     columns = (*JOIN_FIELDS, "created_at")
-    fields = dict(zip(columns, raw_fields(columns), strict=True))
-    requests = raw.groupBy("unique_key").agg(
-        F.max(F.struct("_loaded_at", *tie_break(fields.values()))).alias("winner"),
-        *[
-            F.expr(f"max(struct(_loaded_at, {field})) FILTER (WHERE {field} IS NOT NULL) AS {field}")
-            for field in fields.values()
-        ],
-    )
+    fields = raw_fields(columns)
+
+    def last_known(field: str) -> Column:
+        filled = F.when(F.isnotnull(field), F.struct("_loaded_at", field))
+        return F.max(filled)[field].alias(field)
 
-    def finding(column: str):
-        field = fields[column]
-        read = TYPED_ATTRIBUTES[column][1] if column in TYPED_ATTRIBUTES else F.col
-        details = F.expr(f"struct('{column}' AS column_name, {field}.{field} AS last_known)")
+    def finding(column: str, field: str) -> Column:
+        read = TYPED_ATTRIBUTES[column].read if column in TYPED_ATTRIBUTES else F.col
+        details = F.struct(F.lit(column).alias("column_name"), F.col(field).alias("last_known"))
         return F.when(F.isnull(read(f"winner.{field}")), details)
 
-    findings = requests.select("unique_key", F.inline(F.array(*map(finding, columns))))
-    return findings.where("column_name IS NOT NULL")
+    winner = F.max(F.struct("_loaded_at", *tie_break(fields))).alias("winner")
+    return (
+        raw.groupBy("unique_key")
+        .agg(winner, *map(last_known, fields))
+        .select("unique_key", F.inline(F.array(*map(finding, columns, fields))))
+        .where("column_name IS NOT NULL")
+    )
 
 
 def cast_errors(raw: DataFrame) -> DataFrame:
     """The raw texts that cannot be typed, and whether each would stop a strict staging build."""
     readers = dict(TYPED_ATTRIBUTES.values())
-    errors = F.array(
-        *[
-            F.when(F.isnull(read(field)), F.expr(f"struct('{field}' column_name, {field} raw_value)"))
-            for field, read in readers.items()
-        ]
-    )
+
+    def error(field: str) -> Column:
+        details = F.struct(F.lit(field).alias("column_name"), F.col(field).alias("raw_value"))
+        return F.when(F.isnull(readers[field](field)), details)
 
     def errors_in(rows: DataFrame) -> DataFrame:
-        return rows.select("unique_key", F.inline(errors)).where("raw_value IS NOT NULL")
+        errors = F.inline(F.array(*map(error, readers)))
+        return rows.select("unique_key", errors).where("raw_value IS NOT NULL")
 
     finding = ["unique_key", "column_name", "raw_value"]
     found = checkpoint(errors_in(raw).groupBy(*finding).agg(F.count("*").alias("raw_rows")))

@@ -1,10 +1,13 @@
 """The dashboard's headline figures."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.functions.times import is_weekend, weekday_name
+from civicmart.operators.frames import union_all
 from civicmart.operators.ranking import top_per_group
 from civicmart.schemas import LOCATION
 
@@ -104,6 +107,24 @@ def kpi_cube(requests: DataFrame) -> DataFrame:
     )
 
 
+def kpi_restatement(before: DataFrame, after: DataFrame, reported_until: date) -> DataFrame:
+    """The days before ``reported_until`` whose figures for a borough differ between two states."""
+    sides = {"before": before, "after": after}
+    figures = {"requests": "1", "resolved": "int(is_resolved)", "hours": "resolution_time_hours"}
+    both = union_all(
+        requests.where(F.col("full_date") < reported_until).selectExpr(
+            "full_date", "borough", *[f"{sql} AS {name}_{side}" for name, sql in figures.items()]
+        )
+        for side, requests in sides.items()
+    )
+    columns = [f"{name}_{side}" for name in figures for side in sides]
+    return (
+        both.groupBy("full_date", "borough")
+        .agg(*[sum_or_zero(column).alias(column) for column in columns])
+        .where(" OR ".join(f"{name}_before != {name}_after" for name in figures))
+    )
+
+
 def _with_share(counts: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("requests") / counts.agg(F.sum("requests")).scalar())
 

@@ -4,9 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicmart.clocks import QUARTER_END
+from civicmart.clocks import EARLIER_BUILD, QUARTER_END
 from civicmart.plans.dashboard import dashboard_requests
-from civicmart.plans.staging import stage_requests
+from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.reports import addresses, backlog, kpis, resolution, volume
 from civicmart.sources.inputs import read_input, read_raw
 from civicmart.sources.warehouse import Warehouse
@@ -48,6 +48,15 @@ def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).publish_table("kpi_cube", cube)
 
 
+def kpi_restatement(
+    spark: SparkSession, data_dir: str, reported_at: datetime = EARLIER_BUILD
+) -> DataFrame:
+    """The reported daily figures that late, corrected or since closed requests have changed."""
+    raw = read_raw(spark, data_dir)
+    reported = dashboard_requests(loaded_between(raw, end=reported_at))
+    return kpis.kpi_restatement(reported, dashboard_requests(raw), reported_at.date())
+
+
 def volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per borough with a moving average, weekly change and running total."""
     return volume.volume_trend(_requests(spark, data_dir))

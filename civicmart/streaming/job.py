@@ -67,9 +67,10 @@ class StreamJob(ABC):
             if not delivery.exists():
                 table.limit(0).write.parquet(delivery.path)
             delivery.rename(inbox / str(number))
-            self.start(read_folder_stream(spark, f"{inbox.path}/*", table.schema)).awaitTermination()
+            arrivals = read_folder_stream(spark, f"{inbox.path}/*", table.schema)
+            self.start(arrivals).awaitTermination()
         return self.result()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # State is saved as a batch is read, so it must be read exactly once, even if it is a repeat.
+        # State is saved as a batch is read, so even a repeated one must be read exactly once.
         self.apply(checkpoint(batch) if self.is_stateful else batch, f"{self.name}-batch-{number}")

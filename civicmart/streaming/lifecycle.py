@@ -37,8 +37,8 @@ class _FollowsLoads(StreamJob):
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
         """Store a batch; return the requests that it touches and all their loads so far."""
         self.seen.append(batch, label)
-        touched = checkpoint(batch.select(*_REQUEST).distinct())
-        rows = lookup(self.seen.read(), touched, _REQUEST, "left_semi")
+        touched = batch.select(*_REQUEST).distinct()
+        rows = checkpoint(lookup(self.seen.read(), touched, _REQUEST, "left_semi"))
         return touched, request_loads(rows, raw_fields(self.attributes))
 
 
@@ -96,4 +96,5 @@ def first_overdue(loads: Sequences) -> DataFrame:
         "closed_at IS NULL AND due_at IS NOT NULL AND (next_load IS NULL OR due_at < next_load)"
     )
     alert = F.when(gets_overdue, F.struct("alert_at", "agency", "due_at", "cleared_at"))
-    return rows.groupBy("unique_key").agg(F.min(alert).alias("alert")).select("unique_key", "alert.*")
+    first = rows.groupBy("unique_key").agg(F.min(alert).alias("alert"))
+    return first.select("unique_key", "alert.*")

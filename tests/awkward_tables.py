@@ -48,7 +48,10 @@ TEXTS = {
     "complaint_type": (["Noise", "Noise", "Heat", "Straße"], [None, "noise ", "", "￮", "😀"]),
     "descriptor": (["Loud", "Cold"], [None, "", " LOUD", "Loud "]),
     "borough": (["NORTH", "NORTH", "SOUTH"], [None, "North", "Unspecified"]),
-    "incident_zip": (["10001", "10001", "10002"], [None, None, "00000", "1000", "10001\n", "١٢٣٤٥"]),
+    "incident_zip": (
+        ["10001", "10001", "10002"],
+        [None, None, "00000", "1000", "10001\n", "١٢٣٤٥"],
+    ),
     "city": (["Town", "town"], [None, "  "]),
     "status": (["Open", "Closed", "Pending"], [None, " closed ", "Unknown"]),
     "resolution_description": ([None, "Fixed it."], ['Said "no"\\\n🏠', "", "long note " * 3000]),
@@ -124,7 +127,10 @@ class _Draw(random.Random):
         spellings = [None, f"{address} main st ", ""]
         return {
             **dict.fromkeys(SOURCE_FIELDS),
-            **{n: self.sometimes(0.07, odd, self.choice(usual)) for n, (usual, odd) in TEXTS.items()},
+            **{
+                name: self.sometimes(0.07, odd, self.choice(usual))
+                for name, (usual, odd) in TEXTS.items()
+            },
             **self.point(address),
             "unique_key": key,
             "created_date": self.time_text(created),
@@ -198,6 +204,7 @@ class _Draw(random.Random):
             versions = 2000 if key == 0 else self.randint(1, 5)
             starts = sorted({self.instant(-96, 99) for _ in range(versions)})
             for start, following in zip(starts, [*starts[1:], None], strict=True):
+                wrong_ends = [None, start, self.instant(-96, 99)]
                 row = {
                     "unique_key": str(key),
                     "status": self.choice([*TEXTS["status"][0], *TEXTS["status"][1]]),
@@ -205,7 +212,7 @@ class _Draw(random.Random):
                     "_loaded_at": start,
                     "status_key": f"{key} {start}",
                     "valid_from": start,
-                    "valid_to": self.sometimes(0.4, [None, start, self.instant(-96, 99)], following),
+                    "valid_to": self.sometimes(0.4, wrong_ends, following),
                 }
                 rows += [row] * self.sometimes(0.1, [2], 1)
         return self.sample(rows, len(rows))

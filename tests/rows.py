@@ -51,12 +51,12 @@ def request(key: object, loaded_at: datetime = LOAD_1, **fields: str | None) ->
     return {
         "unique_key": None if key is None else str(key),
         "created_date": "2026-03-12T10:59:00.000",
-        "agency": "NYPD",
-        "agency_name": "NYPD Dept",
+        "agency": "CPW",
+        "agency_name": "CPW Dept",
         "complaint_type": "Noise",
         "descriptor": "Party",
-        "borough": "BROOKLYN",
-        "incident_zip": "11201",
+        "borough": "BRELLOW",
+        "incident_zip": "20040",
         "incident_address": "1 A ST",
         "latitude": "40.1",
         "status": "Open",
@@ -70,19 +70,19 @@ def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
 
 
 _HEAT = {
-    "agency": "HPD",
-    "agency_name": "HPD Dept",
+    "agency": "HSB",
+    "agency_name": "HSB Dept",
     "complaint_type": "Heat",
-    "borough": "BRONX",
+    "borough": "ASHVENNE",
     "incident_address": "2 B AVE",
 }
 _POTHOLE = {
-    "agency": "DOT",
-    "agency_name": "DOT Dept",
+    "agency": "RBW",
+    "agency_name": "RBW Dept",
     "complaint_type": "Street",
     "descriptor": "Pothole",
-    "borough": "QUEENS",
-    "incident_zip": "11101",
+    "borough": "CORVANE",
+    "incident_zip": "20080",
     "incident_address": "3 C RD",
 }
 _NO_ZIP = {**_HEAT, "descriptor": "No Heat", "incident_zip": None, "latitude": "40.8"}
@@ -106,7 +106,7 @@ THREE_LOADS = [
         latitude="40.2",
         status="Closed",
     ),
-    request(3, **_HEAT, descriptor=None, incident_zip="10451", latitude=None),
+    request(3, **_HEAT, descriptor=None, incident_zip="20000", latitude=None),
     request(4, **_NO_ZIP, status=None),
     request(4, LOAD_2, **_NO_ZIP),
     request(5, **_REOPENED),

@@ -32,7 +32,8 @@ def test_percentiles_are_real_values_close_to_their_rank(spark, data_dir):
         FROM ({sql_for("shown_requests")}) WHERE closed_at >= created_at
         GROUP BY ROLLUP (borough) HAVING count(*) > 0"""
     exact = {row["borough"]: np.array(row["s"]) for row in run_sql(groups, data_dir).to_pylist()}
-    for borough, size, *estimates in queries.approx_resolution_percentiles(spark, data_dir).collect():
+    result = queries.approx_resolution_percentiles(spark, data_dir)
+    for borough, size, *estimates in result.collect():
         values = exact.pop(borough)
         assert size == len(values) and estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
@@ -47,4 +48,5 @@ def test_frequent_locations_are_complete_and_counted_exactly(spark, data_dir):
             (sum(count(*)) OVER ())::BIGINT AS total_rows
         FROM raw_requests WHERE borough || incident_zip || incident_address IS NOT NULL
         GROUP BY 1, 2, 3 QUALIFY 500 * approx_rows >= total_rows"""
-    assert_same_table(queries.frequent_locations(spark, data_dir).toArrow(), run_sql(exact, data_dir))
+    result = queries.frequent_locations(spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(exact, data_dir))

@@ -43,7 +43,8 @@ def test_three_snapshots_give_a_sound_history_that_a_replay_reproduces(spark, hi
         (times[2], None, "Open"),
     ]
     assert integrity_problems(versions).isEmpty()
-    assert_same_frame(replay_history(raw, frame(spark, "snapshot_at timestamp", zip(times))), versions)
+    runs = frame(spark, "snapshot_at timestamp", zip(times))
+    assert_same_frame(replay_history(raw, runs), versions)
 
 
 def test_only_a_change_of_status_touches_a_version(spark, history):

@@ -63,7 +63,7 @@ def test_a_failed_dimension_test_keeps_the_last_good_fact(spark, warehouse):
 
 
 def test_a_candidate_is_judged_without_touching_production(spark, warehouse, tmp_path):
-    raw = raw_frame(spark, [request(1), request(2, agency="nypd", agency_name="Police")])
+    raw = raw_frame(spark, [request(1), request(2, agency="cpw", agency_name="Police")])
     build.build_star_schema(raw, warehouse)
     files = sorted((tmp_path / "warehouse").rglob("*"))
     proposed = standardize(warehouse.read(STAGING))
@@ -72,7 +72,7 @@ def test_a_candidate_is_judged_without_touching_production(spark, warehouse, tmp
     assert not trial.passed
     assert ("dim_agency", 2, 2, 2, 2, 0, 1) in rows_of(trial.differences)
     assert sorted((tmp_path / "warehouse").rglob("*")) == files
-    assert rows_of(spark.table(STAGING), "agency") == [("NYPD",), ("nypd",)]
+    assert rows_of(spark.table(STAGING), "agency") == [("CPW",), ("cpw",)]
     with pytest.raises(ValueError, match="of its own"):
         try_candidate(proposed, warehouse, warehouse)
 

@@ -51,7 +51,7 @@ def test_outcomes_after_the_cutoff_never_reach_the_models(spark, tmp_path):
     cutoff, due = at("2026-03-01"), {"due_date": "2026-02-03"}
     history = [
         request(1, created_date="2026-02-01", closed_date="2026-02-02", **due),
-        request(2, created_date="2026-02-01", closed_date="2026-02-09", agency="DOT", **due),
+        request(2, created_date="2026-02-01", closed_date="2026-02-09", agency="RBW", **due),
     ]
 
     def scores(closed_date: str, folder: str):
@@ -190,5 +190,5 @@ def test_notes_are_grouped_by_outcome_and_not_by_agency(spark):
 def test_odd_and_empty_tables_give_finite_results(spark, request, folder, query):
     result = query(spark, request.getfixturevalue(folder)).toArrow()
     assert (result.num_rows == 0) == (folder == "empty_dir")
-    numbers = [value for row in result.to_pylist() for value in row.values() if type(value) is float]
-    assert np.isfinite(numbers).all()
+    values = [value for row in result.to_pylist() for value in row.values()]
+    assert np.isfinite([value for value in values if isinstance(value, float)]).all()

@@ -64,8 +64,9 @@ def test_a_lost_page_fails_the_pull(warehouse, replies):
 
 def test_a_page_is_asked_for_by_window_order_and_offset():
     client = PortalClient(ENDPOINT, TOKEN)
+    window = "created_date >= '2026-03-01T00:00:00' AND created_date < '2026-03-08T00:00:00'"
     assert parse_qs(urlparse(client.page_url(SINCE, date(2026, 3, 8), 6000, 3000)).query) == {
-        "$where": ["created_date >= '2026-03-01T00:00:00' AND created_date < '2026-03-08T00:00:00'"],
+        "$where": [window],
         "$order": ["created_date, unique_key"],
         "$limit": ["3000"],
         "$offset": ["6000"],

@@ -59,7 +59,8 @@ def test_keys_hash_the_joined_values_with_a_placeholder_for_null(spark):
 
 
 def test_the_latest_load_wins_and_a_newer_null_replaces_a_value(staged):
-    assert rows_of(staged.where("unique_key IN ('1', '5')"), "unique_key", "status", "closed_at") == [
+    reloaded = staged.where("unique_key IN ('1', '5')")
+    assert rows_of(reloaded, "unique_key", "status", "closed_at") == [
         ("1", "Closed", at("2026-03-13T11:01")),
         ("5", "Open", None),
     ]
@@ -88,8 +89,8 @@ def test_staging_ignores_order_and_repeated_loads(spark, awkward_dir):
 
 
 def test_strict_staging_fails_only_on_a_winning_row(spark):
-    superseded = [request(1, latitude="abc"), request(1, LOAD_2)]
-    assert rows_of(stage_requests(raw_frame(spark, superseded), strict=True), "latitude") == [(40.1,)]
+    superseded = raw_frame(spark, [request(1, latitude="abc"), request(1, LOAD_2)])
+    assert rows_of(stage_requests(superseded, strict=True), "latitude") == [(40.1,)]
 
     winning = raw_frame(spark, [request(1), request(1, LOAD_2, latitude="abc")])
     assert rows_of(stage_requests(winning), "latitude") == [(None,)]
@@ -108,15 +109,15 @@ def test_standardizing_follows_unicode_and_is_idempotent(spark):
 
 
 def test_dimensions_keep_members_with_nulls(staged):
-    assert ("fb97381a58b27f5f9d36a041c00c22e5", "NYPD", "NYPD Dept") in rows_of(
-        dimensions.dim_agency(staged)
-    )
-    assert ("Heat", None) in rows_of(dimensions.dim_complaint_type(staged).drop("complaint_type_key"))
+    agencies = rows_of(dimensions.dim_agency(staged))
+    assert (hashlib.md5(b"CPW").hexdigest(), "CPW", "CPW Dept") in agencies
+    complaints = dimensions.dim_complaint_type(staged)
+    assert ("Heat", None) in rows_of(complaints, "complaint_type", "descriptor")
     assert rows_of(dimensions.dim_location(staged), "borough", "incident_zip", "latitude") == [
-        ("BRONX", "10451", None),
-        ("BRONX", None, 40.8),
-        ("BROOKLYN", "11201", 40.2),
-        ("QUEENS", "11101", 40.7),
+        ("ASHVENNE", "20000", None),
+        ("ASHVENNE", None, 40.8),
+        ("BRELLOW", "20040", 40.2),
+        ("CORVANE", "20080", 40.7),
     ]
 
 
@@ -171,8 +172,8 @@ def test_headline_figures(staged):
     requests = dashboard.complete_requests(staged)
     assert rows_of(kpis.scorecards(requests)) == [(4, pytest.approx(23 / 3), 2)]
     assert rows_of(kpis.resolution_by_borough(requests)) == [
-        ("BROOKLYN", 2, 2, 11.5),
-        ("QUEENS", 2, 1, 0.0),
+        ("BRELLOW", 2, 2, 11.5),
+        ("CORVANE", 2, 1, 0.0),
     ]
     assert rows_of(kpis.open_vs_resolved(requests)) == [(False, 1, 0.25), (True, 3, 0.75)]
     assert rows_of(kpis.top_complaint_types(requests, size=1)) == [(1, "Noise", 2, 0.5)]

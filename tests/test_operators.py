@@ -25,8 +25,9 @@ def test_scans_find_the_nearest_value_across_slices(any_spark):
     draw = random.Random(1)
     keys = ["hot"] * 150 + [None] * 100 + [str(n // 3) for n in range(90)]
     rows = [(key, draw.randrange(120), draw.choice([None] * 12 + [1, 2])) for key in keys]
+    table = frame(any_spark, "k string, t int, v int", rows)
     scanned = (
-        Sequences.of(frame(any_spark, "k string, t int, v int", rows), ["k"], ["t"], keep_greatest("v"))
+        Sequences.of(table, ["k"], ["t"], keep_greatest(["v"]))
         .with_previous("before", F.col("v"))
         .with_next("after", F.col("v"))
     )
@@ -110,8 +111,8 @@ def test_components_of_chains_stars_and_rings(any_spark):
     groups = [set(chain), set(range(200, 260)), {300, 301, 302}, {400, 401}]
     edges = [*zip(chain, chain[1:]), *((200, leaf) for leaf in range(201, 260))]
     edges += [(300, 301), (301, 302), (302, 300), (400, 401), (401, 400), (500, 500)]
-    found = {}
-    for node, name in connected_components(frame(any_spark, "source long, target long", edges)).collect():
+    components, found = connected_components(frame(any_spark, "source int, target int", edges)), {}
+    for node, name in components.collect():
         found.setdefault(name, set()).add(node)
     assert sorted(found.values(), key=min) == groups
     assert all(name in nodes for name, nodes in found.items())

@@ -89,7 +89,7 @@ def skewed(spark):
 
 
 def largest_task_share(rows: DataFrame, column: str) -> float:
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(column)).collect()]
+    sizes = dict(rows.groupBy(F.spark_partition_id()).agg(F.count(column)).collect()).values()
     return max(sizes) / sum(sizes)
 
 

@@ -19,7 +19,8 @@ def deliver(job, *rows, schema=RAW_REQUESTS, crash_at: str | None = None):
     source = job.warehouse.table("source")
     source.append(frame(job.warehouse.spark, schema, rows))
     if crash_at:
-        with crash_before_publishing(crash_at), pytest.raises(StreamingQueryException, match="Crash"):
+        fails = pytest.raises(StreamingQueryException, match="Crash")
+        with crash_before_publishing(crash_at), fails:
             job.start(source.read_stream(schema)).awaitTermination()
     job.start(source.read_stream(schema)).awaitTermination()
     return job.result()
@@ -48,9 +49,9 @@ def test_the_fact_follows_the_latest_load_and_not_the_latest_arrival(warehouse):
 def test_a_new_version_takes_back_the_old_contribution(warehouse):
     job = DailyKpis(warehouse)
     deliver(job, request(1, closed_date="2026-03-13"), request(2), request(3, borough="GONE"))
-    moved, dropped = request(1, LOAD_2, borough="QUEENS"), request(3, LOAD_2, borough=None)
+    moved, dropped = request(1, LOAD_2, borough="CORVANE"), request(3, LOAD_2, borough=None)
     figures = deliver(job, moved, dropped, crash_at=f"{job.name}_contributions")
-    assert rows_of(figures.drop("full_date")) == [("BROOKLYN", 1, 0, None), ("QUEENS", 1, 0, None)]
+    assert rows_of(figures.drop("full_date")) == [("BRELLOW", 1, 0, None), ("CORVANE", 1, 0, None)]
 
 
 def test_late_rows_count_once_in_their_own_window_and_drafts_not_at_all(spark, warehouse):

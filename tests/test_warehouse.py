@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicmart.session import shared_folder
 from civicmart.sources import warehouse as warehouse_module
 from civicmart.sources.warehouse import APPEND, FULL, MERGE
+from tests.comparison import assert_same_rows
 from tests.rows import frame, rows_of
 
 ROW = "key string, value long"
@@ -65,8 +66,7 @@ def test_merges_insert_update_and_delete_across_a_rewrite(spark, warehouse, monk
     ]:
         table.merge(frame(spark, CHANGE, changes), ["key"])
         expected |= {key: None if deleted else value for key, value, deleted in changes}
-        stored = rows_of(table.read())
-        assert sorted(stored, key=str) == sorted(((k, v) for k, v in expected.items() if v), key=str)
+        assert_same_rows(table.read().collect(), [row for row in expected.items() if row[1]])
     assert [part.kind for part in table.parts()] == [FULL, MERGE, MERGE, FULL, MERGE]
     with pytest.raises(ValueError, match="kept by key"):
         table.append(frame(spark, ROW, []))
