@@ -57,7 +57,10 @@ class Sequences:
             return cls(keys, order, reduce(rows.repartition(*keys), position))
 
         small = reduce(rows.where(~hot.holds).repartition(*keys), position)
-        ranges = reduce(rows.where(hot.holds), position).repartitionByRange(hot.slices, *position)
+        # The hot rows get columns of their own. Otherwise the final union would rename them all,
+        # and the optimizer would restate what it knows of a wide struct for every mix of names.
+        hot_rows = rows.where(hot.holds).toDF(*rows.columns)
+        ranges = reduce(hot_rows, position).repartitionByRange(hot.slices, *position)
         # Range bounds come from a sample, so the slices are stored before they are used twice.
         sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
         return cls(keys, order, small, sliced)
