@@ -13,7 +13,7 @@ from civicmart.operators import scd2
 from civicmart.operators.changes import DELETED
 from civicmart.operators.intervals import Timeline
 from civicmart.operators.sequences import Sequences, keep_greatest
-from civicmart.plans.staging import raw_fields, tie_break, type_requests
+from civicmart.plans.staging import PRECEDENCE, packed_rows, raw_fields, type_requests
 from civicmart.schemas import STATUS_HISTORY
 from civicmart.sources.warehouse import FULL, Table
 
@@ -71,13 +71,17 @@ def replay_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
     """
     times = runs.select("snapshot_at").dropna().distinct()
     snapshots = Timeline(times, "snapshot_at", forward=True)
-    deciding = ["_loaded_at", *tie_break(raw_fields(HISTORY_ATTRIBUTES))]
-    seen = snapshots.join(raw.select("unique_key", *deciding), "_loaded_at")
-    observations = Sequences.of(seen, ["unique_key"], ["snapshot_at"], keep_greatest(deciding))
-    return as_versions(scd2.mark_versions(observations, TRACKED).where("starts_version"))
-
-
-def as_versions(marked: DataFrame, *extra: str) -> DataFrame:
-    """Raw rows with ``valid_from`` and ``valid_to`` in the layout of the history."""
-    typed = type_requests(marked, (*HISTORY_ATTRIBUTES, "valid_from", "valid_to", *extra))
-    return typed.withColumn("status_key", status_key()).select(*STATUS_HISTORY.names, *extra)
+    seen = snapshots.join(packed_rows(raw, raw_fields(HISTORY_ATTRIBUTES)), "_loaded_at")
+    observations = Sequences.of(seen, ["unique_key"], ["snapshot_at"], keep_greatest(PRECEDENCE))
+    return candidate_versions(observations).where("starts_version").drop("starts_version")
+
+
+def candidate_versions(observations: Sequences) -> DataFrame:
+    """Each packed raw row in the layout of the history, and whether it ``starts_version``."""
+    marked = scd2.mark_versions(observations, [f"fields.{name}" for name in TRACKED])
+    columns = (*HISTORY_ATTRIBUTES, "valid_from", "valid_to", "starts_version")
+    return (
+        type_requests(marked.select("*", "fields.*"), columns)
+        .withColumn("status_key", status_key())
+        .select(*STATUS_HISTORY.names, "starts_version")
+    )

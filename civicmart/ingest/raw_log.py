@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.rows import differs
 from civicmart.plans.staging import request_loads
-from civicmart.schemas import SOURCE_FIELDS
-
-_VALUES = SOURCE_FIELDS[1:]
+from civicmart.schemas import VALUE_FIELDS
 
 
 def compact(raw: DataFrame) -> DataFrame:
@@ -16,29 +14,26 @@ def compact(raw: DataFrame) -> DataFrame:
     A stretch keeps its first and last load time and its number of loads, so every real change
     survives, also one that is later undone.
     """
-    values = F.struct(*_VALUES)
-    stretch_start = F.when(differs("previous", values), F.col("_loaded_at"))
-    loads = (
+    stretch_start = F.when(differs("previous", "fields"), F.col("_loaded_at"))
+    return (
         request_loads(raw)
-        .with_previous("previous", values)
+        .with_previous("previous", F.col("fields"))
         .transform(lambda rows: rows.withColumn("starts", stretch_start).drop("previous"))
         .with_previous("continues", F.col("starts"))
         .rows.withColumn("stretch", F.coalesce("starts", "continues"))
-    )
-    return (
-        loads.groupBy(*SOURCE_FIELDS, "stretch")
+        .groupBy("unique_key", "stretch", "fields")
         .agg(F.max("_loaded_at").alias("last_loaded_at"), F.count("*").alias("loads"))
-        .withColumnRenamed("stretch", "_loaded_at")
+        .selectExpr("unique_key", "fields.*", "stretch AS _loaded_at", "last_loaded_at", "loads")
     )
 
 
 def field_changes(raw: DataFrame) -> DataFrame:
     """One row per field whose text differs from that in the request's preceding load."""
-    pairs = request_loads(raw).with_previous("previous", F.struct("_loaded_at", *_VALUES)).rows
+    pairs = request_loads(raw).with_previous("previous", F.struct("_loaded_at", "fields")).rows
     changes = ", ".join(
-        f"if(previous.{name} <=> {name}, NULL, "
-        f"struct('{name}' AS column_name, previous.{name} AS old_value, {name} AS new_value))"
-        for name in _VALUES
+        f"if(previous.fields.{name} <=> fields.{name}, NULL, struct('{name}' AS column_name, "
+        f"previous.fields.{name} AS old_value, fields.{name} AS new_value))"
+        for name in VALUE_FIELDS
     )
     return (
         pairs.where("previous IS NOT NULL")

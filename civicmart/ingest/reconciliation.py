@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 from civicmart.functions.parsing import read_time
 from civicmart.functions.rows import sum_or_zero
 from civicmart.plans.staging import winning_rows
-from civicmart.schemas import SOURCE_FIELDS
+from civicmart.schemas import VALUE_FIELDS
 from civicmart.sources.portal import lookback_start
 
 LOOKBACK_DAYS = (1, 2, 7, 14, 30, 90)
 
-_VALUES = SOURCE_FIELDS[1:]
-
 
 def reconcile(source: DataFrame, raw: DataFrame, source_start: datetime) -> DataFrame:
     """The requests that were never loaded (missing), differ (stale) or have gone (withdrawn).
@@ -29,7 +27,7 @@ def reconcile(source: DataFrame, raw: DataFrame, source_start: datetime) -> Data
         .when(withdrawn, "withdrawn")
     )
     changed = ", ".join(
-        f"if(source.{name} <=> warehouse.{name}, NULL, '{name}')" for name in _VALUES
+        f"if(source.{name} <=> warehouse.{name}, NULL, '{name}')" for name in VALUE_FIELDS
     )
     return (
         _side_by_side(source, raw, "full")
@@ -84,6 +82,6 @@ def lookback_coverage(
 
 def _side_by_side(source: DataFrame, raw: DataFrame, how: str) -> DataFrame:
     """Each request's fields as the structs ``source`` and ``warehouse``; null where absent."""
-    values = F.struct(*_VALUES)
+    values = F.struct(*VALUE_FIELDS)
     loaded = winning_rows(raw).select("unique_key", "_loaded_at", values.alias("warehouse"))
     return source.select("unique_key", values.alias("source")).join(loaded, "unique_key", how)

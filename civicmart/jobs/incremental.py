@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.times import instant_label
-from civicmart.operators.changes import DELETED, apply_changes, changes_between
+from civicmart.operators.changes import DELETED, apply_changes, changes_between, rows_touched_by
 from civicmart.operators.skew import lookup
 from civicmart.plans.dimensions import PLACEMENT, dim_location
 from civicmart.plans.facts import FACT_ATTRIBUTES, fact_changes
@@ -93,7 +93,7 @@ def upsert_locations(
 
     moves = checkpoint(placed.withColumn(DELETED, F.lit(False)))
     before = placements.read()
-    left = lookup(before, moves.select(*_REQUEST), _REQUEST, "left_semi")
+    left = rows_touched_by(before, moves, "unique_key")
     # Superseded rows count too: an interrupted merge may have put their address in the dimension.
     touched = checkpoint(left.select(*LOCATION).union(increment.rows.select(*LOCATION)).distinct())
 

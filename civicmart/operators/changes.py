@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
 from civicmart.operators.ranking import best_per_group
+from civicmart.operators.skew import lookup
 
 # The flag that marks a change as a deletion of its key.
 DELETED = "_deleted"
@@ -25,6 +26,17 @@ def apply_changes(
     return untouched.unionByName(last.where(f"NOT {DELETED}").select(*rows.columns))
 
 
+def rows_touched_by(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a much smaller set of changes.
+
+    The range of the changed keys reaches the scan. Keys are issued in order and changes mostly
+    concern recent ones, so that skips most files of a table that grows load by load.
+    """
+    [(least, greatest)] = changes.agg(F.min(key), F.max(key)).collect()
+    in_range = rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+    return lookup(in_range, changes.select(key), [key], "left_semi")
+
+
 def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key of either side, with ``change_kind``. Null equals null, also in the key.
 

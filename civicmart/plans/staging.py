@@ -11,7 +11,7 @@ from civicmart.functions.parsing import read_number, read_time
 from civicmart.functions.text import standard_spelling
 from civicmart.operators.ranking import best_per_group
 from civicmart.operators.sequences import Sequences, keep_greatest
-from civicmart.schemas import SOURCE_FIELDS
+from civicmart.schemas import VALUE_FIELDS
 
 TEXT_ATTRIBUTES = (
     "agency",
@@ -45,6 +45,9 @@ TYPED_ATTRIBUTES = {
 
 ATTRIBUTES = (*TEXT_ATTRIBUTES, *TYPED_ATTRIBUTES)
 
+# Of two packed rows of a request, the one that is greater in these columns wins.
+PRECEDENCE = ("_loaded_at", "fields")
+
 
 def stage_requests(
     raw: DataFrame, attributes: Sequence[str] = ATTRIBUTES, strict: bool = False
@@ -57,20 +60,27 @@ def stage_requests(
     return type_requests(winning_rows(raw, raw_fields(attributes)), attributes, strict)
 
 
-def winning_rows(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS[1:]) -> DataFrame:
+def winning_rows(raw: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
     """The raw row that states each request now: the whole row of its latest load.
 
     A newer null therefore replaces an older value.
     """
-    latest = best_per_group(raw, ["unique_key"], ["_loaded_at", *tie_break(fields)])
-    return latest.select("unique_key", *fields, "_loaded_at")
+    latest = best_per_group(packed_rows(raw, fields), ["unique_key"], PRECEDENCE)
+    return latest.select("unique_key", *[f"fields.{name}" for name in fields], "_loaded_at")
+
+
+def request_loads(raw: DataFrame, fields: Sequence[str] = VALUE_FIELDS) -> Sequences:
+    """Each request's packed rows in load order, one per load time."""
+    rows = packed_rows(raw, fields)
+    return Sequences.of(rows, ["unique_key"], ["_loaded_at"], keep_greatest(["fields"]))
 
 
-def request_loads(raw: DataFrame, fields: Sequence[str] = SOURCE_FIELDS[1:]) -> Sequences:
-    """Each request's rows in load order, one per load time."""
-    deciding = tie_break(fields)
-    rows = raw.select("unique_key", *deciding, "_loaded_at")
-    return Sequences.of(rows, ["unique_key"], ["_loaded_at"], keep_greatest(deciding))
+def packed_rows(raw: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """``unique_key``, ``_loaded_at`` and a struct ``fields``, by which rows of one load compare.
+
+    As one value, the fields also pass through sorts and windows faster than as many columns.
+    """
+    return raw.select("unique_key", "_loaded_at", F.struct(*tie_break(fields)).alias("fields"))
 
 
 def tie_break(fields: Iterable[str]) -> Sequence[str]:
@@ -79,7 +89,7 @@ def tie_break(fields: Iterable[str]) -> Sequence[str]:
     The greatest values win, field by field in table order. Rows that agree up to the last wanted
     field are interchangeable, so later fields need not be read.
     """
-    return SOURCE_FIELDS[1 : max(map(SOURCE_FIELDS.index, fields), default=0) + 1]
+    return VALUE_FIELDS[: max(map(VALUE_FIELDS.index, fields), default=0) + 1]
 
 
 def raw_fields(attributes: Iterable[str]) -> list[str]:

@@ -8,7 +8,7 @@ from civicmart.functions.rows import sum_or_zero, top_value
 from civicmart.operators.frames import union_all
 from civicmart.operators.skew import gather_unless_hot, lookup
 from civicmart.plans.staging import TYPED_ATTRIBUTES, raw_fields, tie_break, winning_rows
-from civicmart.schemas import JOIN_FIELDS, SOURCE_FIELDS
+from civicmart.schemas import JOIN_FIELDS, SOURCE_FIELDS, VALUE_FIELDS
 from civicmart.session import checkpoint
 
 
@@ -17,7 +17,7 @@ def repeated_requests(raw: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of their fields, so the texts are never shuffled.
     """
-    digest = F.unhex(F.sha2(exact_identity(*SOURCE_FIELDS[1:]), 256))
+    digest = F.unhex(F.sha2(exact_identity(*VALUE_FIELDS), 256))
     rows = raw.select("unique_key", "_loaded_at", digest.alias("variant"))
     rows = gather_unless_hot(rows, ["unique_key"]).groupBy(*rows.columns).count()
     loads = (

@@ -29,6 +29,7 @@ SOURCE_FIELDS = (
     "latitude",
     "longitude",
 )
+VALUE_FIELDS = SOURCE_FIELDS[1:]
 
 # The natural keys of the dimensions.
 AGENCY = ("agency",)

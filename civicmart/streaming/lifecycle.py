@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.parsing import read_time
 from civicmart.history import VERSION_KEY
-from civicmart.history.snapshots import HISTORY_ATTRIBUTES, TRACKED, as_versions
-from civicmart.operators.changes import DELETED
-from civicmart.operators.scd2 import mark_versions, with_is_current
+from civicmart.history.snapshots import HISTORY_ATTRIBUTES, candidate_versions
+from civicmart.operators.changes import DELETED, rows_touched_by
+from civicmart.operators.scd2 import with_is_current
 from civicmart.operators.sequences import Sequences
-from civicmart.operators.skew import lookup
 from civicmart.plans.staging import raw_fields, request_loads, tie_break
 from civicmart.session import checkpoint
 from civicmart.sources.warehouse import Table
@@ -37,8 +36,8 @@ class _FollowsLoads(StreamJob):
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
         """Store a batch; return the requests that it touches and all their loads so far."""
         self.seen.append(batch, label)
-        touched = batch.select(*_REQUEST).distinct()
-        rows = checkpoint(lookup(self.seen.read(), touched, _REQUEST, "left_semi"))
+        touched = checkpoint(batch.select(*_REQUEST).distinct())
+        rows = checkpoint(rows_touched_by(self.seen.read(), touched, "unique_key"))
         return touched, request_loads(rows, raw_fields(self.attributes))
 
 
@@ -51,8 +50,8 @@ class StatusHistory(_FollowsLoads):
     def apply(self, batch: DataFrame, label: str) -> None:
         _, loads = self.remember(batch, label)
         # A load that used to start a version no longer does once an older, equal one arrives.
-        marked = mark_versions(loads, TRACKED).withColumn(DELETED, ~F.col("starts_version"))
-        self.table.merge(as_versions(marked, DELETED), VERSION_KEY, label)
+        changes = candidate_versions(loads).withColumn(DELETED, ~F.col("starts_version"))
+        self.table.merge(changes.drop("starts_version"), VERSION_KEY, label)
 
     def result(self) -> DataFrame:
         return with_is_current(self.table.read())
@@ -85,7 +84,7 @@ class OverdueAlerts(_FollowsLoads):
 
 def first_overdue(loads: Sequences) -> DataFrame:
     """For each request, when it first is or will be overdue; ``alert_at`` is null if never."""
-    times = {"closed_at": read_time("closed_date"), "due_at": read_time("due_date")}
+    times = {"closed_at": read_time("fields.closed_date"), "due_at": read_time("fields.due_date")}
     rows = (
         loads.transform(lambda rows: rows.withColumns(times))
         .with_next("next_load", F.col("_loaded_at"))
@@ -95,6 +94,6 @@ def first_overdue(loads: Sequences) -> DataFrame:
     gets_overdue = F.expr(
         "closed_at IS NULL AND due_at IS NOT NULL AND (next_load IS NULL OR due_at < next_load)"
     )
-    alert = F.when(gets_overdue, F.struct("alert_at", "agency", "due_at", "cleared_at"))
+    alert = F.when(gets_overdue, F.struct("alert_at", "fields.agency", "due_at", "cleared_at"))
     first = rows.groupBy("unique_key").agg(F.min(alert).alias("alert"))
     return first.select("unique_key", "alert.*")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.changes import DELETED
+from civicmart.operators.changes import DELETED, rows_touched_by
 from civicmart.operators.frames import union_all
-from civicmart.operators.skew import lookup
 from civicmart.plans import facts
 from civicmart.streaming.job import StreamJob
 from civicmart.streaming.state import latest_states
@@ -48,8 +47,7 @@ class DailyKpis(StreamJob):
         contributions = self.warehouse.table(f"{self.name}_contributions")
         terms = [_signed(batch.where(~F.col(DELETED)), +1)]
         if contributions.exists():
-            earlier = lookup(contributions.read(), batch.select(*_REQUEST), _REQUEST, "left_semi")
-            terms.append(_signed(earlier, -1))
+            terms.append(_signed(rows_touched_by(contributions.read(), batch, "unique_key"), -1))
         totals = (
             union_all([self.table.read_or_empty(terms[0].schema), *terms])
             .groupBy("full_date", "borough")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.plans.staging import raw_fields, tie_break, type_requests
+from civicmart.plans.staging import PRECEDENCE, packed_rows, raw_fields, type_requests
 
 
 def latest_states(raw: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -13,9 +13,13 @@ def latest_states(raw: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
     ``dropDuplicates`` would keep the first row to arrive; here an old load that comes late loses.
     """
-    row = F.struct("_loaded_at", *tie_break(raw_fields(attributes)))
-    winners = raw.groupBy("unique_key").agg(F.max(row).alias("winner"))
-    return type_requests(winners.select("unique_key", "winner.*"), attributes)
+    winners = (
+        packed_rows(raw, raw_fields(attributes))
+        .groupBy("unique_key")
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("winner"))
+        .select("unique_key", "winner._loaded_at", "winner.fields.*")
+    )
+    return type_requests(winners, attributes)
 
 
 def sightings(stream: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:

@@ -8,11 +8,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from civicmart.catalog import QUERIES
 from civicmart.learning import categories, forecast, intake_models, note_themes, queries, zones
 from civicmart.plans.dashboard import dashboard_requests
 from civicmart.plans.dimensions import category_per_type
 from civicmart.plans.staging import stage_requests
 from civicmart.schemas import COMPLAINT_CATEGORIES
+from civicmart.session import concurrently
 from civicmart.sources.inputs import read_input, read_raw
 from civicmart.sql_definitions import sql_for
 from tests.comparison import run_sql
@@ -176,19 +178,14 @@ def test_notes_are_grouped_by_outcome_and_not_by_agency(spark):
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.resolution_time_model,
-        queries.overdue_risk_model,
-        queries.volume_forecast,
-        queries.service_zones,
-        queries.category_suggestions,
-        queries.resolution_note_topics,
-    ],
-)
-def test_odd_and_empty_tables_give_finite_results(spark, request, folder, query):
-    result = query(spark, request.getfixturevalue(folder)).toArrow()
-    assert (result.num_rows == 0) == (folder == "empty_dir")
-    values = [value for row in result.to_pylist() for value in row.values()]
-    assert np.isfinite([value for value in values if isinstance(value, float)]).all()
+def test_odd_and_empty_tables_give_finite_results(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+
+    def check(query):
+        result = query(spark, data_dir).toArrow()
+        assert (result.num_rows == 0) == (folder == "empty_dir")
+        values = [value for row in result.to_pylist() for value in row.values()]
+        assert np.isfinite([value for value in values if isinstance(value, float)]).all()
+
+    learned = [query for query in QUERIES.values() if query.__module__ == queries.__name__]
+    assert len(concurrently(spark, check, learned)) == 6

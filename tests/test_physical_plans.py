@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmart.catalog import QUERIES
 from civicmart.clocks import EARLIER_BUILD
+from civicmart.operators.changes import rows_touched_by
 from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import lookup, salted_join
 from civicmart.plans.staging import loaded_between, stage_requests
@@ -51,6 +52,12 @@ def test_load_and_creation_bounds_reach_the_scan(spark, city_dir, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_date", plan_of(pages))
 
 
+def test_the_range_of_changed_keys_reaches_the_scan(spark, city_dir, plan_of):
+    changes = spark.range(5, 8).selectExpr("string(id) AS unique_key")
+    plan = plan_of(rows_touched_by(read_raw(spark, city_dir), changes, "unique_key"))
+    assert "GreaterThanOrEqual(unique_key,5), LessThanOrEqual(unique_key,7)" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
