@@ -1,11 +1,13 @@
 """The command line. A job exits with status 1 if it ran data tests and some of them failed."""
 
-import argparse
 import inspect
 import logging
 import os
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+
+from pyspark.sql import DataFrame
 
 from civicmart.catalog import QUERIES
 from civicmart.history import HISTORY_TABLE
@@ -26,7 +28,7 @@ from civicmart.schemas import API_PAGES, RAW_REQUESTS
 from civicmart.session import build_session, checkpoint
 from civicmart.sources.http_client import PortalClient
 from civicmart.sources.pages import PAGE_SIZE
-from civicmart.sources.portal import Portal, TablePortal
+from civicmart.sources.portal import CreationWindow, Portal, TablePortal
 from civicmart.sources.warehouse import Warehouse
 from civicmart.streaming.bursts import LocationBursts
 from civicmart.streaming.ingest import LoadMonitor, PageIngest
@@ -48,7 +50,7 @@ STREAM_JOBS = {
 }
 
 # A command returns False if data tests failed.
-Command = Callable[[argparse.Namespace], bool | None]
+Command = Callable[[Namespace], bool | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,13 +61,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     return int(args.run(args) is False)
 
 
-def _list(args: argparse.Namespace) -> None:
+def _list(args: Namespace) -> None:
     """List the named queries."""
     for name, query in QUERIES.items():
         print(f"{name:30} {_summary(query)}")
 
 
-def _query(args: argparse.Namespace) -> None:
+def _query(args: Namespace) -> None:
     """Run a named query on a data folder."""
     result = QUERIES[args.name](build_session(), args.data_dir)
     if args.output:
@@ -74,7 +76,7 @@ def _query(args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def _backfill(args: argparse.Namespace) -> None:
+def _backfill(args: Namespace) -> None:
     """Append the records created since a day to the raw table; run it again to resume."""
     warehouse = _warehouse(args)
     raw, portal = warehouse.table(RAW_TABLE), _portal(args, warehouse)
@@ -82,33 +84,38 @@ def _backfill(args: argparse.Namespace) -> None:
     print(f"{added} rows added")
 
 
-def _load_pages(args: argparse.Namespace) -> None:
+def _pull(args: Namespace) -> None:
+    """Land the live service's pages since a creation day, for the page stream to load."""
+    _portal(args, _warehouse(args)).pages(CreationWindow(args.since), args.page_size)
+
+
+def _load_pages(args: Namespace) -> None:
     """Load a folder of JSON page files into the raw table."""
     load_pages(args.folder, _warehouse(args), args.strict)
 
 
-def _build(args: argparse.Namespace) -> bool:
+def _build(args: Namespace) -> bool:
     """Rebuild and test the star schema."""
     warehouse = _warehouse(args)
     return _report(warehouse, build_and_test(_staged(args, warehouse), warehouse, gate=args.gate))
 
 
-def _merge(args: argparse.Namespace) -> None:
+def _merge(args: Namespace) -> None:
     """Merge new loads into the incremental fact and location tables."""
     warehouse = _warehouse(args)
-    raw = warehouse.read(RAW_TABLE)
-    upsert_fact(raw, warehouse)
-    upsert_locations(raw, warehouse)
+    raw, overlap = warehouse.read(RAW_TABLE), timedelta(days=args.overlap_days)
+    upsert_fact(raw, warehouse, overlap=overlap)
+    upsert_locations(raw, warehouse, overlap=overlap)
 
 
-def _snapshot(args: argparse.Namespace) -> None:
+def _snapshot(args: Namespace) -> None:
     """Merge the current statuses into the history."""
     warehouse = _warehouse(args)
     staged = stage_requests(warehouse.read(RAW_TABLE), HISTORY_ATTRIBUTES)
     take_snapshot(checkpoint(staged), warehouse.table(HISTORY_TABLE), args.clock)
 
 
-def _daily(args: argparse.Namespace) -> bool:
+def _daily(args: Namespace) -> bool:
     """Pull, rebuild, test and snapshot; run it again with the same clock to restart."""
     warehouse = _warehouse(args)
     portal = _portal(args, warehouse)
@@ -116,14 +123,14 @@ def _daily(args: argparse.Namespace) -> bool:
     return _report(warehouse, result)
 
 
-def _dashboard(args: argparse.Namespace) -> None:
+def _dashboard(args: Namespace) -> None:
     """Refresh the dashboard's tables from the last build."""
     warehouse = _warehouse(args)
     view = dashboard_view(*map(warehouse.read, (STAGING, "dim_agency", "dim_location")))
     refresh_dashboard(view, warehouse)
 
 
-def _ci(args: argparse.Namespace) -> bool:
+def _ci(args: Namespace) -> bool:
     """Build and test this code's models in another folder, and compare them with the warehouse."""
     production = _warehouse(args)
     candidate = Warehouse(production.spark, args.candidate, view_prefix="ci_")
@@ -132,19 +139,22 @@ def _ci(args: argparse.Namespace) -> bool:
     return trial.passed
 
 
-def _stream(args: argparse.Namespace) -> None:
+def _stream(args: Namespace) -> None:
     """Run a streaming job from its checkpoint."""
     warehouse = _warehouse(args)
     job, table, schema = STREAM_JOBS[args.job]
     job(warehouse).start(warehouse.table(table).read_stream(schema), args.every).awaitTermination()
 
 
-def _parser() -> argparse.ArgumentParser:
-    def options() -> argparse.ArgumentParser:
-        return argparse.ArgumentParser(add_help=False)
+def _parser() -> ArgumentParser:
+    def options() -> ArgumentParser:
+        return ArgumentParser(add_help=False)
 
-    target, clock, source, staging, gate = (options() for _ in range(5))
+    target, clock, source, paging, staging, gate = (options() for _ in range(6))
     target.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    target.add_argument("--database", help="an existing database to keep views of the marts in")
+    paging.add_argument("--since", type=date.fromisoformat, required=True)
+    paging.add_argument("--page-size", type=int, default=PAGE_SIZE)
     clock.add_argument(
         "--clock", type=_instant, default=datetime.now(UTC), help="the run's time; default: now"
     )
@@ -155,10 +165,10 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("--standardize", action="store_true", help="upper-case and trim text")
     gate.add_argument("--gate", action="store_true", help="keep the fact if a dimension fails")
 
-    parser = argparse.ArgumentParser(prog="civicmart", description=__doc__)
+    parser = ArgumentParser(prog="civicmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, *shared: argparse.ArgumentParser):
+    def command(name: str, run: Command, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=_summary(run))
         added.set_defaults(run=run)
         return added
@@ -168,15 +178,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("data_dir", help="the folder of the input tables")
     query.add_argument("--output", help="a new folder for the result; default: show some rows")
-    pull = command("backfill", _backfill, target, source, clock)
-    pull.add_argument("--since", type=date.fromisoformat, required=True)
-    pull.add_argument("--page-size", type=int, default=PAGE_SIZE)
-    pull.add_argument("--name", help="a new name pulls days again that were loaded before")
+    fill = command("backfill", _backfill, target, source, paging, clock)
+    fill.add_argument("--name", help="a new name pulls days again that were loaded before")
+    command("pull", _pull, target, paging).add_argument("--endpoint", required=True)
     load = command("load-pages", _load_pages, target)
     load.add_argument("folder")
     load.add_argument("--strict", action="store_true", help="fail on a rejected page")
     command("build", _build, target, staging, gate)
-    command("merge", _merge, target)
+    merge = command("merge", _merge, target)
+    merge.add_argument("--overlap-days", type=float, default=0, help="how late rows can arrive")
     command("snapshot", _snapshot, target, clock)
     daily = command("daily", _daily, target, source, clock, gate)
     daily.add_argument("--lookback-days", type=int, default=1)
@@ -197,18 +207,18 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+def _warehouse(args: Namespace) -> Warehouse:
+    return Warehouse(build_session(), args.warehouse, database=args.database)
 
 
-def _portal(args: argparse.Namespace, warehouse: Warehouse) -> Portal:
-    if args.portal_table:
+def _portal(args: Namespace, warehouse: Warehouse) -> Portal:
+    if args.endpoint is None:
         return TablePortal(warehouse.spark.read.parquet(args.portal_table))
     client = PortalClient(args.endpoint, os.environ.get(TOKEN_VARIABLE))
     return HttpPortal(client, warehouse.table(LANDING_TABLE))
 
 
-def _staged(args: argparse.Namespace, warehouse: Warehouse):
+def _staged(args: Namespace, warehouse: Warehouse) -> DataFrame:
     staged = stage_requests(warehouse.read(RAW_TABLE), strict=args.strict)
     return standardize(staged) if args.standardize else staged
 

@@ -34,15 +34,12 @@ _REQUEST = ["unique_key"]
 class _Increment:
     rows: DataFrame
     label: str
-    is_first: bool
 
 
 def merged_until(table: Table) -> datetime | None:
-    """The load time before which all raw rows are in the table; None if that is not known."""
+    """The load time before which all raw rows are in the table; None before the first merge."""
     labels = table.labels()
-    if not labels or not labels[-1].startswith(_LABEL_PREFIX):
-        return None
-    return datetime.fromisoformat(labels[-1].removeprefix(_LABEL_PREFIX))
+    return datetime.fromisoformat(labels[-1].removeprefix(_LABEL_PREFIX)) if labels else None
 
 
 def upsert_fact(
@@ -62,10 +59,7 @@ def upsert_fact(
     if increment is None:
         return
     changes = fact_changes(stage_requests(increment.rows, FACT_ATTRIBUTES))
-    if increment.is_first:
-        fact.replace(changes.where(~F.col(DELETED)).drop(DELETED), increment.label)
-    else:
-        fact.merge(changes, _REQUEST, increment.label)
+    fact.draft_merge(changes, _REQUEST).publish(increment.label)
 
 
 def upsert_locations(
@@ -85,9 +79,9 @@ def upsert_locations(
     if increment is None:
         return
     placed = stage_requests(increment.rows, (*LOCATION, *PLACEMENT)).drop("_loaded_at")
-    if increment.is_first:
+    if not placements.exists():
         draft = placements.draft(placed, FULL)
-        dimension.replace(dim_location(draft.read()), increment.label)
+        dimension.replace(dim_location(draft.read()))
         draft.publish(increment.label)
         return
 
@@ -102,19 +96,18 @@ def upsert_locations(
 
     members = dim_location(apply_changes(at_touched(before), moves, _REQUEST))
     changes = changes_between(at_touched(dimension.read()), members, LOCATION)
-    dimension.merge(changes, LOCATION, increment.label)
-    placements.merge(moves, _REQUEST, increment.label)
+    dimension.merge(changes, LOCATION)
+    placements.draft_merge(moves, _REQUEST).publish(increment.label)
 
 
 def _next_increment(
     raw: DataFrame, table: Table, until: datetime | None, overlap: timedelta
 ) -> _Increment | None:
     mark = merged_until(table)
-    rows = loaded_between(raw, start=mark and mark - overlap)
+    rows = raw if mark is None else loaded_between(raw, start=mark - overlap)
     if until is None:
         [(newest,)] = rows.agg(F.unix_micros(F.max("_loaded_at"))).collect()
-        until = _EPOCH + timedelta(microseconds=(newest or 0) + 1)
-    if mark is not None and until <= mark:
+        until = max(_EPOCH + timedelta(microseconds=(newest or 0) + 1), mark or _EPOCH)
+    if mark is not None and (until < mark or until <= mark - overlap):
         return None
-    label = _LABEL_PREFIX + instant_label(until)
-    return _Increment(loaded_between(rows, end=until), label, is_first=mark is None)
+    return _Increment(loaded_between(rows, end=until), _LABEL_PREFIX + instant_label(until))

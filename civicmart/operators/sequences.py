@@ -63,7 +63,7 @@ class Sequences:
         ranges = reduce(hot_rows, position).repartitionByRange(hot.slices, *position)
         # Range bounds come from a sample, so the slices are stored before they are used twice.
         sliced = checkpoint(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, small, sliced)
+        return cls(keys, order, small, sliced.repartitionById(hot.slices, _SLICE))
 
     @property
     def rows(self) -> DataFrame:

@@ -54,7 +54,10 @@ def vet_pages(pages: DataFrame, record: DataType = SOURCE_RECORD) -> DataFrame:
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one page per file, as landed pages. A file's path identifies its page."""
+    """A folder with one page per file, as landed pages.
+
+    A file's path identifies its page, so files must be complete when they appear.
+    """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("_metadata.file_path").alias("page_id"),

@@ -179,19 +179,30 @@ class Table:
         return apply_changes(rows, changes, description["key"], "_part" if merges[1:] else None)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _current(parts: Sequence[Part]) -> Sequence[Part]:
     """The last full part and those after it."""
     return parts[max((i for i, part in enumerate(parts) if part.kind == FULL), default=0) :]
 
 
 class Warehouse:
-    """A namespace: a folder of tables, and session views whose names share a prefix."""
+    """A namespace: a folder of tables, and session views whose names share a prefix.
+
+    With a ``database``, each table that is published in full also gets a view there in Spark's
+    catalog, through which other applications and reporting tools find its newest part.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, view_prefix: str = ""):
+    def __init__(
+        self, spark: SparkSession, root: str, view_prefix: str = "", database: str | None = None
+    ):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.view_prefix = view_prefix
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession, view_prefix: str = "") -> Warehouse:
@@ -207,7 +218,14 @@ class Warehouse:
 
     def publish_table(self, name: str, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace a table in full, and return it as published."""
-        return self.table(name).replace(rows, label)
+        table = self.table(name)
+        published = table.replace(rows, label)
+        if self.database:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{_quoted(name)} "
+                f"AS SELECT * FROM parquet.{_quoted(table.parts()[-1].path)}"
+            )
+        return published
 
     def append_in_order(self, additions: Mapping[str, DataFrame], label: str | None) -> None:
         """Append to several tables: all are written at once, then published in the order given."""

@@ -1,13 +1,18 @@
 """A warehouse run from the command line, from the first backfill to the dashboard."""
 
+from functools import partial
+
 import pytest
 
+from civicmart import cli
 from civicmart.cli import main
 from civicmart.history import HISTORY_TABLE
+from civicmart.ingest import RAW_TABLE
 from civicmart.jobs.dashboard import PANELS_TABLE
 from civicmart.jobs.incremental import FACT_TABLE
 from civicmart.plans import FACT
 from civicmart.streaming.marts import FactUpsert
+from tests.publisher import ENDPOINT, TOKEN, publisher
 from tests.rows import assert_same_frame, raw_frame, request, rows_of
 
 
@@ -39,6 +44,15 @@ def test_two_days_of_a_warehouse(run, source, warehouse):
     assert_same_frame(warehouse.read(FactUpsert.name).drop("_loaded_at"), warehouse.read(FACT))
 
 
+def test_pulled_pages_reach_the_raw_table_through_the_stream(run, warehouse, monkeypatch):
+    monkeypatch.setenv(cli.TOKEN_VARIABLE, TOKEN)
+    monkeypatch.setattr(cli, "PortalClient", partial(cli.PortalClient, get=publisher(records=5)))
+    assert run("stream", "pages") == 0
+    assert run("pull", "--endpoint", ENDPOINT, "--since", "2026-03-01", "--page-size", "2") == 0
+    assert run("stream", "pages") == 0
+    assert warehouse.read(RAW_TABLE).count() == 5
+
+
 def test_failed_data_tests_set_the_exit_status(run, tmp_path, capsys):
     (tmp_path / "pages").mkdir()
     (tmp_path / "pages" / "1.json").write_text('[{"unique_key": "1"}]')

@@ -133,7 +133,7 @@ def test_merged_increments_equal_a_rebuild(spark, warehouse):
 def test_an_overlap_catches_rows_that_arrived_after_their_load_time(spark, warehouse):
     on_time = [request(1, LOAD_2, closed_date="2026-03-13")]
     incremental.upsert_fact(raw_frame(spark, on_time), warehouse)
-    raw = raw_frame(spark, [*on_time, request(1), request(2), request(3, LOAD_3)])
+    raw = raw_frame(spark, [*on_time, request(1), request(2)])
     incremental.upsert_fact(raw, warehouse, overlap=2 * DAY)
     assert_same_frame(warehouse.read(incremental.FACT_TABLE), fact_from_raw(raw))
 

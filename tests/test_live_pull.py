@@ -1,7 +1,6 @@
-"""Pulling over HTTP, with the GET call replaced. The address and the token are made up."""
+"""Pulling over HTTP, with the GET call replaced."""
 
 import io
-import json
 from datetime import date
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlparse
@@ -14,30 +13,12 @@ from civicmart.ingest.live import LANDING_TABLE, HttpPortal
 from civicmart.sources import http_client
 from civicmart.sources.http_client import PortalClient
 from civicmart.sources.portal import LoadError
+from tests.publisher import ENDPOINT, TOKEN, publisher
 from tests.rows import LOAD_1, rows_of
 
-ENDPOINT = "https://portal.example/requests.json"
-TOKEN = "made-up-token"
 SINCE = date(2026, 3, 1)
 
 
-def publisher(records: int, replies: dict[int, list] | None = None):
-    """Serves numbered records; ``replies`` lists other answers to give first, by offset."""
-    replies = replies or {}
-
-    def get(url, headers):
-        query = {name: values[0] for name, values in parse_qs(urlparse(url).query).items()}
-        offset, limit = int(query["$offset"]), int(query["$limit"])
-        if headers != {"X-App-Token": TOKEN}:
-            return 403, "{}"
-        if replies.get(offset):
-            return replies[offset].pop(0)
-        keys = range(records)[offset : offset + limit]
-        return 200, json.dumps([{"unique_key": str(key)} for key in keys])
-
-    return get
-
-
 def portal_of(warehouse, get) -> HttpPortal:
     client = PortalClient(ENDPOINT, TOKEN, 3, requests_per_second=1e6, retry_waits=(0, 0), get=get)
     return HttpPortal(client, warehouse.table(LANDING_TABLE))

@@ -108,4 +108,4 @@ def test_a_salted_join_spreads_a_hot_key(skewed):
 
 def test_a_scan_spreads_a_hot_key(skewed):
     scanned = Sequences.of(skewed, ["key"], ["id"]).with_previous("previous", F.col("id")).rows
-    assert largest_task_share(scanned, "previous") < 0.3
+    assert largest_task_share(scanned, "previous") < 0.1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicmart.session import shared_folder
 from civicmart.sources import warehouse as warehouse_module
-from civicmart.sources.warehouse import APPEND, FULL, MERGE
+from civicmart.sources.warehouse import APPEND, FULL, MERGE, Warehouse
 from tests.comparison import assert_same_rows
 from tests.rows import frame, rows_of
 
@@ -25,6 +25,14 @@ def test_a_replacement_leaves_earlier_readers_undisturbed(spark, warehouse):
     assert [part.number for part in warehouse.table("t").superseded()] == [1]
 
 
+def test_a_catalog_view_follows_the_newest_part_for_other_sessions(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE marts LOCATION '{tmp_path / 'catalog'}'")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database="marts")
+    for value in (1, 2):
+        warehouse.publish_table("t", frame(spark, ROW, [("a", value)]))
+        assert rows_of(spark.newSession().table("marts.t")) == [("a", value)]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.publish_table("t", spark.range(3))
     failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('x')) id")
