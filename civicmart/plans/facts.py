@@ -10,7 +10,7 @@ from civicmart.functions.rows import all_filled
 from civicmart.functions.times import HOUR, date_key, elapsed_whole
 from civicmart.operators.changes import DELETED
 from civicmart.operators.skew import lookup
-from civicmart.plans.dimensions import AGENCIES, CALENDAR, HASHED_DIMENSIONS, Calendar, dim_agency
+from civicmart.plans.dimensions import CALENDAR, HASHED_DIMENSIONS, Calendar, dim_agency
 from civicmart.plans.staging import stage_requests
 from civicmart.schemas import AGENCY, JOIN_FIELDS
 from civicmart.session import checkpoint
@@ -51,9 +51,9 @@ def fct_service_requests(
 
 
 def fact_from_raw(raw: DataFrame) -> DataFrame:
-    """The fact where no star schema has been built yet. The agencies take a narrow extra pass."""
-    agencies = checkpoint(dim_agency(stage_requests(raw, AGENCIES.member)))
-    return fct_service_requests(stage_requests(raw, FACT_ATTRIBUTES), agencies)
+    """The fact where no star schema has been built yet."""
+    staged = checkpoint(stage_requests(raw, (*FACT_ATTRIBUTES, "agency_name")))
+    return fct_service_requests(staged, checkpoint(dim_agency(staged)))
 
 
 def fct_all_requests(staged: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

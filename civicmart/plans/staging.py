@@ -99,6 +99,11 @@ def raw_fields(attributes: Iterable[str]) -> list[str]:
     ]
 
 
+def columns_to_stage(attributes: Iterable[str]) -> tuple[str, ...]:
+    """All raw columns that staging reads for these attributes."""
+    return ("unique_key", "_loaded_at", *tie_break(raw_fields(attributes)))
+
+
 def type_requests(
     rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES, strict: bool = False
 ) -> DataFrame:

@@ -26,6 +26,7 @@ class LocationBursts(StreamJob):
     """
 
     name = "location_bursts"
+    columns = (*_SUBJECT, "unique_key", "created_date")
     is_stateful = True
 
     def __init__(self, warehouse: Warehouse, max_gap: timedelta = 6 * HOUR, min_calls: int = 3):

@@ -24,6 +24,7 @@ class LoadMonitor(StreamJob):
     """Counts the rows, the requests and the rows that the fact will drop, per hour of loading."""
 
     name = "load_windows"
+    columns = ("unique_key", "_loaded_at", *REQUIRED_FIELDS)
     is_stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:

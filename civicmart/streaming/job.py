@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, labelled batches and a replay of stored tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ class StreamJob(ABC):
     """
 
     name: str
+    # The columns of the stream that the job reads.
+    columns: Sequence[str] = ("*",)
     # Whether ``prepare`` aggregates, and a batch thus holds the groups that it updated.
     is_stateful = False
 
@@ -43,7 +46,7 @@ class StreamJob(ABC):
         """Go on from the checkpoint: until all input is done, or ``every`` interval for good."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(stream)
+            self.prepare(stream.select(*self.columns))
             .writeStream.foreachBatch(self._on_batch)
             .outputMode("update" if self.is_stateful else "append")
             .option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{self.name}")
@@ -57,7 +60,7 @@ class StreamJob(ABC):
         All rows are dealt out to the deliveries like cards, so they arrive out of order. The job
         stops after each delivery and restarts from its checkpoint.
         """
-        spark = self.warehouse.spark
+        spark, table = self.warehouse.spark, table.select(*self.columns)
         folder = scratch_folder(spark)
         dealt, inbox = folder / "dealt", (folder / "inbox").make()
         hands = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)

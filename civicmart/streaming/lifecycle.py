@@ -4,8 +4,6 @@ A load that arrives late can change what followed from the later ones. These job
 the loads that they have seen in a table, and work out each request that a batch touches anew.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,8 @@ from civicmart.history.snapshots import HISTORY_ATTRIBUTES, candidate_versions
 from civicmart.operators.changes import DELETED, rows_touched_by
 from civicmart.operators.scd2 import with_is_current
 from civicmart.operators.sequences import Sequences
-from civicmart.plans.staging import raw_fields, request_loads, tie_break
+from civicmart.plans.staging import columns_to_stage, request_loads
+from civicmart.schemas import VALUE_FIELDS
 from civicmart.session import checkpoint
 from civicmart.sources.warehouse import Table
 from civicmart.streaming.job import StreamJob
@@ -24,28 +23,23 @@ _REQUEST = ["unique_key"]
 
 
 class _FollowsLoads(StreamJob):
-    attributes: Sequence[str]
-
     @property
     def seen(self) -> Table:
         return self.warehouse.table(f"{self.name}_loads")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("unique_key", "_loaded_at", *tie_break(raw_fields(self.attributes)))
-
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
         """Store a batch; return the requests that it touches and all their loads so far."""
         self.seen.append(batch, label)
         touched = checkpoint(batch.select(*_REQUEST).distinct())
         rows = checkpoint(rows_touched_by(self.seen.read(), touched, "unique_key"))
-        return touched, request_loads(rows, raw_fields(self.attributes))
+        return touched, request_loads(rows, [name for name in rows.columns if name in VALUE_FIELDS])
 
 
 class StatusHistory(_FollowsLoads):
     """Keeps a Type 2 history with a version for every load that changes a request's status."""
 
     name = "status_history_live"
-    attributes = HISTORY_ATTRIBUTES
+    columns = columns_to_stage(HISTORY_ATTRIBUTES)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         _, loads = self.remember(batch, label)
@@ -65,7 +59,7 @@ class OverdueAlerts(_FollowsLoads):
     """
 
     name = "overdue_alerts"
-    attributes = ("agency", "closed_at", "due_at")
+    columns = columns_to_stage(["agency", "closed_at", "due_at"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         touched, loads = self.remember(batch, label)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from civicmart.operators.changes import DELETED, rows_touched_by
 from civicmart.operators.frames import union_all
 from civicmart.plans import facts
+from civicmart.plans.staging import columns_to_stage
 from civicmart.streaming.job import StreamJob
 from civicmart.streaming.state import latest_states
 
@@ -16,6 +17,7 @@ class FactUpsert(StreamJob):
     """Inserts, updates and deletes fact rows as requests change or stop being complete."""
 
     name = "fct_requests_live"
+    columns = columns_to_stage(facts.FACT_ATTRIBUTES)
     is_stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -32,6 +34,7 @@ class DailyKpis(StreamJob):
     """
 
     name = "daily_kpis"
+    columns = columns_to_stage(facts.FACT_ATTRIBUTES)
     is_stateful = True
 
     def prepare(self, stream: DataFrame) -> DataFrame:
