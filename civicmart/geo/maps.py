@@ -27,15 +27,17 @@ def geo_density(staged: DataFrame, levels: Sequence[int] = ZOOM_LEVELS) -> DataF
     address and type first, so finding that place takes no join on a hot address.
     """
     shown = is_complete()
+    # With the most distinctive column first, the window's sort rarely has to look at the others.
+    address = Window.partitionBy("incident_address", "incident_zip", "borough")
     per_address = (
         staged.where(all_filled(LOCATION))
-        .groupBy(*LOCATION[::-1], "complaint_type")
+        .groupBy(*LOCATION, "complaint_type")
         .agg(
             F.max(F.struct(*POINT)).alias("point"),
             F.count_if(shown).alias("requests"),
             F.count_if(shown & F.isnull("closed_at")).alias("open_requests"),
         )
-        .withColumn("point", F.max("point").over(Window.partitionBy(*LOCATION[::-1])))
+        .withColumn("point", F.max("point").over(address))
         .select("point.*", "complaint_type", "requests", "open_requests")
         .where(has_valid_point() & (F.col("requests") > 0))
     )

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.operators.skew import lookup
-from civicmart.session import checkpoint
+from civicmart.session import Setting, checkpoint
 
 # Once no more edges than this are left, one task finishes faster than further passes would.
-FINISH_EDGES_SETTING, DEFAULT_FINISH_EDGES = "spark.civicmart.finishEdges", 200_000
+FINISH_EDGES = Setting("spark.civicmart.finishEdges", 200_000)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes that only link to themselves are left out.
     """
-    spark = edges.sparkSession
-    finish_edges = int(spark.conf.get(FINISH_EDGES_SETTING, str(DEFAULT_FINISH_EDGES)))
     edges = checkpoint(edges.select("source", "target").where("source != target"))
     passes = []
-    while edges.count() > finish_edges:
+    while edges.count() > FINISH_EDGES.value(edges.sparkSession):
         passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
         edges = checkpoint(_contract(edges, passes[-1]))
 

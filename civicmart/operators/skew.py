@@ -8,17 +8,18 @@ import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
+from civicmart.session import Setting
 
 # The largest measured size of a table that is broadcast.
-BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES = "spark.civicmart.broadcastBytes", 64 * 1024**2
+BROADCAST_BYTES = Setting("spark.civicmart.broadcastBytes", 64 * 1024**2)
 # Keys with no more rows than this are never worth splitting.
-HOT_KEY_ROWS_SETTING, DEFAULT_HOT_KEY_ROWS = "spark.civicmart.hotKeyRows", 10_000
+HOT_KEY_ROWS = Setting("spark.civicmart.hotKeyRows", 10_000)
 
 HASH_BUCKETS = 4096
 # Salting covers this many keys, so any key left unsalted holds under a thousandth of the rows.
@@ -37,14 +38,6 @@ class HotKeys:
     slices: int
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def hash_bucket(keys: Sequence[str]) -> Column:
     """Which of ``HASH_BUCKETS`` buckets a row's key falls into."""
     return F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
@@ -64,7 +57,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     sizes = bucket_sizes(rows, keys)
     typical = statistics.median(sizes.get(bucket, 0) for bucket in range(HASH_BUCKETS))
     rows_per_task = sum(sizes.values()) / int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(hot_key_rows(spark), rows_per_task / 4)
+    limit = max(HOT_KEY_ROWS.value(spark), rows_per_task / 4)
     hot = {bucket: size for bucket, size in sizes.items() if size - typical > limit}
     if not hot:
         return None
@@ -83,7 +76,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table and tell whether it is small enough to send to every executor."""
     row_bytes = " + ".join(map(_field_bytes, table.schema))
     [(size,)] = table.agg(sum_or_zero(F.expr(row_bytes))).collect()
-    return size <= broadcast_bytes(table.sparkSession)
+    return size <= BROADCAST_BYTES.value(table.sparkSession)
 
 
 def lookup(
@@ -115,7 +108,7 @@ def salted_join(
     Only the table rows of hot keys are replicated. Salts are hashes of the row, so a task that is
     run again sends every row to the same place.
     """
-    rows_per_salt = hot_key_rows(rows.sparkSession)
+    rows_per_salt = HOT_KEY_ROWS.value(rows.sparkSession)
     hot = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

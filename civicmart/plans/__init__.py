@@ -1,5 +1,6 @@
 """The warehouse's models as DataFrame plans: staging, dimensions, facts and the dashboard view."""
 
+# The names under which the models are published.
 STAGING = "stg_requests"
 DIMENSIONS = ("dim_agency", "dim_complaint_type", "dim_location", "dim_date")
 FACT = "fct_service_requests"

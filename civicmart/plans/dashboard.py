@@ -12,6 +12,7 @@ from civicmart.plans.staging import stage_requests
 from civicmart.schemas import AGENCY, COMPLAINT, LOCATION
 from civicmart.session import checkpoint, concurrently
 
+# The columns of the dashboard view, apart from the closing request_count.
 VIEW_COLUMNS = (
     "unique_key",
     "agency",
@@ -74,7 +75,7 @@ def join_star(marts: Mapping[str, DataFrame]) -> DataFrame:
     It equals the dashboard view while all key tests pass; repeated keys multiply its rows.
     """
     rows = marts["fct_service_requests"]
-    for dimension in reversed(HASHED_DIMENSIONS):
+    for dimension in HASHED_DIMENSIONS:
         rows = lookup(rows, marts[dimension.name], [dimension.key])
     rows = lookup(rows, marts["dim_date"], ["date_key"])
     return rows.select(*VIEW_COLUMNS, facts.request_count())

@@ -75,6 +75,7 @@ def fact_by_lookup(
     match the members that have the same nulls.
     """
     rows = staged.select("unique_key", *FACT_ATTRIBUTES, F.to_date("created_at").alias("full_date"))
+    # Locations come first: theirs is the join that may be salted, which reads its input twice.
     for dimension in reversed(HASHED_DIMENSIONS):
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         rows = lookup(rows, members, dimension.natural_key, null_safe=null_safe)

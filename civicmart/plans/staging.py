@@ -13,6 +13,7 @@ from civicmart.operators.ranking import best_per_group
 from civicmart.operators.sequences import Sequences, keep_greatest
 from civicmart.schemas import VALUE_FIELDS
 
+# The raw fields that staging passes on unchanged.
 TEXT_ATTRIBUTES = (
     "agency",
     "agency_name",

@@ -13,6 +13,7 @@ from civicmart.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "key_test_results"
 
+# The 22 tests: keys are unique and filled, natural keys are filled, foreign keys have parents.
 KEY_TESTS = (
     *(KeyTest(mart, KEY_COLUMNS[mart], kind) for mart in MARTS for kind in (UNIQUE, NOT_NULL)),
     KeyTest("dim_agency", "agency", NOT_NULL),

@@ -68,7 +68,7 @@ def recurring_requests(requests: DataFrame, within: timedelta = 30 * DAY) -> Dat
     events = stored.select(*case, "unique_key", moments).where("at IS NOT NULL")
     # At one instant filings come first, so they only see closures that are strictly earlier.
     return (
-        Sequences.of(events, case[::-1], ["at", "is_closure", "unique_key"])
+        Sequences.of(events, case, ["at", "is_closure", "unique_key"])
         .with_previous("previous", F.when(F.col("is_closure"), F.struct("at", "unique_key")))
         .rows.where(~F.col("is_closure") & (elapsed_micros("previous.at", "at") <= micros(within)))
         .select(

@@ -15,6 +15,7 @@ from urllib.request import Request, urlopen
 # Seconds to wait before the second and the third attempt at a page.
 RETRY_WAITS = (1.0, 2.0)
 TIMEOUT_SECONDS = 120
+# The header in which the service expects the access token.
 TOKEN_HEADER = "X-App-Token"
 
 # A status and a body; both are None if no response came.

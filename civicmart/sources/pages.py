@@ -8,6 +8,7 @@ from civicmart.functions import ColumnOrName
 from civicmart.schemas import SOURCE_RECORD
 
 HTTP_OK = 200
+# The records that a pull asks for at a time.
 PAGE_SIZE = 3000
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

@@ -10,8 +10,8 @@ from civicmart.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables, write_tables
 from tests.rows import LARGE_DATA_SETTINGS
 
-# Tiny jobs end before the JVM's optimising compiler would pay off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+# Thousands of tiny jobs run faster with the throughput collector and room for their generated code.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -22,7 +22,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
