@@ -24,6 +24,9 @@ class CreationWindow:
     start: date
     end: date | None = None
 
+    def __str__(self) -> str:
+        return f"the days from {self.start} " + (f"until {self.end}" if self.end else "on")
+
     def holds(self) -> Column:
         """Whether a record's ``created_date`` lies inside; null if it is unreadable.
 
