@@ -16,6 +16,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SCRATCH_PREFIX = "civicmart-scratch-"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -75,17 +76,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(f"civicmart-{uuid.uuid4().hex}")
+    return Folder(spark, shared_folder(spark)).make_temporary(SCRATCH_PREFIX + uuid.uuid4().hex)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of executors."""
+    """Compute ``rows`` once into a scratch folder, where they outlive the loss of executors."""
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    if SCRATCH_PREFIX not in (spark.sparkContext.getCheckpointDir() or ""):
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark).path)
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: reads prune columns, and plans know the true size."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark).path}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
