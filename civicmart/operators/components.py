@@ -8,11 +8,8 @@ size (Bögeholz, Brand and Todor, "In-database connected component analysis", IC
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicmart.operators.skew import lookup
-from civicmart.session import Setting, checkpoint
-
-# Once no more edges than this are left, one task finishes faster than further passes would.
-FINISH_EDGES = Setting("spark.civicmart.finishEdges", 200_000)
+from civicmart.operators.skew import join_suited_to, lookup
+from civicmart.session import checkpoint, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +17,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes. Nodes that only link to themselves are left out.
     """
-    edges = checkpoint(edges.select("source", "target").where("source != target"))
+    # A checkpoint would hand its size estimate on, and each pass's joins would cube it.
+    edges = stored(edges.select("source", "target").where("source != target"))
     passes = []
-    while edges.count() > FINISH_EDGES.value(edges.sparkSession):
+    while not passes or edges.count():
         passes.append(checkpoint(_choose_leaders(edges, seed=len(passes))))
-        edges = checkpoint(_contract(edges, passes[-1]))
+        edges = stored(_contract(edges, passes[-1]))
 
-    components = checkpoint(_finish(edges))
+    components = passes.pop().toDF("node", "component")
     for leaders in reversed(passes):
         named = lookup(leaders, components.toDF("leader", "component"), ["leader"], "left")
         components = checkpoint(named.selectExpr("node", "coalesce(component, leader) component"))
@@ -56,32 +54,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    join = join_suited_to(leaders)
     for end in ("source", "target"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end])
+        edges = join(edges, leaders.toDF(end, f"{end}_leader"), [end])
     ends = ("source_leader", "target_leader")
     merged = edges.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
     return merged.where("source != target").distinct()
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the components of a graph whose size has been checked to fit one task."""
-
-    def label(batches):
-        import numpy as np
-        import pandas as pd
-
-        batches = list(batches)
-        if not batches:
-            return
-        pairs = pd.concat(batches)
-        codes, nodes = pd.factorize(pd.concat([pairs["source"], pairs["target"]]), sort=True)
-        source, target = codes.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[source] != root[target]).any():
-            ends = root[source], root[target]
-            np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(label, edges.toDF("node", "component").schema)

@@ -5,7 +5,7 @@ Two session settings tune them. Both only choose between plans that give the sam
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -91,9 +91,22 @@ def lookup(
     A table that measures small is broadcast, and the rows are not shuffled at all; any other gets
     a salted join. Measuring reads the table, so it should be stored or cheap to compute.
     """
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how, null_safe)
-    return salted_join(rows, table, keys, how, null_safe)
+    return join_suited_to(table)(rows, table, keys, how, null_safe)
+
+
+def join_suited_to(table: DataFrame) -> Callable[..., DataFrame]:
+    """Measure a table once, for several joins like ``lookup`` with it or with others as large."""
+    return _broadcast_join if fits_broadcast(table) else salted_join
+
+
+def _broadcast_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    return join_on(rows, F.broadcast(table), keys, how, null_safe)
 
 
 def salted_join(
@@ -122,7 +135,8 @@ def salted_join(
         marked = join_on(side, hot, keys, "left", null_safe=True)
         return marked.withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    spread = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
     replicated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, replicated, [*keys, "_salt"], how, null_safe).drop("_salt")
 

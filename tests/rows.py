@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from civicmart.operators.components import FINISH_EDGES
 from civicmart.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from civicmart.schemas import RAW_REQUESTS
 from tests.comparison import assert_same_table
@@ -16,7 +15,6 @@ from tests.comparison import assert_same_table
 LARGE_DATA_SETTINGS = {
     HOT_KEY_ROWS.name: "5",
     BROADCAST_BYTES.name: "-1",
-    FINISH_EDGES.name: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
