@@ -34,7 +34,7 @@ def build_graph(points: np.ndarray, settings: GraphSettings) -> np.ndarray:
     while done < len(points):
         new = np.arange(done, min(2 * done, done + BATCH, len(points)))
         _, passed = beam_search(points[:done], graph, points[new], settings.build_beam)
-        graph[new, : settings.degree] = _prune(points, new, passed, settings)
+        graph[new, : settings.degree] = prune(points, new, passed, settings)
         _link_back(points, graph, new, settings)
         done += len(new)
 
@@ -84,7 +84,7 @@ def beam_search(
     return beam, np.stack(passed, axis=1)
 
 
-def _prune(
+def prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings
 ) -> np.ndarray:
     """Choose each node's neighbours among its candidates, nearest first.
@@ -140,5 +140,5 @@ def _replace_lists(
 ) -> None:
     for start in range(0, len(nodes), BATCH):
         some = nodes[start : start + BATCH]
-        graph[some, : settings.degree] = _prune(points, some, lists[some], settings)
+        graph[some, : settings.degree] = prune(points, some, lists[some], settings)
         graph[some, settings.degree :] = -1
