@@ -1 +1,4 @@
 """Models learned from the requests: predictions, a forecast, zones, categories and themes."""
+
+# Spark's solvers insist on an iteration limit. With this one, only their tolerance stops them.
+UNTIL_CONVERGED = 2**31 - 1

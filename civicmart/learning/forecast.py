@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from civicmart.functions.rows import sum_or_zero
 from civicmart.session import checkpoint
 
-# The level is the mean of the daily means over these spans, so recent weeks weigh more.
-LEVEL_DAYS = (14, 28)
-# The weekly pattern changes slowly and is noisy, so it is learned over a longer span.
-PATTERN_DAYS = 112
+# Every earlier day counts, with a weight that halves over this many days.
+LEVEL_HALF_LIFE = 7
+# The weekly pattern changes slowly and is noisy, so it forgets more slowly.
+PATTERN_HALF_LIFE = 56
 # An agency's pattern starts from the city's, which counts as this many of its own requests.
 PATTERN_PRIOR = 150
 
@@ -26,18 +26,21 @@ def volume_forecast(requests: DataFrame, start: date, days: int = 14) -> DataFra
     history = daily.where(F.col("full_date") < start)
     age = F.datediff(F.lit(start), "full_date")
 
-    def total(condition: Column) -> Column:
-        return sum_or_zero(F.when(condition, F.col("count")))
+    def fading(half_life: int) -> Column:
+        """The weight of a day. It falls week by week, so that no weekday is favoured."""
+        return F.pow(F.lit(0.5), F.floor((age - 1) / 7) * 7 / half_life)
 
+    faded = F.col("count") * fading(PATTERN_HALF_LIFE)
     per_weekday = F.array(
-        *[total((age <= PATTERN_DAYS) & (F.weekday("full_date") == day)) for day in range(7)]
+        *[sum_or_zero(F.when(F.weekday("full_date") == day, faded)) for day in range(7)]
     )
-    [(city,)] = history.agg(per_weekday).collect()
+    [(city, span)] = history.agg(per_weekday, F.coalesce(F.max(age), F.lit(1))).collect()
     city_shares = F.lit([(count + 1) / (sum(city) + 7) for count in city])
+    weighted_days = sum(0.5 ** (day // 7 * 7 / LEVEL_HALF_LIFE) for day in range(span))
     agencies = history.groupBy("agency").agg(
-        (sum(total(age <= span) / span for span in LEVEL_DAYS) / len(LEVEL_DAYS)).alias("level"),
+        (F.sum(F.col("count") * fading(LEVEL_HALF_LIFE)) / weighted_days).alias("level"),
         per_weekday.alias("per_weekday"),
-        total(age <= PATTERN_DAYS).alias("seen"),
+        F.sum(faded).alias("seen"),
     )
 
     weekday = F.weekday("full_date")

@@ -18,17 +18,18 @@ from pyspark.sql import functions as F
 from civicmart.functions.parsing import read_time
 from civicmart.functions.text import standard_spelling
 from civicmart.functions.times import elapsed_hours
+from civicmart.learning import UNTIL_CONVERGED
 from civicmart.operators.frames import union_all
 from civicmart.session import checkpoint
 
 HASHED_FEATURES = 2**14
 # The ridge penalty, as the number of requests that it takes for a value to count half.
 PRIOR_REQUESTS = 3.0
-# Each iteration is a Spark job, and accuracy on later requests levels off after about ten.
-MAX_ITERATIONS = 12
+# The solver stops once the objective changes by less than this share.
+TOLERANCE = 1e-4
 
 
-def train_resolution_model(requests: DataFrame, before: datetime, path: str) -> None:
+def train_resolution_model(requests: DataFrame, before: datetime, path: str) -> PipelineModel:
     """Learn ln(1 + hours) from the requests created and closed before an instant; save to path."""
     known = requests.where(F.greatest("created_at", "closed_at") < before)
     examples = (
@@ -36,7 +37,7 @@ def train_resolution_model(requests: DataFrame, before: datetime, path: str) ->
         .groupBy(*_intake_features())
         .agg(F.avg(F.log1p("resolution_time_hours")).alias("label"), F.count("*").alias("weight"))
     )
-    _fit(LinearRegression(), examples).save(path)
+    return _fit(LinearRegression(), examples, path)
 
 
 def predict_resolution_hours(requests: DataFrame, path: str) -> DataFrame:
@@ -61,13 +62,13 @@ def with_due_outcome(records: DataFrame, as_of: datetime) -> DataFrame:
     return timed.withColumn("missed_due", missed)
 
 
-def train_overdue_model(requests: DataFrame, before: datetime, path: str) -> None:
+def train_overdue_model(requests: DataFrame, before: datetime, path: str) -> PipelineModel:
     """Learn ``missed_due`` from the requests created and due before an instant; save to path."""
     known = requests.where(F.greatest("created_at", "due_at") < before).dropna(subset="missed_due")
     examples = known.groupBy(*_due_features(), F.expr("double(missed_due) AS label")).agg(
         F.count("*").alias("weight")
     )
-    _fit(LogisticRegression(), examples).save(path)
+    return _fit(LogisticRegression(), examples, path)
 
 
 def predict_overdue_risk(requests: DataFrame, path: str) -> DataFrame:
@@ -91,7 +92,9 @@ def _due_features() -> list[Column]:
     return [*_intake_features(), F.round(allowed, 1).alias("log_hours_allowed")]
 
 
-def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame) -> PipelineModel:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, examples: DataFrame, path: str
+) -> PipelineModel:
     features = [name for name in examples.columns if name not in ("label", "weight")]
     # Two faint examples without features give a usable model even if the history is empty.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
@@ -103,8 +106,10 @@ def _fit(estimator: LinearRegression | LogisticRegression, examples: DataFrame)
         weightCol="weight",
         regParam=PRIOR_REQUESTS / requests,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        maxIter=UNTIL_CONVERGED,
+        tol=TOLERANCE,
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(examples)
+    model = Pipeline(stages=[hasher, estimator]).fit(examples)
+    model.save(path)
+    return model

@@ -49,6 +49,36 @@ def test_overdue_risk_ranks_later_requests(spark, tables_root):
     assert area >= 0.6
 
 
+def test_the_fits_stop_because_they_have_converged(spark, city_dir, tmp_path):
+    cutoff, raw = at("2026-03-01"), read_raw(spark, city_dir)
+    records = intake_models.with_due_outcome(read_input(spark, city_dir, "portal_requests"), cutoff)
+    for model in (
+        intake_models.train_resolution_model(dashboard_requests(raw), cutoff, f"{tmp_path}/hours"),
+        intake_models.train_overdue_model(records, cutoff, f"{tmp_path}/risk"),
+    ):
+        *_, before, last = model.stages[-1].summary.objectiveHistory
+        assert before - last <= intake_models.TOLERANCE * last
+
+    notes = note_themes.closing_notes(raw)
+    clustering = note_themes.fit_clusters(notes, clusters=24, seed=1)
+    placed = clustering.transform(notes).select("prediction", "features", "requests").collect()
+    for number, centre in enumerate(clustering.stages[-1].clusterCenters()):
+        if own := [row for row in placed if row.prediction == number]:
+            mean = np.average([row.features.toArray() for row in own], 0, [row.requests for row in own])
+            assert np.linalg.norm(mean - centre) <= 1e-3
+
+
+def test_every_earlier_day_counts_for_the_forecast(spark):
+    start = date(2026, 3, 12)
+
+    def first_day(*ages: int) -> float:
+        days = frame(spark, "agency string, full_date date", [("A", start - timedelta(n)) for n in ages])
+        return rows_of(forecast.volume_forecast(days, start, days=1), "forecast_requests")[0][0]
+
+    assert first_day(*range(1, 211)) == pytest.approx(1)
+    assert first_day(*range(1, 211), *[210] * 20) > 1.05
+
+
 def test_outcomes_after_the_cutoff_never_reach_the_models(spark, tmp_path):
     cutoff, due = at("2026-03-01"), {"due_date": "2026-02-03"}
     history = [
