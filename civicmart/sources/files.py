@@ -6,7 +6,9 @@ They go through Hadoop's file system classes, so they work wherever the session
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -16,7 +18,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -29,7 +31,15 @@ class Folder:
         """The names of the files and folders directly inside, sorted."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # The JVM joins the paths, since asking it for each one takes a round trip.
+        jvm, entries = self.spark._jvm, self._files.listStatus(self._location)
+        paths = _java_class(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = _java_class(jvm, "scala.Predef").genericWrapArray(paths).mkString("//\n")
+        return sorted(path.rpartition("/")[2] for path in joined.split("//\n") if path)
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._location).getLength()
 
     def make(self) -> Folder:
         """Create the folder and its parents, if need be."""
@@ -60,3 +70,8 @@ class Folder:
         """The content of a small text file inside the folder."""
         with closing(self._files.open(self._location.suffix(f"/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)

@@ -39,4 +39,5 @@ def read_folder_stream(
 ) -> DataFrame:
     """The Parquet files that arrive at a path as a stream, ``max_files`` to a batch at most."""
     use_utc(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path, recursiveFileLookup=True)

@@ -5,19 +5,20 @@ and a job cannot overwrite what it reads. So every write goes to a hidden draft
 rename publishes it as the table's next numbered part. A part carries a label, and a write whose
 label is already published is skipped, which is what lets jobs and streams restart.
 
-Published parts are never changed or removed; ``Table.superseded`` lists those that a retention
-job may clear. A table takes one writer at a time, on a file system with atomic folder renames.
+Published parts are never changed or removed; ``Warehouse.expired`` lists the folders that are no
+longer needed. A table takes one writer at a time, on a file system with atomic folder renames.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,15 +27,19 @@ from civicmart.operators.frames import local_frame, union_all
 from civicmart.session import checkpoint, concurrently, scratch_folder, use_utc
 from civicmart.sources.files import Folder
 from civicmart.sources.inputs import read_folder_stream
+from civicmart.sources.layouts import LAYOUTS, Layout
 
 # What a part does to the rows before it: replaces them, adds to them, or changes them by key.
 FULL, APPEND, MERGE = "full", "append", "merge"
 
-# Readers apply merged parts as they scan, so after this many the table is written out in full.
+# Readers apply merged parts as they scan. The table is written out in full once there are this
+# many and they have this share of its size, so rewriting costs a multiple of the changes at most.
 MERGES_BEFORE_REWRITE = 12
+MERGED_SHARE_BEFORE_REWRITE = 0.25
 
 _PART_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{MERGE})-([\w.-]+)")
 _DESCRIPTION = "_part.json"
+_DRAFTS = "_drafts"
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,12 @@ class Draft:
 
     table: Table
     folder: Folder
-    schema: StructType
+    description: dict
     kind: str
 
     def read(self) -> DataFrame:
         """The drafted rows, to be checked before they are published."""
-        return self.table.spark.read.schema(self.schema).parquet(self.folder.path)
+        return _scan(self.table.spark, [self.folder.path], self.description)
 
     def publish(self, label: str | None = None) -> None:
         """Make the rows visible in one step."""
@@ -70,11 +75,12 @@ class Draft:
 
 
 class Table:
-    """A folder of published parts."""
+    """A folder of published parts. Full writes take ``layout``, and appends follow their table."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.layout = layout
 
     def parts(self) -> list[Part]:
         """Every published part, oldest first."""
@@ -91,22 +97,46 @@ class Table:
         """Whether a write with this label is published."""
         return label is not None and label in self.labels()
 
-    def superseded(self) -> list[Part]:
-        """The parts that a later full write has replaced."""
+    def superseded(self, keep: int = 0) -> list[Part]:
+        """The parts that full writes have replaced, but for the last ``keep`` earlier versions."""
+        older = self.parts()
+        for _ in range(keep + 1):
+            older = older[: len(older) - len(_current(older))]
+        return older
+
+    def details(self) -> dict:
+        """What the last write recorded about itself; nothing before the first."""
         parts = self.parts()
-        return parts[: len(parts) - len(_current(parts))]
+        return self._description(parts[-1]) if parts else {}
 
-    def read(self) -> DataFrame:
-        """The rows published so far. Later writes do not affect the returned frame."""
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows published so far. Later writes do not affect the returned frame.
+
+        ``partitions`` is a condition on the layout's column; other partitions are not read.
+        """
         parts = _current(self.parts())
         if not parts:
             raise FileNotFoundError(f"Nothing is published in {self.folder.path}")
         first = self._description(parts[0])
-        schema = StructType.fromJson(first["schema"])
-        appended = [part.path for part in parts[1:] if part.kind == APPEND]
-        rows = self.spark.read.schema(schema).parquet(first.get("path", parts[0].path), *appended)
-        merges = [part for part in parts if part.kind == MERGE]
-        return self._with_merges(rows, merges) if merges else rows
+        written = [part.path for part in parts if part.kind != MERGE]
+        scans = []
+        if "path" in first:
+            scans.append(_scan(self.spark, [first["path"]], {**first, "layout": None}))
+            written = written[1:]
+        if written:
+            scans.append(_scan(self.spark, written, first, partitions))
+        rows = union_all(scans)
+        if merges := [part for part in parts if part.kind == MERGE]:
+            rows = self._with_merges(rows, merges)
+        if partitions is None:
+            return rows
+        column, sql, _ = self.layout
+        return rows.withColumn(column, F.expr(sql)).where(partitions).drop(column)
+
+    def read_part(self, label: str) -> DataFrame:
+        """The rows of one published write."""
+        [*_, part] = (part for part in self.parts() if part.label == label)
+        return _scan(self.spark, [part.path], self._description(part))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The published rows, or no rows of that schema before the first write."""
@@ -141,48 +171,90 @@ class Table:
         """Start a new table from existing Parquet files, which are neither copied nor changed."""
         if self.exists():
             raise FileExistsError(f"{self.folder.path} already holds a table")
-        self._describe(self._new_folder(), schema, FULL, path=path).publish("adopted")
+        folder = self._new_folder()
+        self._describe(folder, schema, FULL, path=path, layout=self.layout).publish("adopted")
 
     def draft(self, rows: DataFrame, kind: str, **details: object) -> Draft:
-        """Write rows without publishing them."""
-        if kind == APPEND and any(part.kind == MERGE for part in _current(self.parts())):
-            raise ValueError(f"{self.folder.path} is kept by key; merge into it instead")
+        """Write rows without publishing them. ``details`` are stored with them."""
+        layout = None if kind == MERGE else self.layout
+        if kind == APPEND and (current := _current(self.parts())):
+            if any(part.kind == MERGE for part in current):
+                raise ValueError(f"{self.folder.path} is kept by key; merge into it instead")
+            layout = self._description(current[0]).get("layout")
         folder = self._new_folder()
-        rows.write.parquet(folder.path)
-        return self._describe(folder, rows.schema, kind, **details)
-
-    def draft_merge(self, changes: DataFrame, key: Sequence[str]) -> Draft:
+        if layout:
+            column, sql, order = layout
+            laid_out = rows.withColumn(column, F.expr(sql)).sortWithinPartitions(column, *order)
+            laid_out.write.partitionBy(column).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
+        return self._describe(folder, rows.schema, kind, layout=layout, **details)
+
+    def draft_merge(self, changes: DataFrame, key: Sequence[str], **details: object) -> Draft:
         """Write a merge without publishing it."""
         current = _current(self.parts())
         if not current:
-            return self.draft(changes.where(~F.col(DELETED)).drop(DELETED), FULL)
+            return self.draft(changes.where(~F.col(DELETED)).drop(DELETED), FULL, **details)
+        last = self._description(current[-1])
+        merged = last.get("merged_bytes", 0) + last.get("bytes", 0) * (current[-1].kind == MERGE)
         if len(current) > MERGES_BEFORE_REWRITE:
-            return self.draft(apply_changes(self.read(), checkpoint(changes), key), FULL)
-        return self.draft(changes, MERGE, key=list(key))
+            base = Folder(self.spark, self._description(current[0]).get("path", current[0].path))
+            if merged >= MERGED_SHARE_BEFORE_REWRITE * base.size():
+                whole = apply_changes(self.read(), checkpoint(changes), key)
+                return self.draft(whole, FULL, **details)
+        return self.draft(changes, MERGE, key=list(key), merged_bytes=merged, **details)
 
     def _new_folder(self) -> Folder:
-        return self.folder / f"_drafts/{uuid.uuid4().hex}"
+        return self.folder / f"{_DRAFTS}/{uuid.uuid4().hex}"
 
     def _describe(self, folder: Folder, schema: StructType, kind: str, **details: object) -> Draft:
-        folder.write_text(_DESCRIPTION, json.dumps({"schema": schema.jsonValue(), **details}))
-        return Draft(self, folder, schema, kind)
+        description = {"schema": schema.jsonValue(), "bytes": folder.make().size(), **details}
+        folder.write_text(_DESCRIPTION, json.dumps(description))
+        return Draft(self, folder, description, kind)
 
     def _description(self, part: Part) -> dict:
         return json.loads(Folder(self.spark, part.path).read_text(_DESCRIPTION))
 
     def _with_merges(self, rows: DataFrame, merges: Sequence[Part]) -> DataFrame:
         description = self._description(merges[-1])
-        reader = self.spark.read.schema(StructType.fromJson(description["schema"]))
-        changes = union_all(
-            reader.parquet(part.path).withColumn("_part", F.lit(part.number)) for part in merges
-        )
+        number = F.regexp_extract("_metadata.file_path", rf"/(\d+)-{MERGE}-[^/]+/[^/]+$", 1)
+        changes = _scan(self.spark, [part.path for part in merges], description)
+        changes = changes.withColumn("_part", number.cast("long"))
         return apply_changes(rows, changes, description["key"], "_part" if merges[1:] else None)
 
 
+def _scan(
+    spark: SparkSession, paths: Sequence[str], description: dict, partitions: Column | None = None
+) -> DataFrame:
+    """The rows in folders of one layout, without the partition column."""
+    schema = StructType.fromJson(description["schema"])
+    if not description.get("layout"):
+        return spark.read.schema(schema).parquet(*paths)
+    # Each part is the root of its own partition folders, which Spark takes for a mistake.
+    rows = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+    column = description["layout"][0]
+    if partitions is not None and column in rows.columns:
+        rows = rows.where(partitions)
+    return rows.drop(column)
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _select_from(part: Part, rows: DataFrame) -> str:
+    """SQL for the rows of a full part. An empty partitioned one has no file to give the schema."""
+    if not rows.inputFiles():
+        nulls = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in rows.dtypes)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    return f"SELECT {', '.join(map(_quoted, rows.columns))} FROM parquet.{_quoted(part.path)}"
+
+
+def _prefix_for(root: str) -> str:
+    name = re.sub(r"[^A-Za-z0-9]+", "_", root.rpartition("/")[2])
+    return f"{name}_{hashlib.sha256(root.encode()).hexdigest()[:8]}_"
+
+
 def _current(parts: Sequence[Part]) -> Sequence[Part]:
     """The last full part and those after it."""
     return parts[max((i for i, part in enumerate(parts) if part.kind == FULL), default=0) :]
@@ -191,26 +263,49 @@ def _current(parts: Sequence[Part]) -> Sequence[Part]:
 class Warehouse:
     """A namespace: a folder of tables, and session views whose names share a prefix.
 
-    With a ``database``, each table that is published in full also gets a view there in Spark's
-    catalog, through which other applications and reporting tools find its newest part.
+    Unless one is given, the prefix comes from the folder, so no two namespaces share a view. With
+    a ``database``, each table that is published in full also gets a view there in Spark's catalog,
+    through which other applications and reporting tools find its newest part.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, view_prefix: str = "", database: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        view_prefix: str | None = None,
+        database: str | None = None,
     ):
         use_utc(spark)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.view_prefix = view_prefix
+        self.view_prefix = _prefix_for(self.root) if view_prefix is None else view_prefix
         self.database = database
 
     @classmethod
-    def scratch(cls, spark: SparkSession, view_prefix: str = "") -> Warehouse:
+    def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty namespace in the shared folder that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path, view_prefix)
+        return cls(spark, scratch_folder(spark).path)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self.spark, f"{self.root}/{name}", LAYOUTS.get(name))
+
+    def view_name(self, name: str) -> str:
+        """The name under which SQL finds one of this namespace's session views."""
+        return self.view_prefix + name
+
+    def expired(self, keep: int = 1) -> list[str]:
+        """The folders that can be cleared while no job is writing: old parts and unused drafts.
+
+        Each table keeps ``keep`` versions before its current one, for readers that are under way.
+        """
+        if keep < 0:
+            raise ValueError(f"Cannot keep {keep} versions")
+        paths = []
+        for table in map(self.table, Folder(self.spark, self.root).names()):
+            drafts = table.folder / _DRAFTS
+            paths += [part.path for part in table.superseded(keep)]
+            paths += [f"{drafts.path}/{name}" for name in drafts.names()]
+        return paths
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""
@@ -221,10 +316,9 @@ class Warehouse:
         table = self.table(name)
         published = table.replace(rows, label)
         if self.database:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{_quoted(name)} "
-                f"AS SELECT * FROM parquet.{_quoted(table.parts()[-1].path)}"
-            )
+            view = f"{_quoted(self.database)}.{_quoted(name)}"
+            query = _select_from(table.parts()[-1], published)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
         return published
 
     def append_in_order(self, additions: Mapping[str, DataFrame], label: str | None) -> None:
@@ -238,5 +332,5 @@ class Warehouse:
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Make rows available to SQL under a name, and return them."""
-        rows.createOrReplaceTempView(f"{self.view_prefix}{name}")
+        rows.createOrReplaceTempView(self.view_name(name))
         return rows

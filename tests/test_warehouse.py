@@ -8,11 +8,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from civicmart.session import shared_folder
+from civicmart.ingest import RAW_TABLE
+from civicmart.plans import FACT
+from civicmart.session import SCRATCH_PREFIX, checkpoint, shared_folder
 from civicmart.sources import warehouse as warehouse_module
-from civicmart.sources.warehouse import APPEND, FULL, MERGE, Warehouse
+from civicmart.sources.layouts import load_days
+from civicmart.sources.warehouse import APPEND, FULL, MERGE, Table, Warehouse
 from tests.comparison import assert_same_rows
-from tests.rows import frame, rows_of
+from tests.rows import LOAD_2, frame, raw_frame, request, rows_of
 
 ROW = "key string, value long"
 CHANGE = f"{ROW}, _deleted boolean"
@@ -31,6 +34,37 @@ def test_a_catalog_view_follows_the_newest_part_for_other_sessions(spark, tmp_pa
     for value in (1, 2):
         warehouse.publish_table("t", frame(spark, ROW, [("a", value)]))
         assert rows_of(spark.newSession().table("marts.t")) == [("a", value)]
+    for rows in ([(20260312,)], []):
+        warehouse.publish_table(FACT, frame(spark, "date_key long", rows))
+        assert rows_of(spark.newSession().table(f"marts.{FACT}")) == rows
+
+
+def test_retention_lists_old_versions_and_drafts_but_nothing_in_use(spark, warehouse):
+    for label in "abc":
+        warehouse.publish_table("t", spark.range(1), label)
+        warehouse.table("log").append(spark.range(1))
+    abandoned = warehouse.table("t").draft(spark.range(1), FULL).folder.path
+    first, second, _ = (part.path for part in warehouse.table("t").parts())
+    assert warehouse.expired(keep=1) == [first, abandoned]
+    assert warehouse.expired(keep=0) == [first, second, abandoned]
+
+
+def test_a_table_that_was_begun_without_partitions_keeps_all_its_rows(spark, warehouse):
+    raw = warehouse.table(RAW_TABLE)
+    Table(spark, raw.folder.path).append(raw_frame(spark, [request(1)]))
+    raw.append(raw_frame(spark, [request(2, LOAD_2)]))
+    assert rows_of(raw.read(), "unique_key") == [("1",), ("2",)]
+    assert rows_of(raw.read(load_days(LOAD_2, None)), "unique_key") == [("2",)]
+
+
+def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MERGES_BEFORE_REWRITE", 1)
+    table = warehouse.table("t")
+    table.replace(spark.range(20_000).selectExpr("string(id) key", "xxhash64(id) value"))
+    for value in range(3):
+        table.merge(frame(spark, CHANGE, [("7", value, False)]), ["key"])
+    assert [part.kind for part in table.parts()] == [FULL, MERGE, MERGE, MERGE]
+    assert rows_of(table.read().where("key = '7'")) == [("7", 2)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -94,6 +128,13 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, warehouse, tmp_pa
         table.adopt(str(source), spark.range(1).schema)
 
 
+def test_checkpoints_lie_in_a_folder_that_ends_with_the_application(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    checkpoint(spark.range(1))
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    assert folder.parent.name.startswith(SCRATCH_PREFIX) and any(folder.glob("rdd-*"))
+
+
 def _session(master: str, settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
