@@ -2,17 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType, VariantType
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import union_all
 from civicmart.operators.intervals import Timeline
 from civicmart.operators.skew import lookup
-from civicmart.schemas import SOURCE_FIELDS, SOURCE_RECORD
+from civicmart.schemas import SOURCE_FIELDS
 from civicmart.session import checkpoint
-from civicmart.sources.pages import HTTP_OK, vet_pages, with_records
-
-_KEY_ONLY = StructType([SOURCE_RECORD["unique_key"]])
+from civicmart.sources.pages import HTTP_OK, KEY_ONLY, vet_pages, with_field_types
 
 
 def audit_pulls(pages: DataFrame) -> DataFrame:
@@ -21,7 +18,7 @@ def audit_pulls(pages: DataFrame) -> DataFrame:
     A pull is complete if it reached a short page and no page before that one is missing.
     """
     responses = checkpoint(
-        vet_pages(pages, _KEY_ONLY).selectExpr(
+        vet_pages(pages, KEY_ONLY).selectExpr(
             "pull_id",
             "page_offset",
             "page_limit",
@@ -64,19 +61,9 @@ def field_drift(pages: DataFrame) -> DataFrame:
     It shows the fields that the fixed schema drops silently, and those whose type varies.
     """
     answered = pages.where(F.col("http_status") == HTTP_OK).dropDuplicates(["page_id"])
-    records = with_records(answered, record=MapType(StringType(), VariantType())).select(
-        "page_id", "fetched_at", F.explode("records").alias("record")
-    )
-    # The first character of a JSON value gives its type away.
-    json_type = """CASE left(coalesce(to_json(field.value), 'null'), 1)
-        WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    fields = F.expr(
-        "array_distinct(transform(map_entries(record), "
-        f"field -> struct(field.key AS field_name, {json_type} AS json_type)))"
-    )
     per_page = (
-        records.select("page_id", "fetched_at", F.inline(fields))
+        with_field_types(answered)
+        .select("page_id", "fetched_at", F.inline(F.flatten("records")))
         .groupBy("page_id", "fetched_at", "field_name", "json_type")
         .count()
     )

@@ -1,17 +1,14 @@
 """Pulling the source into the raw table, in pieces that a later attempt can build on."""
 
 import logging
-import time
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 from datetime import date, datetime, timedelta
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicmart.functions.times import midnight
-from civicmart.sources.http_client import RETRY_WAITS
 from civicmart.sources.pages import PAGE_SIZE
 from civicmart.sources.portal import CreationWindow, LoadError, Portal
 from civicmart.sources.warehouse import APPEND, Draft, Table
@@ -32,13 +29,12 @@ def backfill(
     name: str | None = None,
     stop_at: date | None = None,
     piece_days: int = PIECE_DAYS,
-    retry_waits: Sequence[float] = RETRY_WAITS,
 ) -> int:
     """Append every record created since a day to ``raw``, stamped with ``clock``.
 
     Each stretch of ``piece_days`` is published whole or not at all, under a label that says how
     far the pull has come. The progress is thus stored in the same step as the rows, and calling
-    again loads only what is missing. To pull the same days anew, give another ``name``.
+    again loads only what is missing. To pull the same days anew, give it a ``new_pull_name``.
     ``stop_at`` ends this attempt early, before the records created on that day.
 
     Returns the rows added. Raises ``LoadError`` if a record has no key or the whole pull is empty.
@@ -51,8 +47,8 @@ def backfill(
     added = 0
     start = date.fromisoformat(reached) if reached else since
     for window in _pieces(start, stop_at, clock, timedelta(days=piece_days)):
-        draft = _draft_piece(portal, raw, window, page_size, clock, retry_waits)
-        added += _count_keyed_rows(draft.read())
+        draft, rows = _draft_piece(stamp_records(portal.pages(window, page_size, name), clock), raw)
+        added += rows
         # While nothing has been found no progress is stored, so a later attempt looks again.
         if added or reached:
             draft.publish(f"{name}.{window.end or _NO_END}")
@@ -62,6 +58,11 @@ def backfill(
     return added
 
 
+def new_pull_name() -> str:
+    """A name that no earlier backfill has, so that everything is fetched again."""
+    return f"pull-{uuid.uuid4().hex}"
+
+
 def stamp_records(pages: DataFrame, loaded_at: datetime) -> DataFrame:
     """Raw rows: the records of the pages with their load time."""
     return pages.select(F.inline("records"), F.lit(loaded_at).alias("_loaded_at"))
@@ -88,30 +89,12 @@ def _pieces(
         start = end
 
 
-def _draft_piece(
-    portal: Portal,
-    raw: Table,
-    window: CreationWindow,
-    page_size: int,
-    clock: datetime,
-    retry_waits: Sequence[float],
-) -> Draft:
-    """Read a window's pages into a draft. A failed read is repeated after each of the waits."""
-
-    def attempt() -> Draft:
-        return raw.draft(stamp_records(portal.pages(window, page_size), clock), APPEND)
-
-    for wait in retry_waits:
-        try:
-            return attempt()
-        except (OSError, Py4JJavaError, PySparkException) as error:
-            log.warning("Reading %s failed; trying again in %s s: %s", window, wait, error)
-            time.sleep(wait)
-    return attempt()
-
-
-def _count_keyed_rows(rows: DataFrame) -> int:
-    [(total, keyed)] = rows.agg(F.count("*"), F.count("unique_key")).collect()
+def _draft_piece(rows: DataFrame, raw: Table) -> tuple[Draft, int]:
+    """Write a piece without publishing it. Its rows are counted and checked on the way."""
+    seen = Observation()
+    counted = rows.observe(seen, F.count("*").alias("total"), F.count("unique_key").alias("keyed"))
+    draft = raw.draft(counted, APPEND)
+    total, keyed = seen.get["total"], seen.get["keyed"]
     if keyed < total:
         raise LoadError(f"{total - keyed} of {total} records have no unique_key")
-    return total
+    return draft, total

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.ingest import RAW_TABLE
-from civicmart.operators.frames import union_all
 from civicmart.operators.skew import lookup
 from civicmart.session import checkpoint
 from civicmart.sources.pages import read_page_files, vet_pages
@@ -24,7 +23,7 @@ def load_pages(
 
     ``pages`` is a table of responses or a folder of page files. A record's load time is its
     page's fetch time. Pages that an earlier call has dealt with are passed over, also if that
-    call was interrupted.
+    call was interrupted; a rejected page is judged again once its content has changed.
 
     With ``strict``, a rejected page raises ``LoadError`` before anything is written.
     """
@@ -33,8 +32,7 @@ def load_pages(
     label = label or uuid.uuid4().hex
     if warehouse.table(RAW_TABLE).has(label):
         return
-    if handled := _handled_pages(warehouse):
-        pages = lookup(pages, union_all(handled), ["page_id"], "left_anti")
+    pages = _without_handled(pages, warehouse)
 
     # Only rejected pages keep their text, so the one parse is stored without a second copy.
     vetted = vet_pages(pages).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
@@ -51,14 +49,18 @@ def load_pages(
     warehouse.append_in_order(additions, label)
 
 
-def _handled_pages(warehouse: Warehouse) -> list[DataFrame]:
-    """The ids of the pages in quarantine, and of those whose records reached the raw table.
+def _without_handled(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Leave out the pages whose records reached the raw table, and those in quarantine as they are.
 
     The ledger is published just before the records, so its entries only count once they follow.
     """
     quarantine, ledger, raw = map(warehouse.table, (QUARANTINE_TABLE, LEDGER_TABLE, RAW_TABLE))
-    handled = [quarantine.read()] if quarantine.exists() else []
     if ledger.exists():
         unfinished = set(ledger.labels()) - set(raw.labels())
-        handled.append(ledger.read().where(~F.col("load").isin(*unfinished)))
-    return [pages.select("page_id") for pages in handled]
+        loaded = ledger.read().where(~F.col("load").isin(*unfinished))
+        pages = lookup(pages, loaded.select("page_id"), ["page_id"], "left_anti")
+    if quarantine.exists():
+        content = F.xxhash64("body").alias("_content")
+        rejected = quarantine.read().select("page_id", content)
+        pages = lookup(pages.select("*", content), rejected, rejected.columns, "left_anti")
+    return pages.drop("_content")

@@ -1,5 +1,6 @@
 """Pulling pages from the publisher's HTTP service, in parallel, into a landing table."""
 
+import hashlib
 import secrets
 from dataclasses import dataclass
 
@@ -10,9 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civicmart.ingest.audits import audit_pulls
+from civicmart.operators.ranking import best_per_group
 from civicmart.schemas import API_PAGES
 from civicmart.sources import http_client
-from civicmart.sources.pages import PAGE_SIZE, vet_pages
+from civicmart.sources.pages import KEY_ONLY, PAGE_SIZE, vet_pages
 from civicmart.sources.portal import CreationWindow, LoadError
 from civicmart.sources.warehouse import Table
 
@@ -35,8 +37,13 @@ class HttpPortal:
     client: http_client.PortalClient
     landing: Table
 
-    def pull(self, window: CreationWindow, page_size: int = PAGE_SIZE) -> DataFrame:
-        """Land the responses to one pull, and return them."""
+    def pull(
+        self, window: CreationWindow, page_size: int = PAGE_SIZE, name: str | None = None
+    ) -> DataFrame:
+        """Land the responses to one pull, and return them.
+
+        If the pull was begun before under this ``name``, each lane goes on at its first missing page.
+        """
         client, start, end = self.client, window.start, window.end
         layout = to_arrow_schema(_RESPONSE)
 
@@ -45,26 +52,46 @@ class HttpPortal:
 
             for batch in batches:
                 for lane in batch["id"].to_pylist():
-                    for response in client.read_lane(lane, start, end, page_size):
+                    for response in client.read_lane(first_pages[lane], start, end, page_size):
                         yield pa.RecordBatch.from_pylist([response], layout)
 
-        pull_id = secrets.randbits(63)
+        identity = f"{name or secrets.token_hex()} {window} {page_size}".encode()
+        pull_id = int.from_bytes(hashlib.sha256(identity).digest()[:8]) >> 1
+        tries = sum(label.startswith(f"pull-{pull_id}.") for label in self.landing.labels())
+        first_pages = self._first_missing(pull_id, page_size) if tries else range(client.lanes)
         lanes = self.landing.spark.range(client.lanes, numPartitions=client.lanes)
         responses = (
             lanes.mapInArrow(fetch, _RESPONSE)
             .withColumn("pull_id", F.lit(pull_id).cast("long"))
-            .withColumn("page_id", F.xxhash64("pull_id", "page_offset", "attempt"))
+            .withColumn("page_id", F.xxhash64("pull_id", "page_offset", "attempt", F.lit(tries)))
         )
-        self.landing.append(responses.select(*API_PAGES.names), f"pull-{pull_id}")
-        return self.landing.read().where(F.col("pull_id") == pull_id)
+        self.landing.append(responses.select(*API_PAGES.names), f"pull-{pull_id}.{tries}")
+        return self._responses(pull_id)
 
-    def pages(self, window: CreationWindow, page_size: int) -> DataFrame:
-        """The accepted pages of a new pull. Raises ``LoadError`` if it has a hole or no end."""
-        responses = self.pull(window, page_size)
+    def pages(self, window: CreationWindow, page_size: int, name: str | None = None) -> DataFrame:
+        """The accepted pages of a pull. Raises ``LoadError`` if it has a hole or no end."""
+        responses = self.pull(window, page_size, name)
         audit = audit_pulls(responses).first()
         if not audit.is_complete:
             raise LoadError(
                 f"Pull {audit.pull_id} of {window} is incomplete: "
                 f"{audit.failed} responses failed and {audit.rejected} were rejected"
             )
-        return vet_pages(responses).where("reason IS NULL")
+        # A lane that went on after a rejected page has fetched the later ones twice.
+        latest = best_per_group(_accepted(responses), ["page_offset"], ["fetched_at", "page_id"])
+        return vet_pages(responses.join(latest, "page_id", "left_semi"))
+
+    def _responses(self, pull_id: int) -> DataFrame:
+        return self.landing.read().where(F.col("pull_id") == pull_id)
+
+    def _first_missing(self, pull_id: int, page_size: int) -> dict[int, int]:
+        """For each lane, the number of its first page that has not been accepted."""
+        lanes = self.client.lanes
+        landed = _accepted(self._responses(pull_id)).selectExpr(f"page_offset div {page_size} id")
+        due = self.landing.spark.range(lanes).union(landed.select(F.col("id") + lanes))
+        return dict(due.subtract(landed).groupBy(F.col("id") % lanes).min("id").collect())
+
+
+def _accepted(responses: DataFrame) -> DataFrame:
+    accepted = vet_pages(responses, KEY_ONLY).where("reason IS NULL")
+    return accepted.select("page_id", "page_offset", "fetched_at")

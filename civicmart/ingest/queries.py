@@ -9,10 +9,11 @@ from civicmart.clocks import QUARTER_START, RUN_CLOCK
 from civicmart.functions.parsing import read_time
 from civicmart.functions.times import HOUR
 from civicmart.ingest import RAW_TABLE, archive, audits, raw_log, reconciliation
-from civicmart.ingest.backfill import backfill
+from civicmart.ingest.backfill import backfill, new_pull_name
 from civicmart.ingest.landing import load_pages
+from civicmart.schemas import RAW_REQUESTS
 from civicmart.session import scratch_folder
-from civicmart.sources.inputs import read_input, read_raw
+from civicmart.sources.inputs import input_path, read_input, read_raw
 from civicmart.sources.pages import PAGE_SIZE
 from civicmart.sources.portal import TablePortal
 from civicmart.sources.warehouse import Warehouse
@@ -25,14 +26,34 @@ def backfill_load(
     page_size: int = PAGE_SIZE,
     clock: datetime = RUN_CLOCK,
     target: Warehouse | None = None,
+    name: str | None = None,
 ) -> DataFrame:
-    """Page through the source from a creation day on, and return the raw table that it fills."""
+    """Page through the source from a creation day on, and return the raw table that it fills.
+
+    Each call fetches everything anew, unless it gives the ``name`` of a backfill to go on with.
+    """
     portal = TablePortal(read_input(spark, data_dir, "portal_requests"))
     raw = (target or Warehouse.scratch(spark)).table(RAW_TABLE)
-    backfill(portal, raw, since, clock, page_size)
+    backfill(portal, raw, since, clock, page_size, name=name or new_pull_name())
     return raw.read()
 
 
+def backfill_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    since: date = QUARTER_START.date(),
+    page_size: int = PAGE_SIZE,
+    clock: datetime = RUN_CLOCK,
+) -> DataFrame:
+    """Backfill twice, an hour apart, on top of the raw log, and show the effect on each request."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.table(RAW_TABLE).adopt(input_path(data_dir, RAW_TABLE), RAW_REQUESTS)
+    before = warehouse.read(RAW_TABLE)
+    backfill_load(spark, data_dir, since, page_size, clock, warehouse)
+    after = backfill_load(spark, data_dir, since, page_size, clock + HOUR, warehouse)
+    return raw_log.reload_effects(before, after)
+
+
 def backfill_resume(
     spark: SparkSession,
     data_dir: str,

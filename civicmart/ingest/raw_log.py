@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicmart.functions.parsing import read_time
 from civicmart.functions.rows import differs
-from civicmart.plans.staging import request_loads
+from civicmart.plans.staging import PRECEDENCE, packed_rows, request_loads
 from civicmart.schemas import VALUE_FIELDS
 
 
@@ -45,3 +46,26 @@ def field_changes(raw: DataFrame) -> DataFrame:
         )
         .where("column_name IS NOT NULL")
     )
+
+
+def reload_effects(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per request of a raw log that has grown: its rows, those appended, and its staged status."""
+
+    def per_request(raw: DataFrame, name: str) -> DataFrame:
+        requests = packed_rows(raw, ["status", "closed_date"]).groupBy("unique_key")
+        figures = F.count("*").alias("raw_rows"), F.max(F.struct(*PRECEDENCE)).alias("winner")
+        return requests.agg(F.struct(*figures).alias(name))
+
+    return (
+        per_request(after, "new")
+        .join(per_request(before, "old"), "unique_key", "left")
+        .select(
+            "unique_key",
+            "new.raw_rows",
+            F.expr("new.raw_rows - coalesce(old.raw_rows, 0) AS appended_rows"),
+            F.expr("old.winner.fields.status AS previous_status"),
+            "new.winner.fields.status",
+            read_time("new.winner.fields.closed_date").alias("closed_at"),
+            "new.winner._loaded_at",
+        )
+    )

@@ -1,9 +1,10 @@
 """Cutting an ordered table into pages without sending it through one task."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions import ColumnOrName
@@ -11,6 +12,8 @@ from civicmart.session import checkpoint
 
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
+# Fewer pages than this are not worth a task of their own.
+MIN_LANE_PAGES = 16
 
 
 def sorted_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -44,13 +47,40 @@ def ordered_page(
     return with_position(rows, order).where(F.col("position").between(offset, offset + limit - 1))
 
 
-def gather_pages(
-    rows: DataFrame, columns: Sequence[str], page_size: int, within: Sequence[str] = ()
-) -> DataFrame:
+def in_lanes(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
+    """Sort into consecutive partitions that end on page boundaries, with one shuffle of the rows.
+
+    The boundaries are found from the ``order`` columns alone. Rows that agree in all of those stay
+    in one partition.
+    """
+    _check_page_size(page_size)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, firsts = rows.count(), []
+    lane_rows = page_size * max(MIN_LANE_PAGES, math.ceil(total / tasks / page_size))
+    if total > lane_rows:
+        placed = with_position(rows.select(*order), order)
+        starts = placed.where(f"position > 0 AND position % {lane_rows} = 0")
+        firsts = sorted(starts.collect(), key=lambda row: row.position)
+
+    def lane(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        first = F.struct(*(F.lit(firsts[middle][name]).alias(name) for name in order))
+        return F.when(F.struct(*order) < first, lane(low, middle)).otherwise(lane(middle + 1, high))
+
+    return rows.repartitionById(len(firsts) + 1, lane(0, len(firsts))).sortWithinPartitions(*order)
+
+
+def gather_pages(rows: DataFrame, columns: Sequence[str], page_size: int) -> DataFrame:
     """Fold rows that have a ``position`` into one row per page: ``page_offset`` and ``records``."""
-    if page_size < 1:
-        raise ValueError(f"A page holds at least one record, not {page_size}")
+    _check_page_size(page_size)
     offset = F.expr(f"position div {page_size} * {page_size}").alias("page_offset")
     placed = F.struct("position", F.struct(*columns).alias("record"))
     records = F.sort_array(F.collect_list(placed))["record"]
-    return rows.groupBy(*within, offset).agg(records.alias("records"))
+    return rows.groupBy(offset).agg(records.alias("records"))
+
+
+def _check_page_size(page_size: int) -> None:
+    if page_size < 1:
+        raise ValueError(f"A page holds at least one record, not {page_size}")

@@ -63,12 +63,12 @@ class PortalClient:
         }
         return f"{self.endpoint}?{urlencode(query)}"
 
-    def read_lane(self, lane: int, start: date, end: date | None, limit: int) -> Iterator[dict]:
-        """Every response to the lane's pages, until one is short, unreadable or keeps failing.
+    def read_lane(self, first: int, start: date, end: date | None, limit: int) -> Iterator[dict]:
+        """Every response from page ``first`` on, until one is short, unreadable or keeps failing.
 
         Lanes take turns page by page, so they stay even however the records are spread in time.
         """
-        for offset in count(lane * limit, self.lanes * limit):
+        for offset in count(first * limit, self.lanes * limit):
             responses = self._attempts(self.page_url(start, end, offset, limit))
             for response in responses:
                 yield {"page_offset": offset, "page_limit": limit, **response}

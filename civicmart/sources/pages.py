@@ -1,8 +1,9 @@
 """JSON pages: each is one document that holds an array of records."""
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from civicmart.functions import ColumnOrName
 from civicmart.schemas import SOURCE_RECORD
@@ -10,17 +11,56 @@ from civicmart.schemas import SOURCE_RECORD
 HTTP_OK = 200
 # The records that a pull asks for at a time.
 PAGE_SIZE = 3000
+# All that has to be read of a record to accept or reject its page.
+KEY_ONLY = StructType([SOURCE_RECORD["unique_key"]])
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of page 7c1e52b09d4f"
+_NUMBER_MARK = "n7c1e52b09d4f"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# From where the last match ended: all up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    rf'\G((?:[^"0-9-]++|"{_STRING_CONTENT}")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 
 
 def with_records(
-    pages: DataFrame, body: ColumnOrName = "body", record: DataType = SOURCE_RECORD
+    pages: DataFrame, body: ColumnOrName = "body", record: StructType = SOURCE_RECORD
 ) -> DataFrame:
     """Add ``records``, which is null unless the body is exactly one JSON array of objects.
 
-    Unknown fields are dropped, and a value that is not a string becomes its JSON text.
+    Unknown fields are dropped, and a value that is not a string becomes its JSON text. The parser
+    would write numbers in its own way, 40.70 as 40.7, so they pass through it as marked strings.
+    """
+
+    def as_sent(name: str) -> str:
+        marks = f'"{_NUMBER_MARK}([^"]*)"|^{_NUMBER_MARK}'
+        unmarked = f"regexp_replace(item.{name}, '{marks}', '$1')"
+        return f"if(contains(item.{name}, '{_NUMBER_MARK}'), {unmarked}, item.{name}) AS {name}"
+
+    marked = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    restored = f"transform(records, item -> struct({', '.join(map(as_sent, record.names))}))"
+    return _with_array(pages, marked, record).withColumn("records", F.expr(restored))
+
+
+def with_field_types(pages: DataFrame) -> DataFrame:
+    """Like ``with_records``, but a record is the set of its ``field_name`` and ``json_type``."""
+    # With a letter put before every string and name, a value's first character tells its type.
+    marked = F.regexp_replace("body", f'"({_STRING_CONTENT})"', '"s$1"')
+    json_type = """decode(left(field.value, 1), NULL, 'null', 's', 'string', '{', 'object',
+        '[', 'array', 't', 'boolean', 'f', 'boolean', 'number')"""
+    fields = F.expr(
+        "transform(records, item -> array_distinct(transform(map_entries(item), "
+        f"field -> struct(substr(field.key, 2) AS field_name, {json_type} AS json_type))))"
+    )
+    parsed = _with_array(pages, marked, MapType(StringType(), StringType()))
+    return parsed.withColumn("records", fields)
+
+
+def _with_array(pages: DataFrame, body: Column, record: DataType) -> DataFrame:
+    """Add ``records``, the body as an array of objects, or null.
 
     On its own, ``from_json`` takes a lone object for an array and ignores whatever follows the
     first value. The body is therefore parsed as the first item of a list whose second and last
@@ -37,7 +77,7 @@ def with_records(
     return items.withColumn("records", F.when(is_sound, F.get("_items", 0))).drop("_items")
 
 
-def vet_pages(pages: DataFrame, record: DataType = SOURCE_RECORD) -> DataFrame:
+def vet_pages(pages: DataFrame, record: StructType = SOURCE_RECORD) -> DataFrame:
     """One row per ``page_id``, with its ``records`` and the ``reason`` to reject it, if any.
 
     A page stands or falls as a whole, so one record without a key rejects all of its records.
@@ -57,13 +97,30 @@ def vet_pages(pages: DataFrame, record: DataType = SOURCE_RECORD) -> DataFrame:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one page per file, as landed pages.
 
-    A file's path identifies its page, so files must be complete when they appear.
+    A file's path identifies its page. An empty file is a page with an empty body and no time.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.xxhash64("_metadata.file_path").alias("page_id"),
+    pages = files.select(
         F.col("_metadata.file_path").alias("page_file"),
-        F.lit(HTTP_OK).alias("http_status"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    empty = _empty_files(spark, folder).withColumn("body", F.lit(""))
+    return pages.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("page_file").alias("page_id"),
+        "page_file",
+        F.lit(HTTP_OK).alias("http_status"),
+        "fetched_at",
+        "body",
+    )
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that are listed, but that a scan passes over. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+
+    def page_file(path: str) -> Column:
+        return F.regexp_replace(path, "^([^/]*:)///", "$1/").alias("page_file")
+
+    return listed.select(page_file("path")).subtract(files.select(page_file("_metadata.file_path")))

@@ -1,16 +1,21 @@
 """The publisher's portal: a source of service requests that is read page by page."""
 
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from civicmart.functions.parsing import read_time
 from civicmart.functions.times import DAY, midnight
-from civicmart.operators.paging import gather_pages, sorted_ranges
-from civicmart.schemas import SOURCE_FIELDS
+from civicmart.operators.paging import in_lanes
+from civicmart.schemas import SOURCE_FIELDS, SOURCE_RECORD
+from civicmart.sources.http_client import RETRY_WAITS
 
 
 class LoadError(RuntimeError):
@@ -57,22 +62,55 @@ def conform(records: DataFrame) -> DataFrame:
 class Portal(Protocol):
     """What the loaders need from a source."""
 
-    def pages(self, window: CreationWindow, page_size: int) -> DataFrame:
-        """One row per page, whose ``records`` hold the source fields in creation order."""
+    def pages(self, window: CreationWindow, page_size: int, name: str | None = None) -> DataFrame:
+        """One row per page, whose ``records`` hold the source fields in creation order.
+
+        Each page gets three attempts. A portal may go on with the failed pull of the same ``name``.
+        """
 
 
 @dataclass(frozen=True)
 class TablePortal:
-    """A portal whose records are at hand as a table, such as a bulk export."""
+    """A portal whose records are at hand as a table, such as a bulk export.
+
+    ``read_page`` runs on the executors and turns a page's rows of the table into its records. If
+    it raises ``OSError``, that page alone is tried again after each of the ``retry_waits``.
+    """
 
     records: DataFrame
+    read_page: Callable[[pa.Table], pa.Table] = pa.Table.combine_chunks
+    retry_waits: tuple[float, ...] = RETRY_WAITS
 
-    def pages(self, window: CreationWindow, page_size: int) -> DataFrame:
-        """Split the window into ranges of even size, and page through all of them at once.
+    def pages(self, window: CreationWindow, page_size: int, name: str | None = None) -> DataFrame:
+        """Deal the window into lanes of whole pages, and page through all of them at once.
 
         The key breaks ties of creation time, so no record is skipped or repeated between pages.
         """
+        read_page, retry_waits = self.read_page, self.retry_waits
+
+        def attempts(rows: pa.Table) -> pa.Table:
+            for wait in retry_waits:
+                try:
+                    return read_page(rows)
+                except OSError:
+                    time.sleep(wait)
+            return read_page(rows)
+
+        def page(rows: pa.Table) -> pa.RecordBatch:
+            records = attempts(rows).to_struct_array().combine_chunks()
+            return pa.record_batch([pa.ListArray.from_arrays([0, len(records)], records)], ["records"])
+
+        def read_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rest = []
+            for batch in batches:
+                rows = pa.Table.from_batches([*rest, batch])
+                whole = len(rows) - len(rows) % page_size
+                yield from (page(rows.slice(at, page_size)) for at in range(0, whole, page_size))
+                rest = rows.slice(whole).to_batches()
+            if any(map(len, rest)):
+                yield page(pa.Table.from_batches(rest))
+
         wanted = conform(self.records).where(window.holds())
-        timed = wanted.withColumn("created_at", read_time("created_date"))
-        ranges = sorted_ranges(timed, ["created_at", "unique_key"])
-        return gather_pages(ranges, SOURCE_FIELDS, page_size, within=["range_no"])
+        timed = wanted.withColumn("created_at", F.unix_micros(read_time("created_date")))
+        lanes = in_lanes(timed, ["created_at", "unique_key"], page_size).drop("created_at")
+        return lanes.mapInArrow(read_lane, StructType().add("records", ArrayType(SOURCE_RECORD)))

@@ -1,12 +1,15 @@
 """Backfills, landed pages and archives. Records and damaged pages are made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from civicmart.ingest import RAW_TABLE, archive
+from civicmart.ingest import RAW_TABLE, archive, queries
 from civicmart.ingest.backfill import backfill
 from civicmart.ingest.landing import LEDGER_TABLE, QUARANTINE_TABLE, load_pages
 from civicmart.schemas import API_PAGES, RAW_REQUESTS, SOURCE_FIELDS
@@ -23,17 +26,18 @@ def portal_of(spark, created: dict) -> TablePortal:
     return TablePortal(frame(spark, "unique_key string, created_date string, extra string", rows))
 
 
-class FlakyPortal:
-    """Fails a number of times from some creation day on."""
+def flaky(portal: TablePortal, key: str, failures: int, log: Path) -> TablePortal:
+    """Fails some reads of the page that begins with ``key``, and logs the first key of each read."""
 
-    def __init__(self, portal: TablePortal, start: date, failures: int):
-        self.portal, self.start, self.failures = portal, start, failures
-
-    def pages(self, window, page_size):
-        if window.start >= self.start and self.failures:
-            self.failures -= 1
+    def read_page(rows):
+        first = rows["unique_key"][0].as_py()
+        with log.open("a") as file:
+            file.write(first)
+        if first == key and log.read_text().count(key) <= failures:
             raise OSError("unreachable")
-        return self.portal.pages(window, page_size)
+        return rows
+
+    return replace(portal, read_page=read_page, retry_waits=(0, 0))
 
 
 @pytest.mark.parametrize("page_size", [1, 3, 6, 1000])
@@ -49,12 +53,19 @@ def test_page_size_does_not_matter_among_equal_creation_times(spark, warehouse,
     ]
 
 
-def test_pages_are_bounded_and_in_creation_order(spark):
-    portal = portal_of(spark, {str(99 - day): f"2026-03-{day:02}" for day in range(1, 21)})
-    pages = [row.records for row in portal.pages(CreationWindow(SINCE), 3).collect()]
-    days = [[record.created_date for record in page] for page in pages]
-    assert all(len(page) <= 3 and page == sorted(page) for page in days)
-    assert sum(map(len, days)) == 20
+def test_pages_are_full_and_in_creation_order_across_lanes(spark):
+    created = {f"{999 - n}": f"2026-03-{1 + n // 40:02}" for n in range(200)}
+    pages = portal_of(spark, created).pages(CreationWindow(SINCE), 3)
+    assert pages.rdd.getNumPartitions() == 5
+    keys = [[record.unique_key for record in row.records] for row in pages.collect()]
+    assert list(map(len, keys)) == [3] * 66 + [2]
+    assert sum(keys, []) == sorted(created, key=lambda key: (created[key], key))
+
+
+def test_a_second_backfill_load_fetches_again_unless_it_resumes(spark, awkward_dir, warehouse):
+    names = [None, None, "resumed", "resumed"]
+    sizes = [queries.backfill_load(spark, awkward_dir, target=warehouse, name=n).count() for n in names]
+    assert [size / sizes[0] for size in sizes] == [1, 2, 3, 3]
 
 
 def test_a_new_pull_appends_and_a_finished_one_adds_nothing(spark, warehouse):
@@ -79,15 +90,19 @@ def test_an_empty_pull_fails_and_can_be_tried_again(spark, warehouse):
     assert backfill(portal_of(spark, {"a": "2026-03-01"}), raw, SINCE, LOAD_1, piece_days=7) == 1
 
 
-def test_a_read_gets_three_attempts_and_a_crashed_backfill_resumes(spark, warehouse):
-    portal = portal_of(spark, {"a": "2026-03-07", "b": "2026-03-08"})
-    flaky = FlakyPortal(portal, date(2026, 3, 8), failures=5)
-    options = {"piece_days": 7, "retry_waits": (0, 0)}
-    with pytest.raises(OSError, match="unreachable"):
-        backfill(flaky, warehouse.table(RAW_TABLE), SINCE, LOAD_1, **options)
-    assert flaky.failures == 2
+def test_a_flaky_page_is_read_again_alone(spark, warehouse, tmp_path):
+    portal = flaky(portal_of(spark, dict.fromkeys("abcdef", "2026-03-07")), "c", 2, tmp_path / "log")
+    assert backfill(portal, warehouse.table(RAW_TABLE), SINCE, LOAD_1, page_size=2) == 6
+    assert (tmp_path / "log").read_text() == "accce"
+
 
-    backfill(flaky, warehouse.table(RAW_TABLE), SINCE, LOAD_2, **options)
+def test_a_page_gets_three_attempts_and_a_crashed_backfill_resumes(spark, warehouse, tmp_path):
+    portal = flaky(portal_of(spark, {"a": "2026-03-07", "b": "2026-03-08"}), "b", 5, tmp_path / "log")
+    with pytest.raises((PySparkException, Py4JJavaError), match="unreachable"):
+        backfill(portal, warehouse.table(RAW_TABLE), SINCE, LOAD_1, piece_days=7)
+    assert (tmp_path / "log").read_text() == "abbb"
+
+    backfill(portal, warehouse.table(RAW_TABLE), SINCE, LOAD_2, piece_days=7)
     loaded = rows_of(warehouse.read(RAW_TABLE), "unique_key", "_loaded_at")
     assert loaded == [("a", LOAD_1), ("b", LOAD_2)]
 
@@ -128,6 +143,39 @@ def test_pages_stand_or_fall_as_a_whole(spark, warehouse):
     }
 
 
+def test_numbers_keep_the_text_that_was_sent(spark, warehouse):
+    sent = ["40.70", "1e3", "12345678.5", "-73.123456789012345678", "-0", "1E999", '{"a":[1.50,"2"]}']
+    bodies = [f'[{{"city": "1.50, \\"2.0]", "unique_key": {n}, "latitude" : {text}\n}}]' for n, text in enumerate(sent)]
+    bodies += [f'[{{"unique_key": {text}}}]' for text in ("01", "1.", "+1", "NaN", '"1", 2: 3')]
+    load_pages(pages_of(spark, dict(enumerate(bodies))), warehouse)
+    assert rows_of(warehouse.read(RAW_TABLE), "unique_key", "latitude", "city") == [
+        (str(n), text, '1.50, "2.0]') for n, text in enumerate(sent)
+    ]
+
+
+def test_a_page_with_very_long_notes_and_no_number_is_read(spark, warehouse):
+    note = '"quoted" \\ 1.0,\n' * 2000
+    body = json.dumps([{"unique_key": "1", "resolution_description": note}] * 100)
+    load_pages(pages_of(spark, {1: body}), warehouse)
+    assert rows_of(warehouse.read(RAW_TABLE), "resolution_description") == [(note,)] * 100
+
+
+def test_an_empty_file_is_rejected_and_a_refetched_one_is_judged_again(warehouse, tmp_path):
+    folder = tmp_path / "landed pages"
+    folder.mkdir()
+    (folder / "1.json").write_text("")
+    with pytest.raises(LoadError, match="not_an_array_of_objects"):
+        load_pages(str(folder), warehouse, strict=True)
+
+    (folder / "2.json").write_text('[{"unique_key": "2"')
+    load_pages(str(folder), warehouse)
+    (folder / "2.json").write_text('[{"unique_key": "2"}]')
+    load_pages(str(folder), warehouse)
+    assert rows_of(warehouse.read(RAW_TABLE), "unique_key") == [("2",)]
+    rejected = rows_of(warehouse.read(QUARANTINE_TABLE), "page_file")
+    assert [path[-6:] for (path,) in rejected] == ["1.json", "2.json"]
+
+
 def test_strict_loading_fails_before_anything_is_written(spark, warehouse):
     pages = pages_of(spark, {1: '[{"unique_key": "1"}]', 2: "<html>"})
     with pytest.raises(LoadError, match="Page 2 was rejected"):

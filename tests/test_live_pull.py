@@ -43,6 +43,17 @@ def test_a_lost_page_fails_the_pull(warehouse, replies):
     assert not warehouse.table(RAW_TABLE).exists()
 
 
+@pytest.mark.parametrize("replies", [[(503, "")] * 3, [(200, "[{}, {}]")]], ids=["down", "no key"])
+def test_a_failed_pull_goes_on_at_the_missing_page(warehouse, replies):
+    raw = warehouse.table(RAW_TABLE)
+    with pytest.raises(LoadError, match="incomplete"):
+        backfill(portal_of(warehouse, publisher(19, {8: list(replies)})), raw, SINCE, LOAD_1, 2)
+    assert backfill(portal_of(warehouse, publisher(19)), raw, SINCE, LOAD_1, 2) == 19
+    assert len(set(rows_of(raw.read(), "unique_key"))) == 19
+    offsets = [offset for (offset,) in rows_of(warehouse.read(LANDING_TABLE), "page_offset")]
+    assert [offsets.count(offset) for offset in (0, 2, 4, 6, 10, 12, 16, 18)] == [1] * 8
+
+
 def test_a_page_is_asked_for_by_window_order_and_offset():
     client = PortalClient(ENDPOINT, TOKEN)
     window = "created_date >= '2026-03-01T00:00:00' AND created_date < '2026-03-08T00:00:00'"
