@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civicmart.clocks import QUARTER_START, SNAPSHOT_CLOCK
-from civicmart.history import HISTORY_TABLE, flows, integrity, point_in_time, snapshots
+from civicmart.history import HISTORY_TABLE, flows, integrity, point_in_time, repair, snapshots
 from civicmart.operators.scd2 import with_is_current
 from civicmart.plans.staging import stage_requests
 from civicmart.schemas import AGENCY, STATUS_HISTORY
@@ -37,6 +37,14 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.integrity_problems(read_input(spark, data_dir, HISTORY_TABLE))
 
 
+def status_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history as unbroken chains of real changes, and show what each version mended."""
+    history = Warehouse.scratch(spark).table(HISTORY_TABLE)
+    repaired = repair.repair_history(read_input(spark, data_dir, HISTORY_TABLE), history)
+    columns = (*STATUS_HISTORY.names, "is_current", "stored_rows", "repaired")
+    return with_is_current(repaired).select(*columns)
+
+
 def status_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = datetime(2025, 12, 1, tzinfo=UTC)
 ) -> DataFrame:

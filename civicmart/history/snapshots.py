@@ -15,12 +15,14 @@ from civicmart.operators.intervals import Timeline
 from civicmart.operators.sequences import Sequences, keep_greatest
 from civicmart.plans.staging import PRECEDENCE, packed_rows, raw_fields, type_requests
 from civicmart.schemas import STATUS_HISTORY
+from civicmart.sources.layouts import open_versions
 from civicmart.sources.warehouse import FULL, Table
 
 # The staged attributes that a version stores. Only a change of status opens a new one.
 HISTORY_ATTRIBUTES = ("status", "created_at")
 TRACKED = ("status",)
 
+REPAIRED_LABEL = "repaired"
 _LABEL_PREFIX = "snapshot-"
 
 
@@ -38,27 +40,28 @@ def take_snapshot(
     """Close the versions whose status has changed and open new ones, both at ``as_of``.
 
     The first snapshot creates the table, or rewrites a history that came from elsewhere without
-    its repeated rows. Later ones write only the versions that they touch. A snapshot that is
-    already published is not taken again, and ``as_of`` may not go backwards. ``staged`` is read
-    twice and should be stored.
+    its repeated rows. Later ones read only the open versions, and write those that they touch. A
+    snapshot that is already published is not taken again, and ``as_of`` may not go backwards.
+    The keys of ``staged`` are read twice, so it should be stored.
     """
     label = _LABEL_PREFIX + instant_label(as_of)
     labels = history.labels()
     if label in labels:
         return
-    follows_snapshot = bool(labels) and labels[-1].startswith(_LABEL_PREFIX)
-    if follows_snapshot and label < labels[-1]:
-        raise ValueError(f"{as_of} lies before the history's {labels[-1]}")
+    latest = max((name for name in labels if name.startswith(_LABEL_PREFIX)), default=label)
+    if label < latest:
+        raise ValueError(f"{as_of} lies before the history's {latest}")
 
     current = staged.select("unique_key", *HISTORY_ATTRIBUTES, "_loaded_at")
-    versions = scd2.snapshot(
-        history.read_or_empty(STATUS_HISTORY), current, ["unique_key"], TRACKED, as_of
-    ).withColumn("status_key", F.coalesce("status_key", status_key()))
-    if follows_snapshot:
+    comparison = current, ["unique_key"], TRACKED, as_of
+    keyed = {"status_key": F.coalesce("status_key", status_key())}
+    if labels and labels[-1] in (latest, REPAIRED_LABEL):
+        versions = scd2.advance(history.read(open_versions()), *comparison).withColumns(keyed)
         changes = versions.where(scd2.CHANGED).drop(scd2.CHANGED).withColumn(DELETED, F.lit(False))
         draft = history.draft_merge(changes, VERSION_KEY)
     else:
-        draft = history.draft(versions.drop(scd2.CHANGED), FULL)
+        versions = scd2.snapshot(history.read_or_empty(STATUS_HISTORY), *comparison)
+        draft = history.draft(versions.withColumns(keyed).drop(scd2.CHANGED), FULL)
     before_publishing()
     draft.publish(label)
 

@@ -1,5 +1,7 @@
 """Reading a stored history version by version."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from civicmart.history import VERSION_KEY
 from civicmart.operators.sequences import Sequences
 
 
-def ordered_versions(history: DataFrame) -> Sequences:
+def ordered_versions(
+    history: DataFrame, columns: Sequence[str] = (*VERSION_KEY, "valid_to", "status")
+) -> Sequences:
     """Each request's distinct versions by ``valid_from``, with how many ``copies`` are stored."""
-    rows = history.select(*VERSION_KEY, "valid_to", "status")
     return Sequences.of(
-        rows,
+        history.select(*columns),
         ["unique_key"],
         ["valid_from"],
         reduce=lambda part, _: part.groupBy(*part.columns).agg(F.count("*").alias("copies")),

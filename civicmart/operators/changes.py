@@ -1,8 +1,10 @@
 """Finding and applying the differences between two states of a table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
@@ -12,6 +14,7 @@ from civicmart.operators.skew import lookup
 
 # The flag that marks a change as a deletion of its key.
 DELETED = "_deleted"
+MAX_KEY_RANGES = 48
 
 
 def apply_changes(
@@ -29,12 +32,29 @@ def apply_changes(
 def rows_touched_by(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in a much smaller set of changes.
 
-    The range of the changed keys reaches the scan. Keys are issued in order and changes mostly
-    concern recent ones, so that skips most files of a table that grows load by load.
+    Ranges around the changed keys reach the scan. Keys are issued in order and changes mostly
+    concern recent ones, so that skips most of a table that grows load by load. A few old keys
+    only add ranges of their own.
     """
-    [(least, greatest)] = changes.agg(F.min(key), F.max(key)).collect()
-    in_range = rows.where(F.col(key).between(F.lit(least), F.lit(greatest)))
-    return lookup(in_range, changes.select(key), [key], "left_semi")
+    near = rows.where(_key_ranges(changes, key))
+    return lookup(near, changes.select(key), [key], "left_semi")
+
+
+def _key_ranges(changes: DataFrame, key: str) -> Column:
+    """The condition that a key lies in one of a few ranges which cover all changed keys.
+
+    A range holds the keys that agree but for their last characters. As few of those are ignored
+    as ``MAX_KEY_RANGES`` allows.
+    """
+    ignored = F.explode(F.array(*map(F.lit, (3, 4, 6, 2**30)))).alias("ignored")
+    stem = F.left(F.col(key), F.length(key) - F.col("ignored"))
+    ranges = changes.select(key, ignored).groupBy("ignored", stem)
+    ranges = ranges.agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    found = ranges.orderBy(F.desc("ignored")).limit(MAX_KEY_RANGES + 1).collect()
+    if len(found) > MAX_KEY_RANGES:
+        found = [row for row in found if row.ignored > found[-1].ignored]
+    finest = (row for row in found if row.ignored == found[-1].ignored)
+    return reduce(or_, (F.col(key).between(row.least, row.greatest) for row in finest), F.lit(False))
 
 
 def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import differs
-from civicmart.operators.frames import join_on, union_all
+from civicmart.operators.frames import union_all
 from civicmart.operators.sequences import Sequences
-from civicmart.operators.skew import find_hot_keys, salted_join
 
 # The flag on the versions that a snapshot opened or closed.
 CHANGED = "_changed"
@@ -22,32 +21,39 @@ def snapshot(
     tracked: Sequence[str],
     as_of: datetime,
 ) -> DataFrame:
-    """The whole history after comparing its open versions with the current rows.
+    """The whole history after ``advance``. Versions that are stored twice count once."""
+    closed = history.where("valid_to IS NOT NULL").distinct().withColumn(CHANGED, F.lit(False))
+    return closed.union(advance(history.where("valid_to IS NULL"), current, key, tracked, as_of))
+
+
+def advance(
+    open_versions: DataFrame,
+    current: DataFrame,
+    key: Sequence[str],
+    tracked: Sequence[str],
+    as_of: datetime,
+) -> DataFrame:
+    """What becomes of the open versions when they are compared with the current rows.
 
     An open version whose ``tracked`` columns differ from its key's current row closes at
     ``as_of``. A current row without an equal open version opens one. Null equals only null. All
-    else stays, including open versions of keys that are absent from ``current``; versions that
-    are stored twice count once. ``CHANGED`` marks the rows that this snapshot touched.
-    """
-    version = [*key, "valid_from"]
-    state = F.struct(*tracked)
-    has_hot_keys = find_hot_keys(history, key) is not None
-    if not has_hot_keys:
-        history = history.repartition(*key)
-    now = current.withColumn("_state", state)
-    stored_open = history.where("valid_to IS NULL")
-    join = salted_join if has_hot_keys else join_on
-    compared = join(stored_open.dropDuplicates(version), now.select(*key, "_state"), key, "left")
+    else stays, including open versions of keys that are absent from ``current``. ``CHANGED``
+    marks the rows that this snapshot touched.
 
-    outdated = F.isnotnull("_state") & differs("_state", state)
-    updated = compared.withColumns({CHANGED: outdated, "valid_to": F.when(outdated, as_of)})
-    known = stored_open.select(*key, state.alias("_state")).distinct()
-    opened = now.join(known, [*key, "_state"], "left_anti").withColumns(
-        {"valid_from": F.lit(as_of), CHANGED: F.lit(True)}
+    Both inputs go through one shuffle, in which a key's current row follows its open versions.
+    """
+    state, is_new = F.struct(*tracked), F.col("_is_new")
+    offered = current.withColumns({"valid_from": F.lit(as_of), "_is_new": F.lit(True)})
+    both = union_all([open_versions.withColumn("_is_new", F.lit(False)), offered])
+    rows = (
+        Sequences.of(both, key, ["_is_new", "valid_from"], reduce=lambda rows, _: rows.distinct())
+        .with_next("_now", F.when(is_new, state))
+        .with_previous("_is_known", F.when(~differs("_now", state), True))
+        .rows.where(~is_new | F.isnull("_is_known"))
     )
-    closed = history.where("valid_to IS NOT NULL").dropDuplicates(version)
-    versions = union_all([closed.withColumn(CHANGED, F.lit(False)), updated, opened])
-    return versions.select(*history.columns, CHANGED)
+    outdated = F.isnotnull("_now") & differs("_now", state)
+    versions = rows.withColumns({CHANGED: is_new | outdated, "valid_to": F.when(outdated, as_of)})
+    return versions.select(*open_versions.columns, CHANGED)
 
 
 def mark_versions(observations: Sequences, tracked: Sequence[str]) -> DataFrame:

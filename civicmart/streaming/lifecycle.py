@@ -11,11 +11,11 @@ from civicmart.functions.parsing import read_time
 from civicmart.history import VERSION_KEY
 from civicmart.history.snapshots import HISTORY_ATTRIBUTES, candidate_versions
 from civicmart.operators.changes import DELETED, rows_touched_by
+from civicmart.operators.ranking import best_per_group
 from civicmart.operators.scd2 import with_is_current
 from civicmart.operators.sequences import Sequences
 from civicmart.plans.staging import columns_to_stage, request_loads
 from civicmart.schemas import VALUE_FIELDS
-from civicmart.session import checkpoint
 from civicmart.sources.warehouse import Table
 from civicmart.streaming.job import StreamJob
 
@@ -28,11 +28,17 @@ class _FollowsLoads(StreamJob):
         return self.warehouse.table(f"{self.name}_loads")
 
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
-        """Store a batch; return the requests that it touches and all their loads so far."""
-        self.seen.append(batch, label)
-        touched = checkpoint(batch.select(*_REQUEST).distinct())
-        rows = checkpoint(rows_touched_by(self.seen.read(), touched, "unique_key"))
-        return touched, request_loads(rows, [name for name in rows.columns if name in VALUE_FIELDS])
+        """Store a batch; return it as stored, and all loads so far of the requests it touches.
+
+        Of a request's rows with one load time only the one that counts is stored.
+        """
+        fields = [name for name in batch.columns if name in VALUE_FIELDS]
+        earlier = self.seen.read() if self.seen.exists() else None
+        self.seen.append(best_per_group(batch, [*_REQUEST, "_loaded_at"], fields), label)
+        rows = arrived = self.seen.read_part(label)
+        if earlier is not None:
+            rows = arrived.unionByName(rows_touched_by(earlier, arrived, "unique_key"))
+        return arrived, request_loads(rows, fields)
 
 
 class StatusHistory(_FollowsLoads):
@@ -54,23 +60,28 @@ class StatusHistory(_FollowsLoads):
 class OverdueAlerts(_FollowsLoads):
     """Raises one alert per request that is open past its due time, and clears it at closure.
 
-    The job's clock is the newest load time. An alert that lies ahead of it waits in the table
-    with ``is_raised`` false, so it is raised even if its request is never loaded again.
+    The job's clock is the newest load time, and is stored with each batch. An alert that lies
+    ahead of it waits in the table with ``is_raised`` false, so it is raised even if its request is
+    never loaded again.
     """
 
     name = "overdue_alerts"
     columns = columns_to_stage(["agency", "closed_at", "due_at"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        touched, loads = self.remember(batch, label)
-        [(now,)] = self.seen.read().agg(F.unix_micros(F.max("_loaded_at"))).collect()
-        is_due = F.unix_micros("alert_at") <= F.lit(now)
+        if self.table.has(label):
+            return
+        arrived, loads = self.remember(batch, label)
+        before = self.table.details().get("clock")
+        newest = F.unix_micros(F.max("_loaded_at"))
+        [(now,)] = arrived.agg(F.greatest(newest, F.lit(before))).collect()
+        is_due = F.col("alert_at") <= F.timestamp_micros(F.lit(now).cast("long"))
         alerts = first_overdue(loads)
-        if self.table.exists():
+        if self.table.exists() and now != before:
             ripe = self.table.read().where(~F.col("is_raised") & is_due).drop("is_raised")
-            alerts = alerts.unionByName(ripe.join(touched, _REQUEST, "left_anti"))
+            alerts = alerts.unionByName(ripe.join(arrived, _REQUEST, "left_anti"))
         changes = alerts.withColumns({"is_raised": is_due, DELETED: F.isnull("alert_at")})
-        self.table.merge(changes, _REQUEST, label)
+        self.table.draft_merge(changes, _REQUEST, clock=now).publish(label)
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_raised").drop("is_raised")

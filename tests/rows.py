@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from civicmart.functions.times import HOUR
 from civicmart.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
-from civicmart.schemas import RAW_REQUESTS
+from civicmart.schemas import RAW_REQUESTS, STATUS_HISTORY
 from tests.comparison import assert_same_table
 
 LARGE_DATA_SETTINGS = {
@@ -67,6 +68,22 @@ def raw_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, RAW_REQUESTS, rows)
 
 
+def history_frame(spark: SparkSession, versions: Iterable[tuple]) -> DataFrame:
+    """Versions given as key, first and last hour after ``LOAD_1`` (None if open), and status."""
+    rows = [
+        {
+            "unique_key": key,
+            "status": status,
+            "_loaded_at": LOAD_1,
+            "status_key": f"{key}-{start}",
+            "valid_from": LOAD_1 + start * HOUR,
+            "valid_to": None if end is None else LOAD_1 + end * HOUR,
+        }
+        for key, start, end, status in versions
+    ]
+    return frame(spark, STATUS_HISTORY, rows)
+
+
 _HEAT = {
     "agency": "HSB",
     "agency_name": "HSB Dept",

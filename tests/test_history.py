@@ -5,6 +5,7 @@ import pytest
 from civicmart.functions.times import HOUR
 from civicmart.history import HISTORY_TABLE
 from civicmart.history.integrity import integrity_problems
+from civicmart.history.repair import repair_history
 from civicmart.history.snapshots import replay_history, take_snapshot
 from civicmart.plans.staging import loaded_between, stage_requests
 from tests.failures import Crash, crash_before_publishing
@@ -15,6 +16,7 @@ from tests.rows import (
     THREE_LOADS,
     assert_same_frame,
     frame,
+    history_frame,
     raw_frame,
     request,
     rows_of,
@@ -73,3 +75,17 @@ def test_an_interrupted_snapshot_leaves_the_previous_history(spark, history):
 
     take_snapshot(closed, history, LOAD_2)
     assert rows_of(history.read(), "status", "valid_to") == [("Closed", None), ("Open", LOAD_2)]
+
+
+def test_a_repaired_history_is_sound_and_takes_later_snapshots(spark, history):
+    stored = [(0, None, "Open"), (0, None, "Open"), (1, 1, "Open"), (2, 3, None), (3, 9, "Open")]
+    damaged = history_frame(spark, [("1", *version) for version in stored])
+    repaired = repair_history(damaged, history)
+    assert rows_of(repaired, "valid_from", "valid_to", "status", "stored_rows", "repaired") == [
+        (LOAD_1, LOAD_1 + 2 * HOUR, "Open", 3, True),
+        (LOAD_1 + 2 * HOUR, LOAD_1 + 3 * HOUR, None, 1, False),
+        (LOAD_1 + 3 * HOUR, None, "Open", 1, True),
+    ]
+    take_snapshot(staged(spark, request(1, status="Closed")), history, LOAD_2)
+    assert history.read_part(history.labels()[-1]).count() == 2
+    assert history.read().count() == 4 and integrity_problems(history.read()).isEmpty()

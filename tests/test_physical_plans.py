@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from civicmart.catalog import QUERIES
 from civicmart.clocks import EARLIER_BUILD
+from civicmart.history import HISTORY_TABLE
+from civicmart.ingest import RAW_TABLE
+from civicmart.operators import scd2
 from civicmart.operators.changes import rows_touched_by
 from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import lookup, salted_join
+from civicmart.plans import FACT
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
+from civicmart.sources.layouts import creation_months, load_days, open_versions
 from civicmart.sources.portal import CreationWindow, TablePortal
+from tests.rows import LOAD_1, LOAD_2, frame, history_frame, raw_frame, request, rows_of
 
 
 @pytest.fixture
@@ -50,6 +56,31 @@ def test_load_and_creation_bounds_reach_the_scan(spark, city_dir, plan_of):
     portal = TablePortal(read_input(spark, city_dir, "portal_requests"))
     pages = portal.pages(CreationWindow(date(2026, 3, 12)), 3000)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(created_date", plan_of(pages))
+    assert steps(plan_of(pages), "Exchange") <= 1
+
+
+def test_raw_and_the_fact_are_read_by_partition(spark, warehouse, plan_of):
+    raw, fact = warehouse.table(RAW_TABLE), warehouse.table(FACT)
+    for rows in ([request(1, LOAD_1), request(2, LOAD_2)], [], [request(3, LOAD_2)]):
+        raw.append(raw_frame(spark, rows))
+    recent = raw.read(load_days(LOAD_2, None))
+    assert re.search(r"PartitionFilters: .*_load_date#\d+ >= 2026-03-14", plan_of(recent))
+    assert rows_of(recent, "unique_key") == [("2",), ("3",)]
+
+    fact.replace(frame(spark, "date_key long", [(20260228,), (20260301,)]))
+    march = fact.read(creation_months(date(2026, 3, 1), date(2026, 3, 31)))
+    assert re.search(r"PartitionFilters: .*_month#\d+ >= 202603", plan_of(march))
+    assert rows_of(march) == [(20260301,)]
+
+
+def test_a_snapshot_reads_the_open_versions_once(spark, warehouse, plan_of):
+    history = warehouse.table(HISTORY_TABLE)
+    history.replace(history_frame(spark, [("1", 0, 1, "Open"), ("1", 1, None, "Closed")]))
+    current = frame(spark, "unique_key string, status string", [("1", "Open")])
+    stored = history.read(open_versions())
+    plan = plan_of(scd2.advance(stored, current, ["unique_key"], ["status"], LOAD_2))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, 1)
+    assert re.search(r"PartitionFilters: .*_is_open", plan)
 
 
 def test_the_range_of_changed_keys_reaches_the_scan(spark, city_dir, plan_of):
@@ -58,6 +89,13 @@ def test_the_range_of_changed_keys_reaches_the_scan(spark, city_dir, plan_of):
     assert "GreaterThanOrEqual(unique_key,5), LessThanOrEqual(unique_key,7)" in plan
 
 
+def test_one_old_key_does_not_widen_the_range_of_recent_ones(spark, city_dir, plan_of):
+    changes = frame(spark, "unique_key string", zip(["100001", "900001", "900002"]))
+    plan = plan_of(rows_touched_by(read_raw(spark, city_dir), changes, "unique_key"))
+    assert "LessThanOrEqual(unique_key,100001)" in plan
+    assert "GreaterThanOrEqual(unique_key,900001)" in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
