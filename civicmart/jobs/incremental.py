@@ -1,14 +1,18 @@
 """Keeping the fact and the location dimension current without rebuilding them.
 
-An increment is the raw rows loaded since the table's high-water mark. Its latest row of a request
-is newer than any row merged before, so older loads are not read at all. The mark is the label of
-the merge, and is published in the same step as its rows.
+Rows do not reach the raw log in the order of their load times, so no high-water mark can tell which
+are new. Each table keeps a ledger instead, with the number of rows that it has merged of every
+load time. The log only grows, so a load has new rows exactly if its count has changed, and counting
+reads one column. The requests in such loads are staged again from the earliest of them on: a late
+row thus loses to a newer one, and a tie is decided among all its rows.
+
+The ledger is published last. A merge that is interrupted before is done again, to the same effect.
 """
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicmart.functions.times import instant_label
@@ -19,11 +23,13 @@ from civicmart.plans.facts import FACT_ATTRIBUTES, fact_changes
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.schemas import LOCATION
 from civicmart.session import checkpoint
-from civicmart.sources.warehouse import FULL, Table, Warehouse
+from civicmart.sources.layouts import load_days
+from civicmart.sources.warehouse import FULL, Draft, Table, Warehouse
 
 FACT_TABLE = "fct_requests_incremental"
 LOCATIONS_TABLE = "dim_location_incremental"
 PLACEMENTS_TABLE = "request_placements"
+LEDGER_SUFFIX = "_merged_loads"
 
 _LABEL_PREFIX = "until-"
 _EPOCH = datetime.fromtimestamp(0, UTC)
@@ -34,55 +40,52 @@ _REQUEST = ["unique_key"]
 class _Increment:
     rows: DataFrame
     label: str
+    ledger: Draft
+
+    def publish(self, merged: Draft) -> None:
+        merged.publish(self.label)
+        self.ledger.publish(self.label)
 
 
 def merged_until(table: Table) -> datetime | None:
-    """The load time before which all raw rows are in the table; None before the first merge."""
+    """The load time before which all merged rows lie; None before the first merge."""
     labels = table.labels()
     return datetime.fromisoformat(labels[-1].removeprefix(_LABEL_PREFIX)) if labels else None
 
 
 def upsert_fact(
-    raw: DataFrame,
-    warehouse: Warehouse,
-    until: datetime | None = None,
-    overlap: timedelta = timedelta(0),
+    raw: DataFrame | Table, warehouse: Warehouse, until: datetime | None = None
 ) -> None:
     """Merge the loads before ``until``, or all, into a fact that has one row per request.
 
     Requests that now qualify are inserted, changed ones replaced, and those that no longer
-    qualify deleted. ``overlap`` reads that far behind the mark again, for rows that reach the raw
-    table after their load time.
+    qualify deleted. Given as a table, the raw log is read by partition.
     """
-    fact = warehouse.table(FACT_TABLE)
-    increment = _next_increment(raw, fact, until, overlap)
+    increment = _next_increment(raw, warehouse, FACT_TABLE, until)
     if increment is None:
         return
     changes = fact_changes(stage_requests(increment.rows, FACT_ATTRIBUTES))
-    fact.draft_merge(changes, _REQUEST).publish(increment.label)
+    increment.publish(warehouse.table(FACT_TABLE).draft_merge(changes, _REQUEST))
 
 
 def upsert_locations(
-    raw: DataFrame,
-    warehouse: Warehouse,
-    until: datetime | None = None,
-    overlap: timedelta = timedelta(0),
+    raw: DataFrame | Table, warehouse: Warehouse, until: datetime | None = None
 ) -> None:
     """Merge the loads before ``until``, or all, into the location dimension.
 
     When a corrected request leaves its address, the address takes its values from the requests
     that remain. So a second table keeps each request's address and point, and only the addresses
-    that an increment touches are worked out again. It is published last and holds the mark.
+    that an increment touches are worked out again.
     """
     dimension, placements = warehouse.table(LOCATIONS_TABLE), warehouse.table(PLACEMENTS_TABLE)
-    increment = _next_increment(raw, placements, until, overlap)
+    increment = _next_increment(raw, warehouse, PLACEMENTS_TABLE, until)
     if increment is None:
         return
     placed = stage_requests(increment.rows, (*LOCATION, *PLACEMENT)).drop("_loaded_at")
     if not placements.exists():
         draft = placements.draft(placed, FULL)
         dimension.replace(dim_location(draft.read()))
-        draft.publish(increment.label)
+        increment.publish(draft)
         return
 
     moves = checkpoint(placed.withColumn(DELETED, F.lit(False)))
@@ -97,17 +100,43 @@ def upsert_locations(
     members = dim_location(apply_changes(at_touched(before), moves, _REQUEST))
     changes = changes_between(at_touched(dimension.read()), members, LOCATION)
     dimension.merge(changes, LOCATION)
-    placements.draft_merge(moves, _REQUEST).publish(increment.label)
+    increment.publish(placements.draft_merge(moves, _REQUEST))
 
 
 def _next_increment(
-    raw: DataFrame, table: Table, until: datetime | None, overlap: timedelta
+    raw: DataFrame | Table, warehouse: Warehouse, name: str, until: datetime | None
 ) -> _Increment | None:
-    mark = merged_until(table)
-    rows = raw if mark is None else loaded_between(raw, start=mark - overlap)
-    if until is None:
-        [(newest,)] = rows.agg(F.unix_micros(F.max("_loaded_at"))).collect()
-        until = max(_EPOCH + timedelta(microseconds=(newest or 0) + 1), mark or _EPOCH)
-    if mark is not None and (until < mark or until <= mark - overlap):
+    mark = merged_until(warehouse.table(name))
+    until = until and max(until, mark or until)
+    ledger = warehouse.table(name + LEDGER_SUFFIX)
+    draft, span = _draft_ledger(_loads(raw, None, until), ledger)
+    if span is None and mark is not None:
         return None
-    return _Increment(loaded_between(rows, end=until), _LABEL_PREFIX + instant_label(until))
+
+    earliest, newest = span or (_EPOCH, _EPOCH)
+    until = until or max(newest + timedelta(microseconds=1), mark or newest)
+    rows = _loads(raw, earliest, until)
+    if mark is not None and earliest < mark:
+        changed = draft.read().where("has_grown").select("_loaded_at")
+        touched = lookup(rows, changed, ["_loaded_at"], "left_semi").select(*_REQUEST)
+        rows = rows_touched_by(rows, checkpoint(touched.distinct()), "unique_key")
+    return _Increment(rows, _LABEL_PREFIX + instant_label(until), draft)
+
+
+def _draft_ledger(rows: DataFrame, ledger: Table) -> tuple[Draft, list[datetime] | None]:
+    """The next ledger, and the first and last load time that has rows which are not yet merged."""
+    counts = rows.groupBy("_loaded_at").agg(F.count("*").alias("raw_rows"))
+    merged = ledger.read() if ledger.exists() else counts.limit(0)
+    compared = counts.join(merged.selectExpr("_loaded_at", "raw_rows merged"), "_loaded_at", "left")
+    entries = compared.selectExpr(*counts.columns, "NOT raw_rows <=> merged AS has_grown")
+
+    grown, seen = F.expr("if(has_grown, unix_micros(_loaded_at), NULL)"), Observation()
+    observed = entries.observe(seen, F.min(grown).alias("first"), F.max(grown).alias("last"))
+    draft = ledger.draft(observed, FULL)
+    span = seen.get["first"], seen.get["last"]
+    return draft, None if None in span else [_EPOCH + timedelta(microseconds=at) for at in span]
+
+
+def _loads(raw: DataFrame | Table, start: datetime | None, end: datetime | None) -> DataFrame:
+    rows = raw.read(load_days(start, end)) if isinstance(raw, Table) else raw
+    return loaded_between(rows, start, end)
