@@ -5,7 +5,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,7 @@ from civicmart.jobs.incremental import upsert_fact, upsert_locations
 from civicmart.plans import STAGING
 from civicmart.plans.dashboard import dashboard_view
 from civicmart.plans.staging import stage_requests, standardize
+from civicmart.quality.key_tests import NON_NEGATIVE_RESOLUTION
 from civicmart.schemas import API_PAGES, RAW_REQUESTS
 from civicmart.session import build_session, checkpoint
 from civicmart.sources.http_client import PortalClient
@@ -97,15 +98,22 @@ def _load_pages(args: Namespace) -> None:
 def _build(args: Namespace) -> bool:
     """Rebuild and test the star schema."""
     warehouse = _warehouse(args)
-    return _report(warehouse, build_and_test(_staged(args, warehouse), warehouse, gate=args.gate))
+    staged = _staged(args, warehouse)
+    result = build_and_test(staged, warehouse, gate=args.gate, custom_tests=args.custom_tests)
+    return _report(warehouse, result)
 
 
 def _merge(args: Namespace) -> None:
     """Merge new loads into the incremental fact and location tables."""
     warehouse = _warehouse(args)
-    raw, overlap = warehouse.read(RAW_TABLE), timedelta(days=args.overlap_days)
-    upsert_fact(raw, warehouse, overlap=overlap)
-    upsert_locations(raw, warehouse, overlap=overlap)
+    upsert_fact(warehouse.table(RAW_TABLE), warehouse)
+    upsert_locations(warehouse.table(RAW_TABLE), warehouse)
+
+
+def _retention(args: Namespace) -> None:
+    """List the folders of the warehouse that are no longer needed; nothing is removed."""
+    for path in _warehouse(args).expired(args.keep):
+        print(path)
 
 
 def _snapshot(args: Namespace) -> None:
@@ -119,7 +127,8 @@ def _daily(args: Namespace) -> bool:
     """Pull, rebuild, test and snapshot; run it again with the same clock to restart."""
     warehouse = _warehouse(args)
     portal = _portal(args, warehouse)
-    result = run_daily(portal, warehouse, args.clock, args.lookback_days, gate=args.gate)
+    options = {"gate": args.gate, "custom_tests": args.custom_tests}
+    result = run_daily(portal, warehouse, args.clock, args.lookback_days, **options)
     return _report(warehouse, result)
 
 
@@ -133,8 +142,8 @@ def _dashboard(args: Namespace) -> None:
 def _ci(args: Namespace) -> bool:
     """Build and test this code's models in another folder, and compare them with the warehouse."""
     production = _warehouse(args)
-    candidate = Warehouse(production.spark, args.candidate, view_prefix="ci_")
-    trial = try_candidate(_staged(args, production), candidate, production)
+    candidate = Warehouse(production.spark, args.candidate)
+    trial = try_candidate(_staged(args, production), candidate, production, args.custom_tests)
     trial.differences.show()
     return trial.passed
 
@@ -150,7 +159,7 @@ def _parser() -> ArgumentParser:
     def options() -> ArgumentParser:
         return ArgumentParser(add_help=False)
 
-    target, clock, source, paging, staging, gate = (options() for _ in range(6))
+    target, clock, source, paging, staging, gate, tests = (options() for _ in range(7))
     target.add_argument("--warehouse", required=True, help="the folder of the warehouse")
     target.add_argument("--database", help="an existing database to keep views of the marts in")
     paging.add_argument("--since", type=date.fromisoformat, required=True)
@@ -164,6 +173,14 @@ def _parser() -> ArgumentParser:
     staging.add_argument("--strict", action="store_true", help="fail on unreadable values")
     staging.add_argument("--standardize", action="store_true", help="upper-case and trim text")
     gate.add_argument("--gate", action="store_true", help="keep the fact if a dimension fails")
+    tests.add_argument(
+        "--non-negative",
+        dest="custom_tests",
+        action="store_const",
+        const=[NON_NEGATIVE_RESOLUTION],
+        default=[],
+        help="also test that no resolution time is negative",
+    )
 
     parser = ArgumentParser(prog="civicmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -184,14 +201,15 @@ def _parser() -> ArgumentParser:
     load = command("load-pages", _load_pages, target)
     load.add_argument("folder")
     load.add_argument("--strict", action="store_true", help="fail on a rejected page")
-    command("build", _build, target, staging, gate)
-    merge = command("merge", _merge, target)
-    merge.add_argument("--overlap-days", type=float, default=0, help="how late rows can arrive")
+    command("build", _build, target, staging, gate, tests)
+    command("merge", _merge, target)
+    retention = command("retention", _retention, target)
+    retention.add_argument("--keep", type=int, default=1, help="earlier versions of each table")
     command("snapshot", _snapshot, target, clock)
-    daily = command("daily", _daily, target, source, clock, gate)
+    daily = command("daily", _daily, target, source, clock, gate, tests)
     daily.add_argument("--lookback-days", type=int, default=1)
     command("dashboard", _dashboard, target)
-    command("ci", _ci, target, staging).add_argument("--candidate", required=True)
+    command("ci", _ci, target, staging, tests).add_argument("--candidate", required=True)
     stream = command("stream", _stream, target)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--every", help="such as '5 minutes'; default: stop when caught up")

@@ -16,7 +16,7 @@ from civicmart.plans import DIMENSIONS, FACT, KEY_COLUMNS, MARTS, STAGING
 from civicmart.plans.dimensions import all_dimensions
 from civicmart.plans.facts import fct_service_requests
 from civicmart.plans.staging import stage_requests
-from civicmart.quality import key_tests
+from civicmart.quality import alerts, key_tests
 from civicmart.session import concurrently
 from civicmart.sources.warehouse import Warehouse
 
@@ -60,10 +60,9 @@ def publish_dimensions(staged: DataFrame, warehouse: Warehouse, label: str | Non
 def publish_fact(staged: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
     """Replace the fact. The dimensions must come from the same staging.
 
-    Each file is sorted by day, which takes no shuffle and lets filters on days skip most of it.
+    It is stored by month and sorted by day, which takes no shuffle and lets filters skip most of it.
     """
-    fact = fct_service_requests(staged, warehouse.read("dim_agency"))
-    warehouse.publish_table(FACT, fact.sortWithinPartitions("date_key"), label)
+    warehouse.publish_table(FACT, fct_service_requests(staged, warehouse.read("dim_agency")), label)
 
 
 def build_star_schema(raw: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
@@ -78,13 +77,15 @@ def build_and_test(
     warehouse: Warehouse,
     label: str | None = None,
     gate: bool = False,
-    tests: Sequence[KeyTest] = key_tests.KEY_TESTS,
+    custom_tests: Sequence[KeyTest] = (),
 ) -> BuildResult:
     """Publish all six models from staged requests, test them and record the results.
 
-    With ``gate``, the fact is only replaced if all tests of the dimensions pass; otherwise the
-    last good fact stays in place and is not tested.
+    ``custom_tests`` run with the key tests and count like them. Tests that start to fail or recover
+    are written to the alerts table. With ``gate``, the fact is only replaced if all tests of the
+    dimensions pass; otherwise the last good fact stays in place and is not tested.
     """
+    tests = (*key_tests.KEY_TESTS, *custom_tests)
     label = label or uuid.uuid4().hex
     staged = publish_staging(staged, warehouse, label)
     gating = [test for test in tests if gate and test.model in DIMENSIONS]
@@ -97,6 +98,7 @@ def build_and_test(
             publish_fact(staged, warehouse, label)
             outcomes += key_tests.run_key_tests(warehouse, [t for t in tests if t not in gating])
         key_tests.record_outcomes(warehouse, outcomes, label)
+    alerts.record_alerts(warehouse, outcomes, label)
     return BuildResult(label, outcomes, () if warehouse.table(FACT).has(label) else (FACT,))
 
 

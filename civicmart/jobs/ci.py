@@ -1,14 +1,16 @@
 """Trying a model change in a namespace of its own, before it reaches production."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from civicmart.jobs.build import BuildResult, build_and_test
 from civicmart.operators.changes import count_unpaired
+from civicmart.operators.checks import KeyTest
 from civicmart.operators.frames import union_all
 from civicmart.plans import MARTS
-from civicmart.quality.key_tests import run_key_tests
+from civicmart.quality.key_tests import KEY_TESTS, run_key_tests
 from civicmart.session import concurrently
 from civicmart.sources.warehouse import Warehouse
 
@@ -21,16 +23,22 @@ class Trial:
     differences: DataFrame
 
 
-def try_candidate(staged: DataFrame, candidate: Warehouse, production: Warehouse) -> Trial:
+def try_candidate(
+    staged: DataFrame,
+    candidate: Warehouse,
+    production: Warehouse,
+    custom_tests: Sequence[KeyTest] = (),
+) -> Trial:
     """Build and test the marts from a changed staging. Production is only read."""
     if candidate.root == production.root or candidate.view_prefix == production.view_prefix:
         raise ValueError("The candidate needs a folder and a view prefix of its own")
+    tests = (*KEY_TESTS, *custom_tests)
     proposed, current = concurrently(
         production.spark,
         lambda run: run(),
         [
-            lambda: build_and_test(staged, candidate),
-            lambda: BuildResult("production", run_key_tests(production)),
+            lambda: build_and_test(staged, candidate, custom_tests=custom_tests),
+            lambda: BuildResult("production", run_key_tests(production, tests)),
         ],
     )
     differences = union_all(

@@ -1,7 +1,7 @@
 """The daily run: pull, append, rebuild and test the marts, and snapshot the statuses."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from enum import Enum
 
@@ -14,6 +14,7 @@ from civicmart.history.snapshots import take_snapshot
 from civicmart.ingest import RAW_TABLE
 from civicmart.ingest.backfill import backfill
 from civicmart.jobs.build import BuildResult, build_and_test
+from civicmart.operators.checks import KeyTest
 from civicmart.operators.frames import union_all
 from civicmart.plans import FACT, MARTS, STAGING
 from civicmart.plans.staging import stage_requests
@@ -40,6 +41,7 @@ def run_daily(
     *,
     snapshot_at: datetime | None = None,
     gate: bool = False,
+    custom_tests: Sequence[KeyTest] = (),
     on_step: Callable[[Step], None] = lambda step: log.info("Daily run: %s", step.value),
 ) -> BuildResult:
     """Bring the warehouse up to date with the requests created in the last ``lookback_days``.
@@ -54,7 +56,7 @@ def run_daily(
     backfill(portal, raw, lookback_start(clock, lookback_days), clock, name=run)
     on_step(Step.RAW_APPENDED)
 
-    result = build_and_test(stage_requests(raw.read()), warehouse, run, gate)
+    result = build_and_test(stage_requests(raw.read()), warehouse, run, gate, custom_tests)
     on_step(Step.MARTS_PUBLISHED)
 
     take_snapshot(

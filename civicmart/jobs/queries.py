@@ -20,7 +20,7 @@ from civicmart.plans import DIMENSIONS, MARTS, STAGING
 from civicmart.plans.dashboard import dashboard_view_from_raw, join_star
 from civicmart.plans.facts import fact_by_lookup
 from civicmart.plans.staging import loaded_between, stage_requests, standardize
-from civicmart.quality import key_tests
+from civicmart.quality import alerts, key_tests
 from civicmart.schemas import LOCATION
 from civicmart.sources.inputs import INPUT_SCHEMAS, input_path, read_input, read_raw
 from civicmart.sources.portal import TablePortal
@@ -75,6 +75,20 @@ def gated_build(
     return warehouse.read(build.BUILD_LOG_TABLE)
 
 
+def build_test_alerts(
+    spark: SparkSession, data_dir: str, first_build_at: datetime = EARLIER_BUILD
+) -> DataFrame:
+    """Build from the earlier loads and then from all, and show which tests fail or recover.
+
+    Both builds also test that no resolution time is negative.
+    """
+    raw, warehouse = read_raw(spark, data_dir), Warehouse.scratch(spark)
+    custom = [key_tests.NON_NEGATIVE_RESOLUTION]
+    for loads in (loaded_between(raw, end=first_build_at), raw):
+        build.build_and_test(stage_requests(loads), warehouse, custom_tests=custom)
+    return alerts.alert_history(warehouse)
+
+
 def daily_run(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +125,7 @@ def daily_run_restart(
 
 def ci_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try standardised spellings in a namespace of their own, and compare with production."""
-    production, candidate = Warehouse.scratch(spark), Warehouse.scratch(spark, view_prefix="ci_")
+    production, candidate = Warehouse.scratch(spark), Warehouse.scratch(spark)
     build.build_star_schema(read_raw(spark, data_dir), production)
     return try_candidate(standardize(production.read(STAGING)), candidate, production).differences
 

@@ -1,4 +1,3 @@
 -- uses: fct_all_requests, dim_agency
 SELECT f.* EXCLUDE (request_count)
 FROM fct_all_requests f JOIN dim_agency a ON a.agency_key = f.agency_key
-WHERE date_key IS NOT NULL

@@ -1,4 +1,4 @@
-"""Declarative key tests: uniqueness, completeness and references between tables."""
+"""Declarative key tests: uniqueness, completeness, sign and references between tables."""
 
 from __future__ import annotations
 
@@ -13,6 +13,10 @@ from civicmart.operators.frames import union_all
 from civicmart.operators.skew import lookup
 
 UNIQUE, NOT_NULL, RELATIONSHIPS = "unique", "not_null", "relationships"
+NON_NEGATIVE = "non_negative"
+
+# The tests that look at one row at a time, and the SQL for a value that fails them.
+_ROW_TESTS = {NOT_NULL: "IS NULL", NON_NEGATIVE: "< 0"}
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -40,7 +44,7 @@ class KeyTest:
     parent: str | None = None
 
     def __post_init__(self) -> None:
-        if self.kind not in (UNIQUE, NOT_NULL, RELATIONSHIPS):
+        if self.kind not in (UNIQUE, RELATIONSHIPS, *_ROW_TESTS):
             raise ValueError(f"Unknown kind of test: {self.kind}")
         if (self.kind == RELATIONSHIPS) != (self.parent is not None):
             raise ValueError("Relationship tests, and only those, name a parent")
@@ -52,6 +56,8 @@ class KeyTest:
             return repeated_values(rows, self.column)
         if self.kind == NOT_NULL:
             return null_rows(rows, self.column)
+        if self.kind == NON_NEGATIVE:
+            return rows.where(F.col(self.column) < 0)
         return orphan_rows(rows, tables[self.parent], [self.column])
 
 
@@ -104,8 +110,8 @@ def run_tests(tables: Mapping[str, DataFrame], tests: Sequence[KeyTest]) -> list
 def _sighting(number: int, test: KeyTest, in_parent: bool) -> str:
     """SQL for what a row reports to a test. A null value means that it has nothing to report.
 
-    To a not-null test only the null rows report, and no parent ever answers for them.
+    To a test of single rows only the failing ones report, and no parent ever answers for them.
     """
-    column = f"`{test.column}`"
-    value = f"if({column} IS NULL, '', NULL)" if test.kind == NOT_NULL else f"string({column})"
+    column, fails = f"`{test.column}`", _ROW_TESTS.get(test.kind)
+    value = f"if({column} {fails}, '', NULL)" if fails else f"string({column})"
     return f"struct({number} AS test, {value} AS value, {in_parent} AS in_parent)"

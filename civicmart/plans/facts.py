@@ -72,14 +72,16 @@ def fact_by_lookup(
     """The fact against stored dimensions, which may be older or kept by someone else.
 
     A request without a member in one of them is left out. With ``null_safe``, null attributes
-    match the members that have the same nulls.
+    match the members that have the same nulls, and a creation day that is unknown or outside the
+    calendar gives a null ``date_key``.
     """
     rows = staged.select("unique_key", *FACT_ATTRIBUTES, F.to_date("created_at").alias("full_date"))
     # Locations come first: theirs is the join that may be salted, which reads its input twice.
     for dimension in reversed(HASHED_DIMENSIONS):
         members = dimensions[dimension.name].select(dimension.key, *dimension.natural_key)
         rows = lookup(rows, members, dimension.natural_key, null_safe=null_safe)
-    rows = lookup(rows, dimensions["dim_date"].select("date_key", "full_date"), ["full_date"])
+    days = dimensions["dim_date"].select("date_key", "full_date")
+    rows = lookup(rows, days, ["full_date"], "left" if null_safe else "inner")
     foreign_keys = ["date_key", *(dimension.key for dimension in HASHED_DIMENSIONS)]
     return rows.select(_request_key(), "unique_key", *foreign_keys, *measures())
 

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicmart.operators.checks import NOT_NULL, RELATIONSHIPS, UNIQUE, KeyTest, Outcome, run_tests
+from civicmart.operators.checks import (
+    NON_NEGATIVE,
+    NOT_NULL,
+    RELATIONSHIPS,
+    UNIQUE,
+    KeyTest,
+    Outcome,
+    run_tests,
+)
 from civicmart.operators.frames import local_frame, union_all
 from civicmart.plans import DIMENSIONS, FACT, KEY_COLUMNS, MARTS
 from civicmart.sources.warehouse import Warehouse
@@ -23,6 +31,8 @@ KEY_TESTS = (
     *(KeyTest(FACT, KEY_COLUMNS[parent], NOT_NULL) for parent in DIMENSIONS),
     *(KeyTest(FACT, KEY_COLUMNS[parent], RELATIONSHIPS, parent) for parent in DIMENSIONS),
 )
+# A custom test, which builds only run on request: no request closes before it was created.
+NON_NEGATIVE_RESOLUTION = KeyTest(FACT, "resolution_time_hours", NON_NEGATIVE)
 
 _RESULT = (
     "build string, model string, column_name string, test string, parent string, "
@@ -64,9 +74,9 @@ def read_report(warehouse: Warehouse, build: str) -> DataFrame:
 def failing_values(
     tables: Mapping[str, DataFrame], tests: Sequence[KeyTest] = KEY_TESTS
 ) -> DataFrame:
-    """What lies behind the failure counts: one row per failure, with the key of the row at fault.
+    """What lies behind the failure counts: one row per failure, with the ``value`` at fault.
 
-    For a repeated value, ``row_key`` is that value and ``row_count`` says how often it occurs.
+    ``row_key`` is the key of its row. For a repeated value, ``row_count`` says how often it occurs.
     """
 
     def failures(test: KeyTest) -> DataFrame:
@@ -75,6 +85,7 @@ def failing_values(
             f"'{test.model}' AS model",
             f"'{test.column}' AS column_name",
             f"'{test.kind}' AS test",
+            f"string({test.column}) AS value",
             f"string({key}) AS row_key",
             f"bigint({count}) AS row_count",
         )

@@ -62,6 +62,14 @@ def test_failed_data_tests_set_the_exit_status(run, tmp_path, capsys):
     assert run("ci", "--candidate", str(tmp_path / "candidate")) == 1
 
 
+def test_custom_tests_and_retention(run, source, capsys):
+    early = source("2026-03-13T06:00", request(1, closed_date="2026-03-01"))
+    assert (run("daily", "--non-negative", *early), run("build")) == (1, 0)
+    assert f"failed: non_negative on {FACT}.resolution_time_hours (1)" in capsys.readouterr().out
+    assert run("retention", "--keep", "0") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 6
+
+
 def test_named_queries_are_listed_and_written(spark, city_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "resolution_by_borough" in capsys.readouterr().out

@@ -1,10 +1,13 @@
 """Builds, daily runs and merges: what they publish, and what a failure leaves behind."""
 
+from datetime import date
+
 import pytest
 
 from civicmart.functions.times import DAY, HOUR
 from civicmart.history import HISTORY_TABLE
 from civicmart.ingest import RAW_TABLE
+from civicmart.ingest.backfill import backfill
 from civicmart.jobs import build, incremental
 from civicmart.jobs.ci import try_candidate
 from civicmart.jobs.daily import Step, run_daily
@@ -12,7 +15,8 @@ from civicmart.plans import FACT, MARTS, STAGING
 from civicmart.plans.dimensions import dim_location
 from civicmart.plans.facts import fact_from_raw
 from civicmart.plans.staging import stage_requests, standardize
-from civicmart.quality.key_tests import RESULTS_TABLE, read_report
+from civicmart.quality.alerts import ALERTS_TABLE, alert_history
+from civicmart.quality.key_tests import NON_NEGATIVE_RESOLUTION, RESULTS_TABLE, read_report
 from civicmart.sources.portal import TablePortal
 from civicmart.sources.warehouse import Warehouse
 from tests.failures import Crash, crash_before_publishing
@@ -39,7 +43,36 @@ def test_a_rebuild_replaces_the_models_and_the_view(spark, warehouse):
         "dim_date": 7305,
         FACT: 4,
     }
-    assert spark.table(STAGING).count() == 7
+    assert spark.table(warehouse.view_name(STAGING)).count() == 7
+
+
+def test_two_targets_keep_separate_views(spark, tmp_path):
+    targets = [Warehouse(spark, str(tmp_path / side / "marts")) for side in "ab"]
+    for key, target in enumerate(targets):
+        build.publish_staging(stage_requests(raw_frame(spark, [request(key)])), target)
+    views = [spark.table(target.view_name(STAGING)) for target in targets]
+    assert [rows_of(view, "unique_key") for view in views] == [[("0",)], [("1",)]]
+
+
+def test_a_custom_test_raises_and_clears_its_alert_once(spark, warehouse):
+    def run(label: str, closed_date: str) -> bool:
+        staged = stage_requests(raw_frame(spark, [request(1, closed_date=closed_date), request(2)]))
+        return build.build_and_test(staged, warehouse, label, False, [NON_NEGATIVE_RESOLUTION]).passed
+
+    an_hour_early, just_under = "2026-03-12T09:59:00", "2026-03-12T09:59:01"
+    with crash_before_publishing(ALERTS_TABLE), pytest.raises(Crash):
+        run("a", an_hour_early)
+    passed = [run(label, an_hour_early) for label in "aab"] + [run("c", just_under)]
+    assert passed == [False, False, False, True]
+    assert rows_of(warehouse.read(ALERTS_TABLE), "build", "test", "failures", "alert") == [
+        ("a", "non_negative", 1, "raised"),
+        ("c", "non_negative", 0, "cleared"),
+    ]
+    assert rows_of(alert_history(warehouse).dropna(), "build_no", "build_passed", "alert") == [
+        (1, False, "raised"),
+        (2, False, "standing"),
+        (3, True, "cleared"),
+    ]
 
 
 def test_a_failed_dimension_test_keeps_the_last_good_fact(spark, warehouse):
@@ -68,11 +101,11 @@ def test_a_candidate_is_judged_without_touching_production(spark, warehouse, tmp
     files = sorted((tmp_path / "warehouse").rglob("*"))
     proposed = standardize(warehouse.read(STAGING))
 
-    trial = try_candidate(proposed, Warehouse(spark, str(tmp_path / "ci"), "ci_"), warehouse)
+    trial = try_candidate(proposed, Warehouse(spark, str(tmp_path / "ci")), warehouse)
     assert not trial.passed
     assert ("dim_agency", 2, 2, 2, 2, 0, 1) in rows_of(trial.differences)
     assert sorted((tmp_path / "warehouse").rglob("*")) == files
-    assert rows_of(spark.table(STAGING), "agency") == [("CPW",), ("cpw",)]
+    assert rows_of(spark.table(warehouse.view_name(STAGING)), "agency") == [("CPW",), ("cpw",)]
     with pytest.raises(ValueError, match="of its own"):
         try_candidate(proposed, warehouse, warehouse)
 
@@ -130,12 +163,34 @@ def test_merged_increments_equal_a_rebuild(spark, warehouse):
     assert_same_frame(warehouse.read(incremental.FACT_TABLE), fact_from_raw(raw))
 
 
-def test_an_overlap_catches_rows_that_arrived_after_their_load_time(spark, warehouse):
-    on_time = [request(1, LOAD_2, closed_date="2026-03-13")]
-    incremental.upsert_fact(raw_frame(spark, on_time), warehouse)
-    raw = raw_frame(spark, [*on_time, request(1), request(2)])
-    incremental.upsert_fact(raw, warehouse, overlap=2 * DAY)
-    assert_same_frame(warehouse.read(incremental.FACT_TABLE), fact_from_raw(raw))
+def merge_and_compare(warehouse: Warehouse) -> None:
+    raw = warehouse.table(RAW_TABLE)
+    incremental.upsert_fact(raw, warehouse)
+    incremental.upsert_locations(raw.read(), warehouse)
+    assert_same_frame(warehouse.read(incremental.FACT_TABLE), fact_from_raw(raw.read()))
+    rebuilt = dim_location(stage_requests(raw.read()))
+    assert_same_frame(warehouse.read(incremental.LOCATIONS_TABLE), rebuilt)
+
+
+def test_merges_find_both_pieces_of_a_backfill_with_one_clock(spark, warehouse):
+    earlier = request(1, created_date="2026-03-02", incident_address="2 B AVE")
+    portal = TablePortal(raw_frame(spark, [earlier, request(2)]))
+    for stop_at in (date(2026, 3, 5), None):
+        assert backfill(portal, warehouse.table(RAW_TABLE), date(2026, 3, 1), LOAD_1, stop_at=stop_at)
+        merge_and_compare(warehouse)
+
+
+def test_merges_find_late_rows_and_let_them_win_or_lose(spark, warehouse):
+    raw, long_ago = warehouse.table(RAW_TABLE), LOAD_1 - 20 * DAY
+    closed = {"closed_date": "2026-03-13", "incident_address": "CLOSED"}
+    raw.append(raw_frame(spark, [request(1), request(2, borough=None), request(3), request(4, **closed)]))
+    merge_and_compare(warehouse)
+    too_old = [request(1, long_ago, **closed), request(2, long_ago)]
+    ties = [request(3, **closed), request(4)]
+    raw.append(raw_frame(spark, [*too_old, *ties, request(5, long_ago, incident_address="NEW")]))
+    merge_and_compare(warehouse)
+    resolved = dict(rows_of(warehouse.read(incremental.FACT_TABLE), "unique_key", "is_resolved"))
+    assert resolved == {"1": False, "3": True, "4": True, "5": False}
 
 
 def test_addresses_follow_their_requests_also_after_an_interrupted_merge(spark, warehouse):

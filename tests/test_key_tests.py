@@ -9,7 +9,7 @@ from civicmart.plans.dimensions import all_dimensions
 from civicmart.plans.facts import fct_service_requests
 from civicmart.plans.staging import stage_requests
 from civicmart.quality.expectations import broken_rules
-from civicmart.quality.key_tests import KEY_TESTS
+from civicmart.quality.key_tests import KEY_TESTS, failing_values
 from civicmart.session import checkpoint
 from tests.rows import THREE_LOADS, frame, raw_frame, rows_of
 
@@ -35,6 +35,14 @@ def test_each_test_fires(marts, test):
     assert outcome.failures == 1 and not outcome.passed
 
 
+def test_an_orphan_is_listed_with_its_value_and_its_row(marts):
+    orphan = marts[FACT].where("unique_key = '1'").withColumn("agency_key", F.lit("gone"))
+    [(row_key,)] = rows_of(orphan, "service_request_key")
+    assert rows_of(failing_values({**marts, FACT: orphan})) == [
+        (FACT, "agency_key", RELATIONSHIPS, "gone", row_key, 1)
+    ]
+
+
 def test_counts_agree_with_the_listed_violations(spark):
     tables = {
         "child": frame(spark, "k string", zip(["a", "a", "a", "b", "b", "", None, None, "c"])),

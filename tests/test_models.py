@@ -158,7 +158,8 @@ def test_hashing_in_place_equals_looking_up_all_four_dimensions(spark, awkward_d
 
 def test_null_safe_lookups_keep_requests_with_null_attributes(staged):
     fact = facts.fact_by_lookup(staged, dimensions.all_dimensions(staged), null_safe=True)
-    assert [key for (key,) in rows_of(fact, "unique_key")] == ["1", "2", "3", "4", "5", "6"]
+    assert [key for (key,) in rows_of(fact, "unique_key")] == list("1234567")
+    assert rows_of(fact.where("date_key IS NULL"), "unique_key") == [("7",)]
 
 
 def test_a_sound_star_joins_to_the_dashboard_view(staged):

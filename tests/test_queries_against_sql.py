@@ -36,6 +36,7 @@ ADAPTIVE = [
     "recurring_requests",
     "reopened_requests",
     "staging_cast_errors",
+    "status_history_repair",
     "status_history_replay",
     "status_snapshot",
     "status_transitions",
@@ -44,7 +45,7 @@ ADAPTIVE = [
     "stream_status_history",
     "time_in_status",
 ]
-NEED_A_PULL = ["backfill_load", "backfill_resume", "daily_run", "daily_run_restart"]
+NEED_A_PULL = [name for name in STATED if name.startswith(("backfill_", "daily_run"))]
 
 CASES = [
     *(("spark", "city_dir", name) for name in STATED),
