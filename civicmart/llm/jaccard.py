@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from civicmart.llm.documents import boxed, row_key, unboxed
 from civicmart.llm.shingle_sets import Similarity, links_in_tile, profile
 from civicmart.operators.components import connected_components
-from civicmart.operators.skew import lookup
+from civicmart.operators.skew import lookup, salted_join
 from civicmart.session import checkpoint, stored
 
 # A cell holds about this many shingles, and about this many sets at most.
@@ -94,7 +94,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     others = _tile_links(sets, postings, members, similarity, spanning=True)
     components = connected_components(spokes.union(others.drop("jaccard")))
 
-    rows = profiles.select("doc_id", "row_key", "n_shingles", "set_key", "copies")
+    rows = profiles.select("doc_id", "row_key", "n_shingles", "set_key")
     placed = sets.select("node", "set_key").join(components, "node").drop("node")
     ranking = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
     per_set = rows.where("set_key is not null").groupBy("set_key").agg(
@@ -139,8 +139,9 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("smallest"),
         F.max_by("node", F.col("reach") / F.col("size")).alias("hub"),
     )
+    listed = lookup(postings, stored(lists.where("crowd > 1")), ["shingle"])
     useful = _suffices(F.col("reach"), F.col("size") + F.col("smallest"), similarity)
-    return stored(postings.join(lists.where("crowd > 1"), "shingle").where(useful).drop("smallest"))
+    return stored(listed.where(useful).drop("smallest"))
 
 
 def _with_hubs(postings: DataFrame) -> DataFrame:
@@ -152,8 +153,9 @@ def _compared_with_hubs(members: DataFrame, sets: DataFrame, similarity: Similar
     """Add ``settled``: the set passes every order's filter with its hub, and links with it."""
     content = sets.select("node", "size", "prefixes", "shingles")
     hubs = content.toDF("hub", "hub_size", "hub_prefixes", "hub_shingles")
-    pairs = members.where("node != hub").join(content.drop("size"), "node").join(hubs, "hub")
-    passes = F.expr("forall(zip_with(prefixes, hub_prefixes, (a, b) -> arrays_overlap(a, b)), x -> x)")
+    spokes = members.where("node != hub").join(content.drop("size"), "node")
+    pairs = salted_join(spokes, hubs, ["hub"])
+    passes = F.array_min(F.zip_with("prefixes", "hub_prefixes", lambda a, b: F.arrays_overlap(a, b)))
     overlap = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     links = _suffices(overlap, F.col("size") + F.col("hub_size"), similarity)
     compared = pairs.select(*members.columns, (passes & links).alias("settled"))
@@ -161,29 +163,38 @@ def _compared_with_hubs(members: DataFrame, sets: DataFrame, similarity: Similar
 
 
 def _tiles(postings: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (``cell``, ``other``) that may hold a link between sets not yet connected."""
-    entries = postings.join(cells, "node").groupBy("shingle", "cell", "settled_with")
-    entries = entries.agg(
-        F.count("*").alias("sets"), F.min("size").alias("size"), F.max("reach").alias("reach")
+    """The pairs (``cell``, ``other``) that may hold a link between sets not yet connected.
+
+    A cell meets a shingle's groups first and their cells only then, so the cells of one settled
+    group are never paired, not even to be ruled out.
+    """
+    entries = lookup(postings.select("node", "size", "shingle", "reach"), cells, ["node"])
+    entries = stored(
+        entries.groupBy("shingle", "cell", "group", "settled").agg(
+            F.count("*").alias("sets"), F.min("size").alias("size"), F.max("reach").alias("reach")
+        )
     )
+    groups = entries.selectExpr("shingle", "group AS other_group").distinct()
+    open_ends = entries.join(groups, "shingle").where("group != other_group OR NOT settled")
+    others = entries.select("shingle", "group", "cell", "size", "reach")
+    others = others.toDF("shingle", "other_group", "other", "other_size", "other_reach")
     return (
-        entries.alias("a")
-        .join(entries.alias("b"), "shingle")
-        .where("a.cell < b.cell or a.cell = b.cell and a.sets > 1")
-        .where("(a.settled_with = b.settled_with) is not true")
-        .where(_suffices(F.least("a.reach", "b.reach"), F.expr("a.size + b.size"), similarity))
-        .selectExpr("a.cell cell", "b.cell other")
+        open_ends.join(others, ["shingle", "other_group"])
+        .where("cell < other OR cell = other AND sets > 1")
+        .where(_suffices(F.least("reach", "other_reach"), F.expr("size + other_size"), similarity))
+        .select("cell", "other")
         .distinct()
     )
 
 
 def _cells(members: DataFrame) -> DataFrame:
-    """The ``cell`` of each node and, if all sets of the cell link with their hub, that hub."""
+    """Each node's ``group``, the sets that are or are not ``settled`` with its hub, and ``cell``."""
     load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
     counts = members.groupBy("hub", "settled").agg(F.ceil(F.sum(load)).alias("cells"))
-    cell = F.xxhash64("hub", "settled", F.pmod(F.xxhash64("node"), F.col("cells")))
+    group = F.xxhash64("hub", "settled")
+    cell = F.xxhash64(group, F.pmod(F.xxhash64("node"), F.col("cells")))
     return lookup(members, checkpoint(counts), ["hub", "settled"]).select(
-        "node", cell.alias("cell"), F.when(F.col("settled"), F.col("hub")).alias("settled_with")
+        "node", "settled", group.alias("group"), cell.alias("cell")
     )
 
 
@@ -206,10 +217,8 @@ def _tile_links(
     tiles = checkpoint(_tiles(postings, cells, similarity))
     in_use = tiles.select(F.explode(F.array("cell", "other")).alias("cell")).distinct()
     needed = checkpoint(cells.join(in_use, "cell").select("node", "cell"))
-    packed = lookup(sets, needed, ["node"]).groupBy("cell").agg(
-        F.collect_list(F.struct("node", "size", "prefixes", "shingles"))
-    )
-    packed = checkpoint(packed)
+    content = F.collect_list(F.struct("node", "size", "prefixes", "shingles"))
+    packed = checkpoint(lookup(sets, needed, ["node"]).groupBy("cell").agg(content))
     filled = tiles.join(packed.toDF("cell", "left"), "cell")
     filled = filled.join(packed.toDF("other", "right"), "other").select("left", "right")
     return filled.mapInArrow(verify, "source long, target long, jaccard double")

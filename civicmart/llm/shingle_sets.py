@@ -41,11 +41,10 @@ class Similarity(NamedTuple):
 def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace ``text`` by what the join needs to know about its set.
 
-    That is ``n_shingles``, the digest ``set_key`` (null if the set is empty) and ``copies``, the
-    number of rows with this set or slightly more. A set can only link with another if enough of
-    its shingles occur elsewhere. Just those sets get ``shingles``, the ones that do, and
-    ``prefixes``, one per order; ``reach`` tells for each shingle of the first prefix how much of
-    the set is left from there on.
+    That is ``n_shingles`` and the digest ``set_key``, which is null if the set is empty. A set can
+    only link with another if enough of its shingles occur outside its own copies. Just those sets
+    get ``shingles``, the ones that do, and ``prefixes``, one per order; ``reach`` tells for each
+    shingle of the first prefix how much of the set is left from there on.
     """
     if not (0 < similarity.percent <= 100 and similarity.words > 0 and similarity.orders > 0):
         raise ValueError(f"Not a valid similarity: {similarity}")
@@ -62,7 +61,7 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
         ngram_tables.join_own_counts(shingles, layout),
         layout,
         partial(_profile_block, similarity=similarity),
-        "n_shingles long, set_key binary, copies long, "
+        "n_shingles long, set_key binary, "
         "shingles array<long>, prefixes array<array<long>>, reach array<long>",
     )
 
@@ -153,7 +152,6 @@ def _profile_block(block: Block, counts_of: CountsOf, similarity: Similarity) ->
     return {
         "n_shingles": sizes,
         "set_key": pa.array(digests, pa.binary(), mask=sizes == 0),
-        "copies": copies,
         "shingles": pa.array(shared, lists),
         "prefixes": pa.array(prefixes, pa.list_(lists)),
         "reach": pa.array(reach, lists),
