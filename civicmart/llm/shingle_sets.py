@@ -7,7 +7,7 @@ scalable processing of string similarity join", TKDE 2013).
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -21,7 +21,7 @@ from civicmart.llm.arrays import distinct, from_lists, index_in, mix, offsets_of
 from civicmart.llm.ngram_tables import Block, CountsOf
 from civicmart.llm.words import chain, ngram_hashes, non_blanks
 
-# Counts only order the shingles and spare work, so one that is too high changes no result.
+# A shingle's count only orders it and spares work, so one that is too high changes no result.
 KEY_BYTES = 4
 # Shingles per matrix product in a tile.
 COLUMNS_AT_ONCE = 4096
@@ -51,7 +51,7 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def counted(block: Block) -> tuple[np.ndarray, np.ndarray]:
         sets = _sets(block, similarity.words)
-        return np.concatenate(sets), _short_keys(map(_digest, sets))
+        return np.concatenate(sets), _halves(map(_digest, sets))
 
     layout = ngram_tables.layout_for(docs, KEY_BYTES)
     blocks = ngram_tables.word_blocks(docs, non_blanks)
@@ -122,8 +122,9 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def _short_keys(digests: Iterator[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(digests), np.uint64)[::2]
+def _halves(digests: Iterable[bytes]) -> np.ndarray:
+    """A set is counted under both halves of its digest, since its count must not come out high."""
+    return np.frombuffer(b"".join(digests), np.uint64)
 
 
 def _profile_block(block: Block, counts_of: CountsOf, similarity: Similarity) -> dict:
@@ -131,7 +132,8 @@ def _profile_block(block: Block, counts_of: CountsOf, similarity: Similarity) ->
     digests = [_digest(shingles) for shingles in sets]
     offsets = offsets_of([len(shingles) for shingles in sets])
     sizes = np.diff(offsets)
-    frequency, copies = counts_of(0, np.concatenate(sets)), counts_of(1, _short_keys(digests))
+    frequency = counts_of(0, np.concatenate(sets))
+    copies = counts_of(1, _halves(digests)).reshape(-1, 2).min(axis=1)
     elsewhere = frequency > np.repeat(copies, sizes)
     needed = np.maximum(-(-similarity.percent * sizes // 100), 1)
 
