@@ -5,12 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicmart.llm import arrays
 from civicmart.llm.words import Words, chain, letters, split_words, strings
-from civicmart.session import checkpoint
+from civicmart.session import stored
 
 STEM_LENGTHS = range(3, 9)
 # The log-likelihood ratio from which a term is taken to go with the label.
@@ -92,17 +92,16 @@ def telling_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     rows = examples.selectExpr("text", *(f"double({sql}) {name}" for name, sql in shares.items()))
     counted = rows.mapInArrow(count, "term long, " + ", ".join(f"{name} double" for name in shares))
     totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in shares))
-    totals = checkpoint(totals)
-    [(hits, misses)] = totals.agg(F.sum("hits"), F.sum("misses")).collect()
-    base = ((hits or 0) + 1) / ((hits or 0) + (misses or 0) + 2)
+    overall = Observation()
+    totals = totals.observe(overall, F.sum("hits").alias("hits"), F.sum("misses").alias("misses"))
+    precision = F.round(F.col("weighted_hits") / F.col("weighted"), 6).alias("precision")
+    precise = stored(totals.select("term", "hits", "misses", precision).where("precision >= 0.5"))
+    hits, misses = (overall.get[name] or 0 for name in ("hits", "misses"))
+    base = (hits + 1) / (hits + misses + 2)
 
     share = F.col("hits") / (F.col("hits") + F.col("misses"))
     against = F.coalesce(F.col("misses") * F.log((1 - share) / (1 - base)), F.lit(0.0))
-    rated = totals.where(share > base).select(
-        "term",
-        F.round(F.col("hits") * F.log(share / base) + against, 6).alias("evidence"),
-        F.round(F.col("weighted_hits") / F.col("weighted"), 6).alias("precision"),
-    )
-    best = rated.where((F.col("evidence") >= MIN_EVIDENCE) & (F.col("precision") >= 0.5))
-    best = best.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    evidence = F.round(F.col("hits") * F.log(share / base) + against, 6)
+    telling = precise.where((share > base) & (evidence >= MIN_EVIDENCE))
+    best = telling.orderBy(evidence.desc(), "term").limit(limit).toArrow()
     return best["term"].to_numpy().view(np.uint64), best["precision"].to_numpy()

@@ -24,7 +24,7 @@ from civicmart.llm.optimize import minimize
 from civicmart.llm.terms import TermCounts, count_terms, find_terms, telling_terms, term_hashes
 from civicmart.llm.words import letters, split_words, strings
 from civicmart.operators.skew import lookup
-from civicmart.session import checkpoint
+from civicmart.session import checkpoint, stored
 
 THRESHOLD = 0.7
 
@@ -175,7 +175,7 @@ def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _examples(targets: DataFrame, docs: DataFrame, sample_size: int) -> DataFrame:
     sample = sample_per_class(targets.selectExpr("*", "target >= 0.5 toxic"), "toxic", sample_size)
-    return checkpoint(with_texts(sample, docs))
+    return stored(with_texts(sample, docs))
 
 
 def _collect(examples: DataFrame, vocabulary: Vocabulary) -> tuple[TermCounts, pa.Table]:
