@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from civicmart.operators.skew import lookup
 from civicmart.session import checkpoint
 
+# A sample is ranked in lanes of about this many rows.
+LANE_ROWS = 25
+
 
 def row_key() -> Column:
     """A hash that tells rows apart, unless they agree in both ``doc_id`` and ``text``."""
@@ -32,19 +35,18 @@ def sample_per_class(rows: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` rows for each value of ``label``, chosen by their hash ``text_key``.
 
     Keys must not repeat within a class. ``weight`` is the number of rows that a chosen one stands
-    for. Classes are thinned before they are ranked, so no task meets a whole class.
+    for. Classes are thinned first and then ranked in lanes, so no task meets a whole class.
     """
     rows = checkpoint(rows)
     sizes = checkpoint(rows.groupBy(label).agg(F.count("*").alias("class_size")))
-    draw = F.col("text_key") / 2.0**64 + 0.5
-    expected = limit + 4 * math.sqrt(limit) + 16
-    thinned = lookup(rows, sizes, [label]).where(draw * F.col("class_size") <= expected)
-    ranked = thinned.withColumn(
-        "place", F.row_number().over(Window.partitionBy(label).orderBy("text_key"))
-    )
-    weight = F.greatest(F.col("class_size") / limit, F.lit(1.0))
-    chosen = ranked.where(F.col("place") <= limit).withColumn("weight", weight)
-    return checkpoint(chosen.drop("place", "class_size"))
+    draw, size = F.col("text_key") / 2.0**64 + 0.5, F.col("class_size")
+    thinned = lookup(rows, sizes, [label]).where(draw * size <= 2 * limit + LANE_ROWS)
+    lanes = math.ceil(limit / LANE_ROWS)
+    lane = Window.partitionBy(label, F.pmod("text_key", F.lit(lanes))).orderBy("text_key")
+    ranked = thinned.withColumn("place", F.row_number().over(lane))
+    chosen = ranked.where((size <= limit) | (F.col("place") <= limit // lanes))
+    weight = F.greatest(size / limit, F.lit(1.0))
+    return checkpoint(chosen.withColumn("weight", weight).drop("place", "class_size"))
 
 
 def with_texts(sample: DataFrame, docs: DataFrame) -> DataFrame:
