@@ -22,7 +22,7 @@ ROLE_ESCAPES = (*TEXT_ESCAPES, ("\n", r"\n"))
 
 
 def format_chats(chats: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """Add ``formatted`` and ``loss_spans`` to rows with canonical ``turns``, replacing such columns.
+    """Add ``formatted`` and ``loss_spans`` to rows with ``turns``, in place of such columns.
 
     The spans cover the escaped text of each turn of a trained role, as code point offsets
     ``start`` and ``end`` (excluded) from 0. No turns give an empty text, and null turns give null.

@@ -155,7 +155,8 @@ def _compared_with_hubs(members: DataFrame, sets: DataFrame, similarity: Similar
     hubs = content.toDF("hub", "hub_size", "hub_prefixes", "hub_shingles")
     spokes = members.where("node != hub").join(content.drop("size"), "node")
     pairs = salted_join(spokes, hubs, ["hub"])
-    passes = F.array_min(F.zip_with("prefixes", "hub_prefixes", lambda a, b: F.arrays_overlap(a, b)))
+    filters = F.zip_with("prefixes", "hub_prefixes", lambda own, hub: F.arrays_overlap(own, hub))
+    passes = F.forall(filters, lambda passed: passed)
     overlap = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
     links = _suffices(overlap, F.col("size") + F.col("hub_size"), similarity)
     compared = pairs.select(*members.columns, (passes & links).alias("settled"))
@@ -188,7 +189,7 @@ def _tiles(postings: DataFrame, cells: DataFrame, similarity: Similarity) -> Dat
 
 
 def _cells(members: DataFrame) -> DataFrame:
-    """Each node's ``group``, the sets that are or are not ``settled`` with its hub, and ``cell``."""
+    """Each node's ``cell`` and ``group``. A hub has two groups: its settled sets and the rest."""
     load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
     counts = members.groupBy("hub", "settled").agg(F.ceil(F.sum(load)).alias("cells"))
     group = F.xxhash64("hub", "settled")

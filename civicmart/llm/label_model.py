@@ -21,7 +21,7 @@ class LabelModel(NamedTuple):
     # The voter that each one depends on; -1 for the root of the tree.
     parents: np.ndarray
     rates: np.ndarray
-    # The share of each voter's firings that are right, and the voters' correlations given the label.
+    # The share of each voter's firings that are right, and their correlations given the label.
     accuracies: np.ndarray
     correlations: np.ndarray
 
@@ -52,7 +52,8 @@ def fit_label_model(
         model = _maximise(votes, counts * np.stack([1 - belief, belief]))
         joint = model.log_joint(votes)
         observed = np.where(known == 1, joint[1], joint[0])
-        previous, likelihood = likelihood, counts @ np.where(unknown, np.logaddexp(*joint), observed)
+        per_pattern = np.where(unknown, np.logaddexp(*joint), observed)
+        previous, likelihood = likelihood, counts @ per_pattern
         if likelihood - previous <= 1e-7 * max(counts.sum(), 1):
             return model
         belief = np.where(unknown, model.posterior(votes), known)

@@ -69,9 +69,9 @@ def mix_documents(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> Data
 
 
 def _measures(mix: Mix) -> dict[str, Column]:
-    size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
-    return {"source": F.col("source"), "size": F.coalesce(size, F.lit(0)).cast("long"), "draw": draw}
+    return {"source": F.col("source"), "size": size.cast("long"), "draw": draw}
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:
@@ -124,7 +124,8 @@ def _tilts(histogram: DataFrame, targets: DataFrame, mix: Mix) -> DataFrame:
     tilt, low, high = F.col("tilt"), F.col("low"), F.col("high")
     target, gradient = F.col("target"), F.col("gradient")
     ceiling, floor = math.log(mix.max_copies) + 1, -1000.0
-    start = F.when(target <= 0, floor).when(target >= F.col("source_size") * mix.max_copies, ceiling)
+    exhausted = target >= F.col("source_size") * mix.max_copies
+    start = F.when(target <= 0, floor).when(exhausted, ceiling)
     state = targets.withColumns(
         {
             "tilt": start.otherwise(0.0),

@@ -158,7 +158,8 @@ def _with_shards(docs: DataFrame, shard_of_file: Mapping[str, int]) -> DataFrame
         }
     )
     rows = boxed(docs, file=F.regexp_replace(F.input_file_name(), _SCHEME_AND_HOST, ""))
-    return unboxed(lookup(rows, docs.sparkSession.createDataFrame(files), ["file"], "left"), "shard")
+    numbered = lookup(rows, docs.sparkSession.createDataFrame(files), ["file"], "left")
+    return unboxed(numbered, "shard")
 
 
 def _paths(arcs: Sequence[Arc], flows: list[int]) -> list[Transfer]:
@@ -250,6 +251,7 @@ def _in_slots(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     placed = lookup(rows, blocks, _BLOCK).select("row", "row_key", "shard", "first_slot")
     # Rows that agree in id and text may differ elsewhere; a repeated task must order them alike.
     content = F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(""))))
-    place = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("row_key", content))
+    block = Window.partitionBy("shard", "first_slot").orderBy("row_key", content)
+    place = F.row_number().over(block)
     ordered = placed.repartitionByRange("shard", "first_slot")
     return unboxed(ordered.withColumn("slot", F.col("first_slot") + place - 1), "shard", "slot")

@@ -189,7 +189,8 @@ def _collect(examples: DataFrame, vocabulary: Vocabulary) -> tuple[TermCounts, p
             batch = batch.append_column("columns", arrays.to_lists(columns[order], offsets))
             yield batch.append_column("values", arrays.to_lists(values[order], offsets))
 
-    schema = "text_key long, target double, weight double, columns array<long>, values array<double>"
+    features = "columns array<long>, values array<double>"
+    schema = f"text_key long, target double, weight double, {features}"
     table = examples.select("text_key", "target", "weight", "text").mapInArrow(extract, schema)
     table = table.toArrow().sort_by("text_key")
     columns, offsets = arrays.from_lists(table["columns"])

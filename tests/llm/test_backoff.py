@@ -14,14 +14,15 @@ from tests.rows import rows_of
 
 
 def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode()))
+    return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
 
 
 def counts_of(texts, order):
     counts = Counter()
     for words in map(words_of, texts):
         counts[()] += len(words)
-        counts.update(words[i : i + n] for n in range(1, order + 1) for i in range(len(words) - n + 1))
+        for n in range(1, order + 1):
+            counts.update(words[i : i + n] for i in range(len(words) - n + 1))
     return counts
 
 

@@ -14,8 +14,8 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 def converted(spark, records):
     texts = [text if isinstance(text, str | None) else json.dumps(text) for text in records]
-    rows = frame(spark, "id long, record string", enumerate(texts)).selectExpr("*", "1 Turns", "2 row")
-    result = with_canonical_turns(rows)
+    rows = frame(spark, "id long, record string", enumerate(texts))
+    result = with_canonical_turns(rows.selectExpr("*", "1 Turns", "2 row"))
     assert result.columns == ["id", "record", "row", "fingerprint", "layout", "turns"]
     return result.orderBy("id").collect()
 
@@ -27,7 +27,9 @@ def test_every_layout_gives_the_same_turns(spark):
         "message_parts": {
             "messages": [{"role": "user", "content": "Q"}, {"role": "assistant", "content": parts}]
         },
-        "speakers": {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+        },
         "turns": {"turns": [{"role": r, "text": t} for r, t in EXCHANGE]},
         "instruction": {"instruction": "Q", "input": "", "output": "A"},
         "completion": {"prompt": "Q", "completion": "A", "meta": {"id": 1}},
@@ -82,7 +84,7 @@ def test_the_template_worked_by_hand(spark):
 
 def test_any_content_reads_back_exactly(spark):
     rng = random.Random(0)
-    pieces = ["\\", "#", "###", "</turn>", "</tu", "rn>", "\n", "b", "h", "e", "n", " ", "🙂", "\x00"]
+    pieces = ["###", "</turn>", "</tu", "rn>", *"\\#\nbhen 🙂\x00"]
 
     def text():
         return "".join(rng.choices(pieces, k=rng.randrange(9)))

@@ -19,7 +19,7 @@ SYLLABLES = {
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(n, 60, own), lang, None) for lang, own in SYLLABLES.items() for n in range(30)]
+    rows = [(n, prose(n, 60, SYLLABLES[x]), x, None) for x in SYLLABLES for n in range(30)]
     return fit_languages(documents(spark, rows + ODD_ROWS), sample_size=100)
 
 

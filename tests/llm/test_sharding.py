@@ -7,6 +7,7 @@ from itertools import permutations
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civicmart.llm import sharding
 from civicmart.llm.flow import Arc, min_cost_flow
@@ -22,7 +23,7 @@ def assert_gapless(placed):
 
 
 def sizes_of(placed):
-    return dict(placed.select("shard", sharding.row_size().alias("n")).groupBy("shard").sum("n").collect())
+    return dict(placed.groupBy("shard").agg(F.sum(sharding.row_size())).collect())
 
 
 @pytest.mark.parametrize("seed", range(20))

@@ -37,7 +37,8 @@ def model(spark):
 def test_accuracies_and_correlations_are_recovered_without_labels():
     rng = np.random.default_rng(0)
     truth = rng.random(100_000) < 0.2
-    rates = np.where(truth[:, None], [0.8, 0.7, 0.6, 0.7, 0.5, 0.3], [0.02, 0.05, 0.1, 0.03, 0.1, 0.3])
+    if_toxic, if_clean = [0.8, 0.7, 0.6, 0.7, 0.5, 0.3], [0.02, 0.05, 0.1, 0.03, 0.1, 0.3]
+    rates = np.where(truth[:, None], if_toxic, if_clean)
     votes = rng.random(rates.shape) < rates
     votes = np.column_stack([votes, votes[:, 4] ^ (rng.random(len(truth)) < 0.02)]).astype(int)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)

@@ -33,5 +33,6 @@ def test_invalid_bytes_stay_distinct_words():
 
 def test_slices_keep_every_row_whole_and_in_order():
     texts = ["a" * 25, None, "b" * 5, "c" * 5, ""]
-    parts = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 10)]
+    batch = pa.record_batch({"text": texts})
+    parts = [part["text"].to_pylist() for part in text_slices([batch], 10)]
     assert len(parts) > 1 and sum(parts, []) == texts
