@@ -42,7 +42,7 @@ class HttpPortal:
     ) -> DataFrame:
         """Land the responses to one pull, and return them.
 
-        If the pull was begun before under this ``name``, each lane goes on at its first missing page.
+        If it was begun before under this ``name``, each lane goes on at its first missing page.
         """
         client, start, end = self.client, window.start, window.end
         layout = to_arrow_schema(_RESPONSE)

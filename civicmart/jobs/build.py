@@ -60,7 +60,7 @@ def publish_dimensions(staged: DataFrame, warehouse: Warehouse, label: str | Non
 def publish_fact(staged: DataFrame, warehouse: Warehouse, label: str | None = None) -> None:
     """Replace the fact. The dimensions must come from the same staging.
 
-    It is stored by month and sorted by day, which takes no shuffle and lets filters skip most of it.
+    It is stored by month and sorted by day, without a shuffle, so that filters skip most of it.
     """
     warehouse.publish_table(FACT, fct_service_requests(staged, warehouse.read("dim_agency")), label)
 

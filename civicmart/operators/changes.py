@@ -54,7 +54,8 @@ def _key_ranges(changes: DataFrame, key: str) -> Column:
     if len(found) > MAX_KEY_RANGES:
         found = [row for row in found if row.ignored > found[-1].ignored]
     finest = (row for row in found if row.ignored == found[-1].ignored)
-    return reduce(or_, (F.col(key).between(row.least, row.greatest) for row in finest), F.lit(False))
+    inside = (F.col(key).between(row.least, row.greatest) for row in finest)
+    return reduce(or_, inside, F.lit(False))
 
 
 def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

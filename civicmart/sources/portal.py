@@ -98,7 +98,8 @@ class TablePortal:
 
         def page(rows: pa.Table) -> pa.RecordBatch:
             records = attempts(rows).to_struct_array().combine_chunks()
-            return pa.record_batch([pa.ListArray.from_arrays([0, len(records)], records)], ["records"])
+            as_one_row = pa.ListArray.from_arrays([0, len(records)], records)
+            return pa.record_batch({"records": as_one_row})
 
         def read_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rest = []

@@ -36,7 +36,8 @@ def test_field_types_come_from_the_tokens_at_the_top_level(spark):
 
 def test_rows_belong_to_the_run_that_started_last(spark):
     starts = [(1, LOAD_1, LOAD_1), (2, LOAD_2, None), (3, LOAD_2, LOAD_2)]
-    runs = frame(spark, LOAD_RUNS, [(no, "daily", date(2026, 3, 1), *times) for no, *times in starts])
+    since = date(2026, 3, 1)
+    runs = frame(spark, LOAD_RUNS, [(no, "daily", since, *times) for no, *times in starts])
     rows = [request(1, LOAD_1 - HOUR), request(1), request(2), request(2)]
     rows += [request(2, LOAD_2), request(3, LOAD_3)]
     assert rows_of(audits.audit_runs(raw_frame(spark, rows), runs)) == [
@@ -74,7 +75,8 @@ def test_a_reload_shows_in_the_counts_and_the_status(spark):
 
 def test_the_source_is_compared_with_the_winning_rows(spark):
     start, old = {"created_date": "2026-03-01"}, {"created_date": "2026-02-28T23:59:59"}
-    raw = raw_frame(spark, [request(1), request(2, **start), request(4, **start), request(5, **old)])
+    gone = [request(4, **start), request(5, **old)]
+    raw = raw_frame(spark, [request(1), request(2, **start), *gone])
     source = raw_frame(spark, [request(1), request(2, **start, status=None, city=""), request(3)])
     assert rows_of(reconciliation.reconcile(source, raw, at("2026-03-01"))) == [
         ("2", "stale", "city,status", "Open", None, LOAD_1),
@@ -92,7 +94,10 @@ def test_checks_of_the_raw_log_see_superseded_and_repeated_rows(spark):
     rows = [request(1, latitude="NaN")] * 2 + [request(1, LOAD_2, borough=None, latitude="381.2")]
     rows += [request(2), request(2, city=""), request(3, agency=None, created_date="2026-02-30")]
     raw = raw_frame(spark, rows)
-    assert rows_of(raw_checks.repeated_requests(raw)) == [("1", 3, 2, 2, False), ("2", 2, 1, 2, True)]
+    assert rows_of(raw_checks.repeated_requests(raw)) == [
+        ("1", 3, 2, 2, False),
+        ("2", 2, 1, 2, True),
+    ]
     assert rows_of(raw_checks.missing_values(raw)) == [
         ("1", "borough", "BRELLOW"),
         ("3", "agency", None),

@@ -27,7 +27,7 @@ def portal_of(spark, created: dict) -> TablePortal:
 
 
 def flaky(portal: TablePortal, key: str, failures: int, log: Path) -> TablePortal:
-    """Fails some reads of the page that begins with ``key``, and logs the first key of each read."""
+    """Fails some reads of the page that begins with ``key``, and logs each read's first key."""
 
     def read_page(rows):
         first = rows["unique_key"][0].as_py()
@@ -63,8 +63,10 @@ def test_pages_are_full_and_in_creation_order_across_lanes(spark):
 
 
 def test_a_second_backfill_load_fetches_again_unless_it_resumes(spark, awkward_dir, warehouse):
-    names = [None, None, "resumed", "resumed"]
-    sizes = [queries.backfill_load(spark, awkward_dir, target=warehouse, name=n).count() for n in names]
+    sizes = [
+        queries.backfill_load(spark, awkward_dir, target=warehouse, name=name).count()
+        for name in (None, None, "resumed", "resumed")
+    ]
     assert [size / sizes[0] for size in sizes] == [1, 2, 3, 3]
 
 
@@ -91,13 +93,15 @@ def test_an_empty_pull_fails_and_can_be_tried_again(spark, warehouse):
 
 
 def test_a_flaky_page_is_read_again_alone(spark, warehouse, tmp_path):
-    portal = flaky(portal_of(spark, dict.fromkeys("abcdef", "2026-03-07")), "c", 2, tmp_path / "log")
+    sound = portal_of(spark, dict.fromkeys("abcdef", "2026-03-07"))
+    portal = flaky(sound, "c", 2, tmp_path / "log")
     assert backfill(portal, warehouse.table(RAW_TABLE), SINCE, LOAD_1, page_size=2) == 6
     assert (tmp_path / "log").read_text() == "accce"
 
 
 def test_a_page_gets_three_attempts_and_a_crashed_backfill_resumes(spark, warehouse, tmp_path):
-    portal = flaky(portal_of(spark, {"a": "2026-03-07", "b": "2026-03-08"}), "b", 5, tmp_path / "log")
+    sound = portal_of(spark, {"a": "2026-03-07", "b": "2026-03-08"})
+    portal = flaky(sound, "b", 5, tmp_path / "log")
     with pytest.raises((PySparkException, Py4JJavaError), match="unreachable"):
         backfill(portal, warehouse.table(RAW_TABLE), SINCE, LOAD_1, piece_days=7)
     assert (tmp_path / "log").read_text() == "abbb"
@@ -144,8 +148,12 @@ def test_pages_stand_or_fall_as_a_whole(spark, warehouse):
 
 
 def test_numbers_keep_the_text_that_was_sent(spark, warehouse):
-    sent = ["40.70", "1e3", "12345678.5", "-73.123456789012345678", "-0", "1E999", '{"a":[1.50,"2"]}']
-    bodies = [f'[{{"city": "1.50, \\"2.0]", "unique_key": {n}, "latitude" : {text}\n}}]' for n, text in enumerate(sent)]
+    sent = ["40.70", "1e3", "12345678.5", "-73.123456789012345678", "-0", "1E999"]
+    sent.append('{"a":[1.50,"2"]}')
+    bodies = [
+        f'[{{"city": "1.50, \\"2.0]", "unique_key": {n}, "latitude" : {text}\n}}]'
+        for n, text in enumerate(sent)
+    ]
     bodies += [f'[{{"unique_key": {text}}}]' for text in ("01", "1.", "+1", "NaN", '"1", 2: 3')]
     load_pages(pages_of(spark, dict(enumerate(bodies))), warehouse)
     assert rows_of(warehouse.read(RAW_TABLE), "unique_key", "latitude", "city") == [

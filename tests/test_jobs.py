@@ -57,7 +57,8 @@ def test_two_targets_keep_separate_views(spark, tmp_path):
 def test_a_custom_test_raises_and_clears_its_alert_once(spark, warehouse):
     def run(label: str, closed_date: str) -> bool:
         staged = stage_requests(raw_frame(spark, [request(1, closed_date=closed_date), request(2)]))
-        return build.build_and_test(staged, warehouse, label, False, [NON_NEGATIVE_RESOLUTION]).passed
+        custom = [NON_NEGATIVE_RESOLUTION]
+        return build.build_and_test(staged, warehouse, label, custom_tests=custom).passed
 
     an_hour_early, just_under = "2026-03-12T09:59:00", "2026-03-12T09:59:01"
     with crash_before_publishing(ALERTS_TABLE), pytest.raises(Crash):
@@ -175,15 +176,17 @@ def merge_and_compare(warehouse: Warehouse) -> None:
 def test_merges_find_both_pieces_of_a_backfill_with_one_clock(spark, warehouse):
     earlier = request(1, created_date="2026-03-02", incident_address="2 B AVE")
     portal = TablePortal(raw_frame(spark, [earlier, request(2)]))
+    raw = warehouse.table(RAW_TABLE)
     for stop_at in (date(2026, 3, 5), None):
-        assert backfill(portal, warehouse.table(RAW_TABLE), date(2026, 3, 1), LOAD_1, stop_at=stop_at)
+        assert backfill(portal, raw, date(2026, 3, 1), LOAD_1, stop_at=stop_at)
         merge_and_compare(warehouse)
 
 
 def test_merges_find_late_rows_and_let_them_win_or_lose(spark, warehouse):
     raw, long_ago = warehouse.table(RAW_TABLE), LOAD_1 - 20 * DAY
     closed = {"closed_date": "2026-03-13", "incident_address": "CLOSED"}
-    raw.append(raw_frame(spark, [request(1), request(2, borough=None), request(3), request(4, **closed)]))
+    on_time = [request(1), request(2, borough=None), request(3), request(4, **closed)]
+    raw.append(raw_frame(spark, on_time))
     merge_and_compare(warehouse)
     too_old = [request(1, long_ago, **closed), request(2, long_ago)]
     ties = [request(3, **closed), request(4)]

@@ -64,7 +64,8 @@ def test_the_fits_stop_because_they_have_converged(spark, city_dir, tmp_path):
     placed = clustering.transform(notes).select("prediction", "features", "requests").collect()
     for number, centre in enumerate(clustering.stages[-1].clusterCenters()):
         if own := [row for row in placed if row.prediction == number]:
-            mean = np.average([row.features.toArray() for row in own], 0, [row.requests for row in own])
+            vectors = [row.features.toArray() for row in own]
+            mean = np.average(vectors, axis=0, weights=[row.requests for row in own])
             assert np.linalg.norm(mean - centre) <= 1e-3
 
 
@@ -72,7 +73,8 @@ def test_every_earlier_day_counts_for_the_forecast(spark):
     start = date(2026, 3, 12)
 
     def first_day(*ages: int) -> float:
-        days = frame(spark, "agency string, full_date date", [("A", start - timedelta(n)) for n in ages])
+        rows = [("A", start - timedelta(age)) for age in ages]
+        days = frame(spark, "agency string, full_date date", rows)
         return rows_of(forecast.volume_forecast(days, start, days=1), "forecast_requests")[0][0]
 
     assert first_day(*range(1, 211)) == pytest.approx(1)

@@ -85,7 +85,8 @@ def test_a_spike_needs_four_weeks_of_history_and_a_score_of_three(spark):
 
 
 def test_hours_and_weekdays_are_those_of_utc(spark):
-    times = ["2026-03-02", "2026-03-09T00:59:59", "2026-03-08T23:00:00-01:00", "2026-03-09T01:00:00"]
+    times = ["2026-03-02", "2026-03-09T00:59:59", "2026-03-08T23:00:00-01:00"]
+    times.append("2026-03-09T01:00:00")
     assert rows_of(volume.weekday_hour_profile(shown(spark, *map(on, times)))) == [
         ("CPW", "Monday", 0, 3, 0.75, 2),
         ("CPW", "Monday", 1, 1, 0.25, 1),
@@ -102,7 +103,8 @@ def test_categories_and_their_monthly_shares(spark):
         ("noise", "Other", False),
         (None, "Other", False),
     ]
-    days = [on("2025-12-31"), on("2026-01-01"), on("2026-01-31", complaint_type="Heat"), on(march(1))]
+    days = [on("2025-12-31"), on("2026-01-01"), on(march(1))]
+    days.append(on("2026-01-31", complaint_type="Heat"))
     shares = volume.category_monthly_share(shown(spark, *days), mapping)
     assert rows_of(shares, "month_start", "category", "share", "share_change") == [
         (date(2025, 12, 1), "Nuisance", 1.0, None),
