@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from civicmart.llm.documents import boxed, unboxed
 from civicmart.llm.words import strings
+from civicmart.operators.paging import with_position
+from civicmart.operators.skew import lookup
+from civicmart.session import checkpoint
 
 TURNS = "array<struct<role: string, text: string>>"
 
@@ -113,15 +116,27 @@ def with_canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS
     return unboxed(rows.withColumn("turns", turns), "fingerprint", "layout", "turns")
 
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """``conv_id`` and ``turns`` from a row per turn (``conv_id``, ``turn``, ``role``, ``text``).
+def gather_turns(rows: DataFrame, max_turns: int = 1000) -> DataFrame:
+    """``conv_id``, ``part`` and ``turns`` from rows (``conv_id``, ``turn``, ``role``, ``text``).
 
     Every row is a turn, also a repeated one. Turns are in order of their number, null last, and
-    then of role and text. Rows with a null id form one conversation. A conversation is a single
-    training example, and so has to fit in one row.
+    then of role and text. Rows with a null id form one conversation. ``part`` is null, unless a
+    conversation has over ``max_turns`` turns: that comes as several rows, in the order of ``part``,
+    whose formatted texts join to the whole conversation's.
     """
-    placed = F.struct(F.isnull("turn"), "turn", _filled(F.struct("role", "text")).alias("said"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed))["said"].alias("turns"))
+    said = _filled(F.struct("role", "text")).alias("said")
+    turns = rows.select("conv_id", F.struct(F.isnull("turn"), "turn", said).alias("placed"))
+    sizes = rows.groupBy("conv_id").count()
+    long = checkpoint(sizes.where(F.col("count") > max_turns).select("conv_id"))
+
+    parts = lookup(turns, long, ["conv_id"], "left_anti", null_safe=True)
+    parts = parts.withColumn("part", F.lit(None).cast("long"))
+    if not long.isEmpty():
+        cut = lookup(turns, long, ["conv_id"], "left_semi", null_safe=True)
+        cut = with_position(cut, turns.columns)
+        parts = parts.union(cut.selectExpr(*turns.columns, f"position div {max_turns}"))
+    in_order = F.sort_array(F.collect_list("placed"))["said"]
+    return parts.groupBy("conv_id", "part").agg(in_order.alias("turns"))
 
 
 def field_paths(record: str) -> frozenset[str] | None:

@@ -2,13 +2,16 @@
 
 import json
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from civicmart.llm.chat_digests import digest_chats
 from civicmart.llm.chat_layouts import TURNS, field_paths, gather_turns, with_canonical_turns
 from civicmart.llm.chat_template import format_chats, read_masked, read_turns
-from tests.rows import frame
+from tests.rows import frame, rows_of
 
+TURN_ROW = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 
@@ -58,13 +61,32 @@ def test_unknown_and_broken_records_are_kept_without_turns(spark):
 def test_turn_rows_are_gathered_in_a_defined_order(spark):
     rows = [(1, None, "user", "z"), (1, 2, None, None), *[(1, 0, "user", "b")] * 2]
     rows += [(1, 0, "user", "a"), (None, 0, "user", "no id")]
-    chats = gather_turns(frame(spark, "conv_id long, turn long, role string, text string", rows))
-    assert dict(chats.collect()) == {
+    chats = gather_turns(frame(spark, TURN_ROW, rows))
+    assert dict(chats.where("part IS NULL").drop("part").collect()) == {
         1: [("user", "a"), ("user", "b"), ("user", "b"), ("", ""), ("user", "z")],
         None: [("user", "no id")],
     }
 
 
+def test_a_huge_conversation_is_formatted_in_parts_and_digested_whole(any_spark):
+    texts = {1: ["a"], 2: [f"é###{n}" for n in range(200)] + ["same"] * 50, None: ["b"] * 21}
+    rows = [
+        (conv_id, min(turn, 200), "assistant", text)
+        for conv_id, own in texts.items()
+        for turn, text in enumerate(own)
+    ]
+    chats = gather_turns(frame(any_spark, TURN_ROW, rows[::-1]), max_turns=20)
+    assert max(len(row.turns) for row in chats.collect()) == 20
+
+    def digest(pieces):
+        return sha256("".join(pieces).encode()).hexdigest()
+
+    assert rows_of(digest_chats(format_chats(chats)).drop("formatted_chars")) == [
+        (no, len(own), digest(f"assistant\n{t}\n" for t in own), len("".join(own)), digest(own))
+        for no, own in texts.items()
+    ]
+
+
 def formatted(spark, conversations):
     chats = frame(spark, f"id long, turns {TURNS}", enumerate(conversations))
     chats = format_chats(chats.selectExpr("*", "1 pieces", "2 formatted"))
