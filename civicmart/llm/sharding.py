@@ -6,9 +6,9 @@ Each old shard then fills its transfers with whole *blocks*, which are hash rang
 only the shards that gain or lose a block are written again.
 
 A row's size is the UTF-8 length of its text (null: 0) plus ``ROW_BYTES``. Equal texts of an old
-shard move together, unless they fill over a quarter of a shard; then only rows that also agree in
-``doc_id`` do. Ids may be null or repeated, and every row keeps a slot of its own. Capacities are
-met as nearly as whole blocks allow. ``shard`` and ``slot`` replace columns of those names.
+shard move together, unless they fill over a quarter of a shard. Ids may be null, and each row, even
+a repeated one, gets a slot of its own. Capacities are met as nearly as whole blocks allow, and an
+empty table has no rows in any shard. ``shard`` and ``slot`` replace columns of those names.
 """
 
 import heapq
@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicmart.llm.documents import boxed, row_key, unboxed
+from civicmart.llm.documents import boxed, unboxed
 from civicmart.llm.flow import Arc, min_cost_flow
 from civicmart.operators.skew import lookup
-from civicmart.session import checkpoint
+from civicmart.session import checkpoint, stored
 
 ROW_BYTES = 16
 BLOCKS_PER_SHARD = 256
@@ -190,7 +190,6 @@ def _plan_blocks(
         docs,
         old_shard=F.coalesce(F.col("shard").cast("int"), F.lit(-1)),
         text_key=F.xxhash64("text"),
-        row_key=row_key(),
         size=row_size(),
     )
     ledger = checkpoint(rows.drop("row"))
@@ -206,24 +205,35 @@ def _plan_blocks(
 
     def in_blocks(frame: DataFrame) -> DataFrame:
         block = F.pmod("text_key", F.ceil(F.col("old_size") / block_size))
-        return lookup(frame, totals, ["old_shard"]).withColumn("block", block)
+        placed = lookup(frame, totals, ["old_shard"])
+        return placed.withColumns({"block": block, "piece": F.lit(0).cast("long")})
 
-    ledger = in_blocks(ledger)
+    rows, ledger = in_blocks(rows), in_blocks(ledger)
     sizes = ledger.groupBy("old_shard", "old_size", "block").agg(F.sum("size").alias("size"))
     crowded = sizes.where(F.col("size") > shard_size / 4).select(
         "old_shard", "block", F.ceil(F.col("size") / block_size).alias("pieces")
     )
-    crowded = checkpoint(crowded)
+    rows, ledger = _split_blocks(rows, ledger, checkpoint(crowded))
 
-    def in_pieces(frame: DataFrame) -> DataFrame:
-        piece = F.pmod("row_key", F.coalesce("pieces", F.lit(1)))
-        return lookup(frame, crowded, ["old_shard", "block"], "left").withColumn("piece", piece)
-
-    blocks = in_pieces(ledger).groupBy(*_BLOCK)
+    blocks = ledger.groupBy(*_BLOCK)
     blocks = _routed(blocks.agg(F.sum("size").alias("size"), F.count("*").alias("rows")), transfers)
     earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy(*_BLOCK)) - F.col("rows")
     blocks = blocks.select(*_BLOCK, "shard", earlier.alias("first_slot"))
-    return in_pieces(in_blocks(rows)), checkpoint(blocks)
+    return rows, checkpoint(blocks)
+
+
+def _split_blocks(rows: DataFrame, ledger: DataFrame, crowded: DataFrame) -> list[DataFrame]:
+    """Deal the rows of the crowded blocks into ``pieces``, both in the rows and in their ledger."""
+    if crowded.isEmpty():
+        return [rows, ledger]
+    key = ["old_shard", "block"]
+    # Only their place tells repeated rows apart, so the draw is stored before it is used twice.
+    piece = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "pieces")
+    dealt = stored(lookup(rows, crowded, key).withColumn("piece", piece))
+    return [
+        lookup(frame, crowded, key, "left_anti").unionByName(dealt.select(*frame.columns))
+        for frame in (rows, ledger)
+    ]
 
 
 def _routed(blocks: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
@@ -248,10 +258,10 @@ def _routed(blocks: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
 
 def _in_slots(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     """The rows of the given blocks, numbered within each block, so a shard may span many tasks."""
-    placed = lookup(rows, blocks, _BLOCK).select("row", "row_key", "shard", "first_slot")
-    # Rows that agree in id and text may differ elsewhere; a repeated task must order them alike.
+    placed = lookup(rows, blocks, _BLOCK).select("row", "text_key", "shard", "first_slot")
+    # Rows with one text may differ elsewhere, and a repeated task must order them alike.
     content = F.xxhash64(F.to_json(F.col("row").withField("text", F.lit(""))))
-    block = Window.partitionBy("shard", "first_slot").orderBy("row_key", content)
+    block = Window.partitionBy("shard", "first_slot").orderBy("text_key", content)
     place = F.row_number().over(block)
     ordered = placed.repartitionByRange("shard", "first_slot")
     return unboxed(ordered.withColumn("slot", F.col("first_slot") + place - 1), "shard", "slot")

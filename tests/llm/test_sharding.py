@@ -58,9 +58,10 @@ def test_moves_stay_within_a_rack_where_they_can():
         sharding.plan_transfers({0: 21}, [10, 10])
 
 
-def test_shards_are_even_although_copies_fill_a_third(any_spark):
+def test_shards_are_even_although_one_repeated_row_fills_a_third(any_spark):
     texts = [prose("hot" if n % 3 == 0 else n // 6, 20) for n in range(1500)]
-    docs = documents(any_spark, numbered(texts) + ODD_ROWS)
+    rows = [(no if no % 3 else 0, *fields) for no, *fields in numbered(texts)]
+    docs = documents(any_spark, rows + ODD_ROWS)
     old = docs.selectExpr("*", "if(doc_id < 1200, 0, nullif(doc_id % 2 * 50, 0)) shard", "'x' slot")
     placed = sharding.assign_shards(old, 8).cache()
     sizes = sizes_of(placed)
