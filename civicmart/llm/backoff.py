@@ -23,7 +23,7 @@ from civicmart.llm.ngram_tables import Block, CountsOf, Layout
 from civicmart.llm.words import alphanumerics, chain, ngram_hashes
 
 BACKOFF = 0.4
-# With five bytes of hash, about one lookup in two million meets the count of another n-gram.
+# With five bytes of hash and small blocks, one lookup in two million meets a wrong count.
 KEY_BYTES = 5
 
 
@@ -64,7 +64,7 @@ def score_against_rest(docs: DataFrame, order: int = 3) -> DataFrame:
 def _explode(docs: DataFrame, layout: Layout, order: int) -> tuple[DataFrame, DataFrame]:
     if order < 1:
         raise ValueError(f"The order of a model is at least 1, not {order}")
-    blocks = ngram_tables.word_blocks(docs.select("doc_id", "text"), alphanumerics)
+    blocks = ngram_tables.word_blocks(docs.select("doc_id", "text"), alphanumerics, layout)
     return blocks, ngram_tables.explode_ngrams(
         blocks, lambda block: (ngrams for ngrams, _ in _ngrams(block, order)), layout
     )

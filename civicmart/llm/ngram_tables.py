@@ -9,11 +9,12 @@ their counts, make one row per hash *bucket*; and each bucket is counted and joi
                    |              +------ join -----+
                    +---- join by block ----+-> one row per document
 
-Blocks and buckets keep their size as the corpus grows; only their number rises. An n-gram, however
-frequent, is sent once per block.
+An n-gram, however frequent, is sent once per block. The more buckets there are, the fewer n-grams
+share a row, so beyond some hundred gigabytes blocks and buckets grow too, up to a set size.
 """
 
 import hashlib
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -24,12 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicmart.functions.rows import sum_or_zero
 from civicmart.llm.arrays import factorize, mix, offsets_of, run_offsets, text_slices, to_lists
 from civicmart.llm.words import Alphabet, split_words, strings
-
-BLOCK_BYTES = 8 * 1024**2
-# One bucket for this much text: about 2**19 words, and so at most as many n-grams of one length.
-BUCKET_BYTES = 3 * 1024**2
+from civicmart.session import Setting
+
+MIN_BLOCK_BYTES = 8 * 1024**2
+# A Python worker needs some twenty times the text of a block in memory.
+MAX_BLOCK_BYTES = Setting("spark.civicmart.ngramBlockBytes", 64 * 1024**2)
+# Blocks grow so that each sends a bucket the n-grams of this much text, some thirty words.
+TEXT_BYTES_PER_ROW = 200
+BUCKETS_PER_BLOCK = 3
 MIN_BUCKETS = 64
 
 _TABLE = "table int, bucket long, keys binary, counts binary"
@@ -46,10 +52,12 @@ class Block(NamedTuple):
 class Layout(NamedTuple):
     """How n-grams are spread and stored: by bucket, and within it by ``key_bytes`` of their hash.
 
-    A lookup meets another n-gram's count with a chance of 2**(19 - 8 * key_bytes) at any corpus
-    size. Such a count is too high, never too low, and the same for every lookup of the n-gram.
+    A lookup meets another n-gram's count with a chance of the bucket's n-grams, about 2**19 with
+    the smallest blocks, in 256**key_bytes. Such a count is too high, never too low, and the same
+    for every lookup of the n-gram.
     """
 
+    block_bytes: int
     buckets: int
     key_bytes: int
 
@@ -65,22 +73,25 @@ CountsOf = Callable[[int, np.ndarray], np.ndarray]
 
 
 def layout_for(docs: DataFrame, key_bytes: int) -> Layout:
-    """Measure a corpus and choose the number of buckets for it."""
-    [(size,)] = docs.agg(F.sum(F.octet_length("text"))).collect()
-    buckets = max(MIN_BUCKETS, (size or 0) // BUCKET_BYTES)
-    return Layout(min(buckets, 2 ** (64 - 8 * key_bytes) - 1), key_bytes)
+    """Measure a corpus, and choose the size of its blocks and the number of its buckets."""
+    [(size,)] = docs.agg(sum_or_zero(F.octet_length("text"))).collect()
+    ideal = max(math.isqrt(size * BUCKETS_PER_BLOCK * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES)
+    block_bytes = min(ideal, MAX_BLOCK_BYTES.value(docs.sparkSession))
+    buckets = max(size * BUCKETS_PER_BLOCK // block_bytes, MIN_BUCKETS)
+    return Layout(block_bytes, min(buckets, 2 ** (64 - 8 * key_bytes) - 1), key_bytes)
 
 
-def word_blocks(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
+def word_blocks(docs: DataFrame, alphabet: Alphabet, layout: Layout) -> DataFrame:
     """Tokenise ``text`` into dictionary-coded blocks. All other columns ride along in ``rows``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(text_slices(batches, BLOCK_BYTES)):
-            packed = _pack_block(batch, alphabet)
+        for number, slices in enumerate(_gather(text_slices(batches), layout.block_bytes)):
+            packed = _pack_block(slices, alphabet)
             # With the content in the name, counts can never be applied to another cut of the rows.
             name = f"{TaskContext.get().partitionId()}/{number}/".encode()
             digest = hashlib.blake2b(b"".join([name, *packed.values()]), digest_size=8).digest()
-            rows = to_lists(batch.drop_columns("text").to_struct_array(), [0, len(batch)])
+            carried = pa.concat_batches([part.drop_columns("text") for part in slices])
+            rows = to_lists(carried.to_struct_array(), [0, len(carried)])
             columns = {"block": [int.from_bytes(digest, signed=True)], "rows": rows}
             yield pa.record_batch(columns | {field: [data] for field, data in packed.items()})
 
@@ -173,9 +184,21 @@ def _require_same_input(holds: bool) -> None:
         raise RuntimeError("The documents came out differently when read again; store them first")
 
 
-def _pack_block(batch: pa.RecordBatch, alphabet: Alphabet) -> dict[str, bytes]:
+def _gather(slices: Iterable[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    held, held_bytes = [], 0
+    for part in slices:
+        held.append(part)
+        held_bytes += part.nbytes
+        if held_bytes >= size:
+            yield held
+            held, held_bytes = [], 0
+    if held:
+        yield held
+
+
+def _pack_block(slices: Iterable[pa.RecordBatch], alphabet: Alphabet) -> dict[str, bytes]:
     hashes, lengths = [], []
-    for part in text_slices([batch]):
+    for part in slices:
         words = split_words(strings(part["text"]), alphabet)
         hashes.append(words.hashes)
         lengths.append(words.counts)

@@ -54,7 +54,7 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return np.concatenate(sets), _halves(map(_digest, sets))
 
     layout = ngram_tables.layout_for(docs, KEY_BYTES)
-    blocks = ngram_tables.word_blocks(docs, non_blanks)
+    blocks = ngram_tables.word_blocks(docs, non_blanks, layout)
     shingles = ngram_tables.explode_ngrams(blocks, counted, layout)
     return ngram_tables.per_document(
         blocks,

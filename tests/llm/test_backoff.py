@@ -46,7 +46,7 @@ def test_a_case_worked_by_hand(spark):
 
 @pytest.mark.parametrize("order", [1, 4])
 def test_each_row_is_scored_by_all_the_others(spark, monkeypatch, order):
-    monkeypatch.setattr(ngram_tables, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(ngram_tables, "MIN_BLOCK_BYTES", 2000)
     rows = numbered([prose(n % 9, 150) for n in range(12)] + ["ba de " * 20_000 + "end"]) + ODD_ROWS
     total = counts_of([row[1] for row in rows], order)
     scored = score_against_rest(documents(spark, rows), order)
