@@ -168,7 +168,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 def _known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     tallies = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     tallies = tallies.agg(F.sum(2 * F.col("toxic").cast("int") - 1).alias("lead"))
-    keys = docs.select("doc_id", F.xxhash64("text").alias("text_key"))
+    keys = docs.select("doc_id", F.xxhash64("text").alias("text_key")).distinct()
     leads = keys.join(tallies, "doc_id").groupBy("text_key").agg(F.sum("lead").alias("lead"))
     return leads.where("lead != 0").selectExpr("text_key", "double(lead > 0) target")
 
