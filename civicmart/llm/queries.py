@@ -47,7 +47,7 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharding.read_shards(spark, shards, docs.schema).select(
         "doc_id",
         sharding.row_size().alias("size"),
-        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
