@@ -16,7 +16,6 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SCRATCH_PREFIX = "civicmart-scratch-"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -76,15 +75,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    return Folder(spark, shared_folder(spark)).make_temporary(SCRATCH_PREFIX + uuid.uuid4().hex)
+    return Folder(spark, shared_folder(spark)).make_temporary(f"civicmart-{uuid.uuid4().hex}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch folder, where they outlive the loss of executors."""
+    """Compute ``rows`` once into the shared folder, where they outlive the loss of executors.
+
+    The files written here are removed when the application ends, whatever the session's settings.
+    """
     spark = rows.sparkSession
-    if SCRATCH_PREFIX not in (spark.sparkContext.getCheckpointDir() or ""):
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(scratch_folder(spark).path)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    Folder(spark, saved._jdf.logicalPlan().rdd().getCheckpointFile().get()).remove_at_exit()
+    return saved
 
 
 def stored(rows: DataFrame) -> DataFrame:

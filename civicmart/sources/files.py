@@ -51,9 +51,13 @@ class Folder:
         folder = self / name
         if folder.exists():
             raise FileExistsError(folder.path)
-        self._files.deleteOnExit(folder.make()._location)
+        folder.make().remove_at_exit()
         return folder
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that it made itself."""
+        self._files.deleteOnExit(self._location)
+
     def rename(self, target: Folder) -> None:
         """Give the folder a new path, at which nothing may exist yet."""
         if target.exists():

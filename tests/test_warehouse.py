@@ -1,5 +1,7 @@
 """Publishing tables, and the shared folder."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicmart.ingest import RAW_TABLE
 from civicmart.plans import FACT
-from civicmart.session import SCRATCH_PREFIX, checkpoint, shared_folder
+from civicmart.session import shared_folder
 from civicmart.sources import warehouse as warehouse_module
 from civicmart.sources.layouts import load_days
 from civicmart.sources.warehouse import APPEND, FULL, MERGE, Table, Warehouse
@@ -128,11 +130,20 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, warehouse, tmp_pa
         table.adopt(str(source), spark.range(1).schema)
 
 
-def test_checkpoints_lie_in_a_folder_that_ends_with_the_application(spark, tmp_path):
-    spark.sparkContext.setCheckpointDir(str(tmp_path))
-    checkpoint(spark.range(1))
-    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
-    assert folder.parent.name.startswith(SCRATCH_PREFIX) and any(folder.glob("rdd-*"))
+def test_no_intermediate_file_outlives_a_plain_session(tmp_path):
+    application = f"""
+from pyspark.sql import SparkSession
+from civicmart.session import checkpoint, stored
+
+settings = {{"spark.checkpoint.dir": "{tmp_path}", "spark.ui.enabled": "false"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert stored(checkpoint(spark.range(3))).count() == 3
+"""
+    (tmp_path / "not ours").touch()
+    # Reading the output to its end also waits for the JVM, which outlasts Python by a moment.
+    command = [sys.executable, "-c", application]
+    subprocess.run(command, check=True, capture_output=True, cwd=Path(__file__).parents[1])
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["not ours"]
 
 
 def _session(master: str, settings: dict) -> SimpleNamespace:
