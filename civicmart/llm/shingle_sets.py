@@ -23,8 +23,8 @@ from civicmart.llm.words import chain, ngram_hashes, non_blanks
 
 # A shingle's count only orders it and spares work, so one that is too high changes no result.
 KEY_BYTES = 4
-# Shingles per matrix product in a tile.
-COLUMNS_AT_ONCE = 4096
+# The entries of a matrix that a tile multiplies at once.
+MATRIX_ENTRIES = 2**21
 
 
 class Similarity(NamedTuple):
@@ -92,16 +92,19 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray, wanted: np.ndarray) -> np
     if wanted.any():
         sides = [from_lists(side.take(rows)) for side, rows in zip((left, right), chosen)]
         common = np.intersect1d(*(distinct(values) for values, _ in sides), assume_unique=True)
-        for first, second in zip(*(_incidence(*side, common) for side in sides)):
+        step = max(MATRIX_ENTRIES // max(map(len, chosen)), 1)
+        for first, second in zip(*(_incidence(*side, common, step) for side in sides)):
             overlaps[np.ix_(*chosen)] += (first @ second.T).astype(np.int64)
     return overlaps
 
 
-def _incidence(values: np.ndarray, offsets: np.ndarray, common: np.ndarray) -> Iterator[np.ndarray]:
-    """The matrix of which list holds which of the ``common`` values, some columns at a time."""
+def _incidence(
+    values: np.ndarray, offsets: np.ndarray, common: np.ndarray, step: int
+) -> Iterator[np.ndarray]:
+    """Which list holds which of the ``common`` values, as matrices of ``step`` columns."""
     rows, columns = owners(offsets), index_in(values, common)
-    for start in range(0, len(common), COLUMNS_AT_ONCE):
-        width = min(COLUMNS_AT_ONCE, len(common) - start)
+    for start in range(0, len(common), step):
+        width = min(step, len(common) - start)
         inside = (columns >= start) & (columns < start + width)
         matrix = np.zeros((len(offsets) - 1, width), np.float32)
         matrix[rows[inside], columns[inside] - start] = 1
