@@ -109,7 +109,7 @@ def _next_increment(
     mark = merged_until(warehouse.table(name))
     until = until and max(until, mark or until)
     ledger = warehouse.table(name + LEDGER_SUFFIX)
-    draft, span = _draft_ledger(_loads(raw, None, until), ledger)
+    draft, span = _draft_ledger(_loads(raw, None, until), ledger, afresh=mark is None)
     if span is None and mark is not None:
         return None
 
@@ -123,10 +123,12 @@ def _next_increment(
     return _Increment(rows, _LABEL_PREFIX + instant_label(until), draft)
 
 
-def _draft_ledger(rows: DataFrame, ledger: Table) -> tuple[Draft, list[datetime] | None]:
+def _draft_ledger(
+    rows: DataFrame, ledger: Table, afresh: bool
+) -> tuple[Draft, list[datetime] | None]:
     """The next ledger, and the first and last load time that has rows which are not yet merged."""
     counts = rows.groupBy("_loaded_at").agg(F.count("*").alias("raw_rows"))
-    merged = ledger.read() if ledger.exists() else counts.limit(0)
+    merged = ledger.read() if ledger.exists() and not afresh else counts.limit(0)
     compared = counts.join(merged.selectExpr("_loaded_at", "raw_rows merged"), "_loaded_at", "left")
     entries = compared.selectExpr(*counts.columns, "NOT raw_rows <=> merged AS has_grown")
 
