@@ -117,7 +117,7 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     keyed = docs.select("doc_id", row_key().alias("row_key"), "text")
     profiles = stored(profile(keyed, similarity))
     sets = profiles.where("reach is not null").selectExpr(
-        "set_key", "n_shingles size", "shingles", "prefixes", "reach"
+        "set_key", "n_shingles size", "rarity", "shingles", "prefixes", "reach"
     )
     return profiles, stored(sets.distinct().withColumn("node", F.monotonically_increasing_id()))
 
@@ -133,15 +133,15 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     At the first shingle that two sets share, what is left of either bounds their overlap.
     """
     entries = F.arrays_zip(F.col("prefixes")[0].alias("shingle"), "reach")
-    postings = sets.select("node", "size", F.inline(entries).alias("shingle", "reach"))
+    postings = sets.select("node", "size", "rarity", F.inline(entries).alias("shingle", "reach"))
     lists = postings.groupBy("shingle").agg(
         F.count("*").alias("crowd"),
         F.min("size").alias("smallest"),
-        F.max_by("node", F.col("reach") / F.col("size")).alias("hub"),
+        F.min_by("node", "rarity").alias("hub"),
     )
     listed = lookup(postings, stored(lists.where("crowd > 1")), ["shingle"])
     useful = _suffices(F.col("reach"), F.col("size") + F.col("smallest"), similarity)
-    return stored(listed.where(useful).drop("smallest"))
+    return stored(listed.where(useful).drop("smallest", "rarity"))
 
 
 def _with_hubs(postings: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ scalable processing of string similarity join", TKDE 2013).
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
@@ -44,7 +45,8 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
     That is ``n_shingles`` and the digest ``set_key``, which is null if the set is empty. A set can
     only link with another if enough of its shingles occur outside its own copies. Just those sets
     get ``shingles``, the ones that do, and ``prefixes``, one per order; ``reach`` tells for each
-    shingle of the first prefix how much of the set is left from there on.
+    shingle of the first prefix how much of the set is left from there on. ``rarity`` is the mean
+    inverse frequency of the shingles, which is least for the text that near copies derive from.
     """
     if not (0 < similarity.percent <= 100 and similarity.words > 0 and similarity.orders > 0):
         raise ValueError(f"Not a valid similarity: {similarity}")
@@ -61,7 +63,7 @@ def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
         ngram_tables.join_own_counts(shingles, layout),
         layout,
         partial(_profile_block, similarity=similarity),
-        "n_shingles long, set_key binary, "
+        "n_shingles long, set_key binary, rarity double, "
         "shingles array<long>, prefixes array<array<long>>, reach array<long>",
     )
 
@@ -140,12 +142,15 @@ def _profile_block(block: Block, counts_of: CountsOf, similarity: Similarity) ->
     elsewhere = frequency > np.repeat(copies, sizes)
     needed = np.maximum(-(-similarity.percent * sizes // 100), 1)
 
-    shared, prefixes, reach = ([None] * len(sets) for _ in range(3))
+    rarity, shared, prefixes, reach = ([None] * len(sets) for _ in range(4))
     for row in np.flatnonzero(np.diff(offsets_of(elsewhere)[offsets]) >= needed):
         own = slice(offsets[row], offsets[row + 1])
         kept, frequent = sets[row][elsewhere[own]], frequency[own][elsewhere[own]]
         # Shingles that no other set has cannot be in an overlap, and so shorten every prefix.
         length = len(kept) - needed[row] + 1
+        # A trace of the digest breaks ties, so that all lists agree on the most central set.
+        trace = int.from_bytes(digests[row][:4]) / 2**52
+        rarity[row] = math.fsum(1 / frequency[own]) / sizes[row] * (1 + trace)
         shared[row] = kept.view(np.int64)
         prefixes[row] = [
             shared[row][_sorted_by(order, kept, frequent)[:length]]
@@ -157,6 +162,7 @@ def _profile_block(block: Block, counts_of: CountsOf, similarity: Similarity) ->
     return {
         "n_shingles": sizes,
         "set_key": pa.array(digests, pa.binary(), mask=sizes == 0),
+        "rarity": pa.array(rarity, pa.float64()),
         "shingles": pa.array(shared, lists),
         "prefixes": pa.array(prefixes, pa.list_(lists)),
         "reach": pa.array(reach, lists),

@@ -75,6 +75,22 @@ def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     )
 
 
+@pytest.mark.parametrize("words, original", [(60, True), (120, False)])
+def test_a_flood_of_near_copies_is_settled_without_any_tile(spark, monkeypatch, words, original):
+    find_tiles, tiles = jaccard._tiles, []
+
+    def counted(*arguments):
+        tiles.append(find_tiles(*arguments))
+        return tiles[-1]
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    base = prose("flood", words)
+    texts = [edited(base, n, 1) for n in range(3000)] + [base] * original
+    found = jaccard.similarity_classes(documents(spark, numbered(texts)))
+    assert set(rows_of(found, "component_id", "component_size")) == {(0, len(texts))}
+    assert tiles[0].isEmpty()
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose("kept", 200)
     rows = [(7, text, "aa", "b"), (3, edited(text, 1, 1), "aa", "c"), (None, text, "aa", "d")]
