@@ -24,6 +24,7 @@ from civicmart.session import checkpoint
 
 SHARD_ROWS = 4096
 QUERY_BLOCK_ROWS = 8192
+MAX_TASKS = 100_000
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -59,9 +60,7 @@ def build_index(
         f"dims int, shard long, embedding {dict(sharded.dtypes)['embedding']}, node int, "
         "neighbours array<int>, vec_ids array<long>"
     )
-    # Building takes far longer than its bytes suggest, so Spark is kept from merging the shards.
-    [(tasks,)] = shards.agg(F.coalesce(4 * F.sum("parts"), F.lit(1))).collect()
-    spread = sharded.repartition(tasks, "dims", "shard")
+    spread = sharded.repartition(_tasks_for(shards, "parts"), "dims", "shard")
     return checkpoint(spread.groupBy("dims", "shard").applyInArrow(index_shard, schema))
 
 
@@ -84,8 +83,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int =
 
     queries, blocks = _dealt(queries, QUERY_BLOCK_ROWS, "block")
     shards = checkpoint(index.groupBy("dims").agg((F.max("shard") + 1).alias("parts")))
-    pairs = shards.toDF("dims", "shards").join(blocks, "dims")
-    [(tasks,)] = pairs.selectExpr("least(coalesce(2 * sum(shards * parts), 1), 100000)").collect()
+    tasks = _tasks_for(shards.toDF("dims", "shards").join(blocks, "dims"), "shards * parts")
     found = (
         to_every(index, blocks, "block")
         .groupBy("dims", "shard", "block")
@@ -110,6 +108,12 @@ def _dealt(vectors: DataFrame, part_rows: int, name: str) -> tuple[DataFrame, Da
     return lookup(rows, counts, ["dims"]).withColumn(name, part).drop("parts"), counts
 
 
+def _tasks_for(counts: DataFrame, groups: str) -> int:
+    """Enough tasks that few groups share one. By their bytes alone, Spark would merge them."""
+    [(total,)] = counts.selectExpr(f"sum({groups})").collect()
+    return min(4 * (total or 1), MAX_TASKS)
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return arrays.from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
 
