@@ -28,8 +28,8 @@ from civicmart.operators.skew import join_suited_to, lookup
 from civicmart.session import checkpoint
 
 # Priorities are whole numbers with this many digits of this many bits.
-PRIORITY_DIGITS = 3
-DIGIT_BITS = 13
+PRIORITY_DIGITS = 5
+DIGIT_BITS = 8
 
 
 class Mix(NamedTuple):
