@@ -139,7 +139,7 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.min("size").alias("smallest"),
         F.min_by("node", "rarity").alias("hub"),
     )
-    listed = lookup(postings, stored(lists.where("crowd > 1")), ["shingle"])
+    listed = salted_join(postings, lists.where("crowd > 1"), ["shingle"])
     useful = _suffices(F.col("reach"), F.col("size") + F.col("smallest"), similarity)
     return stored(listed.where(useful).drop("smallest", "rarity"))
 
