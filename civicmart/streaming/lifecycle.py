@@ -14,12 +14,13 @@ from civicmart.operators.changes import DELETED, rows_touched_by
 from civicmart.operators.ranking import best_per_group
 from civicmart.operators.scd2 import with_is_current
 from civicmart.operators.sequences import Sequences
-from civicmart.plans.staging import columns_to_stage, request_loads
+from civicmart.plans.staging import columns_to_stage, packed_rows, request_loads
 from civicmart.schemas import VALUE_FIELDS
 from civicmart.sources.warehouse import Table
 from civicmart.streaming.job import StreamJob
 
 _REQUEST = ["unique_key"]
+_LOAD = [*_REQUEST, "_loaded_at"]
 
 
 class _FollowsLoads(StreamJob):
@@ -34,7 +35,8 @@ class _FollowsLoads(StreamJob):
         """
         fields = [name for name in batch.columns if name in VALUE_FIELDS]
         earlier = self.seen.read() if self.seen.exists() else None
-        self.seen.append(best_per_group(batch, [*_REQUEST, "_loaded_at"], fields), label)
+        counting = best_per_group(packed_rows(batch, fields), _LOAD, ["fields"])
+        self.seen.append(counting.select(*_LOAD, "fields.*"), label)
         rows = arrived = self.seen.read_part(label)
         if earlier is not None:
             rows = arrived.unionByName(rows_touched_by(earlier, arrived, "unique_key"))
