@@ -45,11 +45,11 @@ LAYOUTS = (
     Layout(
         "message_parts",
         ("messages[].content[].text",),
-        "messages array<struct<role: string, content: string>>",
+        # Only a variant tells a list of parts from a text that looks like one.
+        "messages array<struct<role: string, content: variant>>",
         """transform(r.messages, m -> struct(m.role, coalesce(
-            if(m.content like '[%',
-               array_join(from_json(m.content, 'array<struct<text: string>>').text, ''), null),
-            m.content)))""",
+            array_join(try_cast(m.content AS array<struct<text: string>>).text, ''),
+            try_cast(m.content AS string))))""",
     ),
     Layout(
         "messages",

@@ -43,6 +43,15 @@ def test_every_layout_gives_the_same_turns(spark):
     assert len({row.fingerprint for row in found}) == len(records)
 
 
+def test_a_text_that_looks_like_parts_stays_a_text(spark):
+    parts = [{"type": "image"}, {"type": "text", "text": "Name "}, {"text": "it"}]
+    answers = ['[{"label": "cat"}]', '[{"text": "cat"}]', "[]", "[1] cat", "", "é" * 500_000, None]
+    messages = [{"role": "user", "content": parts}]
+    messages += [{"role": "assistant", "content": answer} for answer in answers]
+    [found] = converted(spark, [{"messages": messages}])
+    assert found.turns == [("user", "Name it"), *(("assistant", text or "") for text in answers)]
+
+
 def test_fingerprints_follow_the_paths_and_not_the_values(spark):
     assert field_paths('{"a": [{"b": 1}, {"c": [2]}], "d": null}') == {"a[].b", "a[].c[]"}
     record = {"system": "S", "instruction": "Add", "input": "1, 2", "output": 3}
