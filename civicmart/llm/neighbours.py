@@ -10,13 +10,15 @@ compared with those of the same length. Rows that share an id count as one item,
 their distances. Other columns are ignored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from civicmart.functions.rows import sum_or_zero
 from civicmart.llm import arrays
 from civicmart.llm.proximity_graph import BATCH, GraphSettings, beam_search, build_graph
 from civicmart.operators.skew import lookup
@@ -28,6 +30,10 @@ MAX_TASKS = 100_000
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# Takes a shard's points and graph, some queries and the least number of nodes to offer to each.
+# Gives the pairs to compare, as the indexes of their queries and of their nodes.
+_Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]]
+
 
 def build_index(
     vectors: DataFrame, shard_rows: int = SHARD_ROWS, settings: GraphSettings = GraphSettings()
@@ -69,12 +75,32 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 10, beam: int =
 
     The columns are ``query_id``, ``rank`` from 1, ``vec_id`` and the distance ``score``. Ties go
     to the smaller id. With fewer than ``k`` other rows, all are returned. A wider ``beam`` finds
-    more of the true neighbours.
+    more of the true neighbours; ``measure_recall`` tells how many.
+    """
+    return _nearest(index, queries, k, partial(_within_beam, beam=beam))
+
+
+def measure_recall(index: DataFrame, queries: DataFrame, k: int = 10, beam: int = 64) -> float:
+    """The share of the queries' true ``k`` nearest rows that ``search_index`` finds.
+
+    The truth comes from comparing each block of queries with every vector, shard by shard. A row
+    that ties with the last true neighbour counts as one. With nothing to find, the recall is 1.
     """
+    exact = _nearest(index, queries, k, _by_brute_force).groupBy("query_id")
+    truth = exact.agg(F.count("*").alias("wanted"), F.max("score").alias("reach"))
+    judged = truth.join(search_index(index, queries, k, beam), "query_id", "left")
+    tallies = judged.groupBy("query_id", "wanted").agg(F.expr("count_if(score <= reach) hits"))
+    [(hits, wanted)] = tallies.agg(sum_or_zero("hits"), sum_or_zero("wanted")).collect()
+    return hits / wanted if wanted else 1.0
+
+
+def _nearest(index: DataFrame, queries: DataFrame, k: int, propose: _Proposer) -> DataFrame:
+    """Bring each block of queries to each shard, and rank what the shards propose."""
 
     def search_shard(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        found = _search(nodes.sort_by("node"), asked, k, beam) if len(nodes) and len(asked) else []
-        return pa.Table.from_batches(found, _FOUND)
+        if not (len(nodes) and len(asked)):
+            return _FOUND.empty_table()
+        return pa.Table.from_batches(_search(nodes.sort_by("node"), asked, k, propose), _FOUND)
 
     def to_every(rows: DataFrame, counts: DataFrame, name: str) -> DataFrame:
         numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -118,17 +144,37 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return arrays.from_lists(rows["embedding"])[0].astype(np.float64).reshape(len(rows), -1)
 
 
-def _search(nodes: pa.Table, asked: pa.Table, k: int, beam: int) -> Iterator[pa.RecordBatch]:
+def _within_beam(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: int, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
+    beams, _ = beam_search(points, graph, queries, max(beam, least))
+    return np.nonzero(beams >= 0)[0], beams[beams >= 0]
+
+
+def _by_brute_force(
+    points: np.ndarray, _graph: np.ndarray, queries: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.add.outer((queries**2).sum(axis=1), (points**2).sum(axis=1))
+    squared = lengths - 2 * queries @ points.T
+    # That difference loses digits, so all nodes that could be among the nearest are offered.
+    error = 1e-12 * lengths
+    return np.nonzero(squared - error <= np.partition(squared + error, least - 1)[:, [least - 1]])
+
+
+def _search(
+    nodes: pa.Table, asked: pa.Table, k: int, propose: _Proposer
+) -> Iterator[pa.RecordBatch]:
     points = _matrix(nodes)
     neighbours, edges = arrays.from_lists(nodes["neighbours"])
     graph = np.full((len(nodes), max(np.diff(edges).max(), 1)), -1)
     graph[np.arange(graph.shape[1]) < np.diff(edges)[:, None]] = neighbours
     ids, members = arrays.from_lists(nodes["vec_ids"])
+    # So many nodes hold k ids besides a query's own, even if ids repeat.
+    least = min(k + 1 + len(ids) - len(arrays.distinct(ids)), len(nodes))
 
     for batch in asked.to_batches(BATCH):
         queries = _matrix(batch)
-        beams, _ = beam_search(points, graph, queries, max(beam, k + 1))
-        query, node = np.nonzero(beams >= 0)[0], beams[beams >= 0]
+        query, node = propose(points, graph, queries, least)
         scores = np.linalg.norm(points[node] - queries[query], axis=1)
         # Of equal vectors only the k smallest ids can rank, besides the query's own.
         counts = np.minimum(np.diff(members)[node], k + 1)

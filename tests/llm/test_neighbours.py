@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from civicmart.llm import neighbours
-from civicmart.llm.neighbours import build_index, search_index
+from civicmart.llm.neighbours import build_index, measure_recall, search_index
 from civicmart.llm.proximity_graph import GraphSettings, beam_search, build_graph, prune
 from tests.rows import frame, rows_of
 
@@ -49,6 +49,23 @@ def test_recall_where_a_third_of_the_vectors_crowd_together(spark, monkeypatch):
     assert hits >= 0.95 * 600
 
 
+def test_the_measured_recall_of_a_poor_graph_is_that_of_all_pairs(spark):
+    points = np.random.default_rng(2).normal(size=(600, 24)).astype(np.float32)
+    vectors = table(spark, enumerate(points.tolist()))
+    index = build_index(vectors, shard_rows=300, settings=GraphSettings(degree=2))
+    queries = vectors.where("vec_id % 10 = 0")
+    truth = np.linalg.norm(points.astype(float)[:, None] - points, axis=2).argsort()[:, 1:6]
+    found = rows_of(search_index(index, queries, k=5, beam=6), "query_id", "vec_id")
+    recall = sum(vec_id in truth[query] for query, vec_id in found) / 300
+    assert 0 < recall < 0.9 and measure_recall(index, queries, k=5, beam=6) == recall
+
+
+def test_many_vectors_of_one_id_do_not_crowd_out_the_other_ids(spark):
+    rows = [(0, [1.0]), *((1, [2 + n / 100]) for n in range(100)), (2, [4.0]), (3, [5.0])]
+    found = search_index(build_index(table(spark, rows)), table(spark, rows[:1]), k=3)
+    assert rows_of(found) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0), (0, 3, 3, 4.0)]
+
+
 def test_ties_among_many_equal_vectors_go_to_the_smaller_ids(large_spark):
     vectors = table(large_spark, [(n, [1.0, 2.0]) for n in range(500)])
     found = search_index(build_index(vectors, shard_rows=200), vectors.where("vec_id = 1"), k=3)
@@ -64,4 +81,5 @@ def test_odd_vectors_take_no_part_and_few_are_all_returned(spark):
 
 
 def test_an_empty_table(spark):
-    assert not search_index(build_index(table(spark, [])), table(spark, [(0, [1.0])])).collect()
+    index, queries = build_index(table(spark, [])), table(spark, [(0, [1.0])])
+    assert not search_index(index, queries).collect() and measure_recall(index, queries) == 1

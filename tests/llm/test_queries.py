@@ -2,6 +2,7 @@
 
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -55,6 +56,20 @@ def test_held_out_toxicity(spark, tables_root):
     assert caught >= 0.97 * judged.predicted.sum() and caught >= 0.85 * judged.toxic.sum()
 
 
+def test_the_neighbours_found_are_those_of_brute_force(spark, tables_root):
+    data_dir = str(tables_root / "sf0.1")
+    vectors = table(data_dir, "embeddings").set_index("vec_id").embedding.sort_index()
+    points = np.stack(vectors).astype(float)
+    found = queries.nearest_neighbours(spark, data_dir).toPandas()
+    assert {*found.query_id} == {no for no in vectors.index if no % 100 == 0}
+    recalls = []
+    for query, own in found.groupby("query_id"):
+        distances = pd.Series(np.linalg.norm(points - vectors[query], axis=1), vectors.index)
+        assert own.score.tolist() == pytest.approx(distances[own.vec_id].tolist(), rel=1e-12)
+        recalls.append(distances.drop(query).nsmallest(10).index.isin(own.vec_id).mean())
+    assert np.mean(recalls) >= 0.95
+
+
 def test_every_source_comes_near_its_target(spark, city_dir):
     mix = queries.source_mix(spark, city_dir).toPandas().merge(table(city_dir, "documents"))
     assert mix["size"].tolist() == [len(text.encode().split()) for text in mix.text]
