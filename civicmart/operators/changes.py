@@ -4,13 +4,13 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
 from civicmart.operators.ranking import best_per_group
-from civicmart.operators.skew import lookup
+from civicmart.operators.skew import join_suited_to, measured_bytes
 
 # The flag that marks a change as a deletion of its key.
 DELETED = "_deleted"
@@ -36,26 +36,29 @@ def rows_touched_by(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     concern recent ones, so that skips most of a table that grows load by load. A few old keys
     only add ranges of their own.
     """
-    near = rows.where(_key_ranges(changes, key))
-    return lookup(near, changes.select(key), [key], "left_semi")
+    keys = changes.select(key)
+    ranges = _key_ranges(keys, key)
+    inside = (F.col(key).between(span.least, span.greatest) for span in ranges)
+    join = join_suited_to(keys, sum(span.bytes for span in ranges))
+    return join(rows.where(reduce(or_, inside, F.lit(False))), keys, [key], "left_semi")
 
 
-def _key_ranges(changes: DataFrame, key: str) -> Column:
-    """The condition that a key lies in one of a few ranges which cover all changed keys.
+def _key_ranges(keys: DataFrame, key: str) -> list[Row]:
+    """A few ranges, ``least`` to ``greatest``, that share out all keys and their ``bytes``.
 
     A range holds the keys that agree but for their last characters. As few of those are ignored
     as ``MAX_KEY_RANGES`` allows.
     """
     ignored = F.explode(F.array(*map(F.lit, (3, 4, 6, 2**30)))).alias("ignored")
     stem = F.left(F.col(key), F.length(key) - F.col("ignored"))
-    ranges = changes.select(key, ignored).groupBy("ignored", stem)
-    ranges = ranges.agg(F.min(key).alias("least"), F.max(key).alias("greatest"))
+    ranges = keys.select(key, ignored).groupBy("ignored", stem)
+    ranges = ranges.agg(
+        F.min(key).alias("least"), F.max(key).alias("greatest"), measured_bytes(keys).alias("bytes")
+    )
     found = ranges.orderBy(F.desc("ignored")).limit(MAX_KEY_RANGES + 1).collect()
     if len(found) > MAX_KEY_RANGES:
         found = [row for row in found if row.ignored > found[-1].ignored]
-    finest = (row for row in found if row.ignored == found[-1].ignored)
-    inside = (F.col(key).between(row.least, row.greatest) for row in finest)
-    return reduce(or_, inside, F.lit(False))
+    return [row for row in found if row.ignored == found[-1].ignored]
 
 
 def compare_by_key(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -72,10 +72,18 @@ def gather_unless_hot(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if find_hot_keys(rows, keys) else rows.repartition(*keys)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table and tell whether it is small enough to send to every executor."""
-    row_bytes = " + ".join(map(_field_bytes, table.schema))
-    [(size,)] = table.agg(sum_or_zero(F.expr(row_bytes))).collect()
+def measured_bytes(table: DataFrame) -> Column:
+    """An aggregate that gives an upper estimate of the bytes that a table's rows take."""
+    return sum_or_zero(F.expr(" + ".join(map(_field_bytes, table.schema))))
+
+
+def fits_broadcast(table: DataFrame, size: int | None = None) -> bool:
+    """Whether a table is small enough to send to every executor.
+
+    It is measured here, unless ``size`` has its ``measured_bytes`` from another pass over it.
+    """
+    if size is None:
+        [(size,)] = table.agg(measured_bytes(table)).collect()
     return size <= BROADCAST_BYTES.value(table.sparkSession)
 
 
@@ -94,9 +102,9 @@ def lookup(
     return join_suited_to(table)(rows, table, keys, how, null_safe)
 
 
-def join_suited_to(table: DataFrame) -> Callable[..., DataFrame]:
+def join_suited_to(table: DataFrame, size: int | None = None) -> Callable[..., DataFrame]:
     """Measure a table once, for several joins like ``lookup`` with it or with others as large."""
-    return _broadcast_join if fits_broadcast(table) else salted_join
+    return _broadcast_join if fits_broadcast(table, size) else salted_join
 
 
 def _broadcast_join(
