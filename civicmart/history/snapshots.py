@@ -24,6 +24,7 @@ TRACKED = ("status",)
 
 REPAIRED_LABEL = "repaired"
 _LABEL_PREFIX = "snapshot-"
+_TRACKED_FIELDS = [f"fields.{name}" for name in TRACKED]
 
 
 def status_key() -> Column:
@@ -42,7 +43,6 @@ def take_snapshot(
     The first snapshot creates the table, or rewrites a history that came from elsewhere without
     its repeated rows. Later ones read only the open versions, and write those that they touch. A
     snapshot that is already published is not taken again, and ``as_of`` may not go backwards.
-    The keys of ``staged`` are read twice, so it should be stored.
     """
     label = _LABEL_PREFIX + instant_label(as_of)
     labels = history.labels()
@@ -76,15 +76,19 @@ def replay_history(raw: DataFrame, runs: DataFrame) -> DataFrame:
     snapshots = Timeline(times, "snapshot_at", forward=True)
     seen = snapshots.join(packed_rows(raw, raw_fields(HISTORY_ATTRIBUTES)), "_loaded_at")
     observations = Sequences.of(seen, ["unique_key"], ["snapshot_at"], keep_greatest(PRECEDENCE))
-    return candidate_versions(observations).where("starts_version").drop("starts_version")
+    return _as_history(scd2.mark_versions(observations, _TRACKED_FIELDS).where("starts_version"))
 
 
-def candidate_versions(observations: Sequences) -> DataFrame:
-    """Each packed raw row in the layout of the history, and whether it ``starts_version``."""
-    marked = scd2.mark_versions(observations, [f"fields.{name}" for name in TRACKED])
-    columns = (*HISTORY_ATTRIBUTES, "valid_from", "valid_to", "starts_version")
+def history_changes(loads: Sequences, arrived: str) -> DataFrame:
+    """What to merge into the history of packed loads, once those flagged ``arrived`` count too."""
+    return _as_history(scd2.revise_versions(loads, _TRACKED_FIELDS, arrived), DELETED)
+
+
+def _as_history(versions: DataFrame, *flags: str) -> DataFrame:
+    """Versions that hold a packed raw row, in the layout of the history."""
+    columns = (*HISTORY_ATTRIBUTES, "valid_from", "valid_to", *flags)
     return (
-        type_requests(marked.select("*", "fields.*"), columns)
+        type_requests(versions.select("*", "fields.*"), columns)
         .withColumn("status_key", status_key())
-        .select(*STATUS_HISTORY.names, "starts_version")
+        .select(*STATUS_HISTORY.names, *flags)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.rows import differs
+from civicmart.operators.changes import DELETED
 from civicmart.operators.frames import union_all
 from civicmart.operators.sequences import Sequences
 
@@ -41,12 +42,14 @@ def advance(
     marks the rows that this snapshot touched.
 
     Both inputs go through one shuffle, in which a key's current row follows its open versions.
+    ``current`` has one row per key, so hot keys are looked for among the open versions alone.
     """
     state, is_new = F.struct(*tracked), F.col("_is_new")
     offered = current.withColumns({"valid_from": F.lit(as_of), "_is_new": F.lit(True)})
     both = union_all([open_versions.withColumn("_is_new", F.lit(False)), offered])
+    order = ["_is_new", "valid_from"]
     rows = (
-        Sequences.of(both, key, ["_is_new", "valid_from"], reduce=lambda rows, _: rows.distinct())
+        Sequences.of(both, key, order, lambda rows, _: rows.distinct(), counted=open_versions)
         .with_next("_now", F.when(is_new, state))
         .with_previous("_is_known", F.when(~differs("_now", state), True))
         .rows.where(~is_new | F.isnull("_is_known"))
@@ -74,6 +77,23 @@ def mark_versions(observations: Sequences, tracked: Sequence[str]) -> DataFrame:
     return rows.withColumns({"starts_version": starts, "valid_from": F.col(time)}).drop("_previous")
 
 
+def revise_versions(observations: Sequences, tracked: Sequence[str], arrived: str) -> DataFrame:
+    """The changes that the observations flagged ``arrived`` make to the versions of the others.
+
+    An arrival, however late, reaches three rows at most: itself, the version that it falls into or
+    ends, and the next observation. Those of them that start no version are marked ``DELETED``.
+    """
+    [time], is_new = observations.order, F.col(arrived)
+    around = observations.with_previous("_follows_arrival", is_new)
+    rows = mark_versions(around.with_next("_next_arrival", F.when(is_new, F.col(time))), tracked)
+    is_hit = F.expr("starts_version AND _next_arrival <= coalesce(valid_to, _next_arrival)")
+    return (
+        rows.where(is_new | F.col("_follows_arrival") | is_hit)
+        .withColumn(DELETED, ~F.col("starts_version"))
+        .drop("starts_version", "_follows_arrival", "_next_arrival")
+    )
+
+
 def with_is_current(history: DataFrame) -> DataFrame:
     """Flag the open versions."""
     return history.withColumn("is_current", F.isnull("valid_to"))

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.parsing import read_time
 from civicmart.history import VERSION_KEY
-from civicmart.history.snapshots import HISTORY_ATTRIBUTES, candidate_versions
+from civicmart.history.snapshots import HISTORY_ATTRIBUTES, history_changes
 from civicmart.operators.changes import DELETED, rows_touched_by
 from civicmart.operators.ranking import best_per_group
 from civicmart.operators.scd2 import with_is_current
-from civicmart.operators.sequences import Sequences
-from civicmart.plans.staging import columns_to_stage, packed_rows, request_loads
+from civicmart.operators.sequences import Sequences, keep_greatest
+from civicmart.plans.staging import columns_to_stage, packed_rows
 from civicmart.schemas import VALUE_FIELDS
 from civicmart.sources.warehouse import Table
 from civicmart.streaming.job import StreamJob
 
 _REQUEST = ["unique_key"]
 _LOAD = [*_REQUEST, "_loaded_at"]
+_ARRIVED = "_arrived"
 
 
 class _FollowsLoads(StreamJob):
@@ -31,16 +32,20 @@ class _FollowsLoads(StreamJob):
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
         """Store a batch; return it as stored, and all loads so far of the requests it touches.
 
-        Of a request's rows with one load time only the one that counts is stored.
+        Of a request's rows with one load time only the one that counts is stored. The batch's own
+        loads are flagged ``_ARRIVED``, also if an interrupted attempt has stored them before.
         """
         fields = [name for name in batch.columns if name in VALUE_FIELDS]
         earlier = self.seen.read() if self.seen.exists() else None
         counting = best_per_group(packed_rows(batch, fields), _LOAD, ["fields"])
         self.seen.append(counting.select(*_LOAD, "fields.*"), label)
-        rows = arrived = self.seen.read_part(label)
+        arrived = self.seen.read_part(label)
+        rows = packed_rows(arrived, fields).withColumn(_ARRIVED, F.lit(True))
         if earlier is not None:
-            rows = arrived.unionByName(rows_touched_by(earlier, arrived, "unique_key"))
-        return arrived, request_loads(rows, fields)
+            touched = packed_rows(rows_touched_by(earlier, arrived, "unique_key"), fields)
+            rows = rows.union(touched.withColumn(_ARRIVED, F.lit(False)))
+        winner = keep_greatest(["fields", _ARRIVED])
+        return arrived, Sequences.of(rows, _REQUEST, ["_loaded_at"], winner)
 
 
 class StatusHistory(_FollowsLoads):
@@ -51,9 +56,7 @@ class StatusHistory(_FollowsLoads):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         _, loads = self.remember(batch, label)
-        # A load that used to start a version no longer does once an older, equal one arrives.
-        changes = candidate_versions(loads).withColumn(DELETED, ~F.col("starts_version"))
-        self.table.merge(changes.drop("starts_version"), VERSION_KEY, label)
+        self.table.merge(history_changes(loads, _ARRIVED), VERSION_KEY, label)
 
     def result(self) -> DataFrame:
         return with_is_current(self.table.read())

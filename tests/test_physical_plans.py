@@ -14,7 +14,7 @@ from civicmart.ingest import RAW_TABLE
 from civicmart.operators import scd2
 from civicmart.operators.changes import rows_touched_by
 from civicmart.operators.sequences import Sequences
-from civicmart.operators.skew import lookup, salted_join
+from civicmart.operators.skew import BROADCAST_BYTES, lookup, salted_join
 from civicmart.plans import FACT
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
@@ -83,6 +83,13 @@ def test_a_snapshot_reads_the_open_versions_once(spark, warehouse, plan_of):
     assert re.search(r"PartitionFilters: .*_is_open", plan)
 
 
+def test_looking_for_hot_keys_leaves_the_current_rows_unread(spark):
+    unreadable = spark.range(1).selectExpr("string(raise_error('read')) unique_key", "'' status")
+    stored = history_frame(spark, [("1", 0, None, "Open")])
+    versions = scd2.advance(stored, unreadable, ["unique_key"], ["status"], LOAD_2)
+    assert versions.columns == [*stored.columns, scd2.CHANGED]
+
+
 def test_the_range_of_changed_keys_reaches_the_scan(spark, city_dir, plan_of):
     changes = spark.range(5, 8).selectExpr("string(id) AS unique_key")
     plan = plan_of(rows_touched_by(read_raw(spark, city_dir), changes, "unique_key"))
@@ -96,6 +103,17 @@ def test_one_old_key_does_not_widen_the_range_of_recent_ones(spark, city_dir, pl
     assert "GreaterThanOrEqual(unique_key,900001)" in plan
 
 
+@pytest.mark.parametrize("limit, broadcasts", [(3 * 22, True), (3 * 22 - 1, False)])
+def test_changed_keys_are_measured_along_with_their_ranges(spark, plan_of, limit, broadcasts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES.name, limit)
+    rows = session.range(1_000_000).selectExpr("string(id) AS unique_key")
+    changes = frame(session, "unique_key string", zip(["100001", "900001", "900002"]))
+    plan = plan_of(rows_touched_by(rows, changes, "unique_key"))
+    assert steps(plan, "SortMergeJoin") == (0 if broadcasts else 1)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civicmart.ingest.landing import QUARANTINE_TABLE
+from civicmart.operators.changes import DELETED
 from civicmart.schemas import API_PAGES, RAW_REQUESTS
 from civicmart.sources.warehouse import APPEND
 from civicmart.streaming.bursts import LocationBursts
@@ -74,6 +75,26 @@ def test_a_late_load_revises_the_history(warehouse):
     ]
 
 
+def test_a_batch_writes_only_the_versions_next_to_its_loads(warehouse):
+    def load(day, status):
+        return request(1, at(f"2026-03-{day:02}"), status=status)
+
+    job = StatusHistory(warehouse)
+    deliver(job, *(load(day, f"Step {day // 4}") for day in range(4, 31, 2)))
+    history = deliver(job, load(11, "Step 3"), load(20, "Step 9"), crash_at=job.name)
+    written = job.table.read_part(job.table.labels()[-1])
+    assert rows_of(written.selectExpr("day(valid_from)", "day(valid_to)", DELETED)) == [
+        (8, 11, False),
+        (11, 16, False),
+        (12, 16, True),
+        (16, 20, False),
+        (20, 22, False),
+        (22, 24, False),
+    ]
+    starts = [start.day for (start,) in rows_of(history, "valid_from")]
+    assert starts == [4, 8, 11, 16, 20, 22, 24, 28]
+
+
 def test_an_alert_is_raised_by_the_clock_and_cleared_or_withdrawn_by_a_closure(warehouse):
     job, due = OverdueAlerts(warehouse), {"due_date": "2026-03-14T12:00:00"}
     columns, due_at = ("unique_key", "alert_at", "cleared_at"), at(due["due_date"])
