@@ -23,8 +23,8 @@ from civicmart.llm.ngram_tables import Block, CountsOf, Layout
 from civicmart.llm.words import alphanumerics, chain, ngram_hashes
 
 BACKOFF = 0.4
-# With five bytes of hash and small blocks, one lookup in two million meets a wrong count.
-KEY_BYTES = 5
+# Every count enters a score, so n-grams are told apart by their whole 64-bit hash.
+KEY_BYTES = 8
 
 
 class BackoffModel(NamedTuple):
@@ -91,7 +91,7 @@ def _score_block(
 ) -> dict[str, np.ndarray]:
     document, lengths = owners(block.offsets), np.diff(block.offsets)
     # For each word: the count of the n-gram of the previous length that ends in it.
-    shorter = np.zeros(len(document))
+    shorter = np.zeros(len(document), np.int64)
     frequency, backoffs = np.ones(len(document)), np.zeros(len(document), np.int16)
     for n, (ngrams, offsets) in enumerate(_ngrams(block, order)):
         last_word = ranges(block.offsets[:-1] + max(n - 1, 0), np.diff(offsets))
@@ -101,8 +101,11 @@ def _score_block(
         if n == 0:
             frequency /= counts + 1
         else:
+            contexts = shorter[last_word - (n > 1)]
+            # Only a collision of hashes can make an n-gram more frequent than its context.
+            np.minimum(counts, contexts, out=counts)
             seen = last_word[counts > 0]
-            frequency[seen] = counts[counts > 0] / shorter[seen - (n > 1)]
+            frequency[seen] = counts[counts > 0] / contexts[counts > 0]
             backoffs[last_word] += 1
             backoffs[seen] = 0
         shorter[last_word] = counts

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ TEXT_BYTES_PER_ROW = 200
 BUCKETS_PER_BLOCK = 3
 MIN_BUCKETS = 64
 
+# Among the sorted hashes of a block, neighbours differ at random in this many low bytes.
+_LOW_BYTES = 5
+_LENGTH_BYTES = 4
 _TABLE = "table int, bucket long, keys binary, counts binary"
 _ANSWERS = "block long, table int, bucket long, counts binary"
 
@@ -52,18 +56,25 @@ class Block(NamedTuple):
 class Layout(NamedTuple):
     """How n-grams are spread and stored: by bucket, and within it by ``key_bytes`` of their hash.
 
-    A lookup meets another n-gram's count with a chance of the bucket's n-grams, about 2**19 with
-    the smallest blocks, in 256**key_bytes. Such a count is too high, never too low, and the same
-    for every lookup of the n-gram.
+    With eight bytes, bucket and key together are the whole hash. With fewer, a lookup meets
+    another n-gram's count with a chance of the bucket's n-grams, about 2**19 with the smallest
+    blocks, in 256**key_bytes. Such a count is too high, never too low, and the same for every
+    lookup of the n-gram.
     """
 
     block_bytes: int
     buckets: int
     key_bytes: int
 
+    @property
+    def span(self) -> int:
+        """The number of keys that a bucket can tell apart."""
+        return min(256**self.key_bytes, 2**64 // self.buckets + 1, 2**64 - 1)
+
     def slots(self, hashes: np.ndarray) -> np.ndarray:
-        """Bucket and key of each n-gram as one number, the bucket in the high bits."""
-        return mix(hashes) % np.uint64(self.buckets << 8 * self.key_bytes)
+        """Bucket and key of each n-gram as one number: ``bucket * span + key``."""
+        room = self.buckets * 256**self.key_bytes
+        return mix(hashes) % np.uint64(room) if room < 2**64 else mix(hashes)
 
 
 # Gives the n-gram hashes of a block: one array for each count table.
@@ -78,7 +89,7 @@ def layout_for(docs: DataFrame, key_bytes: int) -> Layout:
     ideal = max(math.isqrt(size * BUCKETS_PER_BLOCK * TEXT_BYTES_PER_ROW), MIN_BLOCK_BYTES)
     block_bytes = min(ideal, MAX_BLOCK_BYTES.value(docs.sparkSession))
     buckets = max(size * BUCKETS_PER_BLOCK // block_bytes, MIN_BUCKETS)
-    return Layout(block_bytes, min(buckets, 2 ** (64 - 8 * key_bytes) - 1), key_bytes)
+    return Layout(block_bytes, buckets, key_bytes)
 
 
 def word_blocks(docs: DataFrame, alphabet: Alphabet, layout: Layout) -> DataFrame:
@@ -223,13 +234,13 @@ def _bucket_rows(
     ngrams: np.ndarray, layout: Layout, table: int, block: pa.Scalar
 ) -> pa.RecordBatch:
     slots, counts = np.unique(layout.slots(ngrams), return_counts=True)
-    buckets = (slots >> np.uint64(8 * layout.key_bytes)).astype(np.int64)
+    buckets, keys = np.divmod(slots, np.uint64(layout.span))
     offsets = run_offsets(buckets)
     return pa.record_batch(
         {
             "table": np.full(len(offsets) - 1, table, np.int32),
-            "bucket": buckets[offsets[:-1]],
-            "keys": _pack_keys(slots, offsets, layout),
+            "bucket": buckets[offsets[:-1]].astype(np.int64),
+            "keys": _pack_keys(keys, offsets, layout),
             "counts": _pack_numbers(counts, offsets),
             "block": pa.repeat(block, len(offsets) - 1),
         }
@@ -249,16 +260,47 @@ def _answers(rows: pa.Table, counts: np.ndarray, offsets: np.ndarray) -> pa.Tabl
     return addresses.append_column("counts", _pack_numbers(counts, offsets))
 
 
-def _pack_keys(slots: np.ndarray, offsets: np.ndarray, layout: Layout) -> pa.Array:
-    low_bytes = slots.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, : layout.key_bytes]
-    return _to_binary(low_bytes.ravel(), offsets * layout.key_bytes)
+def _pack_keys(keys: np.ndarray, offsets: np.ndarray, layout: Layout) -> pa.Array:
+    """Rows of sorted keys, none of them empty. No bit of a key is lost.
+
+    A row of long keys holds their number, their low bytes, and the steps by which their high
+    bytes rise. A step mostly takes one byte, so a whole hash takes about six.
+    """
+    if layout.key_bytes <= _LOW_BYTES:
+        return _pack_fixed(keys, offsets, layout.key_bytes)
+    high = (keys >> np.uint64(8 * _LOW_BYTES)).astype(np.int32)
+    steps = np.diff(high, prepend=np.int32(0))
+    steps[offsets[:-1]] = high[offsets[:-1]]
+    lengths = _pack_fixed(np.diff(offsets), np.arange(len(offsets)), _LENGTH_BYTES)
+    low = _pack_fixed(keys, offsets, _LOW_BYTES)
+    return pc.binary_join_element_wise(lengths, low, _pack_numbers(steps, offsets), b"")
 
 
 def _unpack_keys(column: pa.ChunkedArray, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = _from_binary(column)
-    wide = np.zeros((len(data) // layout.key_bytes, 8), np.uint8)
-    wide[:, : layout.key_bytes] = data.reshape(-1, layout.key_bytes)
-    return wide.view("<u8").ravel(), offsets // layout.key_bytes
+    data, starts = _from_binary(column)
+    if layout.key_bytes <= _LOW_BYTES:
+        return _unpack_fixed(data, layout.key_bytes), starts // layout.key_bytes
+    heads = data[starts[:-1, None] + np.arange(_LENGTH_BYTES)]
+    lengths = _unpack_fixed(heads, _LENGTH_BYTES).astype(np.int64)
+    low_starts = starts[:-1] + _LENGTH_BYTES
+    edges = np.column_stack([low_starts, low_starts + lengths * _LOW_BYTES, starts[1:]])
+    section = np.repeat(np.tile(np.int8([0, 1, 2]), len(edges)), np.diff(edges.ravel(), prepend=0))
+    low, steps = data[section == 1], data[section == 2]
+
+    offsets, risen = offsets_of(lengths), offsets_of(_unpack_numbers(pa.array([steps.tobytes()])))
+    high = (risen[1:] - np.repeat(risen[offsets[:-1]], lengths)).astype(np.uint64)
+    return high << np.uint64(8 * _LOW_BYTES) | _unpack_fixed(low, _LOW_BYTES), offsets
+
+
+def _pack_fixed(values: np.ndarray, offsets: np.ndarray, width: int) -> pa.Array:
+    low_bytes = values.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :width]
+    return _to_binary(low_bytes.ravel(), offsets * width)
+
+
+def _unpack_fixed(data: np.ndarray, width: int) -> np.ndarray:
+    wide = np.zeros((data.size // width, 8), np.uint8)
+    wide[:, :width] = data.reshape(-1, width)
+    return wide.view("<u8").ravel()
 
 
 def _pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -4,10 +4,14 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from civicmart.llm import ngram_tables
+from civicmart.llm import backoff, ngram_tables
+from civicmart.llm.arrays import mix
 from civicmart.llm.backoff import fit_backoff, score_against_rest, score_documents
+from civicmart.llm.words import alphanumerics, split_words
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.rows import rows_of
@@ -68,6 +72,43 @@ def test_a_stored_model_scores_other_texts(spark, tmp_path):
     )
 
 
+def test_words_with_nearly_the_same_hash_keep_their_own_counts(spark):
+    # Made up for the test: two words whose hashes agree in their low 46 bits.
+    first, second = mix(split_words(["oincg zyob0"], alphanumerics).hashes)
+    assert first != second and (first ^ second) % 2**46 == 0
+    texts = ["a oincg b", "a zyob0 b"]
+    wanted = [(no, *expected(texts[no], counts_of([texts[1 - no]], 3), 3)) for no in (0, 1)]
+    columns = "doc_id", "n_words", "log10_score"
+    scored = score_against_rest(documents(spark, numbered(texts)))
+    assert_same_rows(scored.select(*columns).collect(), wanted)
+    model = fit_backoff(documents(spark, numbered(texts[1:])))
+    scored = score_documents(documents(spark, numbered(texts[:1])), model)
+    assert_same_rows(scored.select(*columns).collect(), wanted[:1])
+
+
+@pytest.mark.parametrize("leave_out", [True, False])
+def test_scores_stay_finite_when_keys_collide(spark, monkeypatch, leave_out):
+    monkeypatch.setattr(backoff, "KEY_BYTES", 1)
+    texts = [" ".join(f"d{no}w{place}" for place in range(1000)) for no in range(8)]
+    docs, others = documents(spark, numbered(texts[:4])), documents(spark, numbered(texts[4:]))
+    scored = score_against_rest(docs) if leave_out else score_documents(docs, fit_backoff(others))
+    scores = rows_of(scored, "log10_score", "perplexity")
+    assert len(scores) == 4
+    for log10_score, perplexity in scores:
+        assert -math.inf < log10_score <= 0 and 1 <= perplexity < math.inf
+
+
+@pytest.mark.parametrize("buckets", [1, 64, 301, 5_000_000])
+def test_bucket_and_packed_key_give_back_the_whole_hash(buckets):
+    layout = ngram_tables.Layout(1, buckets, backoff.KEY_BYTES)
+    hashes = np.arange(50_000, dtype=np.uint64)
+    rows = ngram_tables._bucket_rows(hashes, layout, 0, pa.scalar(0))
+    keys, offsets = ngram_tables._unpack_keys(rows["keys"], layout)
+    bucket = np.repeat(rows["bucket"].to_numpy(), np.diff(offsets)).astype(np.uint64)
+    assert bucket.max() < buckets
+    assert np.array_equal(bucket * np.uint64(layout.span) + keys, np.sort(mix(hashes)))
+
+
 def test_empty_tables_and_wordless_texts(spark):
     assert not score_against_rest(documents(spark, [])).collect()
     assert rows_of(score_against_rest(documents(spark, numbered([None])))) == [(0, 0, 0, 0.0, None)]
