@@ -41,7 +41,7 @@ def take_snapshot(
     """Close the versions whose status has changed and open new ones, both at ``as_of``.
 
     The first snapshot creates the table, or rewrites a history that came from elsewhere without
-    its repeated rows. Later ones read only the open versions, and write those that they touch. A
+    its repeated rows. Later ones compare only the open versions, and rewrite no closed ones. A
     snapshot that is already published is not taken again, and ``as_of`` may not go backwards.
     """
     label = _LABEL_PREFIX + instant_label(as_of)

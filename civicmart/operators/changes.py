@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
-from civicmart.operators.ranking import best_per_group
 from civicmart.operators.skew import join_suited_to, measured_bytes
 
 # The flag that marks a change as a deletion of its key.
@@ -17,16 +16,13 @@ DELETED = "_deleted"
 MAX_KEY_RANGES = 48
 
 
-def apply_changes(
-    rows: DataFrame, changes: DataFrame, key: Sequence[str], sequence: str | None = None
-) -> DataFrame:
+def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert, replace and delete rows by key; ``changes`` has their columns and ``DELETED``.
 
-    A key has one change, unless a ``sequence`` column says which of several is the last.
+    A key has one change.
     """
     untouched = join_on(rows, changes.select(*key), key, "left_anti", null_safe=True)
-    last = best_per_group(changes, key, [sequence]) if sequence else changes
-    return untouched.unionByName(last.where(f"NOT {DELETED}").select(*rows.columns))
+    return untouched.unionByName(changes.where(f"NOT {DELETED}").select(*rows.columns))
 
 
 def rows_touched_by(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -37,10 +37,6 @@ class Folder:
         joined = _java_class(jvm, "scala.Predef").genericWrapArray(paths).mkString("//\n")
         return sorted(path.rpartition("/")[2] for path in joined.split("//\n") if path)
 
-    def size(self) -> int:
-        """The bytes of all files inside."""
-        return self._files.getContentSummary(self._location).getLength()
-
     def make(self) -> Folder:
         """Create the folder and its parents, if need be."""
         self._files.mkdirs(self._location)

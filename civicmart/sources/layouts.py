@@ -1,5 +1,6 @@
 """How the warehouse's large tables are partitioned on disk, and filters that use it."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -25,6 +26,21 @@ LAYOUTS = {
     HISTORY_TABLE: Layout("_is_open", "int(valid_to IS NULL)"),
 }
 
+KEY_PARTITION = "_key_partition"
+KEY_PARTITIONS = 32
+
+
+def key_layout(key: Sequence[str]) -> Layout:
+    """The layout of a table that is kept by key: the key alone tells where a row lies.
+
+    Request keys are issued in order and changes mostly concern recent ones, so those that agree
+    but for their last five characters lie together.
+    """
+    hashed = ", ".join(f"`{name}`" for name in key)
+    if "unique_key" in key:
+        hashed = "left(unique_key, length(unique_key) - 5)"
+    return Layout(KEY_PARTITION, f"pmod(xxhash64({hashed}), {KEY_PARTITIONS})", tuple(key))
+
 
 def load_days(start: datetime | None, end: datetime | None) -> Column:
     """The partitions of the raw log that hold a span of load times; None leaves a side open."""

@@ -5,6 +5,9 @@ and a job cannot overwrite what it reads. So every write goes to a hidden draft
 rename publishes it as the table's next numbered part. A part carries a label, and a write whose
 label is already published is skipped, which is what lets jobs and streams restart.
 
+A merge writes the partitions that it touches anew. Its part names the other partitions, which stay
+where they are, so reading a table is always a plain scan.
+
 Published parts are never changed or removed; ``Warehouse.expired`` lists the folders that are no
 longer needed. A table takes one writer at a time, on a file system with atomic folder renames.
 """
@@ -17,29 +20,26 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from civicmart.operators.changes import DELETED, apply_changes
-from civicmart.operators.frames import local_frame, union_all
+from civicmart.operators.frames import join_on, local_frame, union_all
 from civicmart.session import checkpoint, concurrently, scratch_folder, use_utc
 from civicmart.sources.files import Folder
 from civicmart.sources.inputs import read_folder_stream
-from civicmart.sources.layouts import LAYOUTS, Layout
+from civicmart.sources.layouts import KEY_PARTITION, LAYOUTS, Layout, key_layout
 
-# What a part does to the rows before it: replaces them, adds to them, or changes them by key.
+# What a part does to the rows before it: replaces them, adds to them, or replaces some partitions.
 FULL, APPEND, MERGE = "full", "append", "merge"
 
-# Readers apply merged parts as they scan. The table is written out in full once there are this
-# many and they have this share of its size, so rewriting costs a multiple of the changes at most.
-MERGES_BEFORE_REWRITE = 12
-MERGED_SHARE_BEFORE_REWRITE = 0.25
-
 _PART_NAME = re.compile(rf"(\d+)-({FULL}|{APPEND}|{MERGE})-([\w.-]+)")
 _DESCRIPTION = "_part.json"
 _DRAFTS = "_drafts"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -98,11 +98,22 @@ class Table:
         return label is not None and label in self.labels()
 
     def superseded(self, keep: int = 0) -> list[Part]:
-        """The parts that full writes have replaced, but for the last ``keep`` earlier versions."""
-        older = self.parts()
+        """The parts that neither this version nor the last ``keep`` earlier ones have rows in."""
+        expired = set(self.expired(keep))
+        return [part for part in self.parts() if part.path in expired]
+
+    def expired(self, keep: int = 0) -> list[str]:
+        """The folders of superseded parts, and the replaced partitions of the other parts."""
+        older, in_use = self.parts(), set()
         for _ in range(keep + 1):
-            older = older[: len(older) - len(_current(older))]
-        return older
+            if version := _current(older):
+                in_use.update(self._kept_by(version[0]))
+                older = older[: -len(version)]
+        partly_used = {path.rpartition("/")[0] for path in in_use}
+        paths = []
+        for part in older:
+            paths += self._partitions_in(part) if part.path in partly_used else [part.path]
+        return [path for path in paths if path not in in_use]
 
     def details(self) -> dict:
         """What the last write recorded about itself; nothing before the first."""
@@ -118,16 +129,14 @@ class Table:
         if not parts:
             raise FileNotFoundError(f"Nothing is published in {self.folder.path}")
         first = self._description(parts[0])
-        written = [part.path for part in parts if part.kind != MERGE]
+        written = [part.path for part in parts] + self._kept_by(parts[0])
         scans = []
         if "path" in first:
             scans.append(_scan(self.spark, [first["path"]], {**first, "layout": None}))
             written = written[1:]
         if written:
-            scans.append(_scan(self.spark, written, first, partitions))
+            scans.append(_scan(self.spark, written, first, partitions, self.folder.path))
         rows = union_all(scans)
-        if merges := [part for part in parts if part.kind == MERGE]:
-            rows = self._with_merges(rows, merges)
         if partitions is None:
             return rows
         column, sql, _ = self.layout
@@ -160,7 +169,7 @@ class Table:
             self.draft(rows, APPEND).publish(label)
 
     def merge(self, changes: DataFrame, key: Sequence[str], label: str | None = None) -> None:
-        """Insert, update and delete by key, writing only the changes.
+        """Insert, update and delete by key, rewriting only the partitions that this touches.
 
         ``changes`` has one row per key: the table's columns and the flag ``DELETED``.
         """
@@ -176,62 +185,105 @@ class Table:
 
     def draft(self, rows: DataFrame, kind: str, **details: object) -> Draft:
         """Write rows without publishing them. ``details`` are stored with them."""
-        layout = None if kind == MERGE else self.layout
+        layout = self.layout
         if kind == APPEND and (current := _current(self.parts())):
             if any(part.kind == MERGE for part in current):
                 raise ValueError(f"{self.folder.path} is kept by key; merge into it instead")
             layout = self._description(current[0]).get("layout")
+        return self._write(rows, kind, layout, **details)
+
+    def draft_merge(self, changes: DataFrame, key: Sequence[str], **details: object) -> Draft:
+        """Write a merge without publishing it.
+
+        A table without a layout is partitioned by ``key``. Rows that are stored in another layout,
+        or with other types than the changes have, are all written anew.
+        """
+        layout = self.layout or key_layout(key)
+        current = _current(self.parts())
+        if not current:
+            inserted = changes.where(~F.col(DELETED)).drop(DELETED)
+            return self._write(inserted, FULL, layout, **details)
+
+        rows, changes, kept = self.read(), checkpoint(changes), []
+        first = self._description(current[0])
+        is_laid_out = "path" not in first and tuple(first.get("layout") or ())[:2] == layout[:2]
+        if is_laid_out and set(rows.dtypes) <= set(changes.dtypes):
+            touched, rewritten = _touched_partitions(rows, changes, key, layout), []
+            own = [path for part in current for path in self._partitions_in(part)]
+            for path in own + self._kept_by(current[0]):
+                if unquote(path.rpartition("=")[2]) in touched:
+                    rewritten.append(path)
+                else:
+                    kept.append(path.removeprefix(f"{self.folder.path}/"))
+            rows = _scan(self.spark, rewritten, first) if rewritten else rows.limit(0)
+        return self._write(apply_changes(rows, changes, key), MERGE, layout, kept=kept, **details)
+
+    def _write(self, rows: DataFrame, kind: str, layout: Layout | None, **details: object) -> Draft:
         folder = self._new_folder()
         if layout:
             column, sql, order = layout
-            laid_out = rows.withColumn(column, F.expr(sql)).sortWithinPartitions(column, *order)
+            laid_out = rows.withColumn(column, F.expr(sql))
+            if column == KEY_PARTITION:
+                # Hashed keys are spread over all tasks; each would write a file to every partition.
+                laid_out = laid_out.hint("rebalance", column)
+            laid_out = laid_out.sortWithinPartitions(column, *order)
             laid_out.write.partitionBy(column).parquet(folder.path)
         else:
             rows.write.parquet(folder.path)
         return self._describe(folder, rows.schema, kind, layout=layout, **details)
 
-    def draft_merge(self, changes: DataFrame, key: Sequence[str], **details: object) -> Draft:
-        """Write a merge without publishing it."""
-        current = _current(self.parts())
-        if not current:
-            return self.draft(changes.where(~F.col(DELETED)).drop(DELETED), FULL, **details)
-        last = self._description(current[-1])
-        merged = last.get("merged_bytes", 0) + last.get("bytes", 0) * (current[-1].kind == MERGE)
-        if len(current) > MERGES_BEFORE_REWRITE:
-            base = Folder(self.spark, self._description(current[0]).get("path", current[0].path))
-            if merged >= MERGED_SHARE_BEFORE_REWRITE * base.size():
-                whole = apply_changes(self.read(), checkpoint(changes), key)
-                return self.draft(whole, FULL, **details)
-        return self.draft(changes, MERGE, key=list(key), merged_bytes=merged, **details)
-
     def _new_folder(self) -> Folder:
         return self.folder / f"{_DRAFTS}/{uuid.uuid4().hex}"
 
     def _describe(self, folder: Folder, schema: StructType, kind: str, **details: object) -> Draft:
-        description = {"schema": schema.jsonValue(), "bytes": folder.make().size(), **details}
-        folder.write_text(_DESCRIPTION, json.dumps(description))
+        description = {"schema": schema.jsonValue(), **details}
+        folder.make().write_text(_DESCRIPTION, json.dumps(description))
         return Draft(self, folder, description, kind)
 
     def _description(self, part: Part) -> dict:
         return json.loads(Folder(self.spark, part.path).read_text(_DESCRIPTION))
 
-    def _with_merges(self, rows: DataFrame, merges: Sequence[Part]) -> DataFrame:
-        description = self._description(merges[-1])
-        number = F.regexp_extract("_metadata.file_path", rf"/(\d+)-{MERGE}-[^/]+/[^/]+$", 1)
-        changes = _scan(self.spark, [part.path for part in merges], description)
-        changes = changes.withColumn("_part", number.cast("long"))
-        return apply_changes(rows, changes, description["key"], "_part" if merges[1:] else None)
+    def _partitions_in(self, part: Part) -> list[str]:
+        names = Folder(self.spark, part.path).names()
+        return [f"{part.path}/{name}" for name in names if "=" in name]
+
+    def _kept_by(self, part: Part) -> list[str]:
+        """The partition folders of earlier parts that a merge has left in place."""
+        if part.kind != MERGE:
+            return []
+        description = self._description(part)
+        if "kept" not in description:
+            raise ValueError(f"{part.path} holds changes, not whole partitions; rebuild the table")
+        return [f"{self.folder.path}/{path}" for path in description["kept"]]
+
+
+def _touched_partitions(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], layout: Layout
+) -> set[str]:
+    """The partitions in which changed keys may be stored, by the values that name their folders."""
+    keyed = changes.select(*key)
+    if layout != key_layout(key):
+        # The key does not tell where a row lies, and a change may move it to another partition.
+        keyed = join_on(rows, keyed, key, "left_semi", null_safe=True)
+    values = keyed.select(F.expr(layout.sql).cast("string")).distinct()
+    return {value or _NULL_PARTITION for (value,) in values.collect()}
 
 
 def _scan(
-    spark: SparkSession, paths: Sequence[str], description: dict, partitions: Column | None = None
+    spark: SparkSession,
+    paths: Sequence[str],
+    description: dict,
+    partitions: Column | None = None,
+    root: str | None = None,
 ) -> DataFrame:
     """The rows in folders of one layout, without the partition column."""
     schema = StructType.fromJson(description["schema"])
     if not description.get("layout"):
         return spark.read.schema(schema).parquet(*paths)
     # Each part is the root of its own partition folders, which Spark takes for a mistake.
-    rows = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+    reader = spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+    # A partition folder that is named directly only counts as one below a base path.
+    rows = (reader.option("basePath", root) if root else reader).parquet(*paths)
     column = description["layout"][0]
     if partitions is not None and column in rows.columns:
         rows = rows.where(partitions)
@@ -256,8 +308,8 @@ def _prefix_for(root: str) -> str:
 
 
 def _current(parts: Sequence[Part]) -> Sequence[Part]:
-    """The last full part and those after it."""
-    return parts[max((i for i, part in enumerate(parts) if part.kind == FULL), default=0) :]
+    """The last full or merged part and those appended after it."""
+    return parts[max((i for i, part in enumerate(parts) if part.kind != APPEND), default=0) :]
 
 
 class Warehouse:
@@ -294,7 +346,7 @@ class Warehouse:
         return self.view_prefix + name
 
     def expired(self, keep: int = 1) -> list[str]:
-        """The folders that can be cleared while no job is writing: old parts and unused drafts.
+        """The folders that can be cleared while no job is writing: replaced rows, unused drafts.
 
         Each table keeps ``keep`` versions before its current one, for readers that are under way.
         """
@@ -303,7 +355,7 @@ class Warehouse:
         paths = []
         for table in map(self.table, Folder(self.spark, self.root).names()):
             drafts = table.folder / _DRAFTS
-            paths += [part.path for part in table.superseded(keep)]
+            paths += table.expired(keep)
             paths += [f"{drafts.path}/{name}" for name in drafts.names()]
         return paths
 

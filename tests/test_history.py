@@ -55,7 +55,7 @@ def test_only_a_change_of_status_touches_a_version(spark, history):
     redated = request(1, LOAD_2, created_date="2026-01-01")
     take_snapshot(staged(spark, redated, request(2, LOAD_2, status=None)), history, LOAD_2)
     assert_same_frame(history.read(), before)
-    assert spark.read.parquet(history.parts()[-1].path).isEmpty()
+    assert history.read_part(history.labels()[-1]).isEmpty()
 
 
 def test_a_snapshot_is_taken_once_and_time_only_moves_forward(spark, history):

@@ -1,5 +1,7 @@
 """Streaming jobs, batch by batch, with late rows and a crash in the middle of a batch."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -75,15 +77,16 @@ def test_a_late_load_revises_the_history(warehouse):
     ]
 
 
-def test_a_batch_writes_only_the_versions_next_to_its_loads(warehouse):
+def test_a_batch_merges_only_the_versions_next_to_its_loads(warehouse):
     def load(day, status):
         return request(1, at(f"2026-03-{day:02}"), status=status)
 
     job = StatusHistory(warehouse)
     deliver(job, *(load(day, f"Step {day // 4}") for day in range(4, 31, 2)))
-    history = deliver(job, load(11, "Step 3"), load(20, "Step 9"), crash_at=job.name)
-    written = job.table.read_part(job.table.labels()[-1])
-    assert rows_of(written.selectExpr("day(valid_from)", "day(valid_to)", DELETED)) == [
+    with patch.object(job.table, "draft_merge", wraps=job.table.draft_merge) as draft_merge:
+        history = deliver(job, load(11, "Step 3"), load(20, "Step 9"), crash_at=job.name)
+    changes, _ = draft_merge.call_args.args
+    assert rows_of(changes.selectExpr("day(valid_from)", "day(valid_to)", DELETED)) == [
         (8, 11, False),
         (11, 16, False),
         (12, 16, True),

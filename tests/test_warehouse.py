@@ -1,5 +1,6 @@
 """Publishing tables, and the shared folder."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 from civicmart.ingest import RAW_TABLE
 from civicmart.plans import FACT
 from civicmart.session import shared_folder
-from civicmart.sources import warehouse as warehouse_module
-from civicmart.sources.layouts import load_days
+from civicmart.sources.layouts import Layout, key_layout, load_days
 from civicmart.sources.warehouse import APPEND, FULL, MERGE, Table, Warehouse
 from tests.comparison import assert_same_rows
 from tests.rows import LOAD_2, frame, raw_frame, request, rows_of
@@ -59,14 +59,59 @@ def test_a_table_that_was_begun_without_partitions_keeps_all_its_rows(spark, war
     assert rows_of(raw.read(load_days(LOAD_2, None)), "unique_key") == [("2",)]
 
 
-def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MERGES_BEFORE_REWRITE", 1)
-    table = warehouse.table("t")
+def test_small_merges_do_not_rewrite_a_large_table(spark, warehouse):
+    table = Table(spark, f"{warehouse.root}/t", key_layout(["key"]))
     table.replace(spark.range(20_000).selectExpr("string(id) key", "xxhash64(id) value"))
+    files = set(table.read().inputFiles())
     for value in range(3):
         table.merge(frame(spark, CHANGE, [("7", value, False)]), ["key"])
     assert [part.kind for part in table.parts()] == [FULL, MERGE, MERGE, MERGE]
     assert rows_of(table.read().where("key = '7'")) == [("7", 2)]
+    assert len(files - set(table.read().inputFiles())) == 1
+    assert all(table.read_part(label).count() < 1000 for label in table.labels()[1:])
+    assert table.read().count() == 20_000
+
+
+def test_the_files_of_a_merged_table_hold_just_its_rows(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(frame(spark, ROW, [("a", 1), ("b", 1), ("c", 1)]))
+    table.merge(frame(spark, CHANGE, [("a", 2, False)]), ["key"])
+    table.merge(frame(spark, CHANGE, [("b", 0, True), ("d", 3, False)]), ["key"])
+    files = spark.read.schema(ROW).parquet(*table.read().inputFiles())
+    assert rows_of(files) == rows_of(table.read()) == [("a", 2), ("c", 1), ("d", 3)]
+
+
+def test_a_merge_moves_rows_between_partitions_and_reads_still_skip_them(spark, warehouse, capsys):
+    table = Table(spark, f"{warehouse.root}/t", Layout("_group", "concat('v=/', value)"))
+    table.replace(frame(spark, ROW, [("a", 1), ("b", None), ("c", 2)]))
+    table.append(frame(spark, ROW, [("d", 1), ("e", 3)]))
+    table.merge(frame(spark, CHANGE, [("a", 2, False), ("b", 9, True)]), ["key"], "moved")
+    assert rows_of(table.read()) == [("a", 2), ("c", 2), ("d", 1), ("e", 3)]
+    assert rows_of(table.read_part("moved")) == [("a", 2), ("d", 1)]
+    some = table.read(F.col("_group") == "v=/2")
+    some.explain("formatted")
+    assert re.search(r"PartitionFilters: .*_group", capsys.readouterr().out)
+    assert rows_of(some) == [("a", 2), ("c", 2)]
+
+
+def test_retention_spares_the_partitions_that_merges_left_in_place(spark, warehouse):
+    table = Table(spark, f"{warehouse.root}/t", Layout("_group", "key"))
+    table.replace(frame(spark, ROW, [("a", 0), ("b", 0)]))
+    for value in (1, 2):
+        table.merge(frame(spark, CHANGE, [("a", value, False)]), ["key"])
+    first, second, _ = (part.path for part in table.parts())
+    assert warehouse.expired(keep=2) == []
+    assert warehouse.expired(keep=1) == [f"{first}/_group=a"]
+    assert warehouse.expired(keep=0) == [f"{first}/_group=a", second]
+
+
+def test_a_part_of_bare_changes_is_not_taken_for_the_table(spark, warehouse):
+    table = warehouse.table("t")
+    table.replace(frame(spark, ROW, [("a", 1)]))
+    table.draft(frame(spark, CHANGE, [("b", 1, False)]), MERGE, key=["key"]).publish()
+    for use in (table.read, warehouse.expired):
+        with pytest.raises(ValueError, match="rebuild"):
+            use()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
@@ -98,8 +143,7 @@ def test_a_label_cannot_name_another_folder(spark, warehouse):
         warehouse.table("t").append(spark.range(1), "../elsewhere")
 
 
-def test_merges_insert_update_and_delete_across_a_rewrite(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MERGES_BEFORE_REWRITE", 2)
+def test_merges_insert_update_and_delete(spark, warehouse):
     table, expected = warehouse.table("t"), {}
     for changes in [
         [("a", 1, False), ("b", 1, False), (None, 1, False), ("never", 0, True)],
@@ -111,7 +155,7 @@ def test_merges_insert_update_and_delete_across_a_rewrite(spark, warehouse, monk
         table.merge(frame(spark, CHANGE, changes), ["key"])
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert_same_rows(table.read().collect(), [row for row in expected.items() if row[1]])
-    assert [part.kind for part in table.parts()] == [FULL, MERGE, MERGE, FULL, MERGE]
+    assert [part.kind for part in table.parts()] == [FULL, MERGE, MERGE, MERGE, MERGE]
     with pytest.raises(ValueError, match="kept by key"):
         table.append(frame(spark, ROW, []))
 
