@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmart.functions.rows import sum_or_zero
 from civicmart.operators.frames import join_on
-from civicmart.operators.skew import join_suited_to, measured_bytes
+from civicmart.operators.skew import fits_broadcast, join_suited_to, measured_bytes
 
 # The flag that marks a change as a deletion of its key.
 DELETED = "_deleted"
@@ -33,10 +33,28 @@ def rows_touched_by(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     only add ranges of their own.
     """
     keys = changes.select(key)
+    inside, size = _within_key_ranges(rows, keys, key)
+    return join_suited_to(keys, size)(inside, keys, [key], "left_semi")
+
+
+def rows_around(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Like ``rows_touched_by`` but without a shuffle, for rows that are grouped by key next.
+
+    If the changed keys are too many to broadcast, the other keys in their ranges come too, each
+    with all of its rows.
+    """
+    keys = changes.select(key)
+    inside, size = _within_key_ranges(rows, keys, key)
+    if not fits_broadcast(keys, size):
+        return inside
+    return inside.join(F.broadcast(keys), key, "left_semi")
+
+
+def _within_key_ranges(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The rows that lie in the ranges around ``keys``, and the measured bytes of those keys."""
     ranges = _key_ranges(keys, key)
     inside = (F.col(key).between(span.least, span.greatest) for span in ranges)
-    join = join_suited_to(keys, sum(span.bytes for span in ranges))
-    return join(rows.where(reduce(or_, inside, F.lit(False))), keys, [key], "left_semi")
+    return rows.where(reduce(or_, inside, F.lit(False))), sum(span.bytes for span in ranges)
 
 
 def _key_ranges(keys: DataFrame, key: str) -> list[Row]:

@@ -4,27 +4,35 @@ A load that arrives late can change what followed from the later ones. These job
 the loads that they have seen in a table, and work out each request that a batch touches anew.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicmart.functions.parsing import read_time
 from civicmart.history import VERSION_KEY
 from civicmart.history.snapshots import HISTORY_ATTRIBUTES, history_changes
-from civicmart.operators.changes import DELETED, rows_touched_by
+from civicmart.operators.changes import DELETED, rows_around
+from civicmart.operators.frames import join_on
 from civicmart.operators.ranking import best_per_group
 from civicmart.operators.scd2 import with_is_current
 from civicmart.operators.sequences import Sequences, keep_greatest
-from civicmart.plans.staging import columns_to_stage, packed_rows
-from civicmart.schemas import VALUE_FIELDS
+from civicmart.operators.skew import lookup
+from civicmart.plans.staging import columns_to_stage, raw_fields, tie_break
+from civicmart.session import checkpoint
 from civicmart.sources.warehouse import Table
 from civicmart.streaming.job import StreamJob
 
 _REQUEST = ["unique_key"]
 _LOAD = [*_REQUEST, "_loaded_at"]
 _ARRIVED = "_arrived"
+_WON = "_won"
 
 
 class _FollowsLoads(StreamJob):
+    # The staged attributes that the job uses. Its other columns only decide between rows of a load.
+    attributes: Sequence[str]
+
     @property
     def seen(self) -> Table:
         return self.warehouse.table(f"{self.name}_loads")
@@ -32,27 +40,49 @@ class _FollowsLoads(StreamJob):
     def remember(self, batch: DataFrame, label: str) -> tuple[DataFrame, Sequences]:
         """Store a batch; return it as stored, and all loads so far of the requests it touches.
 
-        Of a request's rows with one load time only the one that counts is stored. The batch's own
-        loads are flagged ``_ARRIVED``, also if an interrupted attempt has stored them before.
+        A large batch also brings the loads of the requests between its own. The batch's own loads
+        are flagged ``_ARRIVED``, also if an interrupted attempt has stored them before.
         """
-        fields = [name for name in batch.columns if name in VALUE_FIELDS]
         earlier = self.seen.read() if self.seen.exists() else None
-        counting = best_per_group(packed_rows(batch, fields), _LOAD, ["fields"])
-        self.seen.append(counting.select(*_LOAD, "fields.*"), label)
+        self.seen.append(batch, label)
         arrived = self.seen.read_part(label)
-        rows = packed_rows(arrived, fields).withColumn(_ARRIVED, F.lit(True))
+        rows = arrived.withColumn(_ARRIVED, F.lit(True))
         if earlier is not None:
-            touched = packed_rows(rows_touched_by(earlier, arrived, "unique_key"), fields)
-            rows = rows.union(touched.withColumn(_ARRIVED, F.lit(False)))
-        winner = keep_greatest(["fields", _ARRIVED])
-        return arrived, Sequences.of(rows, _REQUEST, ["_loaded_at"], winner)
+            around = rows_around(earlier, arrived, "unique_key")
+            rows = rows.unionByName(around.withColumn(_ARRIVED, F.lit(False)))
+        return arrived, _counting_loads(rows, raw_fields(self.attributes))
+
+
+def _counting_loads(rows: DataFrame, fields: Sequence[str]) -> Sequences:
+    """Of each load the row that counts, as in staging, packed with just these ``fields``.
+
+    The other fields that break ties make up most of a row. They are shuffled only for contested
+    loads, those whose rows disagree in a wanted field that an unwanted one outranks.
+    """
+    deciding = tie_break(fields)
+    wanted = [name for name in deciding if name in fields]
+    outranked = F.struct(*[name for place, name in enumerate(wanted) if name != deciding[place]])
+    compared = rows.groupBy(*_LOAD).agg((F.min(outranked) != F.max(outranked)).alias("contested"))
+    contested = checkpoint(compared.where("contested").select(*_LOAD))
+    rivals = lookup(rows, contested, _LOAD, "left_semi", null_safe=True)
+    winners = best_per_group(rivals, _LOAD, [*deciding, _ARRIVED])
+
+    def packed(part: DataFrame, won: bool) -> DataFrame:
+        values = F.struct(*wanted).alias("fields")
+        return part.select(*_LOAD, values, _ARRIVED, F.lit(won).alias(_WON))
+
+    candidates = packed(rows, False).union(packed(winners, True))
+    best = keep_greatest([_WON, "fields", _ARRIVED])
+    loads = Sequences.of(candidates, _REQUEST, ["_loaded_at"], best, counted=rows)
+    return loads.transform(lambda part: part.drop(_WON))
 
 
 class StatusHistory(_FollowsLoads):
     """Keeps a Type 2 history with a version for every load that changes a request's status."""
 
     name = "status_history_live"
-    columns = columns_to_stage(HISTORY_ATTRIBUTES)
+    attributes = HISTORY_ATTRIBUTES
+    columns = columns_to_stage(attributes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         _, loads = self.remember(batch, label)
@@ -71,7 +101,8 @@ class OverdueAlerts(_FollowsLoads):
     """
 
     name = "overdue_alerts"
-    columns = columns_to_stage(["agency", "closed_at", "due_at"])
+    attributes = ("agency", "closed_at", "due_at")
+    columns = columns_to_stage(attributes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):
@@ -81,7 +112,8 @@ class OverdueAlerts(_FollowsLoads):
         newest = F.unix_micros(F.max("_loaded_at"))
         [(now,)] = arrived.agg(F.greatest(newest, F.lit(before))).collect()
         is_due = F.col("alert_at") <= F.timestamp_micros(F.lit(now).cast("long"))
-        alerts = first_overdue(loads)
+        touched = arrived.select(*_REQUEST).distinct()
+        alerts = join_on(first_overdue(loads), touched, _REQUEST, "left_semi", null_safe=True)
         if self.table.exists() and now != before:
             ripe = self.table.read().where(~F.col("is_raised") & is_due).drop("is_raised")
             alerts = alerts.unionByName(ripe.join(arrived, _REQUEST, "left_anti"))

@@ -20,6 +20,8 @@ from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
 from civicmart.sources.layouts import creation_months, load_days, open_versions
 from civicmart.sources.portal import CreationWindow, TablePortal
+from civicmart.sources.warehouse import Warehouse
+from civicmart.streaming.lifecycle import OverdueAlerts, StatusHistory
 from tests.rows import LOAD_1, LOAD_2, frame, history_frame, raw_frame, request, rows_of
 
 
@@ -36,6 +38,12 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def shuffled_bytes(plan: str) -> float:
+    """The size of all shuffles, before compression, in the plan of a frame that was collected."""
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan)
+    return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+
 def test_staging_shuffles_once_and_drops_superseded_rows_before(spark, city_dir, plan_of):
     plan = plan_of(stage_requests(read_raw(spark, city_dir)))
     assert steps(plan, "Exchange") == 1
@@ -114,6 +122,21 @@ def test_changed_keys_are_measured_along_with_their_ranges(spark, plan_of, limit
     assert steps(plan, "SortMergeJoin") == (0 if broadcasts else 1)
 
 
+@pytest.mark.parametrize("job_type", [StatusHistory, OverdueAlerts])
+def test_a_stream_shuffles_tie_breakers_only_of_contested_loads(spark, tmp_path, plan_of, job_type):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BROADCAST_BYTES.name, 1000)
+    job, text, keys = job_type(Warehouse(session, str(tmp_path))), "x" * 10_000, range(200)
+    rival = request(0, LOAD_1, status="Pending", due_date="2026-03-20")
+    for label, loaded_at in (("first", LOAD_1), ("second", LOAD_2)):
+        rows = [rival, *(request(key, loaded_at, descriptor=text) for key in keys)]
+        _, loads = job.remember(raw_frame(session, rows).select(*job.columns), label)
+    counting = loads.rows
+    assert len(counting.collect()) == 2 * len(keys)
+    assert 0 < shuffled_bytes(plan_of(counting)) < len(keys) * len(text) / 10
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from civicmart.ingest.landing import QUARANTINE_TABLE
 from civicmart.operators.changes import DELETED
 from civicmart.schemas import API_PAGES, RAW_REQUESTS
-from civicmart.sources.warehouse import APPEND
+from civicmart.sources.warehouse import APPEND, Warehouse
 from civicmart.streaming.bursts import LocationBursts
 from civicmart.streaming.ingest import LoadMonitor, PageIngest
 from civicmart.streaming.lifecycle import OverdueAlerts, StatusHistory
@@ -98,6 +98,41 @@ def test_a_batch_merges_only_the_versions_next_to_its_loads(warehouse):
     assert starts == [4, 8, 11, 16, 20, 22, 24, 28]
 
 
+def test_fields_outside_the_history_decide_between_rows_of_one_load(any_spark, tmp_path):
+    job = StatusHistory(Warehouse(any_spark, str(tmp_path)))
+    history = deliver(
+        job,
+        request(1, descriptor="B", status="Assigned"),
+        request(1, descriptor="A", status="Pending"),
+        request(2, descriptor="A"),
+        request(3),
+        request(4, created_date="2026-03-11", descriptor="A"),
+    )
+    statuses = [("1", "Assigned"), ("2", "Open"), ("3", "Open"), ("4", "Open")]
+    assert rows_of(history, "unique_key", "status") == statuses
+
+    history = deliver(
+        job,
+        request(1, descriptor=None, status="Pending"),
+        request(2, descriptor="B", status=None),
+        request(4, created_date="2026-03-10", descriptor="B"),
+        crash_at=job.name,
+    )
+    assert rows_of(history.selectExpr("unique_key", "status", "day(created_at)")) == [
+        ("1", "Assigned", 12),
+        ("2", None, 12),
+        ("3", "Open", 12),
+        ("4", "Open", 11),
+    ]
+
+
+def test_requests_that_a_large_batch_leaves_as_they_are_get_one_alert(large_spark, tmp_path):
+    job, due = OverdueAlerts(Warehouse(large_spark, str(tmp_path))), {"due_date": "2026-03-14"}
+    deliver(job, request(1, **due), request(2, **due))
+    alerts = deliver(job, request(1, descriptor=None), request(3, LOAD_3))
+    assert rows_of(alerts, "unique_key") == [("1",), ("2",)]
+
+
 def test_an_alert_is_raised_by_the_clock_and_cleared_or_withdrawn_by_a_closure(warehouse):
     job, due = OverdueAlerts(warehouse), {"due_date": "2026-03-14T12:00:00"}
     columns, due_at = ("unique_key", "alert_at", "cleared_at"), at(due["due_date"])
