@@ -50,8 +50,9 @@ def backfill_rerun(
     warehouse.table(RAW_TABLE).adopt(input_path(data_dir, RAW_TABLE), RAW_REQUESTS)
     before = warehouse.read(RAW_TABLE)
     backfill_load(spark, data_dir, since, page_size, clock, warehouse)
-    after = backfill_load(spark, data_dir, since, page_size, clock + HOUR, warehouse)
-    return raw_log.reload_effects(before, after)
+    backfill_load(spark, data_dir, since, page_size, clock + HOUR, warehouse)
+    appended = warehouse.table(RAW_TABLE).read_appended()
+    return raw_log.reload_effects(before, appended, appended_only=True)
 
 
 def backfill_resume(

@@ -48,24 +48,37 @@ def field_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def reload_effects(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per request of a raw log that has grown: its rows, those appended, and its staged status."""
+def reload_effects(before: DataFrame, after: DataFrame, appended_only: bool = False) -> DataFrame:
+    """Per request of a raw log that has grown: its rows, those appended, and its staged status.
 
-    def per_request(raw: DataFrame, name: str) -> DataFrame:
-        requests = packed_rows(raw, ["status", "closed_date"]).groupBy("unique_key")
-        figures = F.count("*").alias("raw_rows"), F.max(F.struct(*PRECEDENCE)).alias("winner")
-        return requests.agg(F.struct(*figures).alias(name))
+    With ``appended_only``, ``after`` holds just the added rows, so the earlier ones are read once.
+    """
 
-    return (
-        per_request(after, "new")
-        .join(per_request(before, "old"), "unique_key", "left")
-        .select(
-            "unique_key",
-            "new.raw_rows",
-            F.expr("new.raw_rows - coalesce(old.raw_rows, 0) AS appended_rows"),
-            F.expr("old.winner.fields.status AS previous_status"),
-            "new.winner.fields.status",
-            read_time("new.winner.fields.closed_date").alias("closed_at"),
-            "new.winner._loaded_at",
+    def side(raw: DataFrame, is_old: bool) -> DataFrame:
+        return packed_rows(raw, ["status", "closed_date"]).withColumn("is_old", F.lit(is_old))
+
+    is_old, load = F.col("is_old"), F.struct(*PRECEDENCE)
+    requests = (
+        side(before, True)
+        .unionByName(side(after, False))
+        .groupBy("unique_key")
+        .agg(
+            F.count_if(is_old).alias("old_rows"),
+            F.count_if(~is_old).alias("raw_rows"),
+            F.max(F.when(is_old, load)).alias("old"),
+            F.max(F.when(~is_old, load)).alias("new"),
         )
     )
+    if appended_only:
+        whole_log = {"raw_rows": F.expr("old_rows + raw_rows"), "new": F.greatest("old", "new")}
+        requests = requests.withColumns(whole_log)
+    # Rows without a key belong to no earlier request, so all of them count as appended.
+    return requests.where("raw_rows > 0").select(
+        "unique_key",
+        "raw_rows",
+        F.expr("raw_rows - if(unique_key IS NULL, 0, old_rows) AS appended_rows"),
+        F.expr("if(unique_key IS NULL, NULL, old.fields.status) AS previous_status"),
+        "new.fields.status",
+        read_time("new.fields.closed_date").alias("closed_at"),
+        "new._loaded_at",
+    )

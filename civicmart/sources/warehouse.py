@@ -147,6 +147,14 @@ class Table:
         [*_, part] = (part for part in self.parts() if part.label == label)
         return _scan(self.spark, [part.path], self._description(part))
 
+    def read_appended(self) -> DataFrame:
+        """The rows appended since the table was adopted or last replaced."""
+        parts = _current(self.parts())
+        appended = [part.path for part in parts if part.kind == APPEND]
+        if not appended:
+            return self.read().limit(0)
+        return _scan(self.spark, appended, self._description(parts[0]), root=self.folder.path)
+
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The published rows, or no rows of that schema before the first write."""
         return self.read() if self.exists() else local_frame(self.spark, [], schema)

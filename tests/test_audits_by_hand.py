@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicmart.functions.times import DAY, HOUR, SECOND
@@ -73,6 +74,30 @@ def test_a_reload_shows_in_the_counts_and_the_status(spark):
     ]
 
 
+@pytest.mark.parametrize("appended_only", [False, True])
+def test_a_reload_meets_ties_later_loads_copies_and_missing_keys(spark, appended_only):
+    rows = [
+        request("later", LOAD_3),
+        request("tie lost", LOAD_2, status=None),
+        request("tie won", LOAD_2, closed_date="N/A", descriptor="Siren"),
+        *[request("withdrawn", status="")] * 2,
+        request(None),
+    ]
+    keys = ["later", "new", "new", "tie lost", "tie won", None]
+    fetched = [request(key, LOAD_2, status="Pending", closed_date="N/A") for key in keys]
+    after = raw_frame(spark, fetched if appended_only else rows + fetched)
+    assert rows_of(raw_log.reload_effects(raw_frame(spark, rows), after, appended_only)) == [
+        ("later", 2, 1, "Open", "Open", None, LOAD_3),
+        ("new", 2, 2, None, "Pending", None, LOAD_2),
+        ("tie lost", 2, 1, None, "Pending", None, LOAD_2),
+        ("tie won", 2, 1, "Open", "Open", None, LOAD_2),
+        ("withdrawn", 2, 0, "", "", None, LOAD_1),
+        (None, 2, 2, None, "Pending", None, LOAD_2),
+    ]
+    nothing = raw_frame(spark, [])
+    assert raw_log.reload_effects(nothing, nothing, appended_only).isEmpty()
+
+
 def test_the_source_is_compared_with_the_winning_rows(spark):
     start, old = {"created_date": "2026-03-01"}, {"created_date": "2026-02-28T23:59:59"}
     gone = [request(4, **start), request(5, **old)]

@@ -16,7 +16,7 @@ from civicmart.schemas import API_PAGES, RAW_REQUESTS, SOURCE_FIELDS
 from civicmart.sources.inputs import read_input
 from civicmart.sources.portal import CreationWindow, LoadError, TablePortal, lookback_start
 from tests.failures import Crash, crash_before_publishing
-from tests.rows import LOAD_1, LOAD_2, assert_same_frame, at, frame, rows_of
+from tests.rows import LOAD_1, LOAD_2, assert_same_frame, at, frame, raw_frame, request, rows_of
 
 SINCE = date(2026, 3, 1)
 
@@ -78,6 +78,17 @@ def test_a_new_pull_appends_and_a_finished_one_adds_nothing(spark, warehouse):
     assert rows_of(raw.read(), "_loaded_at") == [(LOAD_1,), (LOAD_2,)]
 
 
+def test_appended_rows_are_told_from_earlier_ones_of_the_same_load_time(spark, warehouse):
+    raw = warehouse.table(RAW_TABLE)
+    backfill(portal_of(spark, {"replaced": "2026-03-02"}), raw, SINCE, LOAD_1)
+    raw.replace(raw_frame(spark, [request("a", LOAD_1)]))
+    assert raw.read_appended().isEmpty()
+    for name in ("first", "second"):
+        backfill(portal_of(spark, {"b": "2026-03-02"}), raw, SINCE, LOAD_1, name=name, piece_days=7)
+    assert raw.read_appended().schema == RAW_REQUESTS
+    assert rows_of(raw.read_appended(), "unique_key") == [("b",), ("b",)]
+
+
 def test_a_record_without_a_key_fails_its_piece(spark, warehouse):
     portal = portal_of(spark, {"a": "2026-03-02", None: "2026-03-03"})
     with pytest.raises(LoadError, match="1 of 2 records have no unique_key"):

@@ -67,6 +67,11 @@ def test_load_and_creation_bounds_reach_the_scan(spark, city_dir, plan_of):
     assert steps(plan_of(pages), "Exchange") <= 1
 
 
+def test_a_repeated_backfill_reads_and_shuffles_the_earlier_log_once(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["backfill_rerun"](spark, awkward_dir))
+    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 1)
+
+
 def test_raw_and_the_fact_are_read_by_partition(spark, warehouse, plan_of):
     raw, fact = warehouse.table(RAW_TABLE), warehouse.table(FACT)
     for rows in ([request(1, LOAD_1), request(2, LOAD_2)], [], [request(3, LOAD_2)]):
