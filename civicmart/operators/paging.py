@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from civicmart.functions import ColumnOrName
@@ -50,15 +50,17 @@ def ordered_page(
 def in_lanes(rows: DataFrame, order: Sequence[str], page_size: int) -> DataFrame:
     """Sort into consecutive partitions that end on page boundaries, with one shuffle of the rows.
 
-    The boundaries are found from the ``order`` columns alone. Rows that agree in all of those stay
-    in one partition.
+    The boundaries are found from the ``order`` columns alone, which are read once for that. Rows
+    that agree in all of those stay in one partition.
     """
     _check_page_size(page_size)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total, firsts = rows.count(), []
+    seen = Observation()
+    keys = checkpoint(rows.select(*order).observe(seen, F.count("*").alias("total")))
+    total, firsts = seen.get["total"], []
     lane_rows = page_size * max(MIN_LANE_PAGES, math.ceil(total / tasks / page_size))
     if total > lane_rows:
-        placed = with_position(rows.select(*order), order)
+        placed = with_position(keys, order)
         starts = placed.where(f"position > 0 AND position % {lane_rows} = 0")
         firsts = sorted(starts.collect(), key=lambda row: row.position)
 

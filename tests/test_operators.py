@@ -12,7 +12,7 @@ from civicmart.operators import spatial
 from civicmart.operators.changes import apply_changes, changes_between, count_unpaired
 from civicmart.operators.components import connected_components
 from civicmart.operators.intervals import Timeline
-from civicmart.operators.paging import with_position
+from civicmart.operators.paging import in_lanes, with_position
 from civicmart.operators.sequences import Sequences, keep_greatest
 from civicmart.operators.skew import find_hot_keys, lookup
 from tests.comparison import assert_same_rows
@@ -76,6 +76,14 @@ def test_positions_run_across_ranges(spark):
     assert [position for _, _, position in numbered] == list(range(1000))
 
 
+@pytest.mark.parametrize("keys", [[], [None] * 20 + [""] * 30 + ["a"] * 5], ids=["empty", "odd"])
+def test_lanes_keep_null_and_repeated_keys_together_and_in_order(spark, keys):
+    lanes = in_lanes(frame(spark, "key string", zip(reversed(keys))), ["key"], 1)
+    dealt = lanes.select("key", F.spark_partition_id()).collect()
+    assert [row.key for row in dealt] == keys
+    assert len(set(dealt)) == len(set(keys))
+
+
 def test_changes_turn_one_state_into_the_other(spark):
     before = frame(spark, "k string, v int", [("same", None), ("gone", 1), (None, 1), ("x", None)])
     after = frame(spark, "k string, v int", [("same", None), ("new", 1), (None, 2), ("x", 0)])

@@ -13,6 +13,7 @@ from civicmart.history import HISTORY_TABLE
 from civicmart.ingest import RAW_TABLE
 from civicmart.operators import scd2
 from civicmart.operators.changes import rows_touched_by
+from civicmart.operators.paging import in_lanes
 from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import BROADCAST_BYTES, lookup, salted_join
 from civicmart.plans import FACT
@@ -67,6 +68,19 @@ def test_load_and_creation_bounds_reach_the_scan(spark, city_dir, plan_of):
     assert steps(plan_of(pages), "Exchange") <= 1
 
 
+def test_lane_boundaries_take_one_pass_over_the_source(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read(_):
+        reads.add(1)
+        return True
+
+    lanes = in_lanes(spark.range(200).where(is_read("id")), ["id"], 3)
+    assert reads.value == 200
+    assert rows_of(lanes.groupBy(F.spark_partition_id()).count()) == [*enumerate([48] * 4 + [8])]
+
+
 def test_a_repeated_backfill_reads_and_shuffles_the_earlier_log_once(spark, awkward_dir, plan_of):
     plan = plan_of(QUERIES["backfill_rerun"](spark, awkward_dir))
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 1)
