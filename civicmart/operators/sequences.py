nearby_duplicate_requests: shuffle requests, not their copies per cell

Symptom: The query shuffled 432 MB for 0.05 GB of input.
Evidence: Each request was copied to about fifteen map cells before the shuffle: 7,736,940 rows and 236 MB on 1.2 million raw rows. Sorting them took the most task memory, 136 MB.
Fix: Shuffle requests by map block, period and complaint type, and do the search by cell inside each task, leaving out copies that no request follows in time. A block too busy for one task is still shuffled by cell. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1040 -> 800 s, shuffle 6.45 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4167 -> 2632 s, shuffle 39.92 -> 19.66 GB, spill 9.28 -> 9.28 GB, read 2.89 -> 2.89 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 961 -> 740 s, shuffle 6.05 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -46,16 +46,21 @@ class Sequences:
         order: Sequence[str],
         reduce: Reducer = lambda rows, _: rows,
         counted: DataFrame | None = None,
+        gathered: bool = False,
     ) -> Sequences:
         """Arrange rows by key.
 
         The keys are counted first, so ``rows`` should be stored. If only a part of them can repeat
-        a key, pass that part as ``counted``, and the rest is spared the count.
+        a key, pass that part as ``counted``, and the rest is spared the count. Rows that are
+        already ``gathered`` by some of the keys, none of them hot, are neither counted nor moved.
 
         Rows of a key must differ in ``order``. Where they may not, ``reduce`` makes one row of
         those at a position; for hot keys it does so before they are shuffled.
         """
         position = [*keys, *order]
+        if gathered:
+            return cls(keys, order, reduce(rows, position))
+
         hot = find_hot_keys(rows if counted is None else counted, keys)
         if hot is None:
             return cls(keys, order, reduce(rows.repartition(*keys), position))

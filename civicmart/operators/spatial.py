@@ -12,11 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicmart.functions.geo import EARTH_RADIUS_METRES, METRES_PER_DEGREE, POINT, metres_between
+from civicmart.functions.rows import differs
 from civicmart.functions.times import elapsed_micros, micros
 from civicmart.operators.sequences import Sequences
-from civicmart.operators.skew import lookup
+from civicmart.operators.skew import find_hot_keys, lookup
 from civicmart.session import checkpoint
 
+# The cells to a side of a block. As a power of two, it lets cells and blocks round alike.
+BLOCK_CELLS = 16
+# A period is this many times as long as a search looks back, so few events reach into the next.
+PERIOD_LOOKBACKS = 16
 # A cell with more candidates than this is searched through smaller cells first.
 CROWDED_CELL = 256
 # Distances are rounded to metres, so cells much smaller than one can no longer be told apart.
@@ -82,6 +87,22 @@ class MetricGrid:
         return band * 2**32 + F.pmod(sector, sectors)
 
 
+class NestedGrid(MetricGrid):
+    """A grid in which every cell lies inside one cell of a coarser grid, its block."""
+
+    @property
+    def blocks(self) -> MetricGrid:
+        return MetricGrid(self.metres * BLOCK_CELLS)
+
+    def block_of(self, cell: Column) -> Column:
+        """The cell of ``blocks`` that holds a cell of this grid."""
+        band, sector = F.shiftright(cell, 32), F.pmod(cell, F.lit(2**32))
+        return F.floor(band / BLOCK_CELLS) * 2**32 + F.floor(sector / BLOCK_CELLS)
+
+    def _sectors_in(self, band: Column) -> Column:
+        return self.blocks._sectors_in(F.floor(band / BLOCK_CELLS)) * BLOCK_CELLS
+
+
 def last_event_nearby(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], radius: float, within: timedelta
 ) -> DataFrame:
@@ -93,21 +114,65 @@ def last_event_nearby(
     Cells are so small that any two events of one are near enough. An event's match can thus be
     no older than the previous event of its cell, so it suffices to offer every event to the next
     event of each cell around it. That makes about fifteen pairs per event, however crowded the
-    place is. ``events`` is read twice and should be stored.
+    place is.
+
+    The offers are made after the shuffle, which only takes an event to the blocks and periods in
+    its reach: mostly one. The offers of a block that is too busy for one task are shuffled
+    instead. ``events`` is read more than once and should be stored.
     """
-    grid = MetricGrid(0.7 * radius)
-    event = F.struct(*order, *POINT)
-    offers = grid.spread(events.withColumn("_home", grid.cell()), radius, "_cell").select(
-        *keys, "_cell", *order, *POINT, F.expr("_cell = _home AS _is_home")
-    )
-    pairs = (
-        Sequences.of(offers, ["_cell", *keys], order)
-        .with_next("event", F.when(F.col("_is_home"), event))
-        .rows.select("event", event.alias("match"))
-        .where(elapsed_micros(f"match.{order[0]}", f"event.{order[0]}") <= micros(within))
-        .where(metres_between("event", "match") <= radius)
-    )
-    return pairs.groupBy("event").agg(F.max("match").alias("match"))
+    grid, time = NestedGrid(0.7 * radius), order[0]
+    block, event = ["_block", "_period", *keys], F.struct(*order, *POINT)
+    periods = _periods_in_reach(time, within)
+    home = F.when(F.col("_period") == periods[0], grid.cell())
+    is_recent = elapsed_micros(f"match.{time}", f"event.{time}") <= micros(within)
+    is_near = metres_between("event", "match") <= radius
+
+    def pairs(rows: DataFrame, may_match: Column, gathered: bool) -> Sequences:
+        marked = rows.withColumns({"_home": home, "_may_match": may_match})
+        offers = (
+            grid.spread(marked, radius, "_cell")
+            .where("_may_match OR _cell = _home")
+            .where(grid.block_of(F.col("_cell")) == F.col("_block"))
+            .select(*block, "_cell", *order, *POINT, F.expr("_cell = _home AS _is_home"))
+        )
+        return (
+            Sequences.of(offers, ["_cell", *block], order, gathered=gathered)
+            .with_next("event", F.when(F.col("_is_home"), event))
+            .transform(lambda taken: taken.withColumn("match", event).where(is_recent & is_near))
+        )
+
+    def search_by_block(rows: DataFrame) -> DataFrame:
+        # Left to itself, Spark would size the tasks by the events and not by their offers. Twice
+        # the usual number leaves room for the block and period that every offer carries.
+        tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # An event that nothing in the block follows soon enough is nobody's match there.
+        next_time = F.lead(time).over(Window.partitionBy(*block).orderBy(*order))
+        is_followed = elapsed_micros(time, next_time) <= micros(within)
+        # The pairs of an event lie together and in order, so the last one holds its match.
+        return (
+            pairs(rows.repartition(tasks, *block), is_followed, gathered=True)
+            .with_next("_next_event", F.col("event"))
+            .rows.where(differs("event", "_next_event"))
+            .select("event", "match")
+        )
+
+    def search_by_cell(rows: DataFrame) -> DataFrame:
+        found = pairs(rows, F.lit(True), gathered=False).rows
+        return found.groupBy("event").agg(F.max("match").alias("match"))
+
+    timed = events.select(*keys, *order, *POINT, F.explode(periods).alias("_period"))
+    copies = grid.blocks.spread(timed, radius, "_block")
+    hot = find_hot_keys(copies, block)
+    if hot is None:
+        return search_by_block(copies)
+    return search_by_block(copies.where(~hot.holds)).union(search_by_cell(copies.where(hot.holds)))
+
+
+def _periods_in_reach(time: str, within: timedelta) -> Column:
+    """The period of an event, followed by the next one if that begins at most ``within`` later."""
+    length = max(PERIOD_LOOKBACKS * micros(within), 1)
+    start = f"unix_micros(`{time}`)"
+    return F.expr(f"sequence({start} div {length}, ({start} + {micros(within)}) div {length})")
 
 
 def nearest_value(points: DataFrame, candidates: DataFrame, value: str, radius: int) -> DataFrame:

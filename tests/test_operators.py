@@ -167,6 +167,35 @@ def test_the_last_event_nearby_is_found_anywhere_on_the_globe(any_spark):
     assert sorted((row.event.n, row.match.n) for row in found.collect()) == expected
 
 
+EVENT = "time timestamp, n int, latitude double, longitude double, kind string"
+
+
+@pytest.mark.parametrize("hours", [0, 6])
+def test_a_chain_of_events_is_followed_across_blocks_and_periods(any_spark, hours):
+    start, step = at("1969-12-20T00:00"), timedelta(hours=hours)
+    # Each event is 94 metres from the one before, and just recent enough.
+    points = [((n - 50) * 0.0006, (n * 0.0006 - 0.03) % 360 - 180) for n in range(100)]
+    events = [(start + n * step, n, *point, "a") for n, point in enumerate(points)]
+    table = frame(any_spark, EVENT, events)
+    found = spatial.last_event_nearby(table, ["kind"], ["time", "n"], 100, step)
+    pairs = sorted((row.event.n, row.match.n) for row in found.collect())
+    assert pairs == [(n, n - 1) for n in range(1, 100)]
+
+
+def test_nearby_events_may_lack_values_come_twice_or_be_absent(any_spark):
+    def pairs(events):
+        table = frame(any_spark, EVENT, [(time, n, 38.0, -35.0, kind) for time, n, kind in events])
+        found = spatial.last_event_nearby(table, ["kind"], ["time", "n"], 100, timedelta(hours=6))
+        return Counter((row.event.n, row.match.n) for row in found.collect())
+
+    no_kind = [(START, 1, None), (START, 2, None)]
+    no_number = [(START, None, "a"), (START, 3, "a")]
+    no_time = [(None, 4, "b"), (None, 5, "b"), (START, 6, "b")]
+    twice = [(START, 7, "c")] * 2
+    assert pairs(no_kind + no_number + no_time + twice) == Counter([(2, 1), (3, None), (7, 7)])
+    assert not pairs([])
+
+
 @pytest.mark.parametrize("crowded_cell", [1000, 2], ids=["direct", "descending"])
 def test_the_nearest_candidate_is_found_anywhere_on_the_globe(spark, monkeypatch, crowded_cell):
     monkeypatch.setattr(spatial, "CROWDED_CELL", crowded_cell)

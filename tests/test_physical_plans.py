@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicmart.catalog import QUERIES
 from civicmart.clocks import EARLIER_BUILD
+from civicmart.functions.times import HOUR
 from civicmart.history import HISTORY_TABLE
 from civicmart.ingest import RAW_TABLE
 from civicmart.operators import scd2
@@ -16,6 +17,7 @@ from civicmart.operators.changes import rows_touched_by
 from civicmart.operators.paging import in_lanes
 from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import BROADCAST_BYTES, lookup, salted_join
+from civicmart.operators.spatial import last_event_nearby
 from civicmart.plans import FACT
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
@@ -176,6 +178,20 @@ def test_plans_have_no_cross_join_and_no_python(spark, awkward_dir, plan_of, nam
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
 
 
+def test_nearby_events_are_shuffled_before_they_are_offered_to_cells(spark, plan_of):
+    # The events are made up: one every minute, on a lattice of about 300 metres.
+    events = spark.range(2500).selectExpr(
+        "timestamp_seconds(id * 60) AS time",
+        "id",
+        "38 + id % 50 * 0.003D AS latitude",
+        "id DIV 50 * 0.004D AS longitude",
+    )
+    found = last_event_nearby(events, [], ["time", "id"], 100, 6 * HOUR)
+    assert found.collect() == []
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(found))
+    assert 2500 <= sum(map(float, shuffled)) < 2 * 2500
+
+
 def test_a_table_is_only_broadcast_while_it_measures_small(spark, large_spark, plan_of):
     def shuffle_joins(session):
         return steps(plan_of(lookup(session.range(9), session.range(5), ["id"])), "SortMergeJoin")
