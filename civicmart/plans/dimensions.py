@@ -12,6 +12,7 @@ from civicmart.functions.times import date_key, is_weekend, midnight, weekday_na
 from civicmart.operators.calendar import date_spine
 from civicmart.operators.ranking import best_per_group
 from civicmart.schemas import AGENCY, COMPLAINT, LOCATION
+from civicmart.session import checkpoint
 
 
 @dataclass(frozen=True)
@@ -93,10 +94,11 @@ def dim_date(spark: SparkSession, calendar: Calendar = CALENDAR) -> DataFrame:
 
 
 def all_dimensions(staged: DataFrame, calendar: Calendar = CALENDAR) -> dict[str, DataFrame]:
-    """The four dimensions by name."""
+    """The four dimensions by name. Agencies and complaints are found here, in one shared pass."""
+    members = checkpoint(staged.select(*AGENCIES.member, *COMPLAINTS.member).distinct())
     return {
-        "dim_agency": dim_agency(staged),
-        "dim_complaint_type": dim_complaint_type(staged),
+        "dim_agency": dim_agency(members),
+        "dim_complaint_type": dim_complaint_type(members),
         "dim_location": dim_location(staged),
         "dim_date": dim_date(staged.sparkSession, calendar),
     }

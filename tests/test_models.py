@@ -2,6 +2,7 @@
 
 import hashlib
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
@@ -178,3 +179,15 @@ def test_headline_figures(staged):
     ]
     assert rows_of(kpis.open_vs_resolved(requests)) == [(False, 1, 0.25), (True, 3, 0.75)]
     assert rows_of(kpis.top_complaint_types(requests, size=1)) == [(1, "Noise", 2, 0.5)]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "a", "a", "A "]], ids=["empty", "odd"])
+def test_dimensions_built_together_equal_those_built_alone(spark, texts):
+    rows = [
+        request(key, agency=one, agency_name=other, complaint_type=other, descriptor=third)
+        for key, (one, other, third) in enumerate(product(texts, repeat=3))
+    ]
+    staged = stage_requests(raw_frame(spark, rows * 2))
+    together = dimensions.all_dimensions(staged)
+    assert rows_of(together["dim_agency"]) == rows_of(dimensions.dim_agency(staged))
+    assert rows_of(together["dim_complaint_type"]) == rows_of(dimensions.dim_complaint_type(staged))

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import BROADCAST_BYTES, lookup, salted_join
 from civicmart.operators.spatial import last_event_nearby
 from civicmart.plans import FACT
+from civicmart.plans.dimensions import all_dimensions
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
 from civicmart.sources.layouts import creation_months, load_days, open_versions
@@ -47,6 +49,18 @@ def shuffled_bytes(plan: str) -> float:
     return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read(_):
+        reads.add(1)
+        return True
+
+    return rows.where(is_read(rows.columns[0])), reads
+
+
 def test_staging_shuffles_once_and_drops_superseded_rows_before(spark, city_dir, plan_of):
     plan = plan_of(stage_requests(read_raw(spark, city_dir)))
     assert steps(plan, "Exchange") == 1
@@ -71,14 +85,8 @@ def test_load_and_creation_bounds_reach_the_scan(spark, city_dir, plan_of):
 
 
 def test_lane_boundaries_take_one_pass_over_the_source(spark):
-    reads = spark.sparkContext.accumulator(0)
-
-    @F.udf("boolean")
-    def is_read(_):
-        reads.add(1)
-        return True
-
-    lanes = in_lanes(spark.range(200).where(is_read("id")), ["id"], 3)
+    source, reads = counting_reads(spark.range(200))
+    lanes = in_lanes(source, ["id"], 3)
     assert reads.value == 200
     assert rows_of(lanes.groupBy(F.spark_partition_id()).count()) == [*enumerate([48] * 4 + [8])]
 
@@ -88,6 +96,15 @@ def test_a_repeated_backfill_reads_and_shuffles_the_earlier_log_once(spark, awkw
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (2, 1)
 
 
+def test_agencies_and_complaints_share_one_pass_over_staging(spark):
+    raw = raw_frame(spark, [request(key, descriptor=str(key % 3)) for key in range(20)])
+    staged, reads = counting_reads(stage_requests(raw))
+    dimensions = all_dimensions(staged)
+    for name, size in {"dim_agency": 1, "dim_complaint_type": 3}.items():
+        assert len(dimensions[name].collect()) == size
+    assert reads.value == 20
+
+
 def test_raw_and_the_fact_are_read_by_partition(spark, warehouse, plan_of):
     raw, fact = warehouse.table(RAW_TABLE), warehouse.table(FACT)
     for rows in ([request(1, LOAD_1), request(2, LOAD_2)], [], [request(3, LOAD_2)]):
