nearby_duplicate_requests: join requests to their locations once

Symptom: The join that gives each request its coordinates ran twice, and with it its shuffles once the locations are too many to broadcast.
Evidence: The search reads its events to count hot keys and again to match them, and they were not stored. The plans held two joins with the location dimension.
Fix: Store the placed requests, without their addresses, before the search.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1040 -> 800 s, shuffle 6.45 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 4167 -> 2632 s, shuffle 39.92 -> 19.66 GB, spill 9.28 -> 9.28 GB, read 2.89 -> 2.89 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 961 -> 740 s, shuffle 6.05 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -26,6 +26,8 @@ def nearby_duplicates(
     order = ["created_at", "unique_key"]
     placed = locations.where(has_valid_point()).select(*LOCATION, *POINT)
     events = lookup(requests.select(*LOCATION, "complaint_type", *order), placed, LOCATION)
+    # The search reads its events more than once, and would repeat the join each time.
+    events = checkpoint(events.drop(*LOCATION))
     return last_event_nearby(events, ["complaint_type"], order, metres, within).select(
         "event.unique_key",
         F.col("match.unique_key").alias("match_key"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from civicmart.catalog import QUERIES
 from civicmart.clocks import EARLIER_BUILD
 from civicmart.functions.times import HOUR
+from civicmart.geo.proximity import nearby_duplicates
 from civicmart.history import HISTORY_TABLE
 from civicmart.ingest import RAW_TABLE
 from civicmart.operators import scd2
@@ -20,7 +21,7 @@ from civicmart.operators.sequences import Sequences
 from civicmart.operators.skew import BROADCAST_BYTES, lookup, salted_join
 from civicmart.operators.spatial import last_event_nearby
 from civicmart.plans import FACT
-from civicmart.plans.dimensions import all_dimensions
+from civicmart.plans.dimensions import all_dimensions, dim_location
 from civicmart.plans.staging import loaded_between, stage_requests
 from civicmart.sources.inputs import read_input, read_raw
 from civicmart.sources.layouts import creation_months, load_days, open_versions
@@ -209,6 +210,13 @@ def test_nearby_events_are_shuffled_before_they_are_offered_to_cells(spark, plan
     assert 2500 <= sum(map(float, shuffled)) < 2 * 2500
 
 
+def test_requests_are_joined_to_their_locations_once(spark):
+    staged = stage_requests(raw_frame(spark, [request(key, longitude="-35") for key in range(5)]))
+    requests, reads = counting_reads(staged)
+    assert len(nearby_duplicates(requests, dim_location(staged)).collect()) == 4
+    assert reads.value == 5
+
+
 def test_a_table_is_only_broadcast_while_it_measures_small(spark, large_spark, plan_of):
     def shuffle_joins(session):
         return steps(plan_of(lookup(session.range(9), session.range(5), ["id"])), "SortMergeJoin")
